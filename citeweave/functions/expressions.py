@@ -24,3 +24,8 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 def total(values: ColumnOrName) -> Column:
     """Aggregate sum that is 0, not null, over no values."""
     return F.coalesce(F.sum(values), F.lit(0))
+
+
+def uniform(*seeds: ColumnOrName) -> Column:
+    """A number in [0, 1) that looks random but depends only on the seeds, so retries agree."""
+    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)

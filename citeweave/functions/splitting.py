@@ -37,6 +37,3 @@ class Split:
     def fold(self, folds: int) -> Column:
         """A pair's cross-validation fold, from 0, independent of its side."""
         return F.pmod(F.hash(F.lit(self.seed), "src", "dst"), F.lit(folds))
-
-
-DEFAULT_SPLIT = Split()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.expressions import total
 from citeweave.operators.copies import fold_copies, unfold_copies
-from citeweave.operators.pairs import ENDS
+from citeweave.operators.pairs import ENDS, distinct_pairs
 from citeweave.operators.sets import PackedSets
 from citeweave.runtime.skew import HotKeys
 
@@ -74,3 +74,14 @@ def with_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``common_neighbours`` in the multigraph of ``edges`` to every row of ``pairs``."""
     neighbours, hot = neighbour_multisets(edges), HotKeys.find(pairs, *ENDS)
     return unfold_copies(count_common_neighbours(fold_copies(pairs), neighbours, hot))
+
+
+def list_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Join both ends' lists: one row per distinct pair and neighbour that is on both.
+
+    Copying the lists themselves onto the pairs would repeat a hub's list once per pair it is in.
+    """
+    shared = neighbour_multisets(edges).list_shared(
+        distinct_pairs(pairs), HotKeys.find(pairs, *ENDS)
+    )
+    return shared.toDF(*ENDS, "neighbour", "count_from", "count_to")

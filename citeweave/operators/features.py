@@ -15,10 +15,10 @@ from citeweave.functions import multisets, text
 from citeweave.graph.multigraph import count_common_neighbours, neighbour_multisets
 from citeweave.operators import cleaning
 from citeweave.operators.copies import cut_into_pieces, fold_copies, unfold_copies
-from citeweave.operators.pairs import ENDS, attach_to_ends, year_distance
+from citeweave.operators.pairs import ENDS, attach_to_ends, with_binary_label, year_distance
 from citeweave.operators.sets import PackedSets
-from citeweave.runtime import settings
-from citeweave.runtime.skew import HotKeys
+from citeweave.runtime.concurrency import run_concurrently
+from citeweave.runtime.skew import HotKeys, spread
 from citeweave.runtime.workspace import materialize
 
 INTERSECTIONS = (
@@ -29,27 +29,70 @@ INTERSECTIONS = (
 )
 JACCARDS = ("titles_jaccard", "authors_jaccard", "journal_jaccard", "abstract_jaccard")
 
+FEATURE_TYPES = {
+    **dict.fromkeys(INTERSECTIONS, "int"),
+    "time_dist": "int",
+    **dict.fromkeys(JACCARDS, "double"),
+    "common_neighbours": "bigint",
+}
+FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
+
 # A feature's place in this order is its slot in feature vectors.
-FEATURES = (*INTERSECTIONS, "time_dist", *JACCARDS, "common_neighbours")
+FEATURES = tuple(FEATURE_TYPES)
+
+
+@dataclass(frozen=True)
+class PaperProfiles:
+    """Each paper row's year and, per text field, its encoded tokens and characters."""
+
+    rows: DataFrame
+    repeated_ids: HotKeys
+
+    @classmethod
+    def of(cls, papers: DataFrame) -> PaperProfiles:
+        """Profile a catalogue, after filling missing text from the title."""
+        characters = F.transform(F.array(*cleaning.TEXT_FIELDS), multisets.character_counts)
+        rows = cleaning.impute_from_title(papers).select(
+            "id",
+            F.col("pub_year").alias("year"),
+            F.transform(kept_tokens(), multisets.multiset).alias("tokens"),
+            characters.alias("characters"),
+        )
+        return cls(rows, HotKeys.find(papers, "id"))
+
+    def compare(self, folded: DataFrame, hot: HotKeys) -> DataFrame:
+        """Add the nine features that come from the papers to distinct pair rows."""
+        joined = attach_to_ends(spread(folded), self.rows, hot, hot_facts=self.repeated_ids)
+        similarities = F.zip_with("characters_from", "characters_to", multisets.character_jaccard)
+        return joined.select(
+            *folded.columns,
+            F.zip_with("tokens_from", "tokens_to", multisets.overlap).alias("overlaps"),
+            similarities.alias("similarities"),
+            year_distance().alias("time_dist"),
+        ).selectExpr(
+            *folded.columns,
+            *(f"overlaps[{field}] AS {name}" for field, name in enumerate(INTERSECTIONS)),
+            "time_dist",
+            *(f"similarities[{field}] AS {name}" for field, name in enumerate(JACCARDS)),
+        )
 
 
 @dataclass(frozen=True)
 class Featurizer:
     """Papers and their graph, prepared for computing the features of any pairs."""
 
-    profiles: DataFrame
-    repeated_ids: HotKeys
+    profiles: PaperProfiles
     neighbours: PackedSets
 
     @classmethod
     def prepare(cls, papers: DataFrame, edges: DataFrame) -> Featurizer:
         """Prepare a catalogue, and the multigraph in which common neighbours are counted."""
-        return cls(paper_profiles(papers), HotKeys.find(papers, "id"), neighbour_multisets(edges))
+        steps = [lambda: PaperProfiles.of(papers), lambda: neighbour_multisets(edges)]
+        return cls(*run_concurrently(papers.sparkSession, steps))
 
     def stored(self) -> Featurizer:
-        """The same featurizer with its preparation done once, for many batches of pairs."""
-        profiles, neighbours = materialize(self.profiles), self.neighbours.stored()
-        return replace(self, profiles=profiles, neighbours=neighbours)
+        """The same featurizer with the papers profiled once, for many batches of pairs."""
+        return replace(self, profiles=replace(self.profiles, rows=materialize(self.profiles.rows)))
 
     def features(self, pairs: DataFrame) -> DataFrame:
         """Add the features: one row per pair row and combination of matching paper rows."""
@@ -57,25 +100,8 @@ class Featurizer:
 
     def features_of_folded(self, folded: DataFrame, hot: HotKeys) -> DataFrame:
         """Like ``features``, for distinct rows that stand for a number of ``copies`` each."""
-        counted = count_common_neighbours(folded, self.neighbours, hot)
-        joined = attach_to_ends(counted, self.profiles, hot, hot_facts=self.repeated_ids)
-        compared = joined.select(
-            *counted.columns,
-            F.zip_with("tokens_from", "tokens_to", multisets.overlap).alias("overlaps"),
-            F.zip_with("characters_from", "characters_to", multisets.character_jaccard).alias(
-                "similarities"
-            ),
-            year_distance().alias("time_dist"),
-        )
-        return unfold_copies(
-            compared.selectExpr(
-                *folded.columns,
-                *(f"overlaps[{field}] AS {name}" for field, name in enumerate(INTERSECTIONS)),
-                "time_dist",
-                *(f"similarities[{field}] AS {name}" for field, name in enumerate(JACCARDS)),
-                "common_neighbours",
-            )
-        )
+        compared = self.profiles.compare(count_common_neighbours(folded, self.neighbours, hot), hot)
+        return unfold_copies(compared.select(*folded.columns, *FEATURES))
 
 
 def link_features(pairs: DataFrame, papers: DataFrame, edges: DataFrame | None = None) -> DataFrame:
@@ -86,6 +112,29 @@ def link_features(pairs: DataFrame, papers: DataFrame, edges: DataFrame | None =
     return Featurizer.prepare(papers, pairs if edges is None else edges).features(pairs)
 
 
+def paper_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
+    """Add the nine features that need no graph to ``pairs``."""
+    hot = HotKeys.find(pairs, *ENDS)
+    return unfold_copies(PaperProfiles.of(papers).compare(fold_copies(pairs), hot))
+
+
+def complete_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
+    """The rows of ``link_features`` that have no null feature."""
+    return link_features(pairs, cleaning.complete_papers(papers))
+
+
+def labeled_examples(pairs: DataFrame, papers: DataFrame) -> DataFrame:
+    """The rows of ``link_features`` that a classifier can use: label 0 or 1, no null feature."""
+    return link_features(with_binary_label(pairs), cleaning.complete_papers(papers), edges=pairs)
+
+
+def trial_features(pairs: DataFrame, papers: DataFrame, paper_limit: int) -> DataFrame:
+    """The rows of ``link_features`` among the papers with the smallest ids, in the whole graph."""
+    kept = materialize(cleaning.limit_papers(papers, paper_limit))
+    among_kept = attach_to_ends(pairs, kept.select("id").distinct(), HotKeys.find(pairs, *ENDS))
+    return link_features(materialize(among_kept), kept, edges=pairs)
+
+
 def legacy_link_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     """Features of labelled pairs under two legacy rules, for comparison with older tables.
 
@@ -96,21 +145,8 @@ def legacy_link_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
         .count()
         .selectExpr(*pairs.columns, "count * sum(count) OVER (PARTITION BY src, dst) AS copies")
     )
-    pieces = cut_into_pieces(multiplied).repartition(
-        settings.parallelism(pairs.sparkSession), *ENDS, "piece"
-    )
     featurizer = Featurizer.prepare(cleaning.replace_journal_with_abstract(papers), pairs)
-    return featurizer.features_of_folded(pieces, HotKeys.find(pairs, *ENDS))
-
-
-def paper_profiles(papers: DataFrame) -> DataFrame:
-    """Each paper row's year and, per text field, its encoded tokens and characters."""
-    return cleaning.impute_from_title(papers).select(
-        "id",
-        F.col("pub_year").alias("year"),
-        F.transform(kept_tokens(), multisets.multiset).alias("tokens"),
-        F.transform(F.array(*cleaning.TEXT_FIELDS), multisets.character_counts).alias("characters"),
-    )
+    return featurizer.features_of_folded(cut_into_pieces(multiplied), HotKeys.find(pairs, *ENDS))
 
 
 def kept_tokens() -> Column:

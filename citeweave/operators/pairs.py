@@ -1,5 +1,7 @@
 """Joining facts about papers to the two ends, ``src`` and ``dst``, of pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,16 +52,19 @@ def attach_to_ends(
     return pairs
 
 
-def attach_papers(pairs: DataFrame, papers: DataFrame) -> DataFrame:
-    """One row per pair and combination of matching paper rows; an unmatched pair gives none."""
-    hot, hot_papers = HotKeys.find(pairs, *ENDS), HotKeys.find(papers, "id")
-    return attach_to_ends(pairs, papers, hot, hot_facts=hot_papers)
+def attach_to_pairs(rows: DataFrame, facts: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add ``facts``, which has each ordered pair at most once, without losing or repeating rows."""
+    added = [name for name in facts.columns if name not in ENDS]
+    return hot.lookup(rows, facts, ENDS, "left").select(*rows.columns, *added)
 
 
-def wide_pairs(pairs: DataFrame, papers: DataFrame) -> DataFrame:
-    """Pairs with both papers' year and texts side by side."""
-    joined = attach_papers(pairs, papers.withColumnRenamed("pub_year", "year"))
-    attributes = [name + suffix for name in ("year", *TEXT_FIELDS) for suffix in SUFFIXES.values()]
+def wide_pairs(pairs: DataFrame, papers: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
+    """Pairs with their papers' years and texts: one row per combination of matching paper rows."""
+    hot, hot_papers = HotKeys.find(pairs, *ends), HotKeys.find(papers, "id")
+    facts, joined = papers.withColumnRenamed("pub_year", "year"), pairs
+    for end in ends:
+        joined = attach_to_end(joined, facts, end, hot, hot_facts=hot_papers)
+    attributes = [name + SUFFIXES[end] for name in ("year", *TEXT_FIELDS) for end in ends]
     return joined.select(*pairs.columns, *attributes)
 
 

@@ -1,0 +1,41 @@
+"""Cumulative sums over groups that are too long for one window partition."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from citeweave.runtime.workspace import materialize
+
+
+def with_running_totals(rows: DataFrame, group: str, order: str, counts: Sequence[str]) -> DataFrame:
+    """For each count c, add ``c_below`` over the group's smaller ``order`` values and ``c_total``.
+
+    Rows are cut into ranges. Each range sums its own rows and adds the sums of the ranges before
+    it. There are at most as many range sums as shuffle partitions plus groups, and the groups must
+    be few, such as one per feature. ``order`` must be unique within a group.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(group, order).withColumn("range_id", F.spark_partition_id())
+    )
+    offsets = (
+        ranged.groupBy(group, "range_id")
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .selectExpr(
+            group,
+            "range_id",
+            *(f"{_sum_before(count, group, 'range_id')} AS {count}_below" for count in counts),
+            *(f"sum({count}) OVER (PARTITION BY {group}) AS {count}_total" for count in counts),
+        )
+    )
+    within = f"{group}, range_id"
+    return ranged.join(offsets, [group, "range_id"]).selectExpr(
+        *rows.columns,
+        *(f"{c}_below + {_sum_before(c, within, order)} AS {c}_below" for c in counts),
+        *(f"{count}_total" for count in counts),
+    )
+
+
+def _sum_before(count: str, partition: str, order: str) -> str:
+    window = f"PARTITION BY {partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    return f"sum({count}) OVER ({window}) - {count}"

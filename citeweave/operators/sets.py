@@ -16,50 +16,63 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.pairs import attach_to_ends
 from citeweave.runtime import settings
-from citeweave.runtime.skew import HotKeys
+from citeweave.runtime.skew import HotKeys, spread
 from citeweave.runtime.workspace import materialize
 
+SLOT_OF_MEMBER = "coalesce(pmod(xxhash64(member), shards), id)"
+
 
 @dataclass(frozen=True)
 class PackedSets:
     """One set of ``bigint`` members per id, optionally weighted, in arrays of bounded length.
 
     Attributes:
-        chunks: ``id, sharded, slot, members`` and, if weighted, a map ``weights``. The ``slot`` of
-            a shard is its number. That of a whole set is its id, so that a lookup of ``(id, slot)``
-            is salted for a whole set that is hot, while shards are spread as they are.
-        shards: ``id, shards`` for the sets that need more than one chunk.
+        chunks: ``id, slot, sharded, members`` and, if weighted, the parallel array ``weights``. The
+            ``slot`` of a shard is its number. That of a whole set is its id, so that a lookup by
+            slot and id is salted for a whole set that is hot, while shards are spread as they are.
+        large: ``id, size, shards`` for the sets that need more than one chunk.
     """
 
     chunks: DataFrame
-    shards: DataFrame
+    large: DataFrame
 
     @classmethod
     def pack(cls, entries: DataFrame, sizes: DataFrame | None = None) -> PackedSets:
-        """Pack distinct ``id, member`` rows, with an optional ``weight`` column.
+        """Pack and store distinct ``id, member`` rows, with an optional ``weight`` column.
 
         ``sizes`` may give each id's number of members, or an upper bound, where the caller has it.
         """
-        limit = settings.chunk_size(entries.sparkSession)
-        sizes = entries.groupBy("id").count() if sizes is None else sizes
-        shards = materialize(
-            sizes.toDF("id", "size")
-            .where(f"size > {limit}")
-            .selectExpr("id", f"ceil(size / {limit}) AS shards")
-        )
-        grouped = entries.join(shards, "id", "left").groupBy(
-            "id",
-            F.expr("shards IS NOT NULL AS sharded"),
-            F.expr("coalesce(pmod(xxhash64(member), shards), id) AS slot"),
+        large = _large_sets(entries.groupBy("id").count() if sizes is None else sizes)
+        grouped = _by_chunk(entries.join(large, "id", "left"))
+        if "weight" in entries.columns:
+            chunks = grouped.agg(F.expr("sort_array(collect_list((member, weight))) AS entries"))
+            chunks = chunks.selectExpr(
+                "id", "slot", "sharded", "entries.member AS members", "entries.weight AS weights"
+            )
+        else:
+            chunks = grouped.agg(F.expr("sort_array(collect_list(member)) AS members"))
+        return cls(materialize(chunks), large)
+
+    @classmethod
+    def unite(cls, rows: DataFrame) -> PackedSets:
+        """Pack and store, for each non-null ``id``, the union of its rows' ``members`` arrays."""
+        rows = materialize(rows.where("id IS NOT NULL"))
+        large = _large_sets(rows.groupBy("id").agg(F.sum(F.size("members"))))
+        parts = rows.join(large, "id", "left").withColumn(
+            "member", F.expr("explode_outer(if(shards IS NULL, NULL, members))")
         )
-        if "weight" not in entries.columns:
-            return cls(grouped.agg(F.expr("sort_array(collect_list(member)) AS members")), shards)
-        weights = F.expr("map_from_entries(sort_array(collect_list((member, weight)))) AS weights")
-        return cls(grouped.agg(weights).withColumn("members", F.map_keys("weights")), shards)
+        gathered = "flatten(collect_list(if(member IS NULL, members, array(member))))"
+        chunks = _by_chunk(parts).agg(F.expr(f"sort_array(array_distinct({gathered})) AS members"))
+        return cls(materialize(chunks), large)
+
+    @property
+    def entries(self) -> DataFrame:
+        """The sets as ``id, member`` rows."""
+        return self.chunks.selectExpr("id", "explode(members) AS member")
 
-    def stored(self) -> PackedSets:
-        """The same sets, computed once for use in several jobs."""
-        return replace(self, chunks=materialize(self.chunks))
+    def unweighted(self) -> PackedSets:
+        """The same sets without their weights."""
+        return replace(self, chunks=self.chunks.drop("weights"))
 
     def aggregate_shared(self, pairs: DataFrame, hot: HotKeys, *aggregates: Column) -> DataFrame:
         """Add aggregates over the members that ``src`` and ``dst`` share to distinct pair rows.
@@ -68,66 +81,95 @@ class PackedSets:
         They must ignore rows in which these are null. An unknown id has the empty set. ``hot``
         holds the ids that are frequent in ``pairs``.
         """
-        shared = self._meet(pairs, hot).withColumn(
-            "member", F.expr("explode_outer(array_intersect(small_members, members))")
-        )
-        if self._weighted:
-            small, big = F.expr("small_weights[member]"), F.expr("weights[member]")
-            from_src = F.col("src_is_smaller")
-            shared = shared.withColumns(
-                {
-                    "weight_from": F.when(from_src, small).otherwise(big),
-                    "weight_to": F.when(from_src, big).otherwise(small),
-                }
-            )
-        return shared.groupBy(*pairs.columns).agg(*aggregates)
+        return self._shared(pairs, hot, "left").groupBy(*pairs.columns).agg(*aggregates)
 
     def count_shared(self, pairs: DataFrame, hot: HotKeys, name: str) -> DataFrame:
         """Add the number of members that ``src`` and ``dst`` share to distinct pair rows."""
         return self.aggregate_shared(pairs, hot, F.count("member").alias(name))
 
     def list_shared(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
-        """One row per pair row and ``member`` that its ends share."""
-        member = F.expr("explode(array_intersect(small_members, members)) AS member")
-        return self._meet(pairs, hot).select(*pairs.columns, member)
+        """One row per pair row and ``member`` that its ends share, with any weights."""
+        return self._shared(pairs, hot, "inner").where("member IS NOT NULL")
+
+    def list_members(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        """One row per input row and ``member`` of the set of its ``id``."""
+        sized = hot.lookup(rows, self.large.drop("size"), "id", "left")
+        return self._with_chunks(sized, hot, "inner").selectExpr(
+            *rows.columns, "explode(members) AS member"
+        )
 
     @property
     def _weighted(self) -> bool:
         return "weights" in self.chunks.columns
 
-    def _meet(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
-        """Bring each part of the smaller end's set to the part of the other set it can match."""
-        contents = ["members", "weights"] if self._weighted else ["members"]
-        small_chunks = self.chunks.selectExpr(
-            "id", "slot", *(f"{name} AS small_{name}" for name in contents)
+    def _shared(self, pairs: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+        """Fetch the smaller end's set and bring each part to the part of the other it can match."""
+        kept = [*pairs.columns, "forward"]
+        small_ends = (
+            attach_to_ends(spread(pairs), self.large.drop("size"), hot, "left")
+            .withColumn("forward", F.expr("coalesce(shards_from, 1) <= coalesce(shards_to, 1)"))
+            .selectExpr(
+                *kept,
+                "if(forward, src, dst) AS id",
+                "if(forward, shards_from, shards_to) AS shards",
+                "if(forward, shards_to, shards_from) IS NOT NULL AS other_is_sharded",
+            )
         )
-        oriented = attach_to_ends(pairs, self.shards, hot, "left").withColumn(
-            "src_is_smaller", F.expr("coalesce(shards_from, 1) <= coalesce(shards_to, 1)")
+        small = self._with_chunks(small_ends, hot, how)
+        met = hot.lookup(
+            self._as_probes(small, "if(forward, dst, src)", "other_is_sharded", "small", kept),
+            self._as_probes(self.chunks, "id", "sharded", "big", []),
+            ["slot", "id"],
+            how,
+        ).withColumn(
+            "member",
+            F.expr(
+                "explode_outer(if(big_single IS NULL,"
+                " array_intersect(small_members, big_members), array(big_single)))"
+            ),
         )
-        kept = [*pairs.columns, "src_is_smaller"]
-        small_ends = oriented.selectExpr(
-            *kept,
-            "coalesce(shards_from, shards_to) IS NOT NULL AS sharded",
-            "if(src_is_smaller, src, dst) AS id",
-            "explode_outer(sequence(0, if(src_is_smaller, shards_from, shards_to) - 1)) AS shard",
-        ).withColumn("slot", F.coalesce("shard", "id"))
-        probes = hot.lookup(small_ends, small_chunks, ["id", "slot"], "left").withColumn(
-            "id", F.expr("if(src_is_smaller, dst, src)")
+        if not self._weighted:
+            return met.select(*pairs.columns, "member")
+        small_weight, big_weight = (
+            f"if(big_single IS NULL,"
+            f" {side}_weights[int(array_position({side}_members, member)) - 1], {side}_weight)"
+            for side in ("small", "big")
         )
-        return hot.lookup(
-            self._single_out(probes, "small_", kept),
-            self._single_out(self.chunks, "", []),
-            ["id", "slot"],
-            "left",
+        return met.selectExpr(
+            *pairs.columns,
+            "member",
+            f"if(forward, {small_weight}, {big_weight}) AS weight_from",
+            f"if(forward, {big_weight}, {small_weight}) AS weight_to",
         )
 
-    def _single_out(self, chunks: DataFrame, prefix: str, kept: list[str]) -> DataFrame:
-        """Where ``sharded``, give each member a row of its own, with itself as the slot."""
-        members, weights = f"{prefix}members", f"{prefix}weights"
-        contents = [f"if(single IS NULL, {members}, array(single)) AS {members}"]
+    def _with_chunks(self, rows: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+        """Join rows that know their ``id`` and its number of ``shards`` to each of its chunks."""
+        slots = F.expr("explode(coalesce(sequence(0, shards - 1), array(id)))")
+        return hot.lookup(rows.withColumn("slot", slots), self.chunks, ["slot", "id"], how)
+
+    def _as_probes(
+        self, chunks: DataFrame, target: str, one_by_one: str, side: str, kept: list[str]
+    ) -> DataFrame:
+        """Address chunks to the set ``target``: whole, or one by one with the member as slot."""
+        contents = [f"single AS {side}_single", f"if({one_by_one}, NULL, members) {side}_members"]
         if self._weighted:
-            single_weight = f"map(single, {weights}[single])"
-            contents.append(f"if(single IS NULL, {weights}, {single_weight}) AS {weights}")
-        return chunks.withColumn(
-            "single", F.expr(f"explode_outer(if(sharded, {members}, NULL))")
-        ).selectExpr(*kept, "id", "coalesce(single, id) AS slot", *contents)
+            contents.append(f"weights[place] AS {side}_weight")
+            contents.append(f"if({one_by_one}, NULL, weights) AS {side}_weights")
+        return chunks.selectExpr(
+            "*", f"posexplode_outer(if({one_by_one}, members, NULL)) AS (place, single)"
+        ).selectExpr(*kept, f"{target} AS id", f"coalesce(single, {target}) AS slot", *contents)
+
+
+def _large_sets(sizes: DataFrame) -> DataFrame:
+    limit = settings.chunk_size(sizes.sparkSession)
+    large = sizes.toDF("id", "size").where(f"size > {limit}")
+    return materialize(large.withColumn("shards", F.expr(f"ceil(size / {limit})")))
+
+
+def _by_chunk(members: DataFrame):
+    """Group rows that know their set's number of ``shards`` by the chunk of their ``member``."""
+    return (
+        members.selectExpr("*", f"{SLOT_OF_MEMBER} AS slot", "shards IS NOT NULL AS sharded")
+        .repartition(settings.parallelism(members.sparkSession), "id", "slot")
+        .groupBy("id", "slot", "sharded")
+    )

@@ -1,5 +1,9 @@
 """The few file-system calls that the DataFrame API lacks, for any store that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -15,13 +19,27 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that does not exist yet and have it removed when the application ends."""
-    file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in ``parent`` that is removed when the application ends."""
+    file_system, folder = _create_unique(spark, parent)
+    file_system.deleteOnExit(folder)
+    return folder.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in ``parent`` that is removed when the block ends."""
+    file_system, folder = _create_unique(spark, parent)
+    try:
+        yield folder.toString()
+    finally:
+        file_system.delete(folder, True)
+
+
+def _create_unique(spark: SparkSession, parent: str):
+    file_system, folder = _resolve(spark, f"{parent}/citeweave-scratch-{uuid.uuid4().hex}")
+    file_system.mkdirs(folder)
+    return file_system, folder
 
 
 def _resolve(spark: SparkSession, location: str):

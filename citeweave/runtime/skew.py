@@ -30,21 +30,30 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
         """Estimate from one narrow scan which ids are hot in the given columns."""
-        spark = rows.sparkSession
-        threshold = settings.hot_key_rows(spark)
-        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-        hottest = (
+        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / settings.hot_key_rows(rows.sparkSession))
+        return cls.from_counts(
             rows.select(*columns)
             .sample(fraction, seed=0)
-            .select(F.explode(F.array(*columns)).alias("id"))
+            .selectExpr(f"explode(array({', '.join(columns)})) AS id")
             .groupBy("id")
-            .count()
-            .where(f"id IS NOT NULL AND count > {threshold * fraction}")
-            .orderBy(F.desc("count"), "id")
+            .agg(F.expr(f"count(*) / {fraction}D"))
+        )
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> HotKeys:
+        """Take the hot ids from a table of ids and their numbers of rows."""
+        spark = counts.sparkSession
+        hottest = (
+            counts.toDF("id", "row_count")
+            .where(f"id IS NOT NULL AND row_count > {settings.hot_key_rows(spark)}")
+            .orderBy(F.desc("row_count"), "id")
             .take(MAX_HOT_KEYS)
         )
         return cls(tuple(row.id for row in hottest), SALTS_PER_TASK * settings.parallelism(spark))
 
+    def __or__(self, other: HotKeys) -> HotKeys:
+        return HotKeys(tuple(sorted({*self.ids, *other.ids})), max(self.salts, other.salts))
+
     def parts(self, *columns: str) -> Column | None:
         """Into how many parts a key's rows are split; a key is hot if all its columns are."""
         if not self.ids:
@@ -105,24 +114,39 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     )
     keys = list(on)
     if not crowded.isEmpty():
-        left, right = left.join(crowded, keys, "left"), right.join(crowded, keys, "left")
-        left_tiles = F.greatest("_left_tiles", F.lit(1))
-        right_tiles = F.greatest("_right_tiles", F.lit(1))
-        left, right = _split_and_repeat(left, right, "_row", left_tiles)
-        right, left = _split_and_repeat(right, left, "_column", right_tiles)
+        left, right = (
+            side.join(crowded, keys, "left")
+            .fillna(1, ["_left_tiles", "_right_tiles"])
+            .where("_left_tiles > 0 AND _right_tiles > 0")
+            for side in (left, right)
+        )
+        left, right = _split_and_repeat(left, right, "_row", F.col("_left_tiles"))
+        right, left = _split_and_repeat(right, left, "_column", F.col("_right_tiles"))
         left, right = (side.drop("_left_tiles", "_right_tiles") for side in (left, right))
         keys += ["_row", "_column"]
     left = left.repartition(settings.parallelism(spark), *keys)
     return left.join(right.hint("merge"), keys).drop("_row", "_column")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal narrow, distinct rows out to all tasks ahead of work that is costly per row.
+
+    Adaptive execution sizes stages by bytes and would give such rows too few tasks.
+    """
+    return rows.repartition(settings.parallelism(rows.sparkSession), *_integer_columns(rows))
+
+
 def _split_and_repeat(
     split: DataFrame, repeated: DataFrame, salt: str, parts: Column
 ) -> tuple[DataFrame, DataFrame]:
     # The salt ignores row order, so a retried task salts its rows as before. The partition number
     # keeps exact copies of one row as far apart as they already are.
-    ids = [name for name, kind in split.dtypes if kind == "bigint"]
+    scatter = F.hash(F.spark_partition_id(), *_integer_columns(split))
     return (
-        split.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *ids), parts.cast("int"))),
-        repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), parts.cast("int") - 1))),
+        split.withColumn(salt, F.pmod(scatter, parts)),
+        repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
     )
+
+
+def _integer_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind in ("int", "bigint")]

@@ -7,6 +7,9 @@ executor, starts a fresh lineage, and gives the planner a measured size to choos
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ from citeweave.runtime import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -32,16 +37,31 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or f"{shared_folder(spark)}/citeweave-output-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once. The returned table stays readable until the application ends."""
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path, kept until the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = _scoped_folder.get() or _scratch_folder(spark, shared_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table, read by ``reader`` or else by their own session."""
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables materialized in a block when it ends, so that a stream does not hoard them."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
+
+
 @functools.cache
 def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/citeweave-scratch-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.folder_until_exit(spark, parent)
