@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.expressions import ColumnOrName
 
 # Jaccard similarity that two unrelated texts are assumed not to exceed.
-BACKGROUND_SIMILARITY = 0.07
+BACKGROUND_SIMILARITY = 0.05
 MIN_BAND_WIDTH = 3
 
 

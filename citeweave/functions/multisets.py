@@ -37,9 +37,9 @@ def multiset(items: ColumnOrName) -> Column:
     return bind(F.sort_array(hashed), number_runs)
 
 
-def overlap(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Overlap of two arrays encoded by ``multiset``."""
-    return F.size(F.array_intersect(left, right))
+def overlap(left: str, right: str) -> Column:
+    """Overlap of two arrays encoded by ``multiset``, given as SQL expressions."""
+    return F.expr(f"size(array_intersect({left}, {right}))")
 
 
 def character_counts(text: ColumnOrName) -> Column:
@@ -55,14 +55,16 @@ def character_counts(text: ColumnOrName) -> Column:
     return F.when(F.octet_length(text) > 0, counts)
 
 
-def character_jaccard(left: Column, right: Column) -> Column:
-    """Multiset Jaccard similarity of two texts encoded by ``character_counts``."""
-    shared = F.aggregate(
-        F.zip_with(left["common"], right["common"], lambda a, b: F.least(a, b)),
-        overlap(left["rare"], right["rare"]),
-        lambda so_far, count: so_far + count,
+def character_jaccard(left: str, right: str) -> Column:
+    """Jaccard similarity of two texts encoded by ``character_counts``, given as SQL expressions."""
+    return F.expr(
+        f"""aggregate(
+            zip_with({left}.common, {right}.common, (a, b) -> least(a, b)),
+            size(array_intersect({left}.rare, {right}.rare)),
+            (shared, count) -> shared + count,
+            shared -> shared / (bigint({left}.length) + {right}.length - shared)
+        )"""
     )
-    return bind(shared, lambda both: both / (left["length"].cast("long") + right["length"] - both))
 
 
 def _count_from(first: Column, count: Column) -> Column:

@@ -35,7 +35,7 @@ def _move_vertices(graph: Graph, state: DataFrame, edge_ends: int, sweep: int) -
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
     offers = (
         graph.from_neighbours(state.select("id", "label"))
-        .where(uniform("id", F.lit(sweep)) < MOVING_SHARE)
+        .where(uniform("id", F.lit(str(sweep))) < MOVING_SHARE)
         .selectExpr("id", "label", "1 AS edges")
         .union(state.selectExpr("id", "label", "0"))
         .groupBy("id", "label")
@@ -45,6 +45,6 @@ def _move_vertices(graph: Graph, state: DataFrame, edge_ends: int, sweep: int) -
     offers = graph.hubs.lookup(offers, state.withColumnRenamed("label", "current"), "id")
     others = "volume - if(label = current, degree, 0)"
     gain = f"ceil((edges - degree / {edge_ends} * ({others})) / {GAIN_STEP}D)"
-    return offers.groupBy("id", "degree").agg(
-        F.expr(f"max(struct({gain}, {others}, label)).label AS label")
-    )
+    tie_break = (F.expr(others) + uniform("label")) / max(edge_ends, 1)
+    best = F.max_by("label", F.expr(gain) + tie_break)
+    return offers.groupBy("id", "degree").agg(best.alias("label"))

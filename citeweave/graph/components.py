@@ -11,18 +11,20 @@ from citeweave.operators.pairs import ENDS, attach_to_ends
 from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 
+POINTERS_FOLLOWED = 3
+
 
 def connected_components(graph: Graph) -> DataFrame:
     """``id, component, component_size``, where a component is named after its smallest id.
 
-    Each pass merges every vertex into the one with the smallest hash among itself and its
-    neighbours. The graph shrinks by a constant factor per pass, so the number of passes grows with
-    the logarithm of its size and not with the length of its paths.
+    In each pass every vertex points to the one with the smallest hash among itself and its
+    neighbours, and merges into the vertex a few pointers on. The graph shrinks by a constant factor
+    per pass, so the passes grow with the logarithm of its size, not with the length of its paths.
     """
     edges, contractions = graph.edges, []
     for level in itertools.count():
         hot = HotKeys.find(edges, *ENDS)
-        merged_into = materialize(_choose_leaders(edges, level))
+        merged_into = _choose_leaders(edges, level, hot)
         contractions.append((merged_into, hot))
         between = attach_to_ends(edges, merged_into, hot).select("leader_from", "leader_to")
         edges = materialize(undirected_edges(between.toDF(*ENDS)))
@@ -46,7 +48,11 @@ def name_groups(membership: DataFrame, name: str) -> DataFrame:
     return HotKeys.find(membership, "label").lookup(membership, groups, "label").drop("label")
 
 
-def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
-    own, other = f"xxhash64({level}, id)", f"xxhash64({level}, neighbour)"
-    leader = f"min_by(if({own} < {other}, id, neighbour), least({own}, {other})) AS leader"
-    return both_directions(edges).groupBy("id").agg(F.expr(leader))
+def _choose_leaders(edges: DataFrame, level: int, hot: HotKeys) -> DataFrame:
+    own, other = f"xxhash64('{level}', id)", f"xxhash64('{level}', neighbour)"
+    lowest = f"min_by(if({own} < {other}, id, neighbour), least({own}, {other})) AS leader"
+    leaders = pointers = materialize(both_directions(edges).groupBy("id").agg(F.expr(lowest)))
+    for _ in range(POINTERS_FOLLOWED - 1):
+        onward = hot.lookup(leaders, pointers.toDF("leader", "next"), "leader")
+        leaders = onward.selectExpr("id", "next AS leader")
+    return leaders

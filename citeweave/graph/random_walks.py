@@ -1,18 +1,19 @@
 """Rooted PageRank of given pairs, estimated by random walks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.expressions import uniform
 from citeweave.graph.structure import Graph
 from citeweave.operators.pairs import ENDS, distinct_pairs
 from citeweave.operators.sets import PackedSets
-from citeweave.runtime.skew import HotKeys, spread
+from citeweave.runtime.sizes import spread
+from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 
 
 def rooted_pagerank(
-    pairs: DataFrame, graph: Graph, restart: float = 0.15, walks: int = 64, steps: int = 9
+    pairs: DataFrame, graph: Graph, restart: float = 0.15, walks: int = 64, steps: int = 8
 ) -> DataFrame:
     """The share of time that a walk restarting at ``src`` spends at ``dst``, per distinct pair.
 
@@ -22,47 +23,46 @@ def rooted_pagerank(
     """
     if not 0 < restart < 1 or walks < 1 or steps < 2:
         raise ValueError("expected a restart between 0 and 1, at least 1 walk and at least 2 steps")
-    hot = HotKeys.find(pairs, *ENDS) | graph.hubs
+    hot = HotKeys.find(pairs, *ENDS, growth=walks) | graph.hubs
     located = materialize(
         graph.with_degrees(distinct_pairs(pairs), hot).selectExpr(
             *ENDS, "least(degree_from, degree_to) > 0 AS in_graph"
         )
     )
-    walkers = spread(located.where("in_graph")).selectExpr(
-        *ENDS,
-        f"explode(sequence(0, {walks - 1})) AS walk",
-        "src AS id",
-        "1D AS weight",
-        f"if(src = dst, {restart}D, 0D) AS score",
+    walkers = located.where("in_graph").selectExpr(
+        *ENDS, "src AS id", "1F AS weight", f"if(src = dst, {restart}F, 0F) AS score"
     )
+    walkers = spread(walkers).withColumn("walk", F.expr(f"explode(sequence(0, {walks - 1}))"))
     beyond = (1 - restart) ** (steps + 1)
     for step in range(1, steps + 1):
         time_share = restart * (1 - restart) ** step + (beyond / 2 if step >= steps - 1 else 0)
-        draw = uniform(*ENDS, "walk", F.lit(step))
+        draw = uniform(*ENDS, "walk", F.lit(str(step)))
         # The first step deals the walks out evenly over the source's neighbours.
-        draw = (F.col("walk") + draw) / walks if step == 1 else draw
-        walkers = _step(walkers.withColumn("draw", draw), graph.neighbours, hot, time_share)
+        draw = (F.col("walk") + draw) / walks % 1 if step == 1 else draw
+        walkers = _step(walkers, graph.neighbours, hot, draw, time_share)
     scores = walkers.groupBy(*ENDS).agg(F.expr("least(avg(score), 1) AS score"))
     return scores.union(located.where("NOT in_graph").selectExpr(*ENDS, "0D"))
 
 
-def _step(walkers: DataFrame, neighbours: PackedSets, hot: HotKeys, time_share: float) -> DataFrame:
+def _step(
+    walkers: DataFrame, neighbours: PackedSets, hot: HotKeys, draw: Column, time_share: float
+) -> DataFrame:
     """Move each walker to the neighbour that its ``draw`` selects.
 
     At a hub the draw selects a shard first; the walker's weight makes up for unequal shard sizes.
     """
-    addressed = hot.lookup(walkers, neighbours.large, "id", "left").withColumns(
-        {
-            "slot": F.expr("coalesce(floor(draw * shards), id)"),
-            "draw": F.expr("draw * coalesce(shards, 1) % 1"),
-            "weight": F.expr("weight * coalesce(shards, 1)"),
-        }
+    addressed = (
+        hot.lookup(walkers, neighbours.large, "id", "left")
+        .withColumn("slot", F.coalesce(F.floor(draw * F.col("shards")), "id"))
+        .fillna(1, ["shards"])
     )
-    per_neighbour = "weight / coalesce(size, size(members))"
-    return hot.lookup(addressed, neighbours.chunks, ["slot", "id"]).selectExpr(
+    # A shuffle per step keeps the steps from fusing into more code than the JVM will compile.
+    arrived = hot.lookup(addressed, neighbours.chunks.hint("shuffle_hash"), ["slot", "id"])
+    chance = "weight * shards / coalesce(size, size(members))"
+    return arrived.withColumn("draw", draw * F.col("shards") % 1).selectExpr(
         *ENDS,
         "walk",
         "members[int(draw * size(members))] AS id",
-        f"{per_neighbour} * size(members) AS weight",
-        f"score + if(array_contains(members, dst), {time_share}D * {per_neighbour}, 0) AS score",
+        f"float({chance} * size(members)) AS weight",
+        f"float(score + if(array_contains(members, dst), {time_share}D * {chance}, 0)) AS score",
     )

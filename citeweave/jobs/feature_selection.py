@@ -16,7 +16,6 @@ from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.workspace import materialize
 from citeweave.sources import text_files
 from citeweave.sources.sinks import write_report, write_table
-from citeweave.sources.tables import use_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -85,14 +84,11 @@ def select_features_from_files(
     def load(read: Callable[..., text_files.ParsedFile], path: str, name: str) -> DataFrame:
         return load_parsed(read(spark, path, line_separator), output, name)
 
-    def load_papers() -> DataFrame:
-        papers = text_files.read_papers(spark, papers_path, line_separator)
-        return use_all_cores(write_table(papers, f"{output}/papers"))
-
+    records = text_files.read_papers(spark, papers_path, line_separator)
     papers, pairs, candidates, edges = run_concurrently(
         spark,
         [
-            load_papers,
+            lambda: write_table(records, f"{output}/papers"),
             lambda: load(text_files.read_labeled_pairs, labeled_path, "labeled_pairs"),
             lambda: load(text_files.read_candidate_pairs, candidates_path, "candidate_pairs"),
             lambda: load(text_files.read_edge_list, labeled_path, "edges"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from citeweave.functions import text
 from citeweave.models.classifiers import SEED
 from citeweave.operators.pairs import ENDS, attach_to_ends, distinct_pairs
-from citeweave.runtime.skew import HotKeys, spread
+from citeweave.runtime.sizes import spread
+from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions import text
+from citeweave.runtime.sizes import spread
 
 TEXT_FIELDS = ("title", "authors", "journal", "abstract")
 OPTIONAL_FIELDS = ("authors", "journal", "abstract")
@@ -59,7 +60,7 @@ def tokenize_papers(papers: DataFrame) -> DataFrame:
         for field in TEXT_FIELDS
     ]
     return (
-        impute_from_title(papers)
+        impute_from_title(spread(papers))
         .select("id", F.inline(F.array(*fields)))
         .withColumn("kept_words", text.without_stop_words("words"))
         .withColumn("bigrams", text.ngrams("kept_words"))

@@ -18,7 +18,8 @@ from citeweave.operators.copies import cut_into_pieces, fold_copies, unfold_copi
 from citeweave.operators.pairs import ENDS, attach_to_ends, with_binary_label, year_distance
 from citeweave.operators.sets import PackedSets
 from citeweave.runtime.concurrency import run_concurrently
-from citeweave.runtime.skew import HotKeys, spread
+from citeweave.runtime.sizes import spread
+from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 
 INTERSECTIONS = (
@@ -52,29 +53,27 @@ class PaperProfiles:
     def of(cls, papers: DataFrame) -> PaperProfiles:
         """Profile a catalogue, after filling missing text from the title."""
         characters = F.transform(F.array(*cleaning.TEXT_FIELDS), multisets.character_counts)
-        rows = cleaning.impute_from_title(papers).select(
+        rows = cleaning.impute_from_title(spread(papers)).select(
             "id",
             F.col("pub_year").alias("year"),
             F.transform(kept_tokens(), multisets.multiset).alias("tokens"),
-            characters.alias("characters"),
+            characters.alias("chars"),
         )
         return cls(rows, HotKeys.find(papers, "id"))
 
     def compare(self, folded: DataFrame, hot: HotKeys) -> DataFrame:
         """Add the nine features that come from the papers to distinct pair rows."""
-        joined = attach_to_ends(spread(folded), self.rows, hot, hot_facts=self.repeated_ids)
-        similarities = F.zip_with("characters_from", "characters_to", multisets.character_jaccard)
-        return joined.select(
-            *folded.columns,
-            F.zip_with("tokens_from", "tokens_to", multisets.overlap).alias("overlaps"),
-            similarities.alias("similarities"),
-            year_distance().alias("time_dist"),
-        ).selectExpr(
-            *folded.columns,
-            *(f"overlaps[{field}] AS {name}" for field, name in enumerate(INTERSECTIONS)),
-            "time_dist",
-            *(f"similarities[{field}] AS {name}" for field, name in enumerate(JACCARDS)),
-        )
+        joined = attach_to_ends(folded, self.rows, hot, hot_facts=self.repeated_ids)
+        overlaps = [
+            multisets.overlap(f"tokens_from[{field}]", f"tokens_to[{field}]").alias(name)
+            for field, name in enumerate(INTERSECTIONS)
+        ]
+        similarities = [
+            multisets.character_jaccard(f"chars_from[{field}]", f"chars_to[{field}]").alias(name)
+            for field, name in enumerate(JACCARDS)
+        ]
+        time_dist = year_distance().alias("time_dist")
+        return joined.select(*folded.columns, *overlaps, time_dist, *similarities)
 
 
 @dataclass(frozen=True)
@@ -115,7 +114,7 @@ def link_features(pairs: DataFrame, papers: DataFrame, edges: DataFrame | None =
 def paper_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     """Add the nine features that need no graph to ``pairs``."""
     hot = HotKeys.find(pairs, *ENDS)
-    return unfold_copies(PaperProfiles.of(papers).compare(fold_copies(pairs), hot))
+    return unfold_copies(PaperProfiles.of(papers).compare(spread(fold_copies(pairs)), hot))
 
 
 def complete_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:

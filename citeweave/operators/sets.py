@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.pairs import attach_to_ends
 from citeweave.runtime import settings
-from citeweave.runtime.skew import HotKeys, spread
+from citeweave.runtime.sizes import spread
+from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 
 SLOT_OF_MEMBER = "coalesce(pmod(xxhash64(member), shards), id)"

@@ -47,7 +47,7 @@ def similar_sets(sets: PackedSets, threshold: float, min_size: int, key_width: i
 
 
 def approximately_similar_sets(
-    sets: PackedSets, threshold: float, min_size: int, recall: float = 0.98
+    sets: PackedSets, threshold: float, min_size: int, recall: float = 0.97
 ) -> DataFrame:
     """Like ``similar_sets`` for long sets of hashes, finding each pair with chance ``recall``."""
     _check_threshold(threshold)

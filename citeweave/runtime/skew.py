@@ -9,11 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.runtime import settings
+from citeweave.runtime.sizes import estimated_bytes, integer_columns
 from citeweave.runtime.workspace import materialize
 
 MAX_HOT_KEYS = 128
 SALTS_PER_TASK = 4
 SAMPLED_ROWS_PER_HOT_KEY = 200
+SAMPLED_ROWS_PER_TILE = 20
+
+# A table below this many bytes per row of a hot key is too small for its balance to matter.
+NEGLIGIBLE_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -28,12 +33,17 @@ class HotKeys:
     salts: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """Estimate from one narrow scan which ids are hot in the given columns."""
-        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / settings.hot_key_rows(rows.sparkSession))
+    def find(cls, rows: DataFrame, *columns: str, growth: int = 1) -> HotKeys:
+        """Estimate from one narrow scan which ids are hot in the given columns.
+
+        ``growth`` tells how many rows each row will have become by the time it is joined.
+        """
+        keys, threshold = rows.select(*columns), settings.hot_key_rows(rows.sparkSession) / growth
+        if estimated_bytes(keys) < threshold * NEGLIGIBLE_ROW_BYTES:
+            return cls()
+        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
         return cls.from_counts(
-            rows.select(*columns)
-            .sample(fraction, seed=0)
+            keys.sample(fraction, seed=0)
             .selectExpr(f"explode(array({', '.join(columns)})) AS id")
             .groupBy("id")
             .agg(F.expr(f"count(*) / {fraction}D"))
@@ -99,54 +109,39 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     """Many-to-many inner join that cuts every crowded key into tiles of bounded work.
 
     Adaptive execution splits partitions by their input bytes, which says little about a key whose
-    output is the product of its two sides. Both inputs are read twice.
+    output is the product of its two sides. Both inputs are scanned once more to size the tiles.
     """
-    spark = left.sparkSession
+    spark, keys = left.sparkSession, list(on)
     tile = settings.tile_rows(spark)
-    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    fraction = min(1.0, SAMPLED_ROWS_PER_TILE / tile)
     crowded = materialize(
-        sides.groupBy(*on)
+        left.selectExpr(*keys, "true AS is_left")
+        .union(right.selectExpr(*keys, "false"))
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
         .agg(
-            F.ceil(F.count_if("is_left") / tile).alias("_left_tiles"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile).alias("_right_tiles"),
+            F.expr(f"ceil(count_if(is_left) / {tile * fraction}D) AS _rows"),
+            F.expr(f"ceil(count_if(NOT is_left) / {tile * fraction}D) AS _columns"),
         )
-        .where("_left_tiles > 1 OR _right_tiles > 1")
+        .where("_rows > 1 OR _columns > 1")
     )
-    keys = list(on)
     if not crowded.isEmpty():
-        left, right = (
-            side.join(crowded, keys, "left")
-            .fillna(1, ["_left_tiles", "_right_tiles"])
-            .where("_left_tiles > 0 AND _right_tiles > 0")
-            for side in (left, right)
-        )
-        left, right = _split_and_repeat(left, right, "_row", F.col("_left_tiles"))
-        right, left = _split_and_repeat(right, left, "_column", F.col("_right_tiles"))
-        left, right = (side.drop("_left_tiles", "_right_tiles") for side in (left, right))
+        left, right = left.join(crowded, keys, "left"), right.join(crowded, keys, "left")
+        left, right = _split_and_repeat(left, right, "_row", F.expr("greatest(_rows, 1)"))
+        right, left = _split_and_repeat(right, left, "_column", F.expr("greatest(_columns, 1)"))
+        left, right = left.drop("_rows", "_columns"), right.drop("_rows", "_columns")
         keys += ["_row", "_column"]
-    left = left.repartition(settings.parallelism(spark), *keys)
+    left, right = (side.repartition(settings.parallelism(spark), *keys) for side in (left, right))
     return left.join(right.hint("merge"), keys).drop("_row", "_column")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal narrow, distinct rows out to all tasks ahead of work that is costly per row.
-
-    Adaptive execution sizes stages by bytes and would give such rows too few tasks.
-    """
-    return rows.repartition(settings.parallelism(rows.sparkSession), *_integer_columns(rows))
-
-
 def _split_and_repeat(
     split: DataFrame, repeated: DataFrame, salt: str, parts: Column
 ) -> tuple[DataFrame, DataFrame]:
     # The salt ignores row order, so a retried task salts its rows as before. The partition number
     # keeps exact copies of one row as far apart as they already are.
-    scatter = F.hash(F.spark_partition_id(), *_integer_columns(split))
+    scatter = F.hash(F.spark_partition_id(), *integer_columns(split))
     return (
         split.withColumn(salt, F.pmod(scatter, parts)),
         repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
     )
-
-
-def _integer_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind in ("int", "bigint")]

@@ -27,7 +27,7 @@ class Tables:
     @cached_property
     def papers(self) -> DataFrame:
         """The catalogue. Ids may be null or repeated."""
-        return use_all_cores(self.read("papers", PAPERS))
+        return self.read("papers", PAPERS)
 
     @cached_property
     def labeled_pairs(self) -> DataFrame:
@@ -58,12 +58,6 @@ class Tables:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan with fewer splits than cores, ahead of costly work on every row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of local rows as a table of known size that needs no Python worker to scan."""
     fields = StructType.fromDDL(schema)
