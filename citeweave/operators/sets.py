@@ -21,6 +21,9 @@ from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 
 SLOT_OF_MEMBER = "coalesce(pmod(xxhash64(member), shards), id)"
+MEMBERS_IN_COMMON = (
+    "if(small_single = big_single, array(big_single), array_intersect(small_members, big_members))"
+)
 
 
 @dataclass(frozen=True)
@@ -122,18 +125,12 @@ class PackedSets:
             self._as_probes(self.chunks, "id", "sharded", "big", []),
             ["slot", "id"],
             how,
-        ).withColumn(
-            "member",
-            F.expr(
-                "explode_outer(if(big_single IS NULL,"
-                " array_intersect(small_members, big_members), array(big_single)))"
-            ),
-        )
+        ).withColumn("member", F.expr(f"explode_outer({MEMBERS_IN_COMMON})"))
         if not self._weighted:
             return met.select(*pairs.columns, "member")
         small_weight, big_weight = (
-            f"if(big_single IS NULL,"
-            f" {side}_weights[int(array_position({side}_members, member)) - 1], {side}_weight)"
+            f"if(small_single = big_single, {side}_weight,"
+            f" {side}_weights[int(array_position({side}_members, member)) - 1])"
             for side in ("small", "big")
         )
         return met.selectExpr(

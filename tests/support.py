@@ -2,13 +2,43 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from citeweave.plans import registry
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def defined_by_sql(folder: str, name: str) -> pd.DataFrame:
+    """The result of one of the library's SQL files."""
+    return run_sql(folder, registry.sql(name)).to_pandas()
+
+
+def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
+    """Compare a Spark result with one of the library's SQL files."""
+    assert_same_table(result.toArrow(), run_sql(folder, registry.sql(name)))
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
