@@ -17,14 +17,15 @@ POINTERS_FOLLOWED = 3
 def connected_components(graph: Graph) -> DataFrame:
     """``id, component, component_size``, where a component is named after its smallest id.
 
-    In each pass every vertex points to the one with the smallest hash among itself and its
-    neighbours, and merges into the vertex a few pointers on. The graph shrinks by a constant factor
-    per pass, so the passes grow with the logarithm of its size, not with the length of its paths.
+    In each pass every vertex points to its neighbour with the smallest hash. The pointers lead to
+    two vertices that point to each other, and a vertex merges into the one a few pointers on. The
+    graph shrinks by a constant factor per pass, so the passes grow with the logarithm of its size
+    and not with the length of its paths.
     """
     edges, contractions = graph.edges, []
     for level in itertools.count():
         hot = HotKeys.find(edges, *ENDS)
-        merged_into = _choose_leaders(edges, level, hot)
+        merged_into = materialize(_choose_leaders(edges, level, hot))
         contractions.append((merged_into, hot))
         between = attach_to_ends(edges, merged_into, hot).select("leader_from", "leader_to")
         edges = materialize(undirected_edges(between.toDF(*ENDS)))
@@ -40,7 +41,7 @@ def connected_components(graph: Graph) -> DataFrame:
 
 
 def name_groups(membership: DataFrame, name: str) -> DataFrame:
-    """Name the groups of a stored ``id, group`` table after their smallest id and add their size."""
+    """Name each group of a stored ``id, group`` table after its smallest id and add its size."""
     membership = membership.toDF("id", "label")
     groups = membership.groupBy("label").agg(
         F.min("id").alias(name), F.count("*").alias(f"{name}_size")
@@ -49,10 +50,20 @@ def name_groups(membership: DataFrame, name: str) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, level: int, hot: HotKeys) -> DataFrame:
-    own, other = f"xxhash64('{level}', id)", f"xxhash64('{level}', neighbour)"
-    lowest = f"min_by(if({own} < {other}, id, neighbour), least({own}, {other})) AS leader"
-    leaders = pointers = materialize(both_directions(edges).groupBy("id").agg(F.expr(lowest)))
+    """``id, leader``: whichever of the last two vertices along the pointers hashes lower."""
+
+    def priority(vertex: str) -> str:
+        return f"xxhash64('{level}', {vertex})"
+
+    pointers = (
+        both_directions(edges)
+        .groupBy("id")
+        .agg(F.expr(f"min_by(neighbour, {priority('neighbour')}) AS next"))
+    )
+    trails = pointers
     for _ in range(POINTERS_FOLLOWED - 1):
-        onward = hot.lookup(leaders, pointers.toDF("leader", "next"), "leader")
-        leaders = onward.selectExpr("id", "next AS leader")
-    return leaders
+        trails = hot.lookup(
+            trails.selectExpr("id", "next AS last"), pointers.toDF("last", "next"), "last"
+        )
+    leader = f"if({priority('last')} < {priority('next')}, last, next)"
+    return trails.selectExpr("id", f"{leader} AS leader")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.expressions import total
-from citeweave.operators.copies import fold_copies, unfold_copies
+from citeweave.operators.copies import once_per_distinct_row
 from citeweave.operators.pairs import ENDS, distinct_pairs
 from citeweave.operators.sets import PackedSets
 from citeweave.runtime.skew import HotKeys
+from citeweave.runtime.workspace import materialize
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -60,8 +61,12 @@ def neighbour_lists(edges: DataFrame) -> DataFrame:
 
 def neighbour_multisets(edges: DataFrame) -> PackedSets:
     """Each vertex's neighbours, weighted by how often they are listed."""
-    degrees = both_directions(edges).groupBy("id").count()
-    return PackedSets.pack(neighbour_counts(edges).toDF("id", "member", "weight"), degrees)
+    ends = [F.least(*ENDS).alias("low"), F.greatest(*ENDS).alias("high")]
+    entries = materialize(edges.groupBy(*ends).count()).selectExpr(
+        "stack(2, low, high, if(low = high, 2, 1) * count, high, low, if(low = high, 0, count))"
+        " AS (id, member, weight)"
+    )
+    return PackedSets.pack(entries.where("weight > 0"))
 
 
 def count_common_neighbours(pairs: DataFrame, neighbours: PackedSets, hot: HotKeys) -> DataFrame:
@@ -73,7 +78,7 @@ def count_common_neighbours(pairs: DataFrame, neighbours: PackedSets, hot: HotKe
 def with_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``common_neighbours`` in the multigraph of ``edges`` to every row of ``pairs``."""
     neighbours, hot = neighbour_multisets(edges), HotKeys.find(pairs, *ENDS)
-    return unfold_copies(count_common_neighbours(fold_copies(pairs), neighbours, hot))
+    return once_per_distinct_row(pairs, lambda rows: count_common_neighbours(rows, neighbours, hot))
 
 
 def list_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """PageRank of the citation graph."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,10 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     """``id, pagerank`` for every end of a link. The values add up to the number of ids.
 
     Every id starts with one unit of rank and passes a damped share of what it receives on to the
-    ids it cites. What has been received but not yet passed on is its residual. The rank that is
-    still missing anywhere is at most the greatest residual times the true rank, so ``tolerance``
-    bounds the relative error of every value. Only ids with a notable residual take part in a step,
-    which makes late steps cheap. Ids that cite nothing would share their rank equally among all;
-    that only scales the solution and is applied at the end.
+    ids it cites. What it has received but not yet passed on is its residual. Only ids with a
+    notable residual take part in a step, which makes late steps cheap. Ids that cite nothing would
+    share their rank equally among all; that only scales the solution and is applied at the end.
+    ``tolerance`` bounds the relative error of every single value.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
@@ -36,16 +37,28 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
             "id", "cited", f"{damping}D / out_degree AS share"
         )
     )
-    residual, mean_rank = 1.0, 1.0
-    while residual is not None and residual > tolerance:
-        state = materialize(_pass_on(state.drop("out_degree"), shares, hot, tolerance / 10))
-        residual, mean_rank = state.agg(F.max("residual"), F.avg("rank")).first()
+    allowance = _residual_allowance(state.count(), damping, tolerance)
+    unsettled, mean_rank = True, None
+    while unsettled:
+        state = materialize(_pass_on(state.drop("out_degree"), shares, hot, f"{allowance} / 10"))
+        unsettled, mean_rank = state.selectExpr(f"any(residual > {allowance})", "avg(rank)").first()
     return state.select("id", (F.col("rank") / (mean_rank or 1.0)).alias("pagerank"))
 
 
-def _pass_on(state: DataFrame, shares: DataFrame, hot: HotKeys, negligible: float) -> DataFrame:
+def _residual_allowance(vertices: int, damping: float, tolerance: float) -> str:
+    """The residual that an id may keep, such that all of them together stay within tolerance.
+
+    Residuals up to a constant c can add at most c times any true rank. Residuals up to a share s of
+    their id's rank can add s times it per step, until damping has made them negligible. Allowing
+    both keeps a hub, whose residual is as outsized as its rank, from prolonging the run.
+    """
+    horizon = math.log(0.05 * tolerance * (1 - damping) / max(vertices, 1), damping)
+    return f"({0.7 * tolerance}D + {0.25 * tolerance / horizon}D * rank)"
+
+
+def _pass_on(state: DataFrame, shares: DataFrame, hot: HotKeys, negligible: str) -> DataFrame:
     """Move the notable residuals several links on, crediting every id that they reach."""
-    notable = f"residual > {negligible}D"
+    notable = f"residual > {negligible}"
     start = state.where(notable).selectExpr("id", "residual AS rank", "residual")
     restart = start.withColumn("residual", F.lit(0.0))
     resting = state.selectExpr("id", "rank", f"if({notable}, 0, residual) AS residual")

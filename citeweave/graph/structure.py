@@ -78,7 +78,7 @@ class Graph:
         return PackedSets.pack(self.arcs.toDF("id", "member"), self.degrees)
 
     def from_neighbours(self, values: DataFrame) -> DataFrame:
-        """Send each vertex's row of ``values`` along its edges: ``neighbour, id`` and the values."""
+        """``neighbour, id`` and the neighbour's ``values``, for every edge in both directions."""
         return self.hubs.lookup(self.arcs, values.withColumnRenamed("id", "neighbour"), "neighbour")
 
     def with_degrees(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:

@@ -43,8 +43,7 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
 def with_triangle_counts(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add both ends' triangle counts in the graph of ``pairs`` to rows made from those pairs."""
     counts = materialize(triangle_counts(pairs))
-    joined = attach_to_ends(rows, counts, HotKeys.find(pairs, *ENDS))
-    return joined.select(*rows.columns, "triangles_count_from", "triangles_count_to")
+    return attach_to_ends(rows, counts, HotKeys.find(pairs, *ENDS))
 
 
 def estimate_triangle_total(

@@ -1,8 +1,8 @@
 """Telling likely links from non-links without labels."""
 
-from pyspark.ml import Pipeline
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,23 +11,36 @@ from citeweave.models.classifiers import SEED
 from citeweave.operators.features import FEATURES, JACCARDS
 from citeweave.runtime.workspace import materialize
 
+GRAPH_FEATURE = "common_neighbours"
+
 
 def cluster_pairs(rows: DataFrame) -> DataFrame:
     """Add ``prediction``: 1 in the one of two k-means clusters with more common neighbours.
 
-    ``rows`` must have no null feature. Counts are taken as logarithms before all features are
-    standardised; otherwise a few pairs of long texts or hubs would form a cluster of their own.
+    ``rows`` must have no null feature.
     """
     rows = materialize(rows)
     if rows.isEmpty():
         return rows.withColumn("prediction", F.lit(0))
-    tamed = ", ".join(name if name in JACCARDS else f"log1p({name})" for name in FEATURES)
-    points = rows.withColumn("point", array_to_vector(F.expr(f"array({tamed})")))
-    stages = [
-        StandardScaler(inputCol="point", outputCol="features"),
-        KMeans(k=2, seed=SEED, tol=0.01, predictionCol="cluster"),
-    ]
-    clustered = Pipeline(stages=stages).fit(points).transform(points)
-    means = clustered.groupBy("cluster").agg(F.avg("common_neighbours").alias("mean")).collect()
+    points = _with_scaled_features(rows)
+    model = KMeans(k=2, seed=SEED, tol=0.02, predictionCol="cluster").fit(points)
+    clustered = model.transform(points)
+    means = clustered.groupBy("cluster").agg(F.avg(GRAPH_FEATURE).alias("mean")).collect()
     linked = max(means, key=lambda row: (row.mean, row.cluster)).cluster
     return clustered.selectExpr(*rows.columns, f"int(cluster = {linked}) AS prediction")
+
+
+def _with_scaled_features(rows: DataFrame) -> DataFrame:
+    """Add the vector ``features``, in which the graph varies as much as all the rest together.
+
+    With equal weights, the nine overlapping paper features would divide pairs by journal or by text
+    length. Counts are taken as logarithms, or a few hubs would form a cluster of their own.
+    """
+    values = [name if name in JACCARDS else f"log1p({name})" for name in FEATURES]
+    weights = [math.sqrt(len(FEATURES) - 1) if name == GRAPH_FEATURE else 1 for name in FEATURES]
+    deviations = rows.selectExpr(*(f"stddev_pop({value})" for value in values)).first()
+    scaled = ", ".join(
+        f"{value} * {weight / deviation if deviation > 1e-12 else 0}D"
+        for value, weight, deviation in zip(values, weights, deviations, strict=True)
+    )
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({scaled})")))

@@ -1,32 +1,39 @@
 """Folding identical rows into counts, so that costly work is done once for all of them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.runtime.sizes import integer_columns, task_count
+from citeweave.runtime.skew import HotKeys
+
 COPIES_PER_PIECE = 10_000
 
 
-def fold_copies(rows: DataFrame) -> DataFrame:
-    """Distinct rows with their number of ``copies`` in each input partition, called a ``piece``.
+def once_per_distinct_row(rows: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``extend`` to the distinct rows and repeat its output for every copy.
 
-    Folding per partition leaves a row that fills much of the table as widely spread as it was, so
-    no single task has to write all of its copies again.
+    ``extend`` must keep the columns that it is given.
     """
-    piece = F.spark_partition_id().alias("piece")
-    return rows.groupBy(*rows.columns, piece).agg(F.count("*").alias("copies"))
+    has_hot_row = bool(HotKeys.find(rows.selectExpr("xxhash64(*) AS content"), "content").ids)
+    return unfold_copies(extend(fold_copies(rows)), rebalance=has_hot_row)
 
 
-def cut_into_pieces(rows: DataFrame) -> DataFrame:
-    """Divide each row's ``copies`` among numbered pieces of bounded size."""
-    starts = F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_PIECE}L))")
-    sizes = F.expr(f"least(copies - piece, {COPIES_PER_PIECE})")
-    return rows.withColumn("piece", starts).withColumn("copies", sizes)
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
 
+def unfold_copies(rows: DataFrame, rebalance: bool = True) -> DataFrame:
+    """Repeat each row as often as its ``copies`` say.
 
-def unfold_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row as many times as its ``copies`` say."""
-    return (
-        cut_into_pieces(rows)
-        .withColumn("copies", F.expr("explode(array_repeat(0, int(copies)))"))
-        .drop("piece", "copies")
+    With ``rebalance``, a row's copies are dealt out in pieces, so that no task writes all of them.
+    """
+    pieces = rows.withColumn(
+        "first_copy", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_PIECE}L))")
     )
+    if rebalance:
+        pieces = pieces.repartition(task_count(rows), *integer_columns(pieces))
+    repeats = f"array_repeat(0, int(least(copies - first_copy, {COPIES_PER_PIECE})))"
+    return pieces.withColumn("copies", F.expr(f"explode({repeats})")).drop("first_copy", "copies")

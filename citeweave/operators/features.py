@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citeweave.functions import multisets, text
 from citeweave.graph.multigraph import count_common_neighbours, neighbour_multisets
 from citeweave.operators import cleaning
-from citeweave.operators.copies import cut_into_pieces, fold_copies, unfold_copies
+from citeweave.operators.copies import fold_copies, once_per_distinct_row, unfold_copies
 from citeweave.operators.pairs import ENDS, attach_to_ends, with_binary_label, year_distance
 from citeweave.operators.sets import PackedSets
 from citeweave.runtime.concurrency import run_concurrently
@@ -61,9 +61,9 @@ class PaperProfiles:
         )
         return cls(rows, HotKeys.find(papers, "id"))
 
-    def compare(self, folded: DataFrame, hot: HotKeys) -> DataFrame:
+    def compare(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
         """Add the nine features that come from the papers to distinct pair rows."""
-        joined = attach_to_ends(folded, self.rows, hot, hot_facts=self.repeated_ids)
+        joined = attach_to_ends(pairs, self.rows, hot, hot_facts=self.repeated_ids)
         overlaps = [
             multisets.overlap(f"tokens_from[{field}]", f"tokens_to[{field}]").alias(name)
             for field, name in enumerate(INTERSECTIONS)
@@ -73,7 +73,7 @@ class PaperProfiles:
             for field, name in enumerate(JACCARDS)
         ]
         time_dist = year_distance().alias("time_dist")
-        return joined.select(*folded.columns, *overlaps, time_dist, *similarities)
+        return joined.select(*pairs.columns, *overlaps, time_dist, *similarities)
 
 
 @dataclass(frozen=True)
@@ -95,12 +95,13 @@ class Featurizer:
 
     def features(self, pairs: DataFrame) -> DataFrame:
         """Add the features: one row per pair row and combination of matching paper rows."""
-        return self.features_of_folded(fold_copies(pairs), HotKeys.find(pairs, *ENDS))
+        hot = HotKeys.find(pairs, *ENDS)
+        return once_per_distinct_row(pairs, lambda rows: self.features_of_distinct(rows, hot))
 
-    def features_of_folded(self, folded: DataFrame, hot: HotKeys) -> DataFrame:
-        """Like ``features``, for distinct rows that stand for a number of ``copies`` each."""
-        compared = self.profiles.compare(count_common_neighbours(folded, self.neighbours, hot), hot)
-        return unfold_copies(compared.select(*folded.columns, *FEATURES))
+    def features_of_distinct(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
+        """Like ``features``, for rows that are all different and whose hot ids are known."""
+        compared = self.profiles.compare(count_common_neighbours(pairs, self.neighbours, hot), hot)
+        return compared.select(*pairs.columns, *FEATURES)
 
 
 def link_features(pairs: DataFrame, papers: DataFrame, edges: DataFrame | None = None) -> DataFrame:
@@ -113,8 +114,8 @@ def link_features(pairs: DataFrame, papers: DataFrame, edges: DataFrame | None =
 
 def paper_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     """Add the nine features that need no graph to ``pairs``."""
-    hot = HotKeys.find(pairs, *ENDS)
-    return unfold_copies(PaperProfiles.of(papers).compare(spread(fold_copies(pairs)), hot))
+    profiles, hot = PaperProfiles.of(papers), HotKeys.find(pairs, *ENDS)
+    return once_per_distinct_row(pairs, lambda rows: profiles.compare(spread(rows), hot))
 
 
 def complete_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
@@ -139,13 +140,11 @@ def legacy_link_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
 
     A journal is replaced by the abstract, and each row of a pair listed k times comes k times.
     """
-    multiplied = (
-        pairs.groupBy(*pairs.columns)
-        .count()
-        .selectExpr(*pairs.columns, "count * sum(count) OVER (PARTITION BY src, dst) AS copies")
+    multiplied = fold_copies(pairs).withColumn(
+        "copies", F.expr("copies * sum(copies) OVER (PARTITION BY src, dst)")
     )
     featurizer = Featurizer.prepare(cleaning.replace_journal_with_abstract(papers), pairs)
-    return featurizer.features_of_folded(cut_into_pieces(multiplied), HotKeys.find(pairs, *ENDS))
+    return unfold_copies(featurizer.features_of_distinct(multiplied, HotKeys.find(pairs, *ENDS)))
 
 
 def kept_tokens() -> Column:

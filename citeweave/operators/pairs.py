@@ -46,10 +46,12 @@ def attach_to_ends(
     how: str = "inner",
     hot_facts: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
-    """Join ``facts`` to both ends. The result starts with ``src`` and ``dst``."""
-    for end in reversed(ENDS):
-        pairs = attach_to_end(pairs, facts, end, hot, how, hot_facts)
-    return pairs
+    """Join ``facts`` to both ends; to ``dst`` last, so that a hub's facts are not shuffled on."""
+    joined = pairs
+    for end in ENDS:
+        joined = attach_to_end(joined, facts, end, hot, how, hot_facts)
+    added = [name + SUFFIXES[end] for name in facts.columns if name != "id" for end in ENDS]
+    return joined.select(*pairs.columns, *added)
 
 
 def attach_to_pairs(rows: DataFrame, facts: DataFrame, hot: HotKeys) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from citeweave.runtime.workspace import materialize
 
 
-def with_running_totals(rows: DataFrame, group: str, order: str, counts: Sequence[str]) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, group: str, order: str, counts: Sequence[str]
+) -> DataFrame:
     """For each count c, add ``c_below`` over the group's smaller ``order`` values and ``c_total``.
 
     Rows are cut into ranges. Each range sums its own rows and adds the sums of the ranges before
-    it. There are at most as many range sums as shuffle partitions plus groups, and the groups must
-    be few, such as one per feature. ``order`` must be unique within a group.
+    it. Those sums are broadcast: there are at most as many as shuffle partitions plus groups, and
+    the groups must be few, such as one per feature. ``order`` must be unique within a group.
     """
     ranged = materialize(
         rows.repartitionByRange(group, order).withColumn("range_id", F.spark_partition_id())
@@ -29,7 +31,7 @@ def with_running_totals(rows: DataFrame, group: str, order: str, counts: Sequenc
         )
     )
     within = f"{group}, range_id"
-    return ranged.join(offsets, [group, "range_id"]).selectExpr(
+    return ranged.join(F.broadcast(offsets), [group, "range_id"]).selectExpr(
         *rows.columns,
         *(f"{c}_below + {_sum_before(c, within, order)} AS {c}_below" for c in counts),
         *(f"{count}_total" for count in counts),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.distributions import chi_square_tail
 from citeweave.operators.features import FEATURES
+from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 from citeweave.sources.tables import small_table
 
@@ -46,13 +47,16 @@ def feature_values(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFram
 def chi_square(cells: DataFrame) -> DataFrame:
     """``slot, categories, dof, row_count, statistic`` from occupied contingency cells.
 
-    ``cells`` is a stored table of ``slot, value, label, count``. Summing each cell's squared count
-    over the product of its margins gives the statistic without listing the empty cells.
+    ``cells`` is a stored table of ``slot, value, label, count`` in which all slots count the same
+    rows. Summing each cell's squared count over the product of its margins gives the statistic
+    without listing the empty cells.
     """
-    margins = cells.groupBy("slot", "label").agg(F.sum("count").alias("label_rows"))
-    labels = margins.groupBy("slot").agg(F.count("*").alias("labels"))
+    labels = materialize(
+        cells.where("slot = 0").groupBy("label").agg(F.sum("count").alias("label_rows"))
+    )
     return (
-        cells.join(margins, ["slot", "label"])
+        HotKeys.find(cells, "label")
+        .lookup(cells, labels, "label")
         .groupBy("slot", "value")
         .agg(F.expr("sum(count) AS value_rows"), F.expr("sum(count / label_rows * count) squares"))
         .groupBy("slot")
@@ -61,8 +65,7 @@ def chi_square(cells: DataFrame) -> DataFrame:
             F.sum("value_rows").alias("row_count"),
             F.expr("greatest(sum(squares / value_rows) - 1, 0) AS contingency"),
         )
-        .join(labels, "slot")
-        .withColumn("dof", F.expr("(categories - 1) * (labels - 1)"))
+        .withColumn("dof", (F.col("categories") - 1) * (labels.count() - 1))
         .selectExpr(
             "slot",
             "categories",

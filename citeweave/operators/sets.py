@@ -9,9 +9,9 @@ smaller set.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from citeweave.operators.pairs import attach_to_ends
@@ -21,6 +21,7 @@ from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 
 SLOT_OF_MEMBER = "coalesce(pmod(xxhash64(member), shards), id)"
+WHOLE_OR_SINGLETONS = "if(shards IS NULL, array(members), transform(members, m -> array(m)))"
 MEMBERS_IN_COMMON = (
     "if(small_single = big_single, array(big_single), array_intersect(small_members, big_members))"
 )
@@ -35,10 +36,12 @@ class PackedSets:
             ``slot`` of a shard is its number. That of a whole set is its id, so that a lookup by
             slot and id is salted for a whole set that is hot, while shards are spread as they are.
         large: ``id, size, shards`` for the sets that need more than one chunk.
+        huge: The ids of the sets that are too large for one task.
     """
 
     chunks: DataFrame
     large: DataFrame
+    huge: HotKeys
 
     @classmethod
     def pack(cls, entries: DataFrame, sizes: DataFrame | None = None) -> PackedSets:
@@ -46,37 +49,38 @@ class PackedSets:
 
         ``sizes`` may give each id's number of members, or an upper bound, where the caller has it.
         """
-        large = _large_sets(entries.groupBy("id").count() if sizes is None else sizes)
-        grouped = _by_chunk(entries.join(large, "id", "left"))
+        large, huge = _large_sets(entries.groupBy("id").count() if sizes is None else sizes)
+        grouped = _by_chunk(huge.lookup(entries, large, "id", "left"))
         if "weight" in entries.columns:
-            chunks = grouped.agg(F.expr("sort_array(collect_list((member, weight))) AS entries"))
-            chunks = chunks.selectExpr(
+            chunks = grouped.agg(F.expr("collect_list((member, weight)) AS entries")).selectExpr(
                 "id", "slot", "sharded", "entries.member AS members", "entries.weight AS weights"
             )
         else:
             chunks = grouped.agg(F.expr("sort_array(collect_list(member)) AS members"))
-        return cls(materialize(chunks), large)
+        return cls(materialize(chunks), large, huge)
 
     @classmethod
     def unite(cls, rows: DataFrame) -> PackedSets:
         """Pack and store, for each non-null ``id``, the union of its rows' ``members`` arrays."""
         rows = materialize(rows.where("id IS NOT NULL"))
-        large = _large_sets(rows.groupBy("id").agg(F.sum(F.size("members"))))
-        parts = rows.join(large, "id", "left").withColumn(
-            "member", F.expr("explode_outer(if(shards IS NULL, NULL, members))")
+        large, huge = _large_sets(rows.groupBy("id").agg(F.sum(F.size("members"))))
+        parts = (
+            huge.lookup(rows, large, "id", "left")
+            .withColumn("members", F.expr(f"explode({WHOLE_OR_SINGLETONS})"))
+            .withColumn("member", F.get("members", 0))
         )
-        gathered = "flatten(collect_list(if(member IS NULL, members, array(member))))"
-        chunks = _by_chunk(parts).agg(F.expr(f"sort_array(array_distinct({gathered})) AS members"))
-        return cls(materialize(chunks), large)
+        united = F.expr("sort_array(array_distinct(flatten(collect_list(members)))) AS members")
+        chunks = _by_chunk(parts).agg(united)
+        return cls(materialize(chunks), large, huge)
 
     @property
     def entries(self) -> DataFrame:
         """The sets as ``id, member`` rows."""
         return self.chunks.selectExpr("id", "explode(members) AS member")
 
-    def unweighted(self) -> PackedSets:
-        """The same sets without their weights."""
-        return replace(self, chunks=self.chunks.drop("weights"))
+    def chunks_with(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """The chunks joined to a table with one row per ``id``."""
+        return self.huge.lookup(self.chunks, facts, "id", how)
 
     def aggregate_shared(self, pairs: DataFrame, hot: HotKeys, *aggregates: Column) -> DataFrame:
         """Add aggregates over the members that ``src`` and ``dst`` share to distinct pair rows.
@@ -158,16 +162,20 @@ class PackedSets:
         ).selectExpr(*kept, f"{target} AS id", f"coalesce(single, {target}) AS slot", *contents)
 
 
-def _large_sets(sizes: DataFrame) -> DataFrame:
+def _large_sets(sizes: DataFrame) -> tuple[DataFrame, HotKeys]:
     limit = settings.chunk_size(sizes.sparkSession)
-    large = sizes.toDF("id", "size").where(f"size > {limit}")
-    return materialize(large.withColumn("shards", F.expr(f"ceil(size / {limit})")))
+    large = materialize(
+        sizes.toDF("id", "size")
+        .where(f"size > {limit}")
+        .withColumn("shards", F.expr(f"ceil(size / {limit})"))
+    )
+    return large, HotKeys.from_counts(large.drop("shards"))
 
 
-def _by_chunk(members: DataFrame):
+def _by_chunk(members: DataFrame) -> GroupedData:
     """Group rows that know their set's number of ``shards`` by the chunk of their ``member``."""
     return (
         members.selectExpr("*", f"{SLOT_OF_MEMBER} AS slot", "shards IS NOT NULL AS sharded")
-        .repartition(settings.parallelism(members.sparkSession), "id", "slot")
-        .groupBy("id", "slot", "sharded")
+        .repartition("slot", "id")
+        .groupBy("slot", "id", "sharded")
     )

@@ -121,7 +121,7 @@ def _for_all_copies(similar: DataFrame, followers: DataFrame) -> DataFrame:
 
 
 def _band_keys(sets: PackedSets, searched: DataFrame, banding: Banding) -> DataFrame:
-    chunks = sets.chunks.where("size(members) > 0").join(searched, "id")
+    chunks = sets.chunks_with(searched)
     signature = F.posexplode(banding.signature("members")).alias("band", "minima")
     whole = chunks.where("NOT sharded").select("id", "size", signature)
     least = ", ".join(f"min(minima[{place}])" for place in range(banding.width))
@@ -139,13 +139,13 @@ def _band_keys(sets: PackedSets, searched: DataFrame, banding: Banding) -> DataF
 def _prefix_keys(
     sets: PackedSets, searched: DataFrame, threshold: Fraction, min_size: int, key_width: int
 ) -> DataFrame:
-    entries = sets.chunks.join(searched, "id").selectExpr("id", "size", "explode(members) member")
+    entries = sets.chunks_with(searched).selectExpr("id", "size", "explode(members) AS member")
     holders = materialize(entries.groupBy("member").agg(F.count("*").alias("holders")))
     ranked = HotKeys.from_counts(holders).lookup(entries, holders, "member")
     short = ranked.where(f"size <= {MAX_SHORT_SET}")
     may_match_long = ranked.where(f"size >= {math.ceil(threshold * (MAX_SHORT_SET + 1))}")
     return _combination_keys(short, threshold, min_size, key_width).union(
-        _single_keys(may_match_long, threshold, HotKeys.from_counts(searched))
+        _single_keys(may_match_long, threshold, sets.huge)
     )
 
 

@@ -22,8 +22,8 @@ def tile_rows(spark: SparkSession) -> int:
     return _positive(spark, TILE_ROWS, 1_000)
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Number of tasks for a stage whose work is far greater than its input."""
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from citeweave.runtime import settings
+
 # Spark gives a file scan no more than one task per this many bytes.
 MIN_SPLIT_BYTES = 4 * 2**20
 
@@ -19,11 +21,17 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark sizes stages by bytes and would leave most cores idle. A large table is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * MIN_SPLIT_BYTES:
+    if not _is_small(rows):
         return rows
-    # On the very keys of a preceding aggregation, Spark would reuse that shuffle and merge it.
-    return rows.repartition(cores, *reversed(integer_columns(rows)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # In the order of a preceding aggregation, the keys would reuse its shuffle and its few tasks.
+    return rows.repartition(cores, *reversed(rows.columns))
+
+
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a stage whose work far exceeds its input, and that must not be merged by size."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores if _is_small(rows) else max(cores, settings.shuffle_partitions(rows.sparkSession))
 
 
 def integer_columns(rows: DataFrame) -> list[str]:
@@ -31,5 +39,10 @@ def integer_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
 
 
+def _is_small(rows: DataFrame) -> bool:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) < cores * MIN_SPLIT_BYTES
+
+
 def _size(plan) -> int:
     return int(plan.stats().sizeInBytes())

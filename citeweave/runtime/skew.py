@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.runtime import settings
-from citeweave.runtime.sizes import estimated_bytes, integer_columns
+from citeweave.runtime.sizes import estimated_bytes, integer_columns, task_count
 from citeweave.runtime.workspace import materialize
 
 MAX_HOT_KEYS = 128
-SALTS_PER_TASK = 4
+SALTS_PER_PARTITION = 4
 SAMPLED_ROWS_PER_HOT_KEY = 200
 SAMPLED_ROWS_PER_TILE = 20
 
@@ -59,7 +59,8 @@ class HotKeys:
             .orderBy(F.desc("row_count"), "id")
             .take(MAX_HOT_KEYS)
         )
-        return cls(tuple(row.id for row in hottest), SALTS_PER_TASK * settings.parallelism(spark))
+        salts = SALTS_PER_PARTITION * settings.shuffle_partitions(spark)
+        return cls(tuple(row.id for row in hottest), salts)
 
     def __or__(self, other: HotKeys) -> HotKeys:
         return HotKeys(tuple(sorted({*self.ids, *other.ids})), max(self.salts, other.salts))
@@ -111,8 +112,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     Adaptive execution splits partitions by their input bytes, which says little about a key whose
     output is the product of its two sides. Both inputs are scanned once more to size the tiles.
     """
-    spark, keys = left.sparkSession, list(on)
-    tile = settings.tile_rows(spark)
+    keys, tile = list(on), settings.tile_rows(left.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_TILE / tile)
     crowded = materialize(
         left.selectExpr(*keys, "true AS is_left")
@@ -131,7 +131,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         right, left = _split_and_repeat(right, left, "_column", F.expr("greatest(_columns, 1)"))
         left, right = left.drop("_rows", "_columns"), right.drop("_rows", "_columns")
         keys += ["_row", "_column"]
-    left, right = (side.repartition(settings.parallelism(spark), *keys) for side in (left, right))
+    tasks = max(task_count(left), task_count(right))
+    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     return left.join(right.hint("merge"), keys).drop("_row", "_column")
 
 

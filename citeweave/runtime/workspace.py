@@ -53,7 +53,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables materialized in a block when it ends, so that a stream does not hoard them."""
+    """Free a block's scratch tables when it ends, so that a long stream does not hoard them."""
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
         token = _scoped_folder.set(folder)
         try:

@@ -9,14 +9,13 @@ from citeweave.jobs.prediction import model_featurizer, train_model
 from citeweave.models.classifiers import require_known, score_pairs
 from citeweave.operators.audit import with_missing_end
 from citeweave.operators.features import FEATURE_SCHEMA, Featurizer
-from citeweave.operators.pairs import ENDS
+from citeweave.operators.pairs import ENDS, distinct_pairs
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.skew import HotKeys
 from citeweave.sources.tables import LABELED_PAIRS, PAIR_REPORTS, small_table
 from citeweave.sources.versioned import VersionedTable
 from citeweave.streaming.feed import FeedJob
 
-REPORT_COLUMNS = ("report_id", *ENDS, "label")
 REPORT_SCHEMA = f"report_id bigint, {LABELED_PAIRS}"
 
 
@@ -38,8 +37,8 @@ class ReportFeatures(FeedJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         hot = HotKeys.find(batch, *ENDS)
-        reports = batch.selectExpr(*REPORT_COLUMNS, "1 AS copies")
-        features = self.featurizer.features_of_folded(reports, hot)
+        of_pairs = self.featurizer.features_of_distinct(distinct_pairs(batch), hot)
+        features = hot.lookup(batch, of_pairs, ENDS)
         checked = with_missing_end(batch, self.featurizer.profiles.rows, hot)
         run_concurrently(
             self.spark,
@@ -71,8 +70,7 @@ class ReportScores(FeedJob):
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
-        scored = score_pairs(self.model, self.featurizer, batch.select(*REPORT_COLUMNS))
-        self.predictions.commit(version, scored)
+        self.predictions.commit(version, score_pairs(self.model, self.featurizer, batch))
 
     def result(self) -> DataFrame:
         return self.predictions.read()

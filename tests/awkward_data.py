@@ -32,7 +32,7 @@ HUBS = (0, 1, -5)
 IDS = (*HUBS, *range(2, 60), 2**63 - 1, -(2**63))
 CHAIN = range(1000, 1045)
 UNKNOWN_IDS = (777, 778)
-WORDS = "graph Graph walk, cut The of the, don't 𝒩 é é 圖論 x1 a b node edge rank".split(" ")
+WORDS = "graph Graph walk, cut The of the, don't 𝒩 é é 圖論 x1 a\xa0b node edge rank".split(" ")
 SEPARATORS = (" ", " ", " ", "  ", "\t", "\n", "\x0b", " ")
 NAMES = ("Ann", " Ann", "ann ", "Bob", "", " and", "The", "Cy Ø")
 JOURNALS = (None, "", " ", "Phys Rev", " phys rev ", "Journal of Graphs")

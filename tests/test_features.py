@@ -1,9 +1,8 @@
 import pytest
-from pyspark.sql import functions as F
 
 from citeweave.functions.splitting import Split
 from citeweave.graph import multigraph, triangles
-from citeweave.operators import cleaning, copies, features, selection
+from citeweave.operators import cleaning, features, selection
 from citeweave.sources.tables import CANDIDATE_PAIRS, LABELED_PAIRS, PAPERS, Tables, small_table
 from tests.support import rows_of
 
@@ -79,13 +78,6 @@ def test_cleaning_twice_changes_nothing(spark, awkward_dir):
     assert rows_of(cleaning.impute_from_title(cleaned)) == rows_of(cleaned)
 
 
-def test_a_row_with_very_many_copies_stays_spread_and_unfolds_whole(spark):
-    count = 3 * copies.COPIES_PER_PIECE + 7
-    folded = copies.fold_copies(spark.range(count, numPartitions=2).select(F.lit(5).alias("src")))
-    assert folded.count() == 2
-    assert copies.unfold_copies(folded).groupBy("src").count().collect() == [(5, count)]
-
-
 def test_split_follows_fraction_and_seed_but_not_partitioning(spark):
     pairs = spark.range(5_000).selectExpr("id AS src", "id * 7 AS dst")
     training = rows_of(pairs.where(Split(0.25, seed=1).is_training))

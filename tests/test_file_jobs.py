@@ -1,5 +1,6 @@
 """The jobs that read raw files and write results, through the API and the command line."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
@@ -18,7 +19,8 @@ PAPER_CSV = """\
 4,1998,nacht,Cy,,night walk
 5,bad,"a \\"quoted\\", title",,"",x,extra
 """
-LABELED_LINES = "1 2 1\n2 1 1\n1 3 1\n2 3 0\n2 3 0\n3 4 0\n4 4 1\n1 9 1\n5 5 0\n\n# note\n8\t9\t1\nx\n"
+GOOD_LINES = "1 2 1\n2 1 1\n1 3 1\n2 3 0\n2 3 0\n3 4 0\n4 4 1\n1 9 1\n5 5 0\n"
+LABELED_LINES = GOOD_LINES + "\n# note\n8\t9\t1\nx\n"
 CANDIDATE_LINES = "1 4\r\n2 4 extra\r\n7\r\n"
 
 
@@ -93,7 +95,7 @@ def test_bad_arguments_are_rejected_before_any_output(spark, inputs, tmp_path, c
 
 
 def test_queries_take_their_options_from_the_command_line(spark, small_dir, tmp_path):
-    assert cli.main(["limit_nodes", small_dir, "--paper-limit", "3", "--output", str(tmp_path)]) == 0
+    assert cli.main(["limit_nodes", small_dir, "--paper-limit=3", f"--output={tmp_path}"]) == 0
     assert pd.read_parquet(tmp_path / "limit_nodes").id.nunique() == 3
     parser = cli.build_parser()
     assert parser.parse_args(["tune_link_model", "data", "--depths", "3", "5"]).depths == [3, 5]
@@ -114,7 +116,8 @@ def test_several_features_can_be_kept(spark, awkward_dir, tmp_path):
     rows = analysis.selected_link_features(spark, awkward_dir, output=str(tmp_path), keep=3)
     slots = sorted(defined_by_sql(awkward_dir, "chi_square_scores").query("feature_rank <= 3").slot)
     vectors = pd.read_parquet(tmp_path / "vectors")
-    assert dict(rows.groupBy("selected_slot").count().collect()) == dict.fromkeys(slots, len(vectors))
-    assert [list(v) for v in vectors.selected_features] == [list(v[slots]) for v in vectors.features]
+    per_slot = dict(rows.groupBy("selected_slot").count().collect())
+    assert per_slot == dict.fromkeys(slots, len(vectors))
+    assert (np.stack(vectors.selected_features) == np.stack(vectors.features)[:, slots]).all()
     set_aside = pd.read_parquet(tmp_path / "quarantine" / "incomplete_features")
     assert len(vectors) + len(set_aside) == len(defined_by_sql(awkward_dir, "link_features"))

@@ -37,9 +37,9 @@ def test_ranking_agrees_with_mllib(spark, small_dir):
 
 
 def test_constant_features_and_very_many_categories(spark):
-    rows = spark.range(30_000).selectExpr("int(id % 2) AS label", "7 AS constant", "id AS unique_id")
-    best, worst = selection.rank_features(rows, ["constant", "unique_id"])
-    assert (best.feature, best.dof, best.statistic) == ("unique_id", 29_999, pytest.approx(30_000))
+    rows = spark.range(30_000).selectExpr("int(id % 2) AS label", "7 AS constant", "id")
+    best, worst = selection.rank_features(rows, ["constant", "id"])
+    assert (best.feature, best.dof, best.statistic) == ("id", 29_999, pytest.approx(30_000))
     assert worst == (0, "constant", 0.0, 0, 1.0)
 
 

@@ -30,7 +30,7 @@ def compare(spark, couples):
     ("function", "value", "expected"),
     [
         (text.word_tokens, " a  b\x0b\tc ", ["", "a", "b", "c", ""]),
-        (text.word_tokens, "a b", ["a b"]),
+        (text.word_tokens, "a\xa0b", ["a\xa0b"]),
         (text.word_tokens, "", [""]),
         (text.word_tokens, None, []),
         (text.author_tokens, "A, B,", ["A", " B", ""]),
