@@ -76,9 +76,8 @@ def author_citation_features(
         F.expr(f"int(count_if({elsewhere} > 0)) AS citing_authors"),
         total(F.expr(elsewhere)).alias("author_citations"),
     )
-    team_sizes = authors.chunks.groupBy("id").agg(F.expr("sum(size(members)) AS authors"))
-    return attach_to_end(counted, team_sizes, "src", hot, "left").selectExpr(
-        *ENDS, "int(coalesce(authors_from, 0)) AS src_authors", "citing_authors", "author_citations"
+    return attach_to_end(counted, authors.summaries, "src", hot, "left").selectExpr(
+        *ENDS, "int(coalesce(size_from, 0)) AS src_authors", "citing_authors", "author_citations"
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.features import FEATURES
 from citeweave.operators.metrics import LABEL_COUNTS, count_labels, roc_auc
-from citeweave.operators.running_totals import with_running_totals
 from citeweave.operators.selection import chi_square, feature_slots, feature_values
+from citeweave.operators.windows import with_running_totals
 from citeweave.runtime.workspace import materialize
 from citeweave.sources.tables import small_table
 

@@ -78,6 +78,13 @@ class PackedSets:
         """The sets as ``id, member`` rows."""
         return self.chunks.selectExpr("id", "explode(members) AS member")
 
+    @property
+    def summaries(self) -> DataFrame:
+        """``id, size, content`` of unweighted sets. Sets with the same content hash are equal."""
+        return self.chunks.groupBy("id").agg(
+            F.expr("sum(size(members)) AS size"), F.expr("bit_xor(xxhash64(members)) AS content")
+        )
+
     def chunks_with(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """The chunks joined to a table with one row per ``id``."""
         return self.huge.lookup(self.chunks, facts, "id", how)

@@ -1,95 +1,70 @@
 """Finding the pairs of sets whose Jaccard similarity reaches a threshold.
 
-Sets meet on keys that similar sets share and unrelated ones seldom do, and every pair that meets is
-then measured exactly. Crowds of identical sets are searched as one.
+Sets meet on keys that similar sets share, and every pair that meets is then measured exactly.
+Crowds of identical sets are searched as one.
 """
 
-import itertools
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions.minhash import Banding
 from citeweave.operators.pairs import ENDS
 from citeweave.operators.sets import PackedSets
+from citeweave.operators.similarity_keys import minhash_keys, prefix_keys
 from citeweave.runtime.skew import HotKeys, tiled_join
 from citeweave.runtime.workspace import materialize
-from citeweave.sources.tables import small_table
-
-# Sets up to this size are keyed by combinations of members, larger ones by single members.
-MAX_SHORT_SET = 20
 
 # More identical sets than this are searched through one of them.
 MAX_SEPARATE_COPIES = 32
 
-# From ``id, size`` of the sets to search to ``id, size, key, as_smaller, as_larger``. The two flags
-# tell whether a set offers the key as the smaller and as the larger set of a pair.
-KeyMaker = Callable[[DataFrame], DataFrame]
+KeyMaker = Callable[[PackedSets, DataFrame, Fraction], DataFrame]
 
 
 def similar_sets(sets: PackedSets, threshold: float, min_size: int, key_width: int) -> DataFrame:
-    """``src, dst, similarity`` for all pairs at or above the threshold, ``src`` below ``dst``.
-
-    With members ordered from rare to common, similar sets must share members near the front
-    (Bayardo, Ma and Srikant, 2007). Short sets meet on up to ``key_width`` such members at once,
-    which stays selective when the vocabulary is fixed and even rare members have many holders.
-    """
-    _check_threshold(threshold)
-
-    def prefix_keys(searched: DataFrame) -> DataFrame:
-        exact = Fraction(threshold).limit_denominator(1_000_000)
-        return _prefix_keys(sets, searched, exact, min_size, key_width)
-
-    return _search(sets, threshold, min_size, prefix_keys)
+    """``src, dst, similarity`` for all pairs at or above the threshold, ``src`` below ``dst``."""
+    make_keys = partial(prefix_keys, min_size=min_size, key_width=key_width)
+    return _search(sets, threshold, min_size, make_keys)
 
 
 def approximately_similar_sets(
     sets: PackedSets, threshold: float, min_size: int, recall: float = 0.97
 ) -> DataFrame:
     """Like ``similar_sets`` for long sets of hashes, finding each pair with chance ``recall``."""
-    _check_threshold(threshold)
-
-    def band_keys(searched: DataFrame) -> DataFrame:
-        return _band_keys(sets, searched, Banding.choose(searched.count(), threshold, recall))
+    return _search(sets, threshold, min_size, partial(minhash_keys, recall=recall))
 
-    return _search(sets, threshold, min_size, band_keys)
 
+def _search(sets: PackedSets, threshold: float, min_size: int, make_keys: KeyMaker) -> DataFrame:
+    if not 0 < threshold <= 1 or min_size < 1:
+        raise ValueError("expected a threshold above 0 and up to 1, and a size of at least 1")
 
-def _check_threshold(threshold: float) -> None:
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")
-
+    def search(searched: DataFrame) -> DataFrame:
+        exact = Fraction(threshold).limit_denominator()
+        return _measure(sets, make_keys(sets, searched.select("id", "size"), exact), threshold)
 
-def _search(sets: PackedSets, threshold: float, min_size: int, make_keys: KeyMaker) -> DataFrame:
-    eligible = materialize(
-        sets.chunks.groupBy("id")
-        .agg(F.expr("sum(size(members)) AS size"), F.expr("bit_xor(xxhash64(members)) AS content"))
-        .where(f"size >= {max(min_size, 1)}")
-    )
+    eligible = materialize(sets.summaries.where(f"size >= {min_size}"))
     crowds = (
         eligible.groupBy("content")
         .agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
         .where(f"copies > {MAX_SEPARATE_COPIES}")
     )
     if crowds.isEmpty():
-        return _measure(sets, make_keys(eligible.drop("content")), threshold)
+        return search(eligible)
 
     led = materialize(
         HotKeys.find(eligible, "content")
         .lookup(eligible, crowds, "content", "left")
         .selectExpr("id", "size", "coalesce(leader, id) AS leader")
     )
-    between = _measure(sets, make_keys(led.where("id = leader").drop("leader")), threshold)
     within = crowds.selectExpr("leader AS src", "leader AS dst", "1D AS similarity")
-    return _for_all_copies(materialize(between.union(within)), led.select("leader", "id"))
+    of_leaders = materialize(search(led.where("id = leader")).union(within))
+    return _for_all_copies(of_leaders, led.select("leader", "id"))
 
 
 def _measure(sets: PackedSets, keys: DataFrame, threshold: float) -> DataFrame:
     """Compute the similarity of all sets that meet on a key and keep those similar enough."""
-    keys = materialize(keys)
     smaller = keys.where("as_smaller").selectExpr("key", "id AS src", "size AS src_size")
     larger = keys.where("as_larger").selectExpr("key", "id AS dst", "size AS dst_size")
     candidates = materialize(
@@ -118,101 +93,3 @@ def _for_all_copies(similar: DataFrame, followers: DataFrame) -> DataFrame:
         .where("src <> dst OR a < b")
         .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst", "similarity")
     )
-
-
-def _band_keys(sets: PackedSets, searched: DataFrame, banding: Banding) -> DataFrame:
-    chunks = sets.chunks_with(searched)
-    signature = F.posexplode(banding.signature("members")).alias("band", "minima")
-    whole = chunks.where("NOT sharded").select("id", "size", signature)
-    least = ", ".join(f"min(minima[{place}])" for place in range(banding.width))
-    merged = (
-        chunks.where("sharded")
-        .select("id", "size", signature)
-        .groupBy("id", "size", "band")
-        .agg(F.expr(f"array({least})"))
-    )
-    return whole.union(merged).selectExpr(
-        "id", "size", "xxhash64(band, minima) AS key", "true AS as_smaller", "true AS as_larger"
-    )
-
-
-def _prefix_keys(
-    sets: PackedSets, searched: DataFrame, threshold: Fraction, min_size: int, key_width: int
-) -> DataFrame:
-    entries = sets.chunks_with(searched).selectExpr("id", "size", "explode(members) AS member")
-    holders = materialize(entries.groupBy("member").agg(F.count("*").alias("holders")))
-    ranked = HotKeys.from_counts(holders).lookup(entries, holders, "member")
-    short = ranked.where(f"size <= {MAX_SHORT_SET}")
-    may_match_long = ranked.where(f"size >= {math.ceil(threshold * (MAX_SHORT_SET + 1))}")
-    return _combination_keys(short, threshold, min_size, key_width).union(
-        _single_keys(may_match_long, threshold, sets.huge)
-    )
-
-
-def _combination_keys(
-    ranked: DataFrame, threshold: Fraction, min_size: int, key_width: int
-) -> DataFrame:
-    patterns = small_table(
-        ranked.sparkSession,
-        _key_patterns(threshold, min_size, key_width),
-        "size bigint, places array<int>, as_smaller boolean",
-    )
-    chosen = ", ".join(f"rarest[get(places, {place})]" for place in range(key_width))
-    return (
-        ranked.groupBy("id", "size")
-        .agg(F.expr("sort_array(collect_list((holders, member))).member AS rarest"))
-        .join(F.broadcast(patterns), "size")
-        .selectExpr("id", "size", f"xxhash64({chosen}) AS key", "as_smaller", "true AS as_larger")
-    )
-
-
-def _key_patterns(
-    threshold: Fraction, min_size: int, key_width: int
-) -> Iterator[tuple[int, tuple[int, ...], bool]]:
-    """For each short size, the places of the members that make up each key.
-
-    If two sets must share n members, the first w of those lie before the last n - w of either set.
-    """
-
-    def required(smaller: int, larger: int) -> int:
-        return math.ceil(threshold / (1 + threshold) * (smaller + larger))
-
-    def patterns(smaller: int, size: int) -> set[tuple[int, ...]]:
-        width = min(key_width, required(smaller, smaller))
-        return set(itertools.combinations(range(size - required(smaller, size) + width), width))
-
-    for size in range(max(min_size, 1), MAX_SHORT_SET + 1):
-        partners = range(max(min_size, math.ceil(threshold * size)), size + 1)
-        own = patterns(size, size)
-        for places in sorted(own.union(*(patterns(smaller, size) for smaller in partners))):
-            yield size, places, places in own
-
-
-def _single_keys(ranked: DataFrame, threshold: Fraction, huge: HotKeys) -> DataFrame:
-    """Key sets of any size by their rarest members, without sorting a whole set in one task."""
-
-    def cutoff(share: Fraction) -> str:
-        enough_left = f"as_common * {share.denominator} >= size * {share.numerator}"
-        return f"max(if({enough_left}, holders, NULL))"
-
-    cutoffs = (
-        ranked.groupBy("id", "size", "holders")
-        .count()
-        .selectExpr("*", "sum(count) OVER (PARTITION BY id ORDER BY holders DESC) AS as_common")
-        .groupBy("id")
-        .agg(
-            F.expr(f"{cutoff(threshold)} AS as_larger_up_to"),
-            F.expr(f"{cutoff(2 * threshold / (1 + threshold))} AS as_smaller_up_to"),
-        )
-    )
-    return (
-        huge.lookup(ranked, cutoffs, "id")
-        .selectExpr(
-            "id",
-            "size",
-            "member AS key",
-            "holders <= as_smaller_up_to AS as_smaller",
-            f"holders <= as_larger_up_to AND size > {MAX_SHORT_SET} AS as_larger",
-        )
-        .where("as_smaller OR as_larger")
-    )

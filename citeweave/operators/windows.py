@@ -1,13 +1,18 @@
-"""Cumulative sums over groups that are too long for one window partition."""
+"""Window computations over groups that are too long for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from citeweave.runtime.workspace import materialize
 
 
+def first_rows(rows: DataFrame, order: WindowSpec, n: int, name: str) -> DataFrame:
+    """The first ``n`` rows of each group, numbered. Spark also cuts them before the shuffle."""
+    return rows.withColumn(name, F.row_number().over(order)).where(f"{name} <= {n}")
+
+
 def with_running_totals(
     rows: DataFrame, group: str, order: str, counts: Sequence[str]
 ) -> DataFrame:

@@ -14,8 +14,9 @@ from citeweave.runtime.workspace import materialize
 
 MAX_HOT_KEYS = 128
 SALTS_PER_PARTITION = 4
-SAMPLED_ROWS_PER_HOT_KEY = 200
-SAMPLED_ROWS_PER_TILE = 20
+
+# Sizes of keys are estimated from a sample that holds about this many rows of a key at the limit.
+SAMPLED_ROWS = 30
 
 # A table below this many bytes per row of a hot key is too small for its balance to matter.
 NEGLIGIBLE_ROW_BYTES = 64
@@ -41,13 +42,8 @@ class HotKeys:
         keys, threshold = rows.select(*columns), settings.hot_key_rows(rows.sparkSession) / growth
         if estimated_bytes(keys) < threshold * NEGLIGIBLE_ROW_BYTES:
             return cls()
-        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-        return cls.from_counts(
-            keys.sample(fraction, seed=0)
-            .selectExpr(f"explode(array({', '.join(columns)})) AS id")
-            .groupBy("id")
-            .agg(F.expr(f"count(*) / {fraction}D"))
-        )
+        counts = estimate_counts(keys, threshold)
+        return cls.from_counts(counts.selectExpr("id", f"row_count * {growth}"))
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> HotKeys:
@@ -81,6 +77,18 @@ class HotKeys:
         return salted_join(rows, table, keys, how, left_parts=self.parts(*keys))
 
 
+def estimate_counts(keys: DataFrame, limit: float) -> DataFrame:
+    """``id, row_count`` for the values, in any column, that seem to occur over ``limit`` times."""
+    fraction = min(1.0, SAMPLED_ROWS / limit)
+    return (
+        keys.sample(fraction, seed=0)
+        .selectExpr("explode(array(*)) AS id")
+        .groupBy("id")
+        .agg(F.expr(f"count(*) / {fraction}D AS row_count"))
+        .where(f"row_count > {limit}D")
+    )
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -111,9 +119,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
     Adaptive execution splits partitions by their input bytes, which says little about a key whose
     output is the product of its two sides. Both inputs are scanned once more to size the tiles.
+    The first key column must be an integer.
     """
     keys, tile = list(on), settings.tile_rows(left.sparkSession)
-    fraction = min(1.0, SAMPLED_ROWS_PER_TILE / tile)
+    fraction = min(1.0, SAMPLED_ROWS / tile)
     crowded = materialize(
         left.selectExpr(*keys, "true AS is_left")
         .union(right.selectExpr(*keys, "false"))
@@ -126,7 +135,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         .where("_rows > 1 OR _columns > 1")
     )
     if not crowded.isEmpty():
-        left, right = left.join(crowded, keys, "left"), right.join(crowded, keys, "left")
+        hot = HotKeys.from_counts(crowded.selectExpr(keys[0], f"(_rows + _columns) * {tile}"))
+        left = salted_join(left, crowded, keys, "left", hot.parts(keys[0]))
+        right = salted_join(right, crowded, keys, "left", hot.parts(keys[0]))
         left, right = _split_and_repeat(left, right, "_row", F.expr("greatest(_rows, 1)"))
         right, left = _split_and_repeat(right, left, "_column", F.expr("greatest(_columns, 1)"))
         left, right = left.drop("_rows", "_columns"), right.drop("_rows", "_columns")

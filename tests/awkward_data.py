@@ -82,7 +82,11 @@ def _papers(rng: random.Random) -> list[tuple]:
     unlinked = range(2000, 2012)
     ids = [*IDS, *CHAIN[:10], *unlinked, *[None] * 15, *[3] * 12, 0, 4]
     papers = [(paper, *_record(rng)) for paper in ids]
-    return papers + papers[5:8]
+    same_title = [
+        (paper, 2010, "Graph cut rank node", "Ann", None, None)
+        for paper in (*CHAIN[10:], *range(3000, 3014))
+    ]
+    return papers + papers[5:8] + same_title
 
 
 def _pair(rng: random.Random) -> tuple[int, int]:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.minhash import Banding
 from citeweave.operators import similarity_join
 from citeweave.operators.sets import PackedSets
+from citeweave.operators.similarity_keys import minhash_keys
 from citeweave.operators.top_overlaps import MAX_SET_ASIDE, top_overlaps
 from citeweave.plans import unsupervised
 from citeweave.runtime import settings
@@ -115,6 +117,21 @@ def test_minhash_finds_most_pairs_between_whole_and_sharded_sets(spark):
     assert set(found) <= expected and found.total() == len(found) >= 0.9 * len(expected) > 50
 
 
+def test_boilerplate_pairs_up_no_unrelated_sets_and_hides_no_similar_ones(spark):
+    rng = random.Random(2)
+    boilerplate = {rng.getrandbits(63) for _ in range(24)}
+    sets = {owner: boilerplate | {rng.getrandbits(63) for _ in range(16)} for owner in range(1_500)}
+    for owner in range(100):
+        sets[-1 - owner] = set(rng.sample(sorted(sets[owner]), 34))
+    packed = PackedSets.pack(entries(spark, sets))
+
+    keys = minhash_keys(packed, packed.summaries.drop("content"), Fraction(1, 2), recall=0.97)
+    largest = keys.where("as_smaller").groupBy("key").count().agg(F.max("count")).first()[0]
+    assert largest < 2 * settings.chunk_size(spark)
+    found = similarity_join.approximately_similar_sets(packed, 0.5, 10)
+    assert sorted(found.collect()) == sorted(similar_pairs(sets, 0.5, 10))
+
+
 def test_bands_widen_with_the_collection_and_keep_their_recall():
     small, large = (Banding.choose(count, 0.5, 0.97) for count in (10**3, 10**9))
     assert small.width < large.width

@@ -22,6 +22,7 @@ def skewed(spark):
 def test_only_frequent_keys_are_hot(skewed):
     assert HotKeys.find(skewed, "key").ids == (-1,)
     assert HotKeys.find(skewed, "row").ids == ()
+    assert HotKeys.find(skewed.where("row = 7"), "row", growth=11).ids == (7,)
 
 
 def test_the_number_of_hot_keys_is_bounded(spark):
