@@ -89,8 +89,13 @@ class Graph:
 
     def with_linked(self, pairs: DataFrame) -> DataFrame:
         """Add ``linked``: whether the ends are adjacent."""
-        return with_flag(pairs, self.arcs, "linked")
+        joined = self._join_edges(pairs, "left")
+        return joined.selectExpr(*pairs.columns, "low IS NOT NULL AS linked")
 
     def unlinked(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose ends are not adjacent."""
-        return pairs.join(self.arcs.toDF(*ENDS), list(ENDS), "left_anti")
+        return self._join_edges(pairs, "left_anti")
+
+    def _join_edges(self, pairs: DataFrame, how: str) -> DataFrame:
+        same_ends = F.expr("least(src, dst) = low AND greatest(src, dst) = high")
+        return pairs.join(self.edges.toDF("low", "high"), same_ends, how)

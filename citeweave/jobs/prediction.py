@@ -1,7 +1,7 @@
 """Training, saving and applying link classifiers."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.models import classifiers
@@ -10,6 +10,7 @@ from citeweave.operators.cleaning import complete_papers
 from citeweave.operators.features import Featurizer
 from citeweave.operators.metrics import classification_report
 from citeweave.operators.pairs import ENDS, distinct_pairs, with_binary_label
+from citeweave.operators.windows import first_rows
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.workspace import materialize
 from citeweave.sources.sinks import write_report, write_table
@@ -23,11 +24,10 @@ def model_featurizer(papers: DataFrame, pairs: DataFrame) -> Featurizer:
     return Featurizer.prepare(complete_papers(papers), pairs).stored()
 
 
-def train_model(featurizer: Featurizer, pairs: DataFrame, kind: str, model_path: str) -> None:
-    """Fit a classifier to all pairs with label 0 or 1 and save it."""
+def train_model(featurizer: Featurizer, pairs: DataFrame, kind: str) -> PipelineModel:
+    """Fit a classifier to all pairs with label 0 or 1."""
     classifiers.require_known(kind)
-    examples = materialize(featurizer.features(with_binary_label(pairs)))
-    classifiers.fit(examples, kind).save(model_path)
+    return classifiers.fit(materialize(featurizer.features(with_binary_label(pairs))), kind)
 
 
 def predict_links(
@@ -38,6 +38,19 @@ def predict_links(
     return write_table(classifiers.score_pairs(model, featurizer, pairs), path)
 
 
+def rank_by_score(
+    model: PipelineModel, featurizer: Featurizer, suggestions: DataFrame, k: int
+) -> DataFrame:
+    """Of a stored table of ``id, suggested_id``, each id's ``k`` that the model scores highest.
+
+    Ties go to the smaller id. Suggestions that cannot be scored come last, with a null score.
+    """
+    scored = classifiers.score_pairs(model, featurizer, suggestions.toDF(*ENDS))
+    named = scored.selectExpr("src AS id", "dst AS suggested_id", "score")
+    by_score = Window.partitionBy("id").orderBy(F.desc_nulls_last("score"), "suggested_id")
+    return first_rows(named, by_score, k, "suggestion_rank")
+
+
 def evaluate_model(holdout: Holdout, kind: str, output: str) -> DataFrame:
     """Fit a classifier to the training side and return the scored test side.
 

@@ -18,8 +18,8 @@ def topic_mixtures(
     papers: DataFrame,
     topics: int = 20,
     vocabulary_size: int = 10_000,
-    iterations: int = 20,
-    batch_share: float = 0.15,
+    iterations: int = 10,
+    batch_share: float = 0.2,
 ) -> DataFrame:
     """``id, mixture``: each paper's share of every topic; all zero without a known term.
 

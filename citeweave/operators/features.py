@@ -15,7 +15,13 @@ from citeweave.functions import multisets, text
 from citeweave.graph.multigraph import count_common_neighbours, neighbour_multisets
 from citeweave.operators import cleaning
 from citeweave.operators.copies import fold_copies, once_per_distinct_row, unfold_copies
-from citeweave.operators.pairs import ENDS, attach_to_ends, with_binary_label, year_distance
+from citeweave.operators.pairs import (
+    ENDS,
+    attach_to_ends,
+    end_ids,
+    with_binary_label,
+    year_distance,
+)
 from citeweave.operators.sets import PackedSets
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.sizes import spread
@@ -29,17 +35,14 @@ INTERSECTIONS = (
     "abstract_intersection",
 )
 JACCARDS = ("titles_jaccard", "authors_jaccard", "journal_jaccard", "abstract_jaccard")
-
-FEATURE_TYPES = {
-    **dict.fromkeys(INTERSECTIONS, "int"),
-    "time_dist": "int",
-    **dict.fromkeys(JACCARDS, "double"),
-    "common_neighbours": "bigint",
-}
-FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
+PAPER_FEATURES = (*INTERSECTIONS, "time_dist", *JACCARDS)
 
 # A feature's place in this order is its slot in feature vectors.
-FEATURES = tuple(FEATURE_TYPES)
+FEATURES = (*PAPER_FEATURES, "common_neighbours")
+FEATURE_SCHEMA = ", ".join(
+    [f"{name} {'double' if name in JACCARDS else 'int'}" for name in PAPER_FEATURES]
+    + ["common_neighbours bigint"]
+)
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,13 @@ class Featurizer:
         """The same featurizer with the papers profiled once, for many batches of pairs."""
         return replace(self, profiles=replace(self.profiles, rows=materialize(self.profiles.rows)))
 
+    def narrowed_to(self, pairs: DataFrame) -> Featurizer:
+        """Keep only the ends of a few pairs, so that all other papers are scanned, not shuffled."""
+        ids = end_ids(pairs)
+        rows = self.profiles.repeated_ids.lookup(self.profiles.rows, ids, "id", "left_semi")
+        neighbours = replace(self.neighbours, chunks=self.neighbours.chunks_with(ids, "left_semi"))
+        return Featurizer(replace(self.profiles, rows=rows), neighbours)
+
     def features(self, pairs: DataFrame) -> DataFrame:
         """Add the features: one row per pair row and combination of matching paper rows."""
         hot = HotKeys.find(pairs, *ENDS)

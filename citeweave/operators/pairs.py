@@ -18,6 +18,11 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(*ENDS).distinct()
 
 
+def end_ids(pairs: DataFrame) -> DataFrame:
+    """Each ``id`` that is an end of a pair, once."""
+    return pairs.selectExpr("explode(array(src, dst)) AS id").distinct()
+
+
 def with_binary_label(pairs: DataFrame) -> DataFrame:
     """Rows that are known links or known non-links."""
     return pairs.where("label IN (0, 1)")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.skew import HotKeys, salted_join
 from citeweave.sources.tables import PAIR_REPORTS
-from citeweave.sources.versioned import VersionedTable
 from citeweave.streaming.feed import FeedJob, each_report_once
 
 PAPER_DAY = ("dst", "observed_day")
@@ -25,11 +24,9 @@ class DailyCitations(FeedJob):
         super().__init__(spark, folder)
         self.max_delay_hours = max_delay_hours
         counted = "dst bigint, observed_day date, report_count bigint"
-        self.late_reports = VersionedTable(spark, f"{folder}/late_reports", PAIR_REPORTS)
-        self.citers = VersionedTable(spark, f"{folder}/citers", f"{counted}, src bigint")
-        self.daily_counts = VersionedTable(
-            spark, f"{folder}/daily_counts", f"{counted}, citing_papers bigint", key=PAPER_DAY
-        )
+        self.late_reports = self._log("late_reports", PAIR_REPORTS)
+        self.citers = self._table("citers", f"{counted}, src bigint")
+        self.counts = self._table("daily_counts", f"{counted}, citing_papers bigint", PAPER_DAY)
 
     def transform(self, reports: DataFrame) -> DataFrame:
         return each_report_once(reports.where("label = 1 AND src <> dst"))
@@ -46,7 +43,7 @@ class DailyCitations(FeedJob):
         )
 
     def result(self) -> DataFrame:
-        return self.daily_counts.read()
+        return self.counts.read()
 
     def _count(self, on_time: DataFrame, version: int) -> None:
         """Log the batch's citers, then count again the days of the papers that it names."""
@@ -54,7 +51,7 @@ class DailyCitations(FeedJob):
         self.citers.commit(
             version, dated.groupBy(*PAPER_DAY, "src").agg(F.count("*").alias("report_count"))
         )
-        # The bound reaches the scan, which skips the files of days that are long settled.
+        # The bound reaches the scan, so days that are long settled stay out of the join.
         (first_day,) = dated.agg(F.min("observed_day")).first()
         recent = self.citers.read(version).where(F.col("observed_day") >= F.lit(first_day))
         named = dated.select(*PAPER_DAY).distinct()
@@ -67,4 +64,4 @@ class DailyCitations(FeedJob):
                 F.count_distinct("src").alias("citing_papers"),
             )
         )
-        self.daily_counts.commit(version, counts)
+        self.counts.commit(version, counts)

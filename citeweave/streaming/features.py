@@ -13,7 +13,6 @@ from citeweave.operators.pairs import ENDS, distinct_pairs
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.skew import HotKeys
 from citeweave.sources.tables import LABELED_PAIRS, PAIR_REPORTS, small_table
-from citeweave.sources.versioned import VersionedTable
 from citeweave.streaming.feed import FeedJob
 
 REPORT_SCHEMA = f"report_id bigint, {LABELED_PAIRS}"
@@ -28,18 +27,14 @@ class ReportFeatures(FeedJob):
     def __init__(self, papers: DataFrame, pairs: DataFrame, folder: str) -> None:
         super().__init__(papers.sparkSession, folder)
         self.featurizer = Featurizer.prepare(papers, pairs).stored()
-        self.features = VersionedTable(
-            self.spark, f"{folder}/features", f"{REPORT_SCHEMA}, {FEATURE_SCHEMA}"
-        )
-        self.quarantine = VersionedTable(
-            self.spark, f"{folder}/quarantine", f"{PAIR_REPORTS}, missing string"
-        )
+        self.features = self._log("features", f"{REPORT_SCHEMA}, {FEATURE_SCHEMA}")
+        self.quarantine = self._log("quarantine", f"{PAIR_REPORTS}, missing string")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        hot = HotKeys.find(batch, *ENDS)
-        of_pairs = self.featurizer.features_of_distinct(distinct_pairs(batch), hot)
+        featurizer, hot = self.featurizer.narrowed_to(batch), HotKeys.find(batch, *ENDS)
+        of_pairs = featurizer.features_of_distinct(distinct_pairs(batch), hot)
         features = hot.lookup(batch, of_pairs, ENDS)
-        checked = with_missing_end(batch, self.featurizer.profiles.rows, hot)
+        checked = with_missing_end(batch, featurizer.profiles.rows, hot)
         run_concurrently(
             self.spark,
             [
@@ -63,23 +58,21 @@ class ReportScores(FeedJob):
         super().__init__(papers.sparkSession, folder)
         self.featurizer = model_featurizer(papers, pairs)
         self.model = PipelineModel.load(self._saved_model(pairs, kind))
-        self.predictions = VersionedTable(
-            self.spark,
-            f"{folder}/predictions",
-            f"{REPORT_SCHEMA}, scorable boolean, score double, prediction int",
-        )
+        schema = f"{REPORT_SCHEMA}, scorable boolean, score double, prediction int"
+        self.predictions = self._log("predictions", schema)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.predictions.commit(version, score_pairs(self.model, self.featurizer, batch))
+        scored = score_pairs(self.model, self.featurizer.narrowed_to(batch), batch)
+        self.predictions.commit(version, scored)
 
     def result(self) -> DataFrame:
         return self.predictions.read()
 
     def _saved_model(self, pairs: DataFrame, kind: str) -> str:
         """The model's path. Its name is recorded last, so a half-saved model is never loaded."""
-        record = VersionedTable(self.spark, f"{self.folder}/model_in_use", "name string")
+        record = self._log("model_in_use", "name string")
         if not record.has(0):
             name = f"{kind}-{uuid.uuid4().hex}"
-            train_model(self.featurizer, pairs, kind, f"{self.folder}/models/{name}")
+            train_model(self.featurizer, pairs, kind).save(f"{self.folder}/models/{name}")
             record.commit(0, small_table(self.spark, [(name,)], record.schema))
         return f"{self.folder}/models/{record.read().first().name}"

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citeweave.runtime.workspace import materialize, scratch_scope
 from citeweave.sources.tables import PAIR_REPORTS
+from citeweave.sources.versioned import VersionedTable
 
 
 def read_reports(
@@ -67,6 +68,13 @@ class FeedJob(ABC):
         self.start(reports, availableNow=True).awaitTermination()
         return self.result()
 
+    def _table(self, name: str, schema: str, key: tuple[str, ...] = ()) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+
+    def _log(self, name: str, schema: str) -> VersionedTable:
+        path = f"{self.folder}/{name}"
+        return VersionedTable(self.spark, path, schema, commits_per_snapshot=None)
+
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out advances the stream's state once, also on a replay, and moves the
         # work to the job's own session, since a stream's session has no adaptive execution.

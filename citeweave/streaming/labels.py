@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.pairs import ENDS
 from citeweave.sources.tables import LABELED_PAIRS
-from citeweave.sources.versioned import VersionedTable
 from citeweave.streaming.feed import FeedJob, each_report_once
 
 
@@ -20,7 +19,7 @@ class LatestLabels(FeedJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = f"{LABELED_PAIRS}, observed_at timestamp, report_id bigint, report_count bigint"
-        self.labels = VersionedTable(spark, f"{folder}/labels", schema, key=ENDS)
+        self.labels = self._table("labels", schema, key=ENDS)
 
     def transform(self, reports: DataFrame) -> DataFrame:
         return (

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from citeweave.graph.multigraph import both_directions
 from citeweave.graph.structure import Graph, undirected_edges
-from citeweave.operators.pairs import ENDS, attach_to_ends, distinct_pairs
+from citeweave.operators.pairs import ENDS, attach_to_ends, distinct_pairs, end_ids
 from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 from citeweave.sources.tables import CANDIDATE_PAIRS
-from citeweave.sources.versioned import VersionedTable
 from citeweave.streaming.feed import FeedJob
 
 
@@ -20,13 +18,9 @@ class CandidateNeighbours(FeedJob):
 
     def __init__(self, pairs: DataFrame, candidates: DataFrame, folder: str) -> None:
         super().__init__(pairs.sparkSession, folder)
-        self.edges = VersionedTable(self.spark, f"{folder}/edges", CANDIDATE_PAIRS)
-        self.scores = VersionedTable(
-            self.spark,
-            f"{folder}/scores",
-            f"{CANDIDATE_PAIRS}, shared_before bigint, shared_after bigint, linked boolean",
-            key=ENDS,
-        )
+        scores = f"{CANDIDATE_PAIRS}, shared_before bigint, shared_after bigint, linked boolean"
+        self.edges = self._table("edges", CANDIDATE_PAIRS)
+        self.scores = self._table("scores", scores, key=ENDS)
         self.edges.commit(0, undirected_edges(pairs.where("label = 1")))
         self.hot = HotKeys.find(candidates, *ENDS)
         if not self.scores.has(0):
@@ -37,8 +31,10 @@ class CandidateNeighbours(FeedJob):
         return reports.where("label = 1").select(*ENDS)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        known = self.edges.read(version - 1)
-        self.edges.commit(version, undirected_edges(batch).join(known, list(ENDS), "left_anti"))
+        # The stored edges are only scanned for the few that are reported, not shuffled.
+        reported = undirected_edges(batch)
+        known = self.edges.read(version - 1).join(reported, list(ENDS), "left_semi")
+        self.edges.commit(version, reported.join(known, list(ENDS), "left_anti"))
 
         # Only candidates at an end of a new edge can change, and only their ends' edges matter.
         previous = self.scores.read(version - 1).toDF(
@@ -61,6 +57,6 @@ class CandidateNeighbours(FeedJob):
 
 def _touching(pairs: DataFrame, others: DataFrame, hot: HotKeys) -> DataFrame:
     """The rows of ``pairs`` that share an end with a row of ``others``."""
-    ends = both_directions(others).selectExpr("id", "true AS touched").distinct()
+    ends = end_ids(others).selectExpr("id", "true AS touched")
     marked = attach_to_ends(pairs, ends, hot, "left")
     return marked.where("touched_from OR touched_to").select(*pairs.columns)

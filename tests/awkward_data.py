@@ -65,6 +65,23 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def learnable_tables(seed: int = 7, groups: int = 12, group_size: int = 15) -> dict[str, list]:
+    """The same dirt, outnumbered by research groups that share words and cite within themselves."""
+    rng, data = random.Random(seed), awkward_tables(seed)
+    ids = range(10_000, 10_000 + groups * group_size)
+    for paper in ids:
+        group = paper % groups
+        words = [f"topic{group}term{n}" for n in range(12)] + WORDS
+        title, abstract = (" ".join(rng.choices(words, k=length)) for length in (6, 30))
+        authors = f"Head {group}, Member {rng.randrange(40)}"
+        journal = rng.choice(JOURNALS)
+        data["papers"].append((paper, rng.randint(2010, 2023), title, authors, journal, abstract))
+        colleagues = [other for other in ids if other % groups == group]
+        data["labeled_pairs"] += [(paper, other, 1) for other in rng.sample(colleagues, 7)]
+        data["labeled_pairs"] += [(paper, other, 0) for other in rng.sample(ids, 7)]
+    return data
+
+
 def _text(rng: random.Random, max_words: int) -> str | None:
     if rng.random() < 0.12:
         return rng.choice([None, "", " ", "The of"])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from citeweave.runtime import settings
-from tests.awkward_data import awkward_tables, write_tables
+from tests.awkward_data import awkward_tables, learnable_tables, write_tables
 from tests.support import session_settings
 
 # Limits so low that a few dozen rows take the paths that huge, skewed tables take.
@@ -52,6 +52,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("learnable"), **learnable_tables())
+
+
 @pytest.fixture
 def tight_limits(spark) -> Iterator[None]:
     with session_settings(spark, TIGHT_LIMITS):
