@@ -10,12 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.jobs.feature_selection import select_features_from_files
 from citeweave.plans import registry
+from citeweave.runtime import settings
 from citeweave.sources.sinks import write_table
 
-# Streaming state grows with the feed, so it is kept on disk and not on the heap.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0, or 2 for a bad argument or input."""
@@ -23,8 +20,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"citeweave {options.pop('command')}").getOrCreate()
-    if not spark.sparkContext.getConf().contains(STATE_STORE_SETTING):
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    settings.use_recommended(spark)
     try:
         options.pop("run")(spark, **options)
     except (ValueError, FileNotFoundError, FileExistsError) as error:

@@ -10,7 +10,7 @@ from citeweave.functions.splitting import Split
 from citeweave.jobs.ingest import load_parsed
 from citeweave.operators import selection
 from citeweave.operators.audit import row_counts
-from citeweave.operators.features import FEATURES, is_complete, link_features
+from citeweave.operators.features import is_complete, link_features
 from citeweave.runtime import files
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.workspace import materialize
@@ -36,8 +36,7 @@ def select_features(
     Writes ``vectors`` (full and reduced, with one subfolder per side if a split is given),
     ``feature_ranking``, and ``quarantine/incomplete_features`` for rows with a null feature.
     """
-    if not 1 <= keep <= len(FEATURES):
-        raise ValueError(f"the number of features to keep must be 1 to {len(FEATURES)}, got {keep}")
+    selection.require_valid_count(keep)
     spark, rows = rows.sparkSession, materialize(rows)
     complete, incomplete = rows.where(is_complete()), rows.where(~is_complete())
     ranking = selection.rank_features(complete)

@@ -6,6 +6,7 @@ The test is a pair of aggregations, so it has no limit on the number of distinct
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,23 @@ def feature_vector(names: Sequence[str] = FEATURES) -> Column:
     return F.expr(f"array({', '.join(f'double({name})' for name in names)})")
 
 
+def assemble(rows: DataFrame, handle_invalid: str = "error") -> DataFrame:
+    """Replace the feature columns by the MLlib vector ``features``.
+
+    A row with a null feature is an ``error``, or is left out (``skip``), or holds NaN (``keep``).
+    """
+    assembler = VectorAssembler(
+        inputCols=list(FEATURES), outputCol="features", handleInvalid=handle_invalid
+    )
+    return assembler.transform(rows).drop(*FEATURES)
+
+
+def require_valid_count(keep: int) -> None:
+    """Raise ``ValueError`` unless that many features can be kept."""
+    if not 1 <= keep <= len(FEATURES):
+        raise ValueError(f"the number of features to keep must be 1 to {len(FEATURES)}, got {keep}")
+
+
 def feature_slots(spark: SparkSession, names: Sequence[str] = FEATURES) -> DataFrame:
     """``slot, feature`` for the named features."""
     return small_table(spark, enumerate(names), "slot int, feature string")

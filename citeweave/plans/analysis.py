@@ -15,6 +15,7 @@ from citeweave.sources.tables import Tables
 
 def chi_square_scores(spark: SparkSession, data_dir: str, *, keep: int = 1) -> DataFrame:
     """Test each feature for independence from the label, rank them and mark the best."""
+    selection.require_valid_count(keep)
     tables = Tables(spark, data_dir)
     ranking = selection.rank_features(complete_features(tables.labeled_pairs, tables.papers))
     return selection.ranking_table(spark, ranking, keep)
@@ -28,6 +29,7 @@ def select_top_features(spark: SparkSession, data_dir: str, *, keep: int = 1) ->
 
 def project_selected_features(spark: SparkSession, data_dir: str, *, keep: int = 1) -> DataFrame:
     """Give each complete feature row its full vector and the vector of selected features."""
+    selection.require_valid_count(keep)
     tables = Tables(spark, data_dir)
     rows = materialize(complete_features(tables.labeled_pairs, tables.papers))
     return selection.with_selected_features(rows, selection.rank_features(rows)[:keep])

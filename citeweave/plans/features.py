@@ -1,6 +1,8 @@
 """Queries that describe pairs of papers by features."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeweave.functions.splitting import Split
 from citeweave.graph import multigraph, triangles
@@ -62,7 +64,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the features of every labelled pair that has all ten into a vector."""
     tables = Tables(spark, data_dir)
     rows = features.complete_features(tables.labeled_pairs, tables.papers)
-    return rows.select(*pairs.ENDS, "label", selection.feature_vector().alias("features"))
+    return selection.assemble(rows).withColumn("features", vector_to_array(F.col("features")))
 
 
 def join_source_attrs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,24 @@ HOT_KEY_ROWS = "spark.citeweave.hotKeyRows"
 CHUNK_SIZE = "spark.citeweave.chunkSize"
 TILE_ROWS = "spark.citeweave.tileRows"
 
+RECOMMENDED = {
+    # Streaming state grows with the feed, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Lookups skip their sort wherever the measured partitions are small enough to hash.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keys that are frequent but not among the salted ones are split even at the cost of a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def use_recommended(spark: SparkSession) -> None:
+    """Apply those of the ``RECOMMENDED`` Spark settings that the session has not set itself."""
+    for name, value in RECOMMENDED.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """Number of rows above which a join key is salted."""

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from citeweave.sources.tables import small_table
+
 log = logging.getLogger(__name__)
 
 
@@ -15,10 +17,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_report(rows: DataFrame, path: str) -> None:
-    """Write a summary of a few rows as one file of JSON lines, for people to read."""
-    rows.repartition(1).write.json(path, ignoreNullFields=False)
-    log.info("wrote report %s", path)
+def write_report(summary: DataFrame, path: str) -> None:
+    """Log a summary with one row per input, feature or model, and write it as one JSON file."""
+    rows = summary.collect()
+    for row in rows:
+        log.info("%s: %s", path.rpartition("/")[2], row.asDict())
+    report = small_table(summary.sparkSession, rows, summary.schema.toDDL())
+    report.coalesce(1).write.json(path, ignoreNullFields=False)
 
 
 def write_lines(lines: DataFrame, path: str) -> str:

@@ -4,18 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from citeweave.runtime import settings
 from tests.awkward_data import awkward_tables, learnable_tables, write_tables
-from tests.support import session_settings
-
-# Limits so low that a few dozen rows take the paths that huge, skewed tables take.
-TIGHT_LIMITS = {
-    settings.HOT_KEY_ROWS: "10",
-    settings.CHUNK_SIZE: "6",
-    settings.TILE_ROWS: "8",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import TIGHT_LIMITS, session_settings
 
 
 @pytest.fixture(scope="session")

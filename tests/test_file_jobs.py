@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from citeweave import cli
 from citeweave.jobs.ingest import load_parsed
 from citeweave.plans import analysis, features, registry
+from citeweave.runtime import settings
 from citeweave.sources import text_files
 from tests.support import defined_by_sql, rows_of
 
@@ -24,6 +25,13 @@ LABELED_LINES = GOOD_LINES + "\n# note\n8\t9\t1\nx\n"
 CANDIDATE_LINES = "1 4\r\n2 4 extra\r\n7\r\n"
 
 
+@pytest.fixture(autouse=True)
+def undo_command_line_settings(spark):
+    yield
+    for name in settings.RECOMMENDED:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def inputs(tmp_path):
     files = {"papers.csv": PAPER_CSV, "labeled.txt": LABELED_LINES, "asked.txt": CANDIDATE_LINES}

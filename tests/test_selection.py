@@ -2,12 +2,12 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.stat import ChiSquareTest
 
 from citeweave.functions.distributions import chi_square_tail
 from citeweave.operators import diagnostics, metrics, selection
-from citeweave.operators.features import FEATURES
+from citeweave.operators.features import FEATURE_SCHEMA, FEATURES
 from citeweave.plans import analysis
 from citeweave.sources.tables import small_table
 from tests.support import auc, defined_by_sql
@@ -28,14 +28,22 @@ def test_tail_is_normal_for_very_many_degrees_of_freedom(deviations):
 
 def test_ranking_agrees_with_mllib(spark, small_dir):
     rows = spark.createDataFrame(defined_by_sql(small_dir, "link_features").dropna())
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(rows)
-    expected = sorted(ChiSquareTest.test(vectors, "vector", "label", flatten=True).collect())
+    vectors = selection.assemble(rows)
+    expected = sorted(ChiSquareTest.test(vectors, "features", "label", flatten=True).collect())
     for test, theirs in zip(sorted(selection.rank_features(rows)), expected, strict=True):
         assert test.dof == theirs.degreesOfFreedom
         assert test.statistic == pytest.approx(theirs.statistic)
         assert test.p_value == pytest.approx(theirs.pValue, abs=1e-8)
 
 
+def test_null_features_fail_assembly_unless_allowed(spark):
+    rows = small_table(spark, [(1,) * 10, (None,) * 10], FEATURE_SCHEMA)
+    assert len(selection.assemble(rows, "skip").collect()) == 1
+    assert len(selection.assemble(rows, "keep").collect()) == 2
+    with pytest.raises(Py4JJavaError, match="Encountered null"):
+        selection.assemble(rows).collect()
+
+
 def test_constant_features_and_very_many_categories(spark):
     rows = spark.range(30_000).selectExpr("int(id % 2) AS label", "7 AS constant", "id")
     best, worst = selection.rank_features(rows, ["constant", "id"])

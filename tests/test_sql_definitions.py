@@ -1,24 +1,42 @@
 """Every query that has a SQL definition returns exactly what the SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from citeweave.plans import registry
 from tests.awkward_data import write_tables
-from tests.support import assert_matches_sql
+from tests.support import (
+    TIGHT_LIMITS,
+    assert_matches_sql,
+    assert_same_table,
+    run_sql,
+    session_settings,
+)
 
 QUERIES = registry.queries()
 DEFINED = list(registry.sql_definitions())
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, name)
+@pytest.fixture(scope="module", params=["sample", "dirty and split"])
+def runs(request, spark, small_dir, awkward_dir):
+    """The data folder, and the outcomes of the selected queries, which are run a few at a time."""
+    folder, limits = (small_dir, {}) if request.param == "sample" else (awkward_dir, TIGHT_LIMITS)
+    cases = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
+    selected = [case["name"] for case in cases if case["runs"] == request.param]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with session_settings(spark, limits), ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(run, name) for name in selected}
+    return folder, results
 
 
-@pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_dirty_skewed_tables_with_all_work_split(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+def test_query_matches_its_sql(runs, name):
+    folder, results = runs
+    assert_same_table(results[name].result(), run_sql(folder, registry.sql(name)))
 
 
 @pytest.mark.parametrize(
