@@ -41,7 +41,7 @@ def _move_vertices(graph: Graph, state: DataFrame, edge_ends: int, sweep: int) -
         .groupBy("id", "label")
         .agg(F.sum("edges").alias("edges"))
     )
-    offers = HotKeys.from_counts(volumes).lookup(offers, volumes, "label")
+    offers = HotKeys.from_counts(volumes, of=graph.edges).lookup(offers, volumes, "label")
     offers = graph.hubs.lookup(offers, state.withColumnRenamed("label", "current"), "id")
     others = "volume - if(label = current, degree, 0)"
     gain = f"ceil((edges - degree / {edge_ends} * ({others})) / {GAIN_STEP}D)"

@@ -26,17 +26,19 @@ def connected_components(graph: Graph) -> DataFrame:
     for level in itertools.count():
         hot = HotKeys.find(edges, *ENDS)
         merged_into = materialize(_choose_leaders(edges, level, hot))
-        contractions.append((merged_into, hot))
+        contractions.append(merged_into)
         between = attach_to_ends(edges, merged_into, hot).select("leader_from", "leader_to")
         edges = materialize(undirected_edges(between.toDF(*ENDS)))
         if edges.isEmpty():
             break
 
-    leaders, _ = contractions.pop()
-    for merged_into, hot in reversed(contractions):
-        leaders = hot.lookup(
-            merged_into, leaders.toDF("leader", "final"), "leader", "left"
-        ).selectExpr("id", "coalesce(final, leader) AS leader")
+    leaders = contractions.pop()
+    for merged_into in reversed(contractions):
+        leaders = (
+            HotKeys.find(merged_into, "leader")
+            .lookup(merged_into, leaders.toDF("leader", "final"), "leader", "left")
+            .selectExpr("id", "coalesce(final, leader) AS leader")
+        )
     return name_groups(materialize(leaders), "component")
 
 
@@ -60,10 +62,10 @@ def _choose_leaders(edges: DataFrame, level: int, hot: HotKeys) -> DataFrame:
         .groupBy("id")
         .agg(F.expr(f"min_by(neighbour, {priority('neighbour')}) AS next"))
     )
-    trails = pointers
+    # Trails grow at their start, so a join key is never more frequent than its vertex's degree.
+    trails = pointers.selectExpr("id", "id AS last", "next")
     for _ in range(POINTERS_FOLLOWED - 1):
-        trails = hot.lookup(
-            trails.selectExpr("id", "next AS last"), pointers.toDF("last", "next"), "last"
-        )
+        onward = trails.withColumnRenamed("id", "via")
+        trails = hot.lookup(pointers.toDF("id", "via"), onward, "via").drop("via")
     leader = f"if({priority('last')} < {priority('next')}, last, next)"
     return trails.selectExpr("id", f"{leader} AS leader")

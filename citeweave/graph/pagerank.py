@@ -31,7 +31,7 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
         .selectExpr("*", "1D AS rank", "1D AS residual")
     )
     out_degrees = state.select("id", "out_degree")
-    hot = HotKeys.from_counts(out_degrees)
+    hot = HotKeys.from_counts(out_degrees, of=links)
     shares = materialize(
         hot.lookup(links, out_degrees, "id").selectExpr(
             "id", "cited", f"{damping}D / out_degree AS share"

@@ -70,7 +70,7 @@ class Graph:
     @cached_property
     def hubs(self) -> HotKeys:
         """The vertices with too many edges for one task."""
-        return HotKeys.from_counts(self.degrees)
+        return HotKeys.from_counts(self.degrees, of=self.edges)
 
     @cached_property
     def neighbours(self) -> PackedSets:

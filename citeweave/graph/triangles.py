@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from citeweave.functions.expressions import total, uniform
 from citeweave.graph.multigraph import both_directions
 from citeweave.graph.structure import Graph
-from citeweave.operators.pairs import ENDS, attach_to_ends
+from citeweave.operators.pairs import ENDS, attach_to_ends, end_ids
 from citeweave.operators.sets import PackedSets
-from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 from citeweave.sources.tables import small_table
 
@@ -27,7 +26,7 @@ POINTS_UPWARDS = "degree_from < degree_to OR (degree_from = degree_to AND src <
 
 def triangle_corners(graph: Graph) -> DataFrame:
     """One ``id`` row for each corner of each triangle."""
-    upward = materialize(_pointed_upwards(graph.edges, graph))
+    upward = materialize(_pointed_upwards(graph))
     successors = PackedSets.pack(upward.toDF("id", "member"))
     triangles = successors.list_shared(upward, graph.hubs)
     return triangles.selectExpr("explode(array(src, dst, member)) AS id")
@@ -40,12 +39,6 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
     return corners.union(everyone).groupBy("id").agg(F.sum("corners").alias("triangles_count"))
 
 
-def with_triangle_counts(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add both ends' triangle counts in the graph of ``pairs`` to rows made from those pairs."""
-    counts = materialize(triangle_counts(pairs))
-    return attach_to_ends(rows, counts, HotKeys.find(pairs, *ENDS))
-
-
 def estimate_triangle_total(
     graph: Graph, tolerance: float = 0.1, first_sample: int = 20_000
 ) -> DataFrame:
@@ -73,8 +66,8 @@ def estimate_triangle_total(
     )
 
 
-def _pointed_upwards(edges: DataFrame, graph: Graph) -> DataFrame:
-    return attach_to_ends(edges, graph.degrees, graph.hubs).selectExpr(
+def _pointed_upwards(graph: Graph) -> DataFrame:
+    return attach_to_ends(graph.edges, graph.degrees, graph.hubs).selectExpr(
         f"if({POINTS_UPWARDS}, src, dst) AS src", f"if({POINTS_UPWARDS}, dst, src) AS dst"
     )
 
@@ -82,8 +75,7 @@ def _pointed_upwards(edges: DataFrame, graph: Graph) -> DataFrame:
 def _sample_triangles(graph: Graph, share: float) -> tuple[int, int]:
     """Sum and sum of squares, over sampled edges, of the triangles whose lowest edge each is."""
     sample = graph.edges.where(uniform(*ENDS) < share)
-    ends = both_directions(sample).select("id").distinct()
-    arcs = graph.hubs.lookup(graph.arcs, ends, "id", "left_semi").toDF(*ENDS)
+    arcs = graph.hubs.lookup(graph.arcs, end_ids(sample), "id", "left_semi").toDF(*ENDS)
     upward = attach_to_ends(arcs, graph.degrees, graph.hubs).where(POINTS_UPWARDS)
     successors = PackedSets.pack(materialize(upward.selectExpr("src AS id", "dst AS member")))
     counted = successors.count_shared(sample, graph.hubs, "triangles")

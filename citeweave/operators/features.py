@@ -19,6 +19,7 @@ from citeweave.operators.pairs import (
     ENDS,
     attach_to_ends,
     end_ids,
+    touching,
     with_binary_label,
     year_distance,
 )
@@ -87,14 +88,18 @@ class Featurizer:
     neighbours: PackedSets
 
     @classmethod
-    def prepare(cls, papers: DataFrame, edges: DataFrame) -> Featurizer:
-        """Prepare a catalogue, and the multigraph in which common neighbours are counted."""
-        steps = [lambda: PaperProfiles.of(papers), lambda: neighbour_multisets(edges)]
-        return cls(*run_concurrently(papers.sparkSession, steps))
+    def prepare(cls, papers: DataFrame, edges: DataFrame, reusable: bool = False) -> Featurizer:
+        """Prepare a catalogue, and the multigraph in which common neighbours are counted.
+
+        A ``reusable`` featurizer stores the papers' profiles, which pays from its second use on.
+        """
 
-    def stored(self) -> Featurizer:
-        """The same featurizer with the papers profiled once, for many batches of pairs."""
-        return replace(self, profiles=replace(self.profiles, rows=materialize(self.profiles.rows)))
+        def profile() -> PaperProfiles:
+            profiles = PaperProfiles.of(papers)
+            return replace(profiles, rows=materialize(profiles.rows)) if reusable else profiles
+
+        steps = [profile, lambda: neighbour_multisets(edges)]
+        return cls(*run_concurrently(papers.sparkSession, steps))
 
     def narrowed_to(self, pairs: DataFrame) -> Featurizer:
         """Keep only the ends of a few pairs, so that all other papers are scanned, not shuffled."""
@@ -141,8 +146,10 @@ def labeled_examples(pairs: DataFrame, papers: DataFrame) -> DataFrame:
 def trial_features(pairs: DataFrame, papers: DataFrame, paper_limit: int) -> DataFrame:
     """The rows of ``link_features`` among the papers with the smallest ids, in the whole graph."""
     kept = materialize(cleaning.limit_papers(papers, paper_limit))
-    among_kept = attach_to_ends(pairs, kept.select("id").distinct(), HotKeys.find(pairs, *ENDS))
-    return link_features(materialize(among_kept), kept, edges=pairs)
+    ids, hot = kept.select("id").distinct(), HotKeys.find(pairs, *ENDS)
+    # The edges at the kept papers make up their whole neighbour lists.
+    nearby = materialize(touching(pairs, ids, hot))
+    return link_features(attach_to_ends(nearby, ids, hot), kept, edges=nearby)
 
 
 def legacy_link_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:

@@ -59,6 +59,12 @@ def attach_to_ends(
     return joined.select(*pairs.columns, *added)
 
 
+def touching(pairs: DataFrame, ids: DataFrame, hot: HotKeys) -> DataFrame:
+    """The pairs with at least one end among the distinct ``ids``."""
+    marked = attach_to_ends(pairs, ids.selectExpr("id", "true AS touched"), hot, "left")
+    return marked.where("touched_from OR touched_to").select(*pairs.columns)
+
+
 def attach_to_pairs(rows: DataFrame, facts: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``facts``, which has each ordered pair at most once, without losing or repeating rows."""
     added = [name for name in facts.columns if name not in ENDS]

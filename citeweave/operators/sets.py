@@ -5,6 +5,8 @@ Ordinary sets travel as one array and are intersected within a row. A large set,
 neighbours of the most cited paper, is never gathered in one place: it is stored in hash shards, and
 the other end's members are looked up in it one by one. A pair therefore costs about as much as its
 smaller set.
+
+Further columns of the pairs are carried along. They must not be named like a column of the sets.
 """
 
 from __future__ import annotations
@@ -49,7 +51,8 @@ class PackedSets:
 
         ``sizes`` may give each id's number of members, or an upper bound, where the caller has it.
         """
-        large, huge = _large_sets(entries.groupBy("id").count() if sizes is None else sizes)
+        large = _large_sets(entries.groupBy("id").count() if sizes is None else sizes)
+        huge = HotKeys.from_counts(large.drop("shards"), of=entries)
         grouped = _by_chunk(huge.lookup(entries, large, "id", "left"))
         if "weight" in entries.columns:
             chunks = grouped.agg(F.expr("collect_list((member, weight)) AS entries")).selectExpr(
@@ -63,7 +66,8 @@ class PackedSets:
     def unite(cls, rows: DataFrame) -> PackedSets:
         """Pack and store, for each non-null ``id``, the union of its rows' ``members`` arrays."""
         rows = materialize(rows.where("id IS NOT NULL"))
-        large, huge = _large_sets(rows.groupBy("id").agg(F.sum(F.size("members"))))
+        large = _large_sets(rows.groupBy("id").agg(F.sum(F.size("members"))))
+        huge = HotKeys.from_counts(large.drop("shards"), of=rows)
         parts = (
             huge.lookup(rows, large, "id", "left")
             .withColumn("members", F.expr(f"explode({WHOLE_OR_SINGLETONS})"))
@@ -169,14 +173,10 @@ class PackedSets:
         ).selectExpr(*kept, f"{target} AS id", f"coalesce(single, {target}) AS slot", *contents)
 
 
-def _large_sets(sizes: DataFrame) -> tuple[DataFrame, HotKeys]:
+def _large_sets(sizes: DataFrame) -> DataFrame:
     limit = settings.chunk_size(sizes.sparkSession)
-    large = materialize(
-        sizes.toDF("id", "size")
-        .where(f"size > {limit}")
-        .withColumn("shards", F.expr(f"ceil(size / {limit})"))
-    )
-    return large, HotKeys.from_counts(large.drop("shards"))
+    large = sizes.toDF("id", "size").where(f"size > {limit}")
+    return materialize(large.withColumn("shards", F.expr(f"ceil(size / {limit})")))
 
 
 def _by_chunk(members: DataFrame) -> GroupedData:

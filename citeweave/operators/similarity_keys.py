@@ -87,7 +87,7 @@ def _with_holders(sets: PackedSets, searched: DataFrame) -> DataFrame:
     """``id, size, member`` and the number of searched sets that hold the member."""
     entries = sets.chunks_with(searched).selectExpr("id", "size", "explode(members) AS member")
     holders = materialize(entries.groupBy("member").agg(F.count("*").alias("holders")))
-    return HotKeys.from_counts(holders).lookup(entries, holders, "member")
+    return HotKeys.from_counts(holders, of=sets.chunks).lookup(entries, holders, "member")
 
 
 def _combination_keys(

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.splitting import Split
-from citeweave.graph import multigraph, triangles
+from citeweave.graph import multigraph
+from citeweave.graph.triangles import triangle_counts
 from citeweave.operators import cleaning, features, pairs, selection, text_similarity
+from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.skew import HotKeys
-from citeweave.runtime.workspace import output_folder
+from citeweave.runtime.workspace import materialize, output_folder
 from citeweave.sources.sinks import write_table
 from citeweave.sources.tables import Tables
 
@@ -28,7 +30,18 @@ def link_features_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_features_with_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ten features and add both papers' triangle counts."""
     tables = Tables(spark, data_dir)
-    return triangles.with_triangle_counts(_link_features(tables), tables.labeled_pairs)
+    labeled = tables.labeled_pairs
+    rows, triangles = run_concurrently(
+        spark, [lambda: _link_features(tables), lambda: materialize(triangle_counts(labeled))]
+    )
+    return pairs.attach_to_ends(rows, triangles, HotKeys.find(labeled, *pairs.ENDS))
+
+
+def pair_triangle_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each labelled pair the triangle counts of both its ends."""
+    labeled = Tables(spark, data_dir).labeled_pairs
+    triangles = materialize(triangle_counts(labeled))
+    return pairs.attach_to_ends(labeled, triangles, HotKeys.find(labeled, *pairs.ENDS))
 
 
 def trial_link_features(spark: SparkSession, data_dir: str, *, paper_limit: int = 500) -> DataFrame:

@@ -44,12 +44,6 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles.triangle_counts(Tables(spark, data_dir).labeled_pairs)
 
 
-def pair_triangle_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each labelled pair the triangle counts of both its ends."""
-    pairs = Tables(spark, data_dir).labeled_pairs
-    return triangles.with_triangle_counts(pairs, pairs)
-
-
 def approx_triangle_total(
     spark: SparkSession, data_dir: str, *, tolerance: float = 0.1
 ) -> DataFrame:

@@ -39,15 +39,17 @@ class HotKeys:
 
         ``growth`` tells how many rows each row will have become by the time it is joined.
         """
-        keys, threshold = rows.select(*columns), settings.hot_key_rows(rows.sparkSession) / growth
-        if estimated_bytes(keys) < threshold * NEGLIGIBLE_ROW_BYTES:
+        keys = rows.select(*columns)
+        if _is_negligible(keys, growth):
             return cls()
-        counts = estimate_counts(keys, threshold)
+        counts = estimate_counts(keys, settings.hot_key_rows(rows.sparkSession) / growth)
         return cls.from_counts(counts.selectExpr("id", f"row_count * {growth}"))
 
     @classmethod
-    def from_counts(cls, counts: DataFrame) -> HotKeys:
-        """Take the hot ids from a table of ids and their numbers of rows."""
+    def from_counts(cls, counts: DataFrame, of: DataFrame | None = None) -> HotKeys:
+        """Take the hot ids from a table of ids and their numbers of rows in the table ``of``."""
+        if of is not None and _is_negligible(of):
+            return cls()
         spark = counts.sparkSession
         hottest = (
             counts.toDF("id", "row_count")
@@ -147,6 +149,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return left.join(right.hint("merge"), keys).drop("_row", "_column")
 
 
+def _is_negligible(rows: DataFrame, growth: int = 1) -> bool:
+    limit = settings.hot_key_rows(rows.sparkSession) * NEGLIGIBLE_ROW_BYTES
+    return estimated_bytes(rows) * growth < limit
+
+
 def _split_and_repeat(
     split: DataFrame, repeated: DataFrame, salt: str, parts: Column
 ) -> tuple[DataFrame, DataFrame]:

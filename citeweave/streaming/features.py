@@ -26,7 +26,7 @@ class ReportFeatures(FeedJob):
 
     def __init__(self, papers: DataFrame, pairs: DataFrame, folder: str) -> None:
         super().__init__(papers.sparkSession, folder)
-        self.featurizer = Featurizer.prepare(papers, pairs).stored()
+        self.featurizer = Featurizer.prepare(papers, pairs, reusable=True)
         self.features = self._log("features", f"{REPORT_SCHEMA}, {FEATURE_SCHEMA}")
         self.quarantine = self._log("quarantine", f"{PAIR_REPORTS}, missing string")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from citeweave.graph.structure import Graph, undirected_edges
-from citeweave.operators.pairs import ENDS, attach_to_ends, distinct_pairs, end_ids
+from citeweave.operators.pairs import ENDS, distinct_pairs, end_ids, touching
 from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 from citeweave.sources.tables import CANDIDATE_PAIRS
@@ -40,9 +40,9 @@ class CandidateNeighbours(FeedJob):
         previous = self.scores.read(version - 1).toDF(
             *ENDS, "shared_before", "was_shared", "was_linked"
         )
-        affected = materialize(_touching(previous, self.edges.changes(version), self.hot))
+        affected = materialize(touching(previous, end_ids(self.edges.changes(version)), self.hot))
         edges = self.edges.read(version)
-        nearby = Graph(materialize(_touching(edges, affected, HotKeys.find(edges, *ENDS))))
+        nearby = Graph(materialize(touching(edges, end_ids(affected), HotKeys.find(edges, *ENDS))))
         rescored = self._score(affected, nearby)
         changed = rescored.where("shared_after <> was_shared OR linked <> was_linked")
         self.scores.commit(version, changed)
@@ -53,10 +53,3 @@ class CandidateNeighbours(FeedJob):
     def _score(self, candidates: DataFrame, graph: Graph) -> DataFrame:
         counted = graph.neighbours.count_shared(candidates, self.hot, "shared_after")
         return graph.with_linked(counted)
-
-
-def _touching(pairs: DataFrame, others: DataFrame, hot: HotKeys) -> DataFrame:
-    """The rows of ``pairs`` that share an end with a row of ``others``."""
-    ends = end_ids(others).selectExpr("id", "true AS touched")
-    marked = attach_to_ends(pairs, ends, hot, "left")
-    return marked.where("touched_from OR touched_to").select(*pairs.columns)
