@@ -40,23 +40,22 @@ def neighbour_counts(edges: DataFrame, direction: str = "either") -> DataFrame:
 def neighbour_lists(edges: DataFrame) -> DataFrame:
     """Each vertex's degree and whole sorted neighbour list, for export.
 
-    One row holds a vertex's whole list, so it must fit in a task. Nothing else in the library reads
-    this form; ``neighbour_counts`` holds the same facts without that limit.
+    A hub's list is sorted in ranges by many tasks, and one task only strings the finished arrays
+    together. It must still fit in a row. Nothing else in the library reads this form, and
+    ``neighbour_counts`` holds the same facts without that limit.
     """
-    return (
-        neighbour_counts(edges)
+    counts = neighbour_counts(edges)
+    is_hub = F.col("id").isin(list(HotKeys.find(edges, *ENDS).ids))
+    ranges = counts.where(is_hub).repartitionByRange("id", "neighbour")
+    hub_lists = (
+        _sorted_lists(ranges.withColumn("range_id", F.spark_partition_id()), "id", "range_id")
         .groupBy("id")
         .agg(
-            F.sum("edge_count").alias("degree"),
-            F.expr("sort_array(collect_list((neighbour, edge_count))) AS runs"),
-        )
-        .selectExpr(
-            "id",
-            "degree",
-            "flatten(transform(runs, r -> array_repeat(r.neighbour, int(r.edge_count))))"
-            " AS neighbours",
+            F.sum("degree"),
+            F.expr("flatten(sort_array(collect_list((range_id, neighbours))).neighbours)"),
         )
     )
+    return _sorted_lists(counts.where(~is_hub), "id").union(hub_lists)
 
 
 def neighbour_multisets(edges: DataFrame) -> PackedSets:
@@ -90,3 +89,11 @@ def list_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
         distinct_pairs(pairs), HotKeys.find(pairs, *ENDS)
     )
     return shared.toDF(*ENDS, "neighbour", "count_from", "count_to")
+
+
+def _sorted_lists(counts: DataFrame, *keys: str) -> DataFrame:
+    runs = "sort_array(collect_list((neighbour, edge_count)))"
+    repeated = f"transform({runs}, run -> array_repeat(run.neighbour, int(run.edge_count)))"
+    return counts.groupBy(*keys).agg(
+        F.sum("edge_count").alias("degree"), F.expr(f"flatten({repeated}) AS neighbours")
+    )

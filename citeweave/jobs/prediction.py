@@ -62,11 +62,10 @@ def evaluate_model(holdout: Holdout, kind: str, output: str) -> DataFrame:
 
     def score_and_measure() -> DataFrame:
         scored = classifiers.score(model, holdout.test).select(*PREDICTION_COLUMNS)
-        stored = write_table(scored, f"{output}/predictions")
+        stored = write_table(scored.withColumn("model", F.lit(kind)), f"{output}/predictions")
         models = small_table(spark, [(kind,)], "model string")
-        metrics = classification_report(stored.withColumn("model", F.lit(kind)), models)
-        write_report(metrics, f"{output}/metrics")
-        return stored
+        write_report(classification_report(stored, models), f"{output}/metrics")
+        return stored.drop("model")
 
     def save() -> None:
         model.save(f"{output}/model")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.runtime.sizes import integer_columns, task_count
+from citeweave.runtime.sizes import id_columns, task_count
 from citeweave.runtime.skew import HotKeys
 
 COPIES_PER_PIECE = 10_000
@@ -34,6 +34,6 @@ def unfold_copies(rows: DataFrame, rebalance: bool = True) -> DataFrame:
         "first_copy", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_PIECE}L))")
     )
     if rebalance:
-        pieces = pieces.repartition(task_count(rows), *integer_columns(pieces))
+        pieces = pieces.repartition(task_count(rows), *id_columns(pieces))
     repeats = f"array_repeat(0, int(least(copies - first_copy, {COPIES_PER_PIECE})))"
     return pieces.withColumn("copies", F.expr(f"explode({repeats})")).drop("first_copy", "copies")

@@ -34,9 +34,9 @@ def task_count(rows: DataFrame) -> int:
     return cores if _is_small(rows) else max(cores, settings.shuffle_partitions(rows.sparkSession))
 
 
-def integer_columns(rows: DataFrame) -> list[str]:
-    """The ids and counts of a table, which tell its rows apart and are cheap to hash."""
-    return [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+def id_columns(rows: DataFrame) -> list[str]:
+    """The 64-bit columns of a table, which tell its rows apart and are cheap to hash."""
+    return [name for name, kind in rows.dtypes if kind == "bigint"]
 
 
 def _is_small(rows: DataFrame) -> bool:

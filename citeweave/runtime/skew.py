@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.runtime import settings
-from citeweave.runtime.sizes import estimated_bytes, integer_columns, task_count
+from citeweave.runtime.sizes import estimated_bytes, id_columns, task_count
 from citeweave.runtime.workspace import materialize
 
 MAX_HOT_KEYS = 128
@@ -159,7 +159,7 @@ def _split_and_repeat(
 ) -> tuple[DataFrame, DataFrame]:
     # The salt ignores row order, so a retried task salts its rows as before. The partition number
     # keeps exact copies of one row as far apart as they already are.
-    scatter = F.hash(F.spark_partition_id(), *integer_columns(split))
+    scatter = F.hash(F.spark_partition_id(), *id_columns(split))
     return (
         split.withColumn(salt, F.pmod(scatter, parts)),
         repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),

@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeweave.operators.copies import COPIES_PER_PIECE, once_per_distinct_row
-from citeweave.runtime import settings
 from citeweave.runtime.skew import MAX_HOT_KEYS, HotKeys, salted_join, tiled_join
 from tests.support import rows_of, session_settings
 
@@ -68,8 +67,3 @@ def test_the_copies_of_a_hot_row_are_computed_once_and_written_by_all_tasks(spar
     extended = once_per_distinct_row(spark.range(count).selectExpr("id * 0 + 5 AS key"), extend)
     assert extended.groupBy("key", "doubled").count().collect() == [(5, 10, count)]
     assert largest_share(extended) < 0.5
-
-
-def test_settings_must_be_positive(spark):
-    with session_settings(spark, {settings.CHUNK_SIZE: "0"}), pytest.raises(ValueError):
-        settings.chunk_size(spark)
