@@ -16,13 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from citeweave.operators.pairs import attach_to_ends
+from citeweave.operators.pairs import ENDS, attach_to_ends
 from citeweave.runtime import settings
 from citeweave.runtime.sizes import spread
-from citeweave.runtime.skew import HotKeys
+from citeweave.runtime.skew import HotKeys, estimate_counts, salted_join
 from citeweave.runtime.workspace import materialize
 
 SLOT_OF_MEMBER = "coalesce(pmod(xxhash64(member), shards), id)"
+PROBE_KEY = "xxhash64(slot, id)"
 WHOLE_OR_SINGLETONS = "if(shards IS NULL, array(members), transform(members, m -> array(m)))"
 MEMBERS_IN_COMMON = (
     "if(small_single = big_single, array(big_single), array_intersect(small_members, big_members))"
@@ -35,8 +36,7 @@ class PackedSets:
 
     Attributes:
         chunks: ``id, slot, sharded, members`` and, if weighted, the parallel array ``weights``. The
-            ``slot`` of a shard is its number. That of a whole set is its id, so that a lookup by
-            slot and id is salted for a whole set that is hot, while shards are spread as they are.
+            ``slot`` of a shard is its number, and that of a whole set is its id.
         large: ``id, size, shards`` for the sets that need more than one chunk.
         huge: The ids of the sets that are too large for one task.
     """
@@ -123,23 +123,12 @@ class PackedSets:
 
     def _shared(self, pairs: DataFrame, hot: HotKeys, how: str) -> DataFrame:
         """Fetch the smaller end's set and bring each part to the part of the other it can match."""
-        kept = [*pairs.columns, "forward"]
-        small_ends = (
-            attach_to_ends(spread(pairs), self.large.drop("size"), hot, "left")
-            .withColumn("forward", F.expr("coalesce(shards_from, 1) <= coalesce(shards_to, 1)"))
-            .selectExpr(
-                *kept,
-                "if(forward, src, dst) AS id",
-                "if(forward, shards_from, shards_to) AS shards",
-                "if(forward, shards_to, shards_from) IS NOT NULL AS other_is_sharded",
-            )
-        )
-        small = self._with_chunks(small_ends, hot, how)
-        met = hot.lookup(
-            self._as_probes(small, "if(forward, dst, src)", "other_is_sharded", "small", kept),
+        met = salted_join(
+            self._small_ends(spread(pairs), hot, how),
             self._as_probes(self.chunks, "id", "sharded", "big", []),
             ["slot", "id"],
             how,
+            self._hot_probes(pairs, hot, how).parts(PROBE_KEY),
         ).withColumn("member", F.expr(f"explode_outer({MEMBERS_IN_COMMON})"))
         if not self._weighted:
             return met.select(*pairs.columns, "member")
@@ -155,10 +144,43 @@ class PackedSets:
             f"if(forward, {big_weight}, {small_weight}) AS weight_to",
         )
 
+    def _small_ends(self, pairs: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+        """The set of each pair's smaller end, addressed to the other end by ``slot`` and ``id``."""
+        kept = [*pairs.columns, "forward"]
+        ends = (
+            attach_to_ends(pairs, self.large.drop("size"), hot, "left")
+            .withColumn("forward", F.expr("coalesce(shards_from, 1) <= coalesce(shards_to, 1)"))
+            .selectExpr(
+                *kept,
+                "if(forward, src, dst) AS id",
+                "if(forward, shards_from, shards_to) AS shards",
+                "if(forward, shards_to, shards_from) IS NOT NULL AS other_is_sharded",
+            )
+        )
+        chunks = self._with_chunks(ends, hot, how)
+        return self._as_probes(chunks, "if(forward, dst, src)", "other_is_sharded", "small", kept)
+
+    def _hot_probes(self, pairs: DataFrame, hot: HotKeys, how: str) -> HotKeys:
+        """The hot addresses: a hub's whole set, or a common member of a hub's sharded set.
+
+        No address is more frequent than its id, so without hot ids there is nothing to look for.
+        """
+        if not hot.ids:
+            return hot
+
+        def addresses(sample: DataFrame) -> DataFrame:
+            return self._small_ends(sample, hot, how).selectExpr(f"{PROBE_KEY} AS key")
+
+        limit = settings.hot_key_rows(pairs.sparkSession)
+        return HotKeys.from_counts(estimate_counts(pairs.select(*ENDS), limit, addresses))
+
     def _with_chunks(self, rows: DataFrame, hot: HotKeys, how: str) -> DataFrame:
         """Join rows that know their ``id`` and its number of ``shards`` to each of its chunks."""
         slots = F.expr("explode(coalesce(sequence(0, shards - 1), array(id)))")
-        return hot.lookup(rows.withColumn("slot", slots), self.chunks, ["slot", "id"], how)
+        addressed = rows.withColumn("slot", slots)
+        # A huge set is never the smaller end of many pairs, and too large to repeat for each salt.
+        salted = HotKeys({key: n for key, n in hot.salts.items() if key not in self.huge.salts})
+        return salted_join(addressed, self.chunks, ["slot", "id"], how, salted.parts("id"))
 
     def _as_probes(
         self, chunks: DataFrame, target: str, one_by_one: str, side: str, kept: list[str]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,10 @@ from citeweave.runtime import settings
 from citeweave.runtime.sizes import estimated_bytes, id_columns, task_count
 from citeweave.runtime.workspace import materialize
 
-MAX_HOT_KEYS = 128
+MAX_HOT_KEYS = 1024
+
+# A hot key is cut into parts of half the limit, but never into more than the shuffle can use.
+SALTS_PER_LIMIT = 2
 SALTS_PER_PARTITION = 4
 
 # Sizes of keys are estimated from a sample that holds about this many rows of a key at the limit.
@@ -26,12 +30,12 @@ NEGLIGIBLE_ROW_BYTES = 64
 class HotKeys:
     """The most frequent ids of a table, each too frequent for one task to join.
 
-    At most ``MAX_HOT_KEYS`` ids are held. Any other id has less than that fraction of the rows and
-    is left to adaptive skew handling. The choice affects balance only, never the joined rows.
+    ``salts`` gives each id's number of parts, which follows its number of rows. At most
+    ``MAX_HOT_KEYS`` ids are held. Any other id has less than that fraction of the rows and is left
+    to adaptive skew handling. The choice affects balance only, never the joined rows.
     """
 
-    ids: tuple[int, ...] = ()
-    salts: int = 1
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str, growth: int = 1) -> HotKeys:
@@ -50,26 +54,33 @@ class HotKeys:
         """Take the hot ids from a table of ids and their numbers of rows in the table ``of``."""
         if of is not None and _is_negligible(of):
             return cls()
-        spark = counts.sparkSession
+        limit = settings.hot_key_rows(counts.sparkSession)
+        most = SALTS_PER_PARTITION * settings.shuffle_partitions(counts.sparkSession)
         hottest = (
             counts.toDF("id", "row_count")
-            .where(f"id IS NOT NULL AND row_count > {settings.hot_key_rows(spark)}")
+            .where(f"id IS NOT NULL AND row_count > {limit}")
             .orderBy(F.desc("row_count"), "id")
             .take(MAX_HOT_KEYS)
         )
-        salts = SALTS_PER_PARTITION * settings.shuffle_partitions(spark)
-        return cls(tuple(row.id for row in hottest), salts)
+        return cls({key: min(most, math.ceil(SALTS_PER_LIMIT * n / limit)) for key, n in hottest})
+
+    @property
+    def ids(self) -> tuple[int, ...]:
+        """The hot ids."""
+        return tuple(self.salts)
 
     def __or__(self, other: HotKeys) -> HotKeys:
-        return HotKeys(tuple(sorted({*self.ids, *other.ids})), max(self.salts, other.salts))
+        united = {**self.salts, **other.salts}
+        return HotKeys({key: max(n, self.salts.get(key, 1)) for key, n in united.items()})
 
-    def parts(self, *columns: str) -> Column | None:
-        """Into how many parts a key's rows are split; a key is hot if all its columns are."""
-        if not self.ids:
+    def parts(self, *keys: str) -> Column | None:
+        """Into how many parts a row's key is split. Of several ids the rarest one decides."""
+        if not self.salts:
             return None
-        ids = ", ".join(map(str, self.ids))
-        is_hot = " AND ".join(f"`{column}` IN ({ids})" for column in columns)
-        return F.expr(f"if({is_hot}, {self.salts}, 1)")
+        ids = ", ".join(f"{key}L" for key in self.salts)
+        salts = ", ".join(f"{key}L, {count}" for key, count in self.salts.items())
+        each = [F.expr(f"if({key} IN ({ids}), map({salts})[{key}], 1)") for key in keys]
+        return F.least(*each) if len(each) > 1 else each[0]
 
     def lookup(
         self, rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -79,11 +90,28 @@ class HotKeys:
         return salted_join(rows, table, keys, how, left_parts=self.parts(*keys))
 
 
-def estimate_counts(keys: DataFrame, limit: float) -> DataFrame:
-    """``id, row_count`` for the values, in any column, that seem to occur over ``limit`` times."""
+def balanced_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, salting the hot keys of any type.
+
+    The keys must have the same types on both sides.
+    """
+    key = f"xxhash64({', '.join(on)})"
+    hot = HotKeys.find(rows.selectExpr(f"{key} AS key"), "key")
+    return salted_join(rows, table, on, how, hot.parts(key))
+
+
+def estimate_counts(
+    rows: DataFrame, limit: float, keys_of: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """``id, row_count`` for the values, in any column, that seem to occur over ``limit`` times.
+
+    Keys that are costly to derive are given by ``keys_of``, which is applied to a sample only.
+    """
     fraction = min(1.0, SAMPLED_ROWS / limit)
     return (
-        keys.sample(fraction, seed=0)
+        keys_of(rows.sample(fraction, seed=0))
         .selectExpr("explode(array(*)) AS id")
         .groupBy("id")
         .agg(F.expr(f"count(*) / {fraction}D AS row_count"))

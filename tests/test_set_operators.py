@@ -63,7 +63,7 @@ def test_weights_stay_with_their_end(spark):
     rows = [(o, *entry) for o, members in weights.items() for entry in members.items()]
     sets = PackedSets.pack(small_table(spark, rows, "id bigint, member bigint, weight bigint"))
     pairs = small_table(spark, itertools.product([*sizes, 9], repeat=2), CANDIDATE_PAIRS)
-    assert sorted(sets.list_shared(pairs, HotKeys((0, 2), 5)).collect()) == [
+    assert sorted(sets.list_shared(pairs, HotKeys({0: 5, 2: 5})).collect()) == [
         (a, b, member, weights[a][member], weights[b][member])
         for a, b in itertools.product(sizes, repeat=2)
         for member in range(min(sizes[a], sizes[b]))

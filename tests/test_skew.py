@@ -25,7 +25,7 @@ def test_only_frequent_keys_are_hot(skewed):
 
 
 def test_the_number_of_hot_keys_is_bounded(spark):
-    rows = spark.range(20_000).selectExpr("id % 1000 AS key")
+    rows = spark.range(40_000).selectExpr("id % 2000 AS key")
     assert len(HotKeys.find(rows, "key").ids) == MAX_HOT_KEYS
 
 
