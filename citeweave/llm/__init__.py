@@ -1,0 +1,6 @@
+"""Preparing text corpora for language-model training.
+
+The operators take and return DataFrames. They read only the columns that they name, such as
+``doc_id`` and ``text``, so further columns may have any name. A null text counts as empty, and an
+empty table gives an empty result. Nothing else in the library depends on this package.
+"""
