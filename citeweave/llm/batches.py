@@ -17,20 +17,21 @@ from pyspark.sql import functions as F
 from citeweave.llm.tables import whole_text
 
 # Texts are handled in runs of about this size. A run is longer only by one whole text.
-RUN_BYTES = 4 * 2**20
+RUN_BYTES = 3 * 2**20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition through a function of this package."""
-    _expose_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def of_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``function`` computes from runs of the ``text`` column."""
-    _expose_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def in_runs(texts: pa.Array) -> pa.Array:
@@ -40,10 +41,10 @@ def of_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
 
 
 def runs(sizes: np.ndarray, limit: int) -> list[slice]:
-    """Cut items into the fewest runs of about equal size that stay near ``limit``."""
+    """Cut items into runs of about equal size, which is near ``limit``."""
     ends = np.cumsum(sizes)
     total = int(ends[-1]) if len(ends) else 0
-    targets = np.linspace(0, total, -(-total // limit) + 1)[1:-1]
+    targets = np.linspace(0, total, round(total / limit) + 1)[1:-1]
     cuts = sorted({0, len(sizes), *np.searchsorted(ends, targets, "right").tolist()})
     return [slice(*bounds) for bounds in itertools.pairwise(cuts)]
 
@@ -130,11 +131,14 @@ class Words:
         return np.where(self.counts > 0, np.add.reduceat(padded, self.offsets[:-1]), 0)
 
 
-def _expose_package(spark: SparkSession) -> None:
-    """Let workers on this machine import the package even if it is not installed.
+def _prepare_workers(spark: SparkSession) -> None:
+    """Have Spark send one run at a time, unless the session has chosen a batch size itself.
 
-    Workers on other machines get it through ``--py-files``.
+    Workers on this machine are also shown the package, in case it is not installed. Those on other
+    machines get it through ``--py-files``.
     """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, RUN_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     folders = environment.get("PYTHONPATH", root).split(os.pathsep)
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*folders, root]))
