@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.expressions import ColumnOrName
 from citeweave.llm.tables import lookup, whole_text
-from citeweave.runtime.sizes import task_count
+from citeweave.runtime.sizes import spread, task_count
 from citeweave.runtime.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -75,13 +75,22 @@ class RuleMiner:
             .agg(F.count("*").alias("urls"), F.expr(f"abs({excess}) / sqrt(count(*)) AS telling"))
             .where(F.col("urls") >= min_count)
         )
-        proposed = self._propose(entries, frequent, min(1.0, (min_count - 0.5) / max(total, 1)))
+        by_merit = "sort_array(collect_list(if(urls IS NULL, NULL, (telling, token))), false).token"
+        transactions = materialize(
+            lookup(entries, frequent, ["token"], "left")
+            .groupBy("url", "label")
+            .agg(F.expr(f"{by_merit} AS tokens"))
+            .drop("url")
+        )
+        support = min(1.0, (min_count - 0.5) / max(total, 1))
+        proposed = self._propose(transactions, frequent, support)
+        # URLs that differ only in rare tokens match the same rules.
         counted = materialize(
-            _matches(baskets, proposed)
+            _matches(spread(transactions.groupBy("label", "tokens").count()), proposed)
             .groupBy(*proposed.columns)
             .agg(
-                F.expr("count_if(label = verdict) AS support"),
-                F.expr("count_if(label = verdict) / count(*) AS confidence"),
+                F.expr("sum(if(label = verdict, count, 0)) AS support"),
+                F.expr("sum(if(label = verdict, count, 0)) / sum(count) AS confidence"),
             )
             .where((F.col("support") >= min_count) & (F.col("confidence") >= self.min_confidence))
         )
@@ -90,18 +99,13 @@ class RuleMiner:
         implied = implied.select("tokens", "label").toDF(*RULE)
         return materialize(counted.join(implied, RULE, "left_anti"))
 
-    def _propose(self, entries: DataFrame, frequent: DataFrame, support: float) -> DataFrame:
+    def _propose(self, transactions: DataFrame, frequent: DataFrame, support: float) -> DataFrame:
         """The frequent combinations of tokens with a verdict, which is an item like the others."""
-        best = f"slice(sort_array(collect_list((telling, token)), false), 1, {self.basket_tokens})"
-        transactions = materialize(
-            lookup(entries, frequent, ["token"], "left")
-            .groupBy("url", "label")
-            .agg(F.expr(f"array_append({best}.token, label) AS items"))
-        )
+        items = f"array_append(slice(tokens, 1, {self.basket_tokens}), label) AS items"
         growth = FPGrowth(minSupport=support, numPartitions=task_count(transactions))
         verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
         rules = (
-            growth.fit(transactions)
+            growth.fit(transactions.selectExpr(items))
             .freqItemsets.where(F.size("items") <= self.max_tokens + 1)
             .select(
                 F.sort_array(F.array_except("items", verdicts)).alias("needs"),
