@@ -63,15 +63,23 @@ class SimHash:
             .groupBy("doc_id")
             .agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("n_rows"))
         )
-        distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-        members = distinct.withColumn("bucket", F.explode(F.array(*self._block_keys())))
+        distinct = materialize(
+            prints.groupBy("fingerprint").agg(F.expr("min(doc_id) id"), F.expr("count(*) copies"))
+        )
+        keys = F.explode(F.array(*self._block_keys()))
+        members = distinct.select("id", "fingerprint", keys.alias("bucket"))
         crowds = buckets.shared_buckets(members, self.part_rows)
         links = buckets.map_tiles(crowds, self._link_tiles, "id bigint, root bigint")
-        named = distinct.join(buckets.components(links), "id", "left").selectExpr(
-            "fingerprint", "coalesce(component_id, id) AS component_id"
+        grouped = materialize(
+            distinct.join(buckets.components(links), "id", "left")
+            .where("copies > 1 OR component_id IS NOT NULL")
+            .selectExpr("fingerprint", "coalesce(component_id, id) AS component_id")
         )
-        return lookup(prints, materialize(named), ["fingerprint"]).selectExpr(
-            "doc_id", "fingerprint", "component_id", "doc_id = component_id AS kept", "n_rows"
+        return (
+            lookup(prints, grouped, ["fingerprint"], "left")
+            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+            .withColumn("kept", F.expr("doc_id = component_id"))
+            .select("doc_id", "fingerprint", "component_id", "kept", "n_rows")
         )
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
