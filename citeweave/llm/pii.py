@@ -14,15 +14,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from citeweave.functions.expressions import bind
+from citeweave.functions.expressions import bind, uniform
 from citeweave.llm.arrays import running, span, substrings
 from citeweave.llm.pii_kinds import CERTAIN_KINDS, LEARNED_KINDS, CertainKind, Labeller, LearnedKind
 from citeweave.llm.tables import whole_text
 from citeweave.llm.weak_labels import ABSTAIN, NO, YES, LabelModel, fit_logistic, sigmoid
-from citeweave.operators.windows import first_rows
 from citeweave.runtime.workspace import materialize
 
 CONTEXT_CHARS = 48
@@ -48,18 +47,26 @@ class PiiModel:
     def fit(cls, documents: DataFrame, examples_per_vote: int = 1000) -> PiiModel:
         """Estimate the reliabilities on all candidates in the ``text`` column.
 
-        The classifier is trained on at most ``examples_per_vote`` distinct candidates, chosen by
-        hash, for each kind and each of the 27 combinations of votes. A kind of which the documents
-        hold no candidate is never reported by this model.
+        The classifier is trained on a sample, chosen by hash, of at most ``examples_per_vote``
+        distinct candidates for each combination of kind and votes; there are 27 per kind. A kind of
+        which the documents hold no candidate is never reported by this model.
         """
         candidates = materialize(
             documents.select(F.inline(_for_kinds(LEARNED_KINDS, _candidates)))
             .groupBy("kind", "votes", "features")
             .count()
         )
-        patterns = candidates.groupBy("kind", "votes").agg(F.sum("count").alias("total")).collect()
-        by_hash = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"))
-        examples = first_rows(candidates, by_hash, examples_per_vote, "place").collect()
+        strata = candidates.groupBy("kind", "votes").agg(
+            F.sum("count").alias("total"), F.count("*").alias("size")
+        )
+        patterns = strata.collect()
+        examples = (
+            candidates.join(F.broadcast(strata), ["kind", "votes"])
+            .withColumn("place", uniform("features") * F.col("size"))
+            .where(F.col("place") < examples_per_vote)
+            .orderBy("place")
+            .take(examples_per_vote * len(patterns))
+        )
 
         reliabilities, weights = {}, {}
         for kind in LEARNED_KINDS:
