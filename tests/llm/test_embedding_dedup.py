@@ -56,7 +56,8 @@ def test_probing_neighbouring_cells_finds_more_pairs():
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     rng = np.random.default_rng(2)
     seeds = unit(rng.standard_normal((1_000, 64)))
-    vectors = np.vstack([seeds, at_cosine(rng, seeds[:600], 0.9301), at_cosine(rng, seeds[600:], 0.9299)])
+    above, below = at_cosine(rng, seeds[:600], 0.9301), at_cosine(rng, seeds[600:], 0.9299)
+    vectors = np.vstack([seeds, above, below])
     found = groups(spark, [(i, v, 0) for i, v in enumerate(vectors.tolist())])
     links = np.array([row.n_links for row in found])
     assert links.max() == 1 and links[:600].mean() >= 0.97 and not links[600:1_000].any()
@@ -76,7 +77,8 @@ def test_every_pair_that_meets_counts_once_in_a_crowd_with_copies(spark):
 
 
 def test_sample_vectors_match_brute_force(spark, medium_dir):
-    _, vectors, labels = zip(*sorted(sample_rows(medium_dir, "embeddings", "vec_id", "embedding", "label")))
+    rows = sample_rows(medium_dir, "embeddings", "vec_id", "embedding", "label")
+    _, vectors, labels = zip(*sorted(rows))
     found = sorted(queries.embedding_duplicates(spark, medium_dir).collect())
     assert found == expected_rows(similar(np.array(vectors), labels))
 

@@ -58,7 +58,8 @@ def test_sample_documents_match_plain_regular_expressions(spark, medium_dir):
         spans = certain_spans(text)
         listed = [":".join(map(str, span)) for span in spans]
         counts = (sum(span[0] == kind for span in spans) for kind in CERTAIN)
-        assert found[doc_id][1:6] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
+        digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert found[doc_id][1:6] == (*counts, digest)
         reported = re.findall("[^,]+", found[doc_id].spans)
         assert reported[: len(listed)] == listed
         keys = re.finditer(r'(?i)(?<=token = ")[0-9a-f]+', text)
@@ -69,7 +70,8 @@ def test_sample_documents_match_plain_regular_expressions(spark, medium_dir):
 
 def test_random_strings_match_plain_regular_expressions(spark, model):
     rng = random.Random(1)
-    pieces = [*"a_@.. -+(é𝔘\n", "a@b.c", "1", "25", "256", "007", "1.2.3", "+49 30", "4111111111111111"]
+    pieces = [*"a_@.. -+(é𝔘\n", "a@b.c", "1", "25", "256", "007", "1.2.3"]
+    pieces += ["+49 30", "4111111111111111"]
     texts = ["".join(rng.choices(pieces, k=40)) for _ in range(1_500)]
     found = sorted(model.detect(documents(spark, enumerate(texts))).collect())
     certain = [[span for span in row.spans if span.kind in CERTAIN] for row in found]

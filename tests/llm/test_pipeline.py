@@ -40,7 +40,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     for piece in sorted(corpus_pipeline.run(spark, folder).collect()):
         found.setdefault(piece.doc_id, []).extend(token_ids(piece.ids))
     tokenizer = Tokenizer.from_file(vocabulary_file(VOCABULARY))
-    kept = {i: TEXTS[i].replace("someone@mail.test", "<EMAIL>") for i in [*range(12, 100), 101, 104]}
+    survivors = [*range(12, 100), 101, 104]
+    kept = {i: TEXTS[i].replace("someone@mail.test", "<EMAIL>") for i in survivors}
     assert found == {i: [*tokenizer.encode(text).ids, 1] for i, text in kept.items()}
 
 

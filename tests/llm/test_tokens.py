@@ -149,7 +149,7 @@ def test_pieces_go_longest_first_to_the_cheapest_sequence_with_room():
     for document in sorted(range(300), key=lambda document: -lengths[document]):
         roomy = [s for s, held in enumerate(sequences) if sum(held) + lengths[document] <= 100]
         if roomy:
-            best = min(roomy, key=lambda s: [0, *np.cumsum(packer.cost(np.array(sequences[s])))][-1])
+            best = min(roomy, key=lambda s: packer.cost(np.array([0, *sequences[s]])).cumsum()[-1])
             expected.append([document, 0, lengths[document], best, sum(sequences[best])])
             sequences[best].append(lengths[document])
     placed = packer.place(lengths).tolist()

@@ -38,7 +38,8 @@ def shop_urls(seed, count):
     """Cheap pills and free casinos are spam. None of these words is by itself."""
     rng = random.Random(seed)
     for number in range(count):
-        first, second = rng.choice(["cheap", "free", "city"]), rng.choice(["pills", "casino", "news"])
+        first = rng.choice(["cheap", "free", "city"])
+        second = rng.choice(["pills", "casino", "news"])
         is_spam = (first, second) in [("cheap", "pills"), ("free", "casino")]
         yield f"http://{first}.test/{second}/{seed}x{number}", "block" if is_spam else "allow"
 
@@ -56,8 +57,9 @@ def test_sample_pages_follow_the_site_list(spark, medium_dir):
 def test_odd_urls(spark):
     urls = [None, "", "example.com/en/", "://", "a://com", "a://com/", "a://xcom/", "a://x.com:80/"]
     urls += ["a://WWW.Example.COM/en/x?y#z", "a://a.www.example.com/en/", "a://example.com/EN/"]
-    urls += ["a://É.example.com/en/", "a://example.com/en", "a://x.net?b://y.net/es/", "a://.net/fr/"]
-    urls += ["a://x.net#/es/", "a\n://x\n.net/es/\n", "a://" + "x." * 50_000 + "net/es" + "/y" * 50_000]
+    urls += ["a://É.example.com/en/", "a://example.com/en", "a://x.net?b://y.net/es/"]
+    urls += ["a://.net/fr/", "a://x.net#/es/", "a\n://x\n.net/es/\n"]
+    urls += ["a://" + "x." * 50_000 + "net/es" + "/y" * 50_000]
     rows, sites = [*enumerate(urls), (None, urls[5]), (0, urls[5])], spark.sql(queries.SITE_LIST)
     found = judge(pages(spark, rows * 2), sites).collect()
     listed = sites.collect()
@@ -111,4 +113,5 @@ def test_a_common_url_with_many_tokens_does_not_flood_the_miner(spark):
 
 def test_empty_tables(spark):
     mined = RuleMiner().mine(labelled(spark, []))
-    assert mined.isEmpty() and judge(pages(spark, []), small_table(spark, [], SITES), mined).isEmpty()
+    assert mined.isEmpty()
+    assert judge(pages(spark, []), small_table(spark, [], SITES), mined).isEmpty()
