@@ -7,7 +7,7 @@ from citeweave.functions.expressions import uniform
 from citeweave.graph.components import name_groups
 from citeweave.graph.structure import Graph
 from citeweave.runtime.skew import HotKeys
-from citeweave.runtime.workspace import materialize
+from citeweave.runtime.workspace import IterationState
 
 # If all vertices moved at once, neighbours could swap communities forever.
 MOVING_SHARE = 0.8
@@ -25,9 +25,9 @@ def find_communities(graph: Graph, sweeps: int = 7) -> DataFrame:
     paper pull the whole graph together. Labels only cross edges, so no community spans components.
     """
     edge_ends = 2 * graph.edges.count()
-    state = graph.degrees.withColumn("label", F.col("id"))
+    state, latest = graph.degrees.withColumn("label", F.col("id")), IterationState()
     for sweep in range(sweeps):
-        state = materialize(_move_vertices(graph, state, edge_ends, sweep))
+        state = latest.store(_move_vertices(graph, state, edge_ends, sweep))
     return name_groups(state.select("id", "label"), "community")
 
 

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.graph.structure import citation_links
+from citeweave.runtime import settings
 from citeweave.runtime.skew import HotKeys
-from citeweave.runtime.workspace import materialize
+from citeweave.runtime.workspace import IterationState, materialize
 
 STEPS_PER_CHECKPOINT = 8
 
+# Up to this many ranks per partition are joined by a hash table in memory, and more by sorting.
+MAX_HASHED_RANKS = 1_000_000
+
 
 def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """``id, pagerank`` for every end of a link. The values add up to the number of ids.
@@ -37,10 +41,14 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
             "id", "cited", f"{damping}D / out_degree AS share"
         )
     )
-    allowance = _residual_allowance(state.count(), damping, tolerance)
+    vertices, latest = state.count(), IterationState()
+    allowance = _residual_allowance(vertices, damping, tolerance)
+    fits = vertices <= MAX_HASHED_RANKS * settings.shuffle_partitions(pairs.sparkSession)
+    join = "shuffle_hash" if fits else "merge"
     unsettled, mean_rank = True, None
     while unsettled:
-        state = materialize(_pass_on(state.drop("out_degree"), shares, hot, f"{allowance} / 10"))
+        moved = _pass_on(state.drop("out_degree"), shares, hot, f"{allowance} / 10", join)
+        state = latest.store(moved)
         unsettled, mean_rank = state.selectExpr(f"any(residual > {allowance})", "avg(rank)").first()
     return state.select("id", (F.col("rank") / (mean_rank or 1.0)).alias("pagerank"))
 
@@ -56,7 +64,9 @@ def _residual_allowance(vertices: int, damping: float, tolerance: float) -> str:
     return f"({0.7 * tolerance}D + {0.25 * tolerance / horizon}D * rank)"
 
 
-def _pass_on(state: DataFrame, shares: DataFrame, hot: HotKeys, negligible: str) -> DataFrame:
+def _pass_on(
+    state: DataFrame, shares: DataFrame, hot: HotKeys, negligible: str, join: str
+) -> DataFrame:
     """Move the notable residuals several links on, crediting every id that they reach."""
     notable = f"residual > {negligible}"
     start = state.where(notable).selectExpr("id", "residual AS rank", "residual")
@@ -66,7 +76,7 @@ def _pass_on(state: DataFrame, shares: DataFrame, hot: HotKeys, negligible: str)
     # Adding the start before each step makes ``rank`` the sum over all numbers of steps so far.
     moving = start
     for added in [restart] * (STEPS_PER_CHECKPOINT - 1) + [resting]:
-        arrived = hot.lookup(shares, moving.hint("shuffle_hash"), "id").selectExpr(
+        arrived = hot.lookup(shares, moving.hint(join), "id").selectExpr(
             "cited AS id", "rank * share AS rank", "residual * share AS residual"
         )
         moving = arrived.union(added).groupBy("id").sum("rank", "residual").toDF(*state.columns)

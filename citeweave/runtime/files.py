@@ -36,6 +36,12 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(folder, True)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run has written."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def _create_unique(spark: SparkSession, parent: str):
     file_system, folder = _resolve(spark, f"{parent}/citeweave-scratch-{uuid.uuid4().hex}")
     file_system.mkdirs(folder)

@@ -5,12 +5,11 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.citeweave.hotKeyRows"
 CHUNK_SIZE = "spark.citeweave.chunkSize"
 TILE_ROWS = "spark.citeweave.tileRows"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 RECOMMENDED = {
     # Streaming state grows with the feed, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Lookups skip their sort wherever the measured partitions are small enough to hash.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keys that are frequent but not among the salted ones are split even at the cost of a shuffle.
@@ -18,11 +17,11 @@ RECOMMENDED = {
 }
 
 
-def use_recommended(spark: SparkSession) -> None:
-    """Apply those of the ``RECOMMENDED`` Spark settings that the session has not set itself."""
-    for name, value in RECOMMENDED.items():
+def use_recommended(spark: SparkSession, *names: str) -> None:
+    """Apply the named ``RECOMMENDED`` Spark settings, or all, unless the session has set them."""
+    for name in names or RECOMMENDED:
         if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+            spark.conf.set(name, RECOMMENDED[name])
 
 
 def hot_key_rows(spark: SparkSession) -> int:

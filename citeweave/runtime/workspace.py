@@ -46,9 +46,23 @@ def scratch_path(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table, read by ``reader`` or else by their own session."""
     spark = reader or rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, spark, scratch_path(spark))
+
+
+class IterationState:
+    """The state of an iteration, of which only the latest version is kept on disk."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. Once written, the table replaces the one stored before it."""
+        spark, previous = rows.sparkSession, self._path
+        self._path = scratch_path(spark)
+        stored = _write_and_read(rows, spark, self._path)
+        if previous is not None:
+            files.remove(spark, previous)
+        return stored
 
 
 @contextmanager
@@ -62,6 +76,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(token)
 
 
+def _write_and_read(rows: DataFrame, reader: SparkSession, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
 @functools.cache
 def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return files.folder_until_exit(spark, parent)

@@ -1,0 +1,4 @@
+import os
+
+# A threaded OpenBLAS can deadlock in its first solve after the process has forked to start Spark.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -55,6 +55,14 @@ def test_a_materialized_table_no_longer_needs_its_source(spark, tmp_path):
     assert sorted(stored.collect()) == [("a",), ("b",)] and not stored.is_cached
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    latest = workspace.IterationState()
+    first = latest.store(spark.range(3))
+    path = first_file(first)
+    second = latest.store(first.selectExpr("id + 1 AS id"))
+    assert sorted(second.collect()) == [(1,), (2,), (3,)] and not path.exists()
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_concurrently(spark, [spark.range(5).count, lambda: 1]) == [5, 1]
     with pytest.raises(ZeroDivisionError):

@@ -1,8 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from citeweave.operators import sets
 from citeweave.operators.copies import COPIES_PER_PIECE, once_per_distinct_row
+from citeweave.plans import features
+from citeweave.runtime import settings
 from citeweave.runtime.skew import MAX_HOT_KEYS, HotKeys, salted_join, tiled_join
+from tests.awkward_data import write_tables
 from tests.support import rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("tight_limits")
@@ -24,6 +28,31 @@ def test_only_frequent_keys_are_hot(skewed):
     assert HotKeys.find(skewed.where("row = 7"), "row", growth=11).ids == (7,)
 
 
+def test_a_key_gets_salts_in_proportion_to_its_rows(spark):
+    counts = spark.sql("VALUES (1L, 11), (2L, 500)")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert HotKeys.from_counts(counts).salts == {1: 3, 2: 100}
+
+
+@pytest.mark.parametrize("query", [features.pair_tfidf_cosine, features.pair_normalised_overlap])
+def test_common_terms_of_a_hubs_sharded_abstract_are_split(spark, tmp_path, monkeypatch, query):
+    papers = [(0, 2000, "t", "a", "j", " ".join(f"w{i}" for i in range(80)))]
+    papers += [(paper, 2000, "t", "a", "j", f"w1 w{paper}") for paper in range(1, 200)]
+    folder = write_tables(tmp_path, papers=papers, labeled_pairs=[(i, 0, 1) for i in range(1, 200)])
+    loads = []
+
+    def measure_and_join(left, right, on, how, parts):
+        per_key = left.withColumn("parts", F.lit(1 if parts is None else parts)).groupBy(*on)
+        loads.extend(per_key.agg(F.count("*").alias("rows"), F.max("parts")).collect())
+        return salted_join(left, right, on, how, parts)
+
+    monkeypatch.setattr(sets, "salted_join", measure_and_join)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        query(spark, folder)
+    assert max(rows for *_, rows, _ in loads) == 199
+    assert max(rows / parts for *_, rows, parts in loads) <= settings.hot_key_rows(spark)
+
+
 def test_the_number_of_hot_keys_is_bounded(spark):
     rows = spark.range(40_000).selectExpr("id % 2000 AS key")
     assert len(HotKeys.find(rows, "key").ids) == MAX_HOT_KEYS
