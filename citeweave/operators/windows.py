@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from citeweave.runtime.workspace import materialize
 
+# Spark cuts a group to its first rows before the shuffle only up to this many.
+MAX_CUT_BEFORE_SHUFFLE = 1000
+
 
 def first_rows(rows: DataFrame, order: WindowSpec, n: int, name: str) -> DataFrame:
     """The first ``n`` rows of each group, numbered. Spark also cuts them before the shuffle."""
@@ -43,6 +46,38 @@ def with_running_totals(
     )
 
 
+def with_sum_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], count: str, name: str
+) -> DataFrame:
+    """Add the sum of ``count`` over the group's earlier rows, for any number and size of groups.
+
+    Rows are cut into ranges. Only a range's first group can go on from an earlier range, so at most
+    one offset per range is broadcast.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*group, *order).withColumn("range_id", F.spark_partition_id())
+    )
+    keys = ", ".join(group)
+    offsets = (
+        ranged.groupBy(*group, "range_id")
+        .agg(F.expr(f"sum({count}) AS range_sum"))
+        .selectExpr(*group, "range_id", f"{_sum_before('range_sum', keys, 'range_id')} AS carried")
+        .where("carried <> 0")
+    )
+    within = _sum_before(count, f"{keys}, range_id", ", ".join(order))
+    return ranged.join(F.broadcast(offsets), [*group, "range_id"], "left").selectExpr(
+        *rows.columns, f"coalesce(carried, 0) + {within} AS {name}"
+    )
+
+
+def smallest_ids(rows: DataFrame, group: str, n: int) -> DataFrame:
+    """The rows of each group's ``n`` smallest ids, with their ``place``, however large ``n`` is."""
+    if n <= MAX_CUT_BEFORE_SHUFFLE:
+        return first_rows(rows, Window.partitionBy(group).orderBy("id"), n, "place")
+    numbered = with_sum_before(rows, [group], ["id"], "1", "place")
+    return numbered.withColumn("place", F.col("place") + 1).where(f"place <= {n}")
+
+
 def _sum_before(count: str, partition: str, order: str) -> str:
     window = f"PARTITION BY {partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     return f"sum({count}) OVER ({window}) - {count}"
