@@ -6,7 +6,9 @@ neighbours. Text is tokenised and counted once per paper; a pair only compares t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from citeweave.operators.pairs import (
     year_distance,
 )
 from citeweave.operators.sets import PackedSets
+from citeweave.runtime.clustering import IdFilter, materialize_clustered
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.sizes import spread
 from citeweave.runtime.skew import HotKeys
@@ -40,6 +43,7 @@ PAPER_FEATURES = (*INTERSECTIONS, "time_dist", *JACCARDS)
 
 # A feature's place in this order is its slot in feature vectors.
 FEATURES = (*PAPER_FEATURES, "common_neighbours")
+TRIANGLE_FEATURES = ("triangles_count_from", "triangles_count_to")
 FEATURE_SCHEMA = ", ".join(
     [f"{name} {'double' if name in JACCARDS else 'int'}" for name in PAPER_FEATURES]
     + ["common_neighbours bigint"]
@@ -101,12 +105,19 @@ class Featurizer:
         steps = [profile, lambda: neighbour_multisets(edges)]
         return cls(*run_concurrently(papers.sparkSession, steps))
 
+    def clustered(self) -> Featurizer:
+        """Store a reusable featurizer sorted by id, for many calls of ``narrowed_to``."""
+        return self._with_tables(lambda table, _: materialize_clustered(table, "id"))
+
     def narrowed_to(self, pairs: DataFrame) -> Featurizer:
-        """Keep only the ends of a few pairs, so that all other papers are scanned, not shuffled."""
-        ids = end_ids(pairs)
-        rows = self.profiles.repeated_ids.lookup(self.profiles.rows, ids, "id", "left_semi")
-        neighbours = replace(self.neighbours, chunks=self.neighbours.chunks_with(ids, "left_semi"))
-        return Featurizer(replace(self.profiles, rows=rows), neighbours)
+        """Keep only the ends of some pairs. For a few, only their pages are read, and once."""
+        wanted = IdFilter.of(end_ids(pairs))
+
+        def narrow(table: DataFrame, hot: HotKeys) -> DataFrame:
+            rows = wanted.rows_of(table, "id", hot)
+            return rows if wanted.listed is None else materialize(rows)
+
+        return self._with_tables(narrow)
 
     def features(self, pairs: DataFrame) -> DataFrame:
         """Add the features: one row per pair row and combination of matching paper rows."""
@@ -118,6 +129,18 @@ class Featurizer:
         compared = self.profiles.compare(count_common_neighbours(pairs, self.neighbours, hot), hot)
         return compared.select(*pairs.columns, *FEATURES)
 
+    def _with_tables(self, change: Callable[[DataFrame, HotKeys], DataFrame]) -> Featurizer:
+        """Apply ``change`` to the profiles and the neighbour lists, each with its hot ids."""
+        rows, chunks = run_concurrently(
+            self.profiles.rows.sparkSession,
+            [
+                partial(change, self.profiles.rows, self.profiles.repeated_ids),
+                partial(change, self.neighbours.chunks, self.neighbours.huge),
+            ],
+        )
+        neighbours = replace(self.neighbours, chunks=chunks)
+        return Featurizer(replace(self.profiles, rows=rows), neighbours)
+
 
 def link_features(pairs: DataFrame, papers: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Add the ten features to ``pairs``. Pairs with an unknown paper give no row.
@@ -145,14 +168,21 @@ def labeled_examples(pairs: DataFrame, papers: DataFrame) -> DataFrame:
 
 def trial_features(pairs: DataFrame, papers: DataFrame, paper_limit: int) -> DataFrame:
     """The rows of ``link_features`` among the papers with the smallest ids, in the whole graph."""
+    return link_features(*trial_inputs(pairs, papers, pairs, paper_limit))
+
+
+def trial_inputs(
+    pairs: DataFrame, papers: DataFrame, edges: DataFrame, paper_limit: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The pairs among the papers with the smallest ids, those papers, and all edges at them."""
     kept = materialize(cleaning.limit_papers(papers, paper_limit))
-    ids, hot = kept.select("id").distinct(), HotKeys.find(pairs, *ENDS)
-    # The edges at the kept papers make up their whole neighbour lists.
-    nearby = materialize(touching(pairs, ids, hot))
-    return link_features(attach_to_ends(nearby, ids, hot), kept, edges=nearby)
+    ids, hot = kept.select("id").distinct(), HotKeys.find(edges, *ENDS)
+    return attach_to_ends(pairs, ids, hot), kept, materialize(touching(edges, ids, hot))
 
 
-def legacy_link_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
+def legacy_link_features(
+    pairs: DataFrame, papers: DataFrame, edges: DataFrame | None = None
+) -> DataFrame:
     """Features of labelled pairs under two legacy rules, for comparison with older tables.
 
     A journal is replaced by the abstract, and each row of a pair listed k times comes k times.
@@ -160,7 +190,8 @@ def legacy_link_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     multiplied = fold_copies(pairs).withColumn(
         "copies", F.expr("copies * sum(copies) OVER (PARTITION BY src, dst)")
     )
-    featurizer = Featurizer.prepare(cleaning.replace_journal_with_abstract(papers), pairs)
+    papers = cleaning.replace_journal_with_abstract(papers)
+    featurizer = Featurizer.prepare(papers, pairs if edges is None else edges)
     return unfold_copies(featurizer.features_of_distinct(multiplied, HotKeys.find(pairs, *ENDS)))
 
 

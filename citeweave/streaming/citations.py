@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.runtime.clustering import IdFilter
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.skew import HotKeys, salted_join
 from citeweave.sources.tables import PAIR_REPORTS
@@ -25,7 +26,7 @@ class DailyCitations(FeedJob):
         self.max_delay_hours = max_delay_hours
         counted = "dst bigint, observed_day date, report_count bigint"
         self.late_reports = self._log("late_reports", PAIR_REPORTS)
-        self.citers = self._table("citers", f"{counted}, src bigint")
+        self.citers = self._table("citers", f"{counted}, src bigint", clustered_by="dst")
         self.counts = self._table("daily_counts", f"{counted}, citing_papers bigint", PAPER_DAY)
 
     def transform(self, reports: DataFrame) -> DataFrame:
@@ -51,9 +52,10 @@ class DailyCitations(FeedJob):
         self.citers.commit(
             version, dated.groupBy(*PAPER_DAY, "src").agg(F.count("*").alias("report_count"))
         )
-        # The bound reaches the scan, so days that are long settled stay out of the join.
+        # Both conditions reach the scan, so other papers and settled days stay out of the join.
+        cited = IdFilter.of(dated.select("dst").distinct()).pushed("dst")
         (first_day,) = dated.agg(F.min("observed_day")).first()
-        recent = self.citers.read(version).where(F.col("observed_day") >= F.lit(first_day))
+        recent = self.citers.read(version).where(cited & (F.col("observed_day") >= first_day))
         named = dated.select(*PAPER_DAY).distinct()
         parts = HotKeys.find(recent, "dst").parts("dst")
         counts = (

@@ -26,7 +26,7 @@ class ReportFeatures(FeedJob):
 
     def __init__(self, papers: DataFrame, pairs: DataFrame, folder: str) -> None:
         super().__init__(papers.sparkSession, folder)
-        self.featurizer = Featurizer.prepare(papers, pairs, reusable=True)
+        self.featurizer = Featurizer.prepare(papers, pairs, reusable=True).clustered()
         self.features = self._log("features", f"{REPORT_SCHEMA}, {FEATURE_SCHEMA}")
         self.quarantine = self._log("quarantine", f"{PAIR_REPORTS}, missing string")
 
@@ -56,7 +56,7 @@ class ReportScores(FeedJob):
     def __init__(self, papers: DataFrame, pairs: DataFrame, folder: str, kind: str) -> None:
         require_known(kind)
         super().__init__(papers.sparkSession, folder)
-        self.featurizer = model_featurizer(papers, pairs)
+        self.featurizer = model_featurizer(papers, pairs).clustered()
         self.model = PipelineModel.load(self._saved_model(pairs, kind))
         schema = f"{REPORT_SCHEMA}, scorable boolean, score double, prediction int"
         self.predictions = self._log("predictions", schema)

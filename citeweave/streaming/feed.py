@@ -1,10 +1,14 @@
 """Reading the feed of pair reports, and the frame shared by the jobs that follow it."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from citeweave.runtime import settings
 from citeweave.runtime.workspace import materialize, scratch_scope
 from citeweave.sources.tables import PAIR_REPORTS
 from citeweave.sources.versioned import VersionedTable
@@ -23,8 +27,17 @@ def read_reports(
 
 
 def each_report_once(reports: DataFrame) -> DataFrame:
-    """Drop redelivered reports. A copy may come at any time, so ids are never forgotten."""
-    return reports.dropDuplicates(["report_id"])
+    """Drop redelivered reports. A copy may come at any time, so ids are never forgotten.
+
+    A stream's de-duplication has no step before its shuffle, so each task first drops the copies
+    within its own batches of rows.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["report_id"].to_numpy(), return_index=True)[1])
+
+    return reports.mapInArrow(first_copies, reports.schema).dropDuplicates(["report_id"])
 
 
 class FeedJob(ABC):
@@ -55,6 +68,7 @@ class FeedJob(ABC):
 
     def start(self, reports: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        settings.use_recommended(reports.sparkSession, settings.STATE_STORE)
         writer = (
             self.transform(reports)
             .writeStream.outputMode(self.output_mode)
@@ -68,8 +82,11 @@ class FeedJob(ABC):
         self.start(reports, availableNow=True).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, key: tuple[str, ...] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _table(
+        self, name: str, schema: str, key: tuple[str, ...] = (), clustered_by: str | None = None
+    ) -> VersionedTable:
+        path = f"{self.folder}/{name}"
+        return VersionedTable(self.spark, path, schema, key, clustered_by=clustered_by)
 
     def _log(self, name: str, schema: str) -> VersionedTable:
         path = f"{self.folder}/{name}"

@@ -1,9 +1,13 @@
 """Shared-neighbour scores of candidate pairs in a graph that keeps growing."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from citeweave.graph.structure import Graph, undirected_edges
-from citeweave.operators.pairs import ENDS, distinct_pairs, end_ids, touching
+from citeweave.graph.multigraph import both_directions
+from citeweave.graph.structure import Graph, undirected_edges, with_flag
+from citeweave.operators.pairs import ENDS, distinct_pairs, end_ids
+from citeweave.operators.sets import PackedSets
+from citeweave.runtime.clustering import IdFilter
 from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 from citeweave.sources.tables import CANDIDATE_PAIRS
@@ -13,43 +17,58 @@ from citeweave.streaming.feed import FeedJob
 class CandidateNeighbours(FeedJob):
     """Appends reported links to ``edges`` and upserts the scores they change into ``scores``.
 
-    Adding an edge twice changes nothing, so the stream needs no memory of report ids.
+    ``edges`` holds each edge in both directions and ``candidates`` each pair under both its ends,
+    clustered by id, so a batch reads only what lies at the papers that it names. Adding an edge
+    twice changes nothing, so the stream needs no memory of report ids.
     """
 
     def __init__(self, pairs: DataFrame, candidates: DataFrame, folder: str) -> None:
         super().__init__(pairs.sparkSession, folder)
         scores = f"{CANDIDATE_PAIRS}, shared_before bigint, shared_after bigint, linked boolean"
-        self.edges = self._table("edges", CANDIDATE_PAIRS)
-        self.scores = self._table("scores", scores, key=ENDS)
-        self.edges.commit(0, undirected_edges(pairs.where("label = 1")))
-        self.hot = HotKeys.find(candidates, *ENDS)
+        self.edges = self._table("edges", CANDIDATE_PAIRS, clustered_by="src")
+        self.candidates = self._table("candidates", f"id bigint, {CANDIDATE_PAIRS}", (), "id")
+        self.scores = self._table("scores", scores, key=ENDS, clustered_by="src")
+        self.hot = HotKeys.find(candidates, *ENDS) | HotKeys.find(pairs, *ENDS)
         if not self.scores.has(0):
-            scored = self._score(distinct_pairs(candidates), Graph(self.edges.read(0)))
-            self.scores.commit(0, scored.selectExpr("*", "shared_after AS shared_before"))
+            self._create(Graph.of_links(pairs), materialize(distinct_pairs(candidates)))
 
     def transform(self, reports: DataFrame) -> DataFrame:
-        return reports.where("label = 1").select(*ENDS)
+        return reports.where("label = 1 AND src <> dst").select(*ENDS)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        # The stored edges are only scanned for the few that are reported, not shuffled.
-        reported = undirected_edges(batch)
-        known = self.edges.read(version - 1).join(reported, list(ENDS), "left_semi")
-        self.edges.commit(version, reported.join(known, list(ENDS), "left_anti"))
-
-        # Only candidates at an end of a new edge can change, and only their ends' edges matter.
-        previous = self.scores.read(version - 1).toDF(
-            *ENDS, "shared_before", "was_shared", "was_linked"
+        named = IdFilter.of(end_ids(batch))
+        known = named.rows_of(self.edges.read(version - 1), "src", self.hot)
+        nearby = materialize(
+            known.withColumn("is_new", F.lit(False))
+            .union(both_directions(undirected_edges(batch)).withColumn("is_new", F.lit(True)))
+            .groupBy(*ENDS)
+            .agg(F.min("is_new").alias("is_new"))
         )
-        affected = materialize(touching(previous, end_ids(self.edges.changes(version)), self.hot))
-        edges = self.edges.read(version)
-        nearby = Graph(materialize(touching(edges, end_ids(affected), HotKeys.find(edges, *ENDS))))
-        rescored = self._score(affected, nearby)
-        changed = rescored.where("shared_after <> was_shared OR linked <> was_linked")
-        self.scores.commit(version, changed)
+        added = nearby.where("is_new").select(*ENDS)
+        self.edges.commit(version, added)
+
+        # A pair can only gain a neighbour that the batch names, and through a new edge.
+        affected = distinct_pairs(named.rows_of(self.candidates.read(), "id", self.hot))
+        gained = F.expr("count_if(weight_from OR weight_to) AS gained")
+        gains = PackedSets.pack(nearby.toDF("member", "id", "weight")).aggregate_shared(
+            materialize(affected), self.hot, gained
+        )
+        changes = materialize(with_flag(gains, added, "joined").where("gained > 0 OR joined"))
+        changed = IdFilter.of(changes.select("src").distinct())
+        updated = (
+            self.scores.read(version - 1, changed.pushed("src"))
+            .join(changes, list(ENDS))
+            .withColumn("shared_after", F.expr("shared_after + gained"))
+            .withColumn("linked", F.expr("linked OR joined"))
+        )
+        self.scores.commit(version, updated)
 
     def result(self) -> DataFrame:
         return self.scores.read()
 
-    def _score(self, candidates: DataFrame, graph: Graph) -> DataFrame:
+    def _create(self, graph: Graph, candidates: DataFrame) -> None:
+        self.edges.commit(0, graph.arcs.toDF(*ENDS))
+        self.candidates.commit(0, candidates.withColumn("id", F.explode(F.array(*ENDS))))
         counted = graph.neighbours.count_shared(candidates, self.hot, "shared_after")
-        return graph.with_linked(counted)
+        scored = graph.with_linked(counted)
+        self.scores.commit(0, materialize(scored.selectExpr("*", "shared_after AS shared_before")))

@@ -6,13 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from citeweave.plans import updates
-from citeweave.sources.tables import Tables
+from citeweave.runtime.clustering import IdFilter
+from citeweave.sources.tables import PAIR_REPORTS, Tables, small_table
 from citeweave.sources.versioned import VersionedTable
 from citeweave.streaming.citations import DailyCitations
 from citeweave.streaming.features import ReportFeatures, ReportScores
 from citeweave.streaming.feed import read_reports
 from citeweave.streaming.labels import LatestLabels
 from citeweave.streaming.neighbours import CandidateNeighbours
+from tests.awkward_data import START
 from tests.support import assert_matches_sql, auc, defined_by_sql, session_settings
 
 
@@ -83,9 +85,10 @@ def test_streamed_scores_predict_reported_labels(spark, small_dir):
     assert auc(known.score, known.label) >= 0.6
 
 
-def test_latest_labels(spark, tables, run_with_crash):
+def test_latest_labels_with_state_off_the_heap(spark, tables, run_with_crash, tmp_path):
     job = run_with_crash(lambda folder: LatestLabels(spark, folder))
     assert_matches_sql(job.result(), tables.folder, "stream_latest_labels")
+    assert "RocksDB" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_daily_counts_use_utc_and_set_late_reports_aside(spark, tables, reports, run_with_crash):
@@ -103,3 +106,31 @@ def test_candidate_scores_follow_the_growing_graph(tables, run_with_crash):
     )
     assert_matches_sql(job.result(), tables.folder, "stream_candidate_neighbours")
     assert job.edges.read().count() == job.edges.read().distinct().count()
+
+
+def rows_scanned(rows):
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("kind", [ReportFeatures, CandidateNeighbours])
+def test_a_small_batch_reads_a_small_part_of_the_stored_tables(spark, tmp_path, monkeypatch, kind):
+    ids = spark.range(20_000).selectExpr("xxhash64(id) AS id", "xxhash64(id + 1) AS next")
+    texts = (f"'words' AS {field}" for field in ("title", "authors", "journal", "abstract"))
+    papers = ids.selectExpr("id", "2000 AS pub_year", *texts)
+    pairs = ids.selectExpr("id AS src", "next AS dst", "1 AS label")
+    job = kind(papers if kind is ReportFeatures else pairs, pairs, str(tmp_path))
+
+    shares, rows_of = [], IdFilter.rows_of
+
+    def measured(wanted, table, *rest):
+        shares.append(rows_scanned(rows_of(wanted, table, *rest)) / table.count())
+        return rows_of(wanted, table, *rest)
+
+    monkeypatch.setattr(IdFilter, "rows_of", measured)
+    some = [row.id for row in ids.take(14)]
+    reports = [(n, START, START, some[n], some[n + 2], 1) for n in range(12)]
+    job.store(small_table(spark, reports, PAIR_REPORTS), version=1)
+    assert len(shares) == 2 and 0 < max(shares) < 0.1
