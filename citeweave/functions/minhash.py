@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.expressions import ColumnOrName
 
-# Jaccard similarity that two unrelated texts are assumed not to exceed.
-BACKGROUND_SIMILARITY = 0.05
-MIN_BAND_WIDTH = 3
-
 
 @dataclass(frozen=True)
 class Banding:
@@ -25,13 +21,13 @@ class Banding:
     width: int
 
     @classmethod
-    def choose(cls, set_count: int, threshold: float, recall: float) -> Banding:
-        """Bands wide enough to keep unrelated sets apart, and enough of them to reach ``recall``.
+    def choose(cls, width: int, threshold: float, recall: float) -> Banding:
+        """Enough bands of this width to find a pair at the threshold with chance ``recall``.
 
-        The width grows with the collection, so that a set meets about one unrelated set per band.
-        ``recall`` holds for pairs right at the threshold; more similar pairs fare better.
+        Unrelated texts have a similarity of about 0.05, so a width of w suits up to 20**w sets.
         """
-        width = max(MIN_BAND_WIDTH, round(-math.log(max(set_count, 1), BACKGROUND_SIMILARITY)))
+        if width < 1 or not 0 < recall < 1:
+            raise ValueError("expected a band width of at least 1 and a recall between 0 and 1")
         if threshold >= 1:
             return cls(1, width)
         return cls(math.ceil(math.log(1 - recall) / math.log(1 - threshold**width)), width)

@@ -1,4 +1,7 @@
-"""Rooted PageRank of given pairs, estimated by random walks."""
+"""Rooted PageRank of given pairs, estimated by random walks that split and merge."""
+
+import functools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,62 +10,74 @@ from citeweave.functions.expressions import uniform
 from citeweave.graph.structure import Graph
 from citeweave.operators.pairs import ENDS, distinct_pairs
 from citeweave.operators.sets import PackedSets
-from citeweave.runtime.sizes import spread
 from citeweave.runtime.skew import HotKeys
-from citeweave.runtime.workspace import materialize
+from citeweave.runtime.workspace import IterationState, materialize
+
+STEPS_PER_CHECKPOINT = 6
 
 
 def rooted_pagerank(
-    pairs: DataFrame, graph: Graph, restart: float = 0.15, walks: int = 64, steps: int = 8
+    pairs: DataFrame, graph: Graph, restart: float = 0.15, walks: int = 96, tolerance: float = 0.001
 ) -> DataFrame:
     """The share of time that a walk restarting at ``src`` spends at ``dst``, per distinct pair.
 
-    Each pair sends out a fixed number of walks, so its cost does not depend on any degree. A walk
-    is credited at every step with its chance of moving to ``dst``, which varies far less than
-    whether it does. Steps beyond the last are taken to be like the last two.
+    A pair's walks move as weighted crowds. A crowd divides evenly among as many neighbours as it
+    has walks, and crowds that meet merge. On chains and trees this is almost exact, and elsewhere a
+    pair costs about ``walks`` rows per step, whatever the degrees. A crowd is credited with its
+    chance of moving to ``dst``, which varies far less than whether it does.
+
+    There is no fixed length: crowds stop once all of them together could add less than
+    ``tolerance`` to the score.
     """
-    if not 0 < restart < 1 or walks < 1 or steps < 2:
-        raise ValueError("expected a restart between 0 and 1, at least 1 walk and at least 2 steps")
+    if not (0 < restart < 1 and 0 < tolerance < 1) or walks < 1:
+        raise ValueError("expected a restart and a tolerance between 0 and 1, and at least 1 walk")
     hot = HotKeys.find(pairs, *ENDS, growth=walks) | graph.hubs
-    located = materialize(
-        graph.with_degrees(distinct_pairs(pairs), hot).selectExpr(
-            *ENDS, "least(degree_from, degree_to) > 0 AS in_graph"
-        )
+    located = materialize(graph.with_degrees(distinct_pairs(pairs), hot))
+    credits = [located.selectExpr(*ENDS, "0D AS score")]
+    crowds = located.where("least(degree_from, degree_to) > 0").selectExpr(
+        *ENDS, "degree_to", "src AS id", "1D AS weight", f"if(src = dst, {restart}D, 0) AS score"
     )
-    walkers = located.where("in_graph").selectExpr(
-        *ENDS, "src AS id", "1F AS weight", f"if(src = dst, {restart}F, 0F) AS score"
-    )
-    walkers = spread(walkers).withColumn("walk", F.expr(f"explode(sequence(0, {walks - 1}))"))
-    beyond = (1 - restart) ** (steps + 1)
-    for step in range(1, steps + 1):
-        time_share = restart * (1 - restart) ** step + (beyond / 2 if step >= steps - 1 else 0)
-        draw = uniform(*ENDS, "walk", F.lit(str(step)))
-        # The first step deals the walks out evenly over the source's neighbours.
-        draw = (F.col("walk") + draw) / walks % 1 if step == 1 else draw
-        walkers = _step(walkers, graph.neighbours, hot, draw, time_share)
-    scores = walkers.groupBy(*ENDS).agg(F.expr("least(avg(score), 1) AS score"))
-    return scores.union(located.where("NOT in_graph").selectExpr(*ENDS, "0D"))
+    latest, steps = IterationState(), math.ceil(math.log(tolerance / 2, 1 - restart))
+    for done in range(0, steps, STEPS_PER_CHECKPOINT):
+        for step in range(done + 1, min(done + STEPS_PER_CHECKPOINT, steps) + 1):
+            crowds = _step(crowds, graph.neighbours, hot, walks, step, restart)
+        # Walks are reversible, so crowds with at most w per edge can add at most w per edge of dst.
+        matters = F.expr(f"per_edge * degree_to * {(1 - restart) ** step}D > {tolerance / 2}D")
+        stored = latest.store(crowds)
+        credits.append(materialize(stored.groupBy(*ENDS).agg(F.sum("score").alias("score"))))
+        crowds = stored.where(matters).withColumn("score", F.lit(0.0))
+        if crowds.isEmpty():
+            break
+    score = F.expr("least(sum(score), 1) AS score")
+    return functools.reduce(DataFrame.union, credits).groupBy(*ENDS).agg(score)
 
 
 def _step(
-    walkers: DataFrame, neighbours: PackedSets, hot: HotKeys, draw: Column, time_share: float
+    crowds: DataFrame, neighbours: PackedSets, hot: HotKeys, walks: int, step: int, restart: float
 ) -> DataFrame:
-    """Move each walker to the neighbour that its ``draw`` selects.
+    """Move every crowd on. At a hub it divides among shards first, weighted by their sizes."""
 
-    At a hub the draw selects a shard first; the walker's weight makes up for unequal shard sizes.
-    """
-    addressed = (
-        hot.lookup(walkers, neighbours.large, "id", "left")
-        .withColumn("slot", F.coalesce(F.floor(draw * F.col("shards")), "id"))
-        .fillna(1, ["shards"])
+    def divide(rows: DataFrame, choices: str, draw: Column) -> DataFrame:
+        ways = f"int(least({choices}, greatest(round(weight * {walks}), 1)))"
+        return (
+            rows.withColumns({"ways": F.expr(ways), "draw": draw})
+            .withColumn("way", F.expr("explode(sequence(0, ways - 1))"))
+            .withColumn("choice", F.expr(f"int((way + draw) / ways * {choices})"))
+            .withColumns({name: F.col(name) / F.col("ways") for name in ("weight", "score")})
+        )
+
+    sized = hot.lookup(crowds, neighbours.large, "id", "left")
+    addressed = divide(sized, "coalesce(shards, 1)", uniform(*ENDS, "id", F.expr(f"'{step}'")))
+    addressed = addressed.withColumn("slot", F.expr("if(shards IS NULL, id, choice)"))
+    credit = f"{restart * (1 - restart) ** step}D * per_edge"
+    arrived = (
+        hot.lookup(addressed, neighbours.chunks, ["slot", "id"])
+        .withColumn("per_edge", F.expr("weight / coalesce(size / shards, size(members))"))
+        .withColumn("weight", F.expr("per_edge * size(members)"))
+        .withColumn("score", F.expr(f"score + if(array_contains(members, dst), {credit}, 0)"))
     )
-    # A shuffle per step keeps the steps from fusing into more code than the JVM will compile.
-    arrived = hot.lookup(addressed, neighbours.chunks.hint("shuffle_hash"), ["slot", "id"])
-    chance = "weight * shards / coalesce(size, size(members))"
-    return arrived.withColumn("draw", draw * F.col("shards") % 1).selectExpr(
-        *ENDS,
-        "walk",
-        "members[int(draw * size(members))] AS id",
-        f"float({chance} * size(members)) AS weight",
-        f"float(score + if(array_contains(members, dst), {time_share}D * {chance}, 0)) AS score",
+    moved = divide(arrived, "size(members)", uniform(*ENDS, "id", "slot", F.expr(f"'{step}'")))
+    return moved.groupBy(*ENDS, "degree_to", F.expr("members[choice] AS id")).agg(
+        *(F.sum(name).alias(name) for name in ("weight", "score")),
+        F.max("per_edge").alias("per_edge"),
     )

@@ -30,10 +30,11 @@ def similar_sets(sets: PackedSets, threshold: float, min_size: int, key_width: i
 
 
 def approximately_similar_sets(
-    sets: PackedSets, threshold: float, min_size: int, recall: float = 0.97
+    sets: PackedSets, threshold: float, min_size: int, band_width: int = 4, recall: float = 0.97
 ) -> DataFrame:
     """Like ``similar_sets`` for long sets of hashes, finding each pair with chance ``recall``."""
-    return _search(sets, threshold, min_size, partial(minhash_keys, recall=recall))
+    make_keys = partial(minhash_keys, band_width=band_width, recall=recall)
+    return _search(sets, threshold, min_size, make_keys)
 
 
 def _search(sets: PackedSets, threshold: float, min_size: int, make_keys: KeyMaker) -> DataFrame:

@@ -43,14 +43,14 @@ def prefix_keys(
 
 
 def minhash_keys(
-    sets: PackedSets, searched: DataFrame, threshold: Fraction, recall: float
+    sets: PackedSets, searched: DataFrame, threshold: Fraction, band_width: int, recall: float
 ) -> DataFrame:
     """Keys on which a pair at the threshold meets with chance ``recall``.
 
     Boilerplate that many sets hold fills some buckets with unrelated sets. Such a bucket is divided
     by its sets' rare members, one of which any two similar sets share, so no recall is lost.
     """
-    banding = Banding.choose(searched.count(), float(threshold), recall)
+    banding = Banding.choose(band_width, float(threshold), recall)
     buckets = materialize(_buckets(sets.chunks_with(searched), banding))
     both_roles = ["id", "size", "key", "true AS as_smaller", "true AS as_larger"]
     crowded = materialize(

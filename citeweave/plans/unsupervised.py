@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.functions.splitting import Split
-from citeweave.graph import citations, paths, scores, suggestions
+from citeweave.graph import citations, collaborators, history, paths, scores, suggestions
 from citeweave.graph.random_walks import rooted_pagerank
 from citeweave.graph.structure import Graph
 from citeweave.runtime.workspace import output_folder
@@ -60,11 +60,28 @@ def pair_distances(spark: SparkSession, data_dir: str, *, max_distance: int = 4)
     return paths.pair_distances(tables.candidate_pairs, graph, max_distance)
 
 
-def approx_rooted_pagerank(spark: SparkSession, data_dir: str, *, walks: int = 64) -> DataFrame:
-    """Estimate how likely a walk that keeps restarting at a pair's source is at its target."""
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every reported pair its graph features as they stood when the report arrived."""
+    tables = Tables(spark, data_dir)
+    return history.point_in_time_features(tables.pair_reports, tables.labeled_pairs)
+
+
+def approx_rooted_pagerank(
+    spark: SparkSession, data_dir: str, *, walks: int = 96, tolerance: float = 0.001
+) -> DataFrame:
+    """Estimate how likely a walk that keeps restarting at a pair's source is at its target.
+
+    More ``walks`` lower the random error. They go on until they could add less than ``tolerance``.
+    """
     tables = Tables(spark, data_dir)
     graph = Graph.of_links(tables.labeled_pairs)
-    return rooted_pagerank(tables.candidate_pairs, graph, walks=walks)
+    return rooted_pagerank(tables.candidate_pairs, graph, walks=walks, tolerance=tolerance)
+
+
+def collaborator_suggestions(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Suggest to each author people whom they cite, who cite them, and who are not co-authors."""
+    tables = Tables(spark, data_dir)
+    return collaborators.collaborator_suggestions(tables.papers, tables.labeled_pairs, k)
 
 
 def recommend_links(
@@ -96,11 +113,22 @@ def similar_title_links(spark: SparkSession, data_dir: str, *, threshold: float
 
 
 def approx_similar_abstract_links(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.5,
+    band_width: int = 4,
+    recall: float = 0.97,
 ) -> DataFrame:
-    """Find nearly all pairs of papers with similar abstracts."""
+    """Find nearly all pairs of papers with similar abstracts.
+
+    A pair at the threshold is found with chance ``recall``, whatever other papers there are. A
+    ``band_width`` of w keeps chance candidates few among up to 20**w papers: take 5 for millions
+    and 7 for a billion.
+    """
     tables = Tables(spark, data_dir)
-    return suggestions.similar_abstracts(tables.papers, tables.labeled_pairs, threshold)
+    papers, pairs = tables.papers, tables.labeled_pairs
+    return suggestions.similar_abstracts(papers, pairs, threshold, band_width, recall)
 
 
 def approx_similar_neighbourhoods(

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeweave.functions.minhash import Banding
-from citeweave.operators import similarity_join
+from citeweave.operators import similarity_join, windows
+from citeweave.operators import top_overlaps as search
 from citeweave.operators.sets import PackedSets
 from citeweave.operators.similarity_keys import minhash_keys
-from citeweave.operators.top_overlaps import MAX_SET_ASIDE, top_overlaps
+from citeweave.operators.top_overlaps import top_overlaps
 from citeweave.plans import unsupervised
 from citeweave.runtime import settings
 from citeweave.runtime.skew import HotKeys
@@ -72,9 +73,12 @@ def test_weights_stay_with_their_end(spark):
 
 @pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize(("k", "min_shared"), [(1, 1), (4, 3)])
-def test_top_overlaps_with_many_popular_members_and_exclusions(spark, k, min_shared):
+def test_top_overlaps_with_many_popular_members_and_exclusions(spark, monkeypatch, k, min_shared):
+    monkeypatch.setattr(search, "MAX_SET_ASIDE", search.MAX_COMBINED + 2)
+    monkeypatch.setattr(search, "FIRST_PAGE", 2)
+    monkeypatch.setattr(windows, "MAX_CUT_BEFORE_SHUFFLE", 12)
     sets = random_sets(k, count=70, max_size=40, vocabulary=40)
-    assert max(map(len, sets.values())) > MAX_SET_ASIDE + 2
+    assert max(map(len, sets.values())) > search.MAX_SET_ASIDE + 2
     excluded = {(a, b) for a in sets for b in range(a % 11)}
     expected = []
     for owner, members in sets.items():
@@ -97,6 +101,34 @@ def test_top_overlaps_does_not_pair_up_the_holders_of_popular_members(spark):
     assert dict(suggested.collect()) == {0: holders - 1, 1: holders - 1, 2: 2}
 
 
+def two_hubs_and_reviews(spark, papers):
+    """Every paper cites both hubs, and one in a hundred also cites the next 300 papers."""
+    cited = "concat(array(-1L, -2L), if(id % 100 = 0, sequence(id + 1, id + 300), array()))"
+    links = spark.range(papers).selectExpr("id AS src", f"explode({cited}) AS dst")
+    arcs = links.selectExpr("stack(2, src, dst, dst, src) AS (id, member)")
+    return arcs, arcs
+
+
+def long_titles_of_common_words(spark, papers):
+    """Every title has 14 or 15 of 15 common words, and one that a few others have."""
+    words = "array_append(filter(sequence(-15L, -1L), word -> word <> -(id % 3)), id div 4)"
+    return spark.range(papers).selectExpr("id", f"explode({words}) AS member"), None
+
+
+@pytest.mark.parametrize(
+    ("make_sets", "papers"), [(two_hubs_and_reviews, 4_000), (long_titles_of_common_words, 600)]
+)
+def test_twice_the_papers_meet_about_twice_as_often(spark, monkeypatch, make_sets, papers):
+    monkeypatch.setattr(search, "MAX_COMBINED", 4)
+
+    def rows_on_popular_members(count):
+        rows, excluded = make_sets(spark, count)
+        met = search.meetings(rows, rows, 5, 2, excluded)
+        return met.where(f"kind = {search.SET_ASIDE} OR key < 0").count()
+
+    assert rows_on_popular_members(2 * papers) < 2.1 * rows_on_popular_members(papers)
+
+
 @pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize(("threshold", "min_size", "key_width"), [(0.3, 1, 2), (0.6, 3, 3)])
 def test_exact_join_misses_nothing(spark, threshold, min_size, key_width):
@@ -125,23 +157,26 @@ def test_boilerplate_pairs_up_no_unrelated_sets_and_hides_no_similar_ones(spark)
         sets[-1 - owner] = set(rng.sample(sorted(sets[owner]), 34))
     packed = PackedSets.pack(entries(spark, sets))
 
-    keys = minhash_keys(packed, packed.summaries.drop("content"), Fraction(1, 2), recall=0.97)
+    keys = minhash_keys(packed, packed.summaries.drop("content"), Fraction(1, 2), 3, recall=0.97)
     largest = keys.where("as_smaller").groupBy("key").count().agg(F.max("count")).first()[0]
     assert largest < 2 * settings.chunk_size(spark)
     found = similarity_join.approximately_similar_sets(packed, 0.5, 10)
     assert sorted(found.collect()) == sorted(similar_pairs(sets, 0.5, 10))
 
 
-def test_bands_widen_with_the_collection_and_keep_their_recall():
-    small, large = (Banding.choose(count, 0.5, 0.97) for count in (10**3, 10**9))
-    assert small.width < large.width
-    for banding in (small, large):
+def test_wider_bands_are_more_and_keep_their_recall():
+    narrow, wide = (Banding.choose(width, 0.5, 0.97) for width in (3, 7))
+    assert narrow.bands < wide.bands
+    for banding in (narrow, wide):
         assert 1 - (1 - 0.5**banding.width) ** banding.bands >= 0.97
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-def test_similar_abstracts_are_nearly_all_found(spark, request, folder):
+@pytest.mark.parametrize(
+    ("folder", "options"),
+    [("medium_dir", {}), ("awkward_dir", {}), ("medium_dir", {"band_width": 7})],
+)
+def test_similar_abstracts_are_nearly_all_found(spark, request, folder, options):
     folder = request.getfixturevalue(folder)
-    found = rows_of(unsupervised.approx_similar_abstract_links(spark, folder))
+    found = rows_of(unsupervised.approx_similar_abstract_links(spark, folder, **options))
     expected = set(defined_by_sql(folder, "all_similar_abstracts").itertuples(index=False))
     assert set(found) <= expected and found.total() == len(found) >= 0.9 * len(expected) > 0
