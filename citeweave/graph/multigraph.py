@@ -81,14 +81,20 @@ def with_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def list_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """Join both ends' lists: one row per distinct pair and neighbour that is on both.
+    """Join both ends' lists: one row per pair row and neighbour that is on both.
 
-    Copying the lists themselves onto the pairs would repeat a hub's list once per pair it is in.
+    A pair without such a neighbour keeps one row, in which it is null. Copying the lists themselves
+    onto the pairs would repeat a hub's list once per pair it is in.
     """
-    shared = neighbour_multisets(edges).list_shared(
-        distinct_pairs(pairs), HotKeys.find(pairs, *ENDS)
-    )
-    return shared.toDF(*ENDS, "neighbour", "count_from", "count_to")
+    neighbours, hot = neighbour_multisets(edges), HotKeys.find(pairs, *ENDS)
+
+    def attach(rows: DataFrame) -> DataFrame:
+        shared = neighbours.list_shared(rows, hot)
+        shared = materialize(shared.toDF(*rows.columns, "neighbour", "count_from", "count_to"))
+        others = rows.join(distinct_pairs(shared), list(ENDS), "left_anti")
+        return shared.unionByName(others, allowMissingColumns=True)
+
+    return once_per_distinct_row(pairs, attach)
 
 
 def _sorted_lists(counts: DataFrame, *keys: str) -> DataFrame:

@@ -5,8 +5,6 @@ found once, as a shared successor of its two lowest corners (Schank and Wagner,
 more than the square root of twice the number of edges as successors, and a hub has next to none.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,25 +38,35 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
 
 
 def estimate_triangle_total(
-    graph: Graph, tolerance: float = 0.1, first_sample: int = 20_000
+    graph: Graph, tolerance: float = 0.1, sample_size: int = 20_000
 ) -> DataFrame:
     """One row with the exact edges and wedges, and the estimated triangles and transitivity.
 
-    The triangles of a sample of edges are counted and scaled up. The sample grows until its own
-    variance puts the relative error within ``tolerance``; at worst it becomes the whole graph.
+    Each edge is sampled with a chance of ``rate`` times the triangles whose lowest edge it could
+    be, so a dense core is sampled most densely. No edge then counts for more than ``1 / rate``,
+    which bounds the variance by the total over the rate on any graph. The sample starts at about
+    ``sample_size`` edges and grows until that bound puts the relative error within ``tolerance``;
+    at worst it becomes the whole graph, and the count exact.
     """
+    if tolerance <= 0 or sample_size < 1:
+        raise ValueError("expected a positive tolerance and a sample of at least 1 edge")
     edges, wedges = graph.degrees.agg(
         F.expr("coalesce(sum(degree), 0) div 2"),
         total(F.expr("CAST(degree AS decimal(19)) * (degree - 1) div 2")),
     ).first()
-    share = min(1.0, first_sample / max(edges, 1))
+    upward = materialize(_pointed_upwards(graph))
+    out_degrees = upward.groupBy(F.col("src").alias("id")).count()
+    weighted = materialize(
+        attach_to_ends(upward, out_degrees, graph.hubs)
+        .selectExpr(*ENDS, "least(count_from - 1, count_to) AS possible")
+        .where("possible > 0")
+    )
+    rate = sample_size / max(weighted.agg(total("possible")).first()[0], 1)
     while True:
-        found, squares = _sample_triangles(graph, share)
-        error = math.sqrt((1 - share) * squares)
-        if share == 1 or 0 < STANDARD_ERRORS * error <= tolerance * found:
+        triangles = _estimate_at_rate(graph, upward, weighted, rate)
+        if rate >= 1 or triangles * rate >= (STANDARD_ERRORS / tolerance) ** 2:
             break
-        share = min(1.0, share * SAMPLE_GROWTH)
-    triangles = round(found / share)
+        rate *= SAMPLE_GROWTH
     return small_table(
         graph.edges.sparkSession,
         [(edges, wedges, triangles, 3 * triangles / wedges if wedges else 0.0)],
@@ -72,11 +80,10 @@ def _pointed_upwards(graph: Graph) -> DataFrame:
     )
 
 
-def _sample_triangles(graph: Graph, share: float) -> tuple[int, int]:
-    """Sum and sum of squares, over sampled edges, of the triangles whose lowest edge each is."""
-    sample = graph.edges.where(uniform(*ENDS) < share)
-    arcs = graph.hubs.lookup(graph.arcs, end_ids(sample), "id", "left_semi").toDF(*ENDS)
-    upward = attach_to_ends(arcs, graph.degrees, graph.hubs).where(POINTS_UPWARDS)
-    successors = PackedSets.pack(materialize(upward.selectExpr("src AS id", "dst AS member")))
-    counted = successors.count_shared(sample, graph.hubs, "triangles")
-    return counted.agg(total("triangles"), total(F.expr("triangles * triangles"))).first()
+def _estimate_at_rate(graph: Graph, upward: DataFrame, weighted: DataFrame, rate: float) -> int:
+    """Count the triangles whose lowest edge is sampled, each divided by that edge's chance."""
+    chances = weighted.selectExpr(*ENDS, f"least(possible * {rate}D, 1) AS chance")
+    sample = materialize(chances.where(uniform(*ENDS) < F.col("chance")))
+    arcs = graph.hubs.lookup(upward.toDF("id", "member"), end_ids(sample), "id", "left_semi")
+    found = PackedSets.pack(materialize(arcs)).list_shared(sample, graph.hubs)
+    return round(found.agg(total(F.expr("1 / chance"))).first()[0])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.functions.splitting import Split
-from citeweave.graph import citations, multigraph, triangles
+from citeweave.graph import citations, cores, multigraph, triangles
 from citeweave.graph import pagerank as ranking
 from citeweave.graph.communities import find_communities
 from citeweave.graph.components import connected_components
@@ -28,7 +28,7 @@ def collect_neighbours(
 
 
 def join_pair_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the neighbours that each labelled pair's ends share, with their counts on both sides."""
+    """Give every labelled pair the neighbours that its ends share, with both ends' counts."""
     pairs = Tables(spark, data_dir).labeled_pairs
     return multigraph.list_common_neighbours(pairs, edges=pairs)
 
@@ -45,11 +45,20 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_triangle_total(
-    spark: SparkSession, data_dir: str, *, tolerance: float = 0.1
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.1, sample_size: int = 20_000
 ) -> DataFrame:
-    """Estimate the triangles and the transitivity of the graph of all labelled pairs."""
+    """Estimate the triangles and the transitivity of the graph of all labelled pairs.
+
+    The sample starts at about ``sample_size`` edges and grows until the relative error is within
+    ``tolerance``.
+    """
     graph = Graph.of_pairs(Tables(spark, data_dir).labeled_pairs)
-    return triangles.estimate_triangle_total(graph, tolerance)
+    return triangles.estimate_triangle_total(graph, tolerance, sample_size)
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each linked paper its core number, which tells dense regions from mere high degrees."""
+    return cores.core_numbers(Graph.of_links(Tables(spark, data_dir).labeled_pairs))
 
 
 def vertex_profile(spark: SparkSession, data_dir: str) -> DataFrame:

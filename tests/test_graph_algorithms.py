@@ -1,15 +1,14 @@
 """Iterative and approximate graph algorithms against dense linear algebra."""
 
+import itertools
+import random
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from citeweave.graph.structure import Graph
-from citeweave.graph.triangles import estimate_triangle_total
 from citeweave.plans import network, unsupervised
-from citeweave.sources.tables import Tables
 from tests.awkward_data import write_tables
 from tests.support import auc, defined_by_sql
 
@@ -99,7 +98,8 @@ def test_two_hop_reach_is_close(spark, graph):
     assert (abs(found.reach - exact) <= np.maximum(0.1 * exact, 2)).mean() >= 0.99
 
 
-def test_rooted_pagerank_is_close_and_zero_without_a_path(spark, graph):
+def rooted_pagerank_hits(spark, graph):
+    """The estimates, with whether each is ``close`` to the exact value."""
     moves = graph.adjacent / graph.adjacent.sum(axis=1, keepdims=True)
     visits = 0.15 * np.linalg.inv(np.eye(len(graph.ids)) - 0.85 * moves)
     found = unsupervised.approx_rooted_pagerank(spark, graph.folder).toPandas()
@@ -110,7 +110,45 @@ def test_rooted_pagerank_is_close_and_zero_without_a_path(spark, graph):
     connected = (src >= 0) & (dst >= 0) & (component[src] == component[dst])
     exact = np.where(connected, visits[src, dst], 0)
     assert found.score.between(0, 1).all() and (found.score[~connected] == 0).all()
-    assert (abs(found.score - exact) <= 0.001 + exact / 4).mean() >= 0.9
+    return found.assign(close=abs(found.score - exact) <= 0.001 + exact / 4)
+
+
+def test_rooted_pagerank_is_close_and_zero_without_a_path(spark, graph):
+    assert rooted_pagerank_hits(spark, graph).close.mean() >= 0.9
+
+
+def test_rooted_pagerank_is_close_on_chains_and_trees(spark, tmp_path):
+    shapes = {
+        0: [(i, i + 1) for i in range(14)],
+        100: [(i, i + 1) for i in range(39)],
+        200: [((i - 1) // 2, i) for i in range(1, 31)],
+    }
+    links = [(base + a, base + b, 1) for base, edges in shapes.items() for a, b in edges]
+    members = [range(base, base + len(edges) + 1) for base, edges in shapes.items()]
+    asked = [pair for ids in members for pair in itertools.product(ids, repeat=2)]
+    folder = write_tables(tmp_path, labeled_pairs=links, candidate_pairs=asked)
+    found = rooted_pagerank_hits(spark, DenseGraph.read(folder))
+    assert found.groupby(found.src // 100).close.mean().min() >= 0.9
+
+
+def test_core_numbers_match_peeling(spark, graph):
+    expected, inside = np.zeros(len(graph.ids), int), np.ones(len(graph.ids), bool)
+    adjacent, k = graph.adjacent, 0
+    while inside.any():
+        expected[inside], k = k, k + 1
+        while (weak := inside & (adjacent @ inside < k)).any():
+            inside &= ~weak
+    found = graph.by_vertex(network.core_numbers(spark, graph.folder))
+    assert list(found.core_number) == list(expected) and list(found.degree) == list(adjacent.sum(1))
+
+
+def test_core_numbers_do_not_peel_a_long_chain_link_by_link(spark, tmp_path):
+    ids = random.Random(0).sample(range(10**6), 3_000)
+    links = [(a, b, 1) for a, b in [*itertools.pairwise(ids), (ids[0], ids[499])]]
+    found = network.core_numbers(spark, write_tables(tmp_path, labeled_pairs=links))
+    assert {row.id: row.core_number for row in found.collect()} == {
+        paper: 2 if place < 500 else 1 for place, paper in enumerate(ids)
+    }
 
 
 def test_triangle_total_of_a_small_graph_is_exact(spark, awkward_dir):
@@ -124,11 +162,18 @@ def test_triangle_total_of_a_small_graph_is_exact(spark, awkward_dir):
 
 def test_triangle_sample_grows_until_it_is_accurate(spark, medium_dir):
     exact = defined_by_sql(medium_dir, "triangle_counts").triangles_count.sum() / 3
-    graph = Graph.of_pairs(Tables(spark, medium_dir).labeled_pairs)
-    estimate = estimate_triangle_total(graph, first_sample=500).first().triangles
+    estimate = network.approx_triangle_total(spark, medium_dir, sample_size=500).first().triangles
     assert estimate == pytest.approx(exact, rel=0.1)
 
 
+def test_a_sampled_graph_cannot_hide_a_clique(spark, tmp_path):
+    strip = [(paper, paper + step, 0) for paper in range(60_000) for step in (1, 2)]
+    clique = [(-a, -b, 0) for a, b in itertools.combinations(range(1, 61), 2)]
+    folder, exact = write_tables(tmp_path, labeled_pairs=strip + clique), 59_999 + 34_220
+    estimate = network.approx_triangle_total(spark, folder, sample_size=1_000).first().triangles
+    assert estimate != exact and estimate == pytest.approx(exact, rel=0.1)
+
+
 def test_embeddings_rank_held_out_links_first(spark, medium_dir, tmp_path):
     network.vertex_embeddings(spark, medium_dir, output=str(tmp_path))
     vectors = pd.read_parquet(tmp_path / "embeddings").set_index("id").embedding
@@ -152,6 +197,7 @@ def test_every_training_vertex_gets_a_unit_vector(spark, awkward_dir):
     [
         (network.pagerank, []),
         (network.link_components, []),
+        (network.core_numbers, []),
         (network.link_communities, []),
         (network.approx_two_hop_reach, []),
         (network.approx_triangle_total, [(0, 0, 0, 0.0)]),
