@@ -1,8 +1,10 @@
-"""Topics of the abstracts, learned by online latent Dirichlet allocation."""
+"""Topics of the abstracts by probabilistic latent semantic analysis (Hofmann, 1999)."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,31 +15,77 @@ from citeweave.runtime.sizes import spread
 from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 
+MIXTURE_STEPS = 12
+ABSTRACTS_PER_STEP = 128
+TERM_SMOOTHING = 0.01
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def topic_mixtures(
-    papers: DataFrame,
-    topics: int = 20,
-    vocabulary_size: int = 10_000,
-    iterations: int = 10,
-    batch_share: float = 0.2,
+    papers: DataFrame, topics: int = 20, buckets: int = 2**17, passes: int = 12
 ) -> DataFrame:
-    """``id, mixture``: each paper's share of every topic; all zero without a known term.
+    """``id, mixture``: each paper's share of every topic; all zero without a term.
 
-    The model holds ``topics * vocabulary_size`` numbers however many papers there are. An id with
-    several distinct abstracts gets the mean of their mixtures.
+    Every pass reads every term of every abstract. Terms are hashed into ``buckets``, so the model
+    that is collected and broadcast holds ``topics * buckets`` numbers however many papers and terms
+    there are. An id with several distinct abstracts gets the mean of their mixtures.
     """
+    if min(topics, buckets, passes) < 1:
+        raise ValueError("topics, buckets and passes must be at least 1")
     abstracts = papers.select("id", "abstract").where("id IS NOT NULL").distinct()
-    documents = materialize(spread(abstracts).select("id", text.terms("abstract").alias("terms")))
-    if documents.where("size(terms) > 0").isEmpty():
-        return documents.selectExpr("id", f"array_repeat(0D, {topics}) AS mixture").distinct()
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size)
-    counts = vectorizer.fit(documents).transform(documents)
-    model = LDA(
-        k=topics, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=SEED
-    ).fit(counts)
-    shares = model.transform(counts).withColumn("shares", vector_to_array("topicDistribution"))
-    mean = ", ".join(f"avg(shares[{topic}])" for topic in range(topics))
-    return shares.groupBy("id").agg(F.expr(f"array({mean}) AS mixture"))
+    hashed = F.transform(text.terms("abstract"), lambda term: F.pmod(F.hash(term), buckets))
+    documents = materialize(spread(abstracts).select("id", hashed.alias("terms")))
+    context = papers.sparkSession.sparkContext
+
+    def infer(uses: np.ndarray, per: str, aggregate: str) -> DataFrame:
+        model = context.broadcast((uses / uses.sum(axis=0)).astype(np.float32))
+        weights = documents.mapInArrow(_inference(model, per), "key bigint, weights array<float>")
+        merged = ", ".join(f"{aggregate}(weights[{topic}])" for topic in range(topics))
+        return weights.groupBy("key").agg(F.expr(f"array({merged})"))
+
+    uses = np.random.default_rng(SEED).uniform(1, 2, (buckets, topics))
+    for _ in range(passes):
+        terms, expected = infer(uses, "term", "sum").toArrow().columns
+        uses = np.full((buckets, topics), TERM_SMOOTHING)
+        uses[terms.to_numpy()] += expected.combine_chunks().flatten().to_numpy().reshape(-1, topics)
+    return infer(uses, "paper", "avg").toDF("id", "mixture")
+
+
+def _inference(model: Broadcast, per: str) -> Callable[[Batches], Batches]:
+    """A task that gives topic weights per ``paper``, or its expected uses of them per ``term``."""
+
+    def mix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The abstracts' mixtures, their terms, and each term's share in every topic."""
+        terms = batch["terms"].flatten().to_numpy()
+        lengths = batch["terms"].value_lengths().to_numpy()
+        starts, chances = (np.cumsum(lengths) - lengths)[lengths > 0], model.value[terms]
+        mixtures = np.outer(lengths > 0, np.ones(chances.shape[1], np.float32))
+        for _ in range(MIXTURE_STEPS):
+            shares = chances * np.repeat(mixtures, lengths, axis=0)
+            shares /= shares.sum(axis=1, keepdims=True)
+            mixtures[lengths > 0] = np.add.reduceat(shares, starts) / lengths[lengths > 0, None]
+        return mixtures, terms, shares
+
+    def as_rows(keys: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+        offsets = np.arange(len(weights) + 1, dtype=np.int32) * weights.shape[1]
+        lists = pa.ListArray.from_arrays(offsets, weights.astype(np.float32).ravel())
+        return pa.record_batch({"key": keys, "weights": lists})
+
+    def task(batches: Batches) -> Batches:
+        uses = np.zeros(model.value.shape)
+        for batch in batches:
+            for first in range(0, len(batch), ABSTRACTS_PER_STEP):
+                portion = batch[first : first + ABSTRACTS_PER_STEP]
+                mixtures, terms, shares = mix(portion)
+                if per == "paper":
+                    yield as_rows(portion["id"].to_numpy(), mixtures)
+                else:
+                    np.add.at(uses, terms, shares)
+        seen = np.flatnonzero(uses.any(axis=1))
+        yield as_rows(seen, uses[seen])
+
+    return task
 
 
 def topic_similarity(pairs: DataFrame, mixtures: DataFrame) -> DataFrame:
