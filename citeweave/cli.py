@@ -1,4 +1,4 @@
-"""Command line: run the batch job on raw files, or any query on a data folder."""
+"""Command line: run a batch job on raw files, or any query on a data folder."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.jobs.feature_selection import select_features_from_files
+from citeweave.jobs.prediction import predict_from_files
 from citeweave.plans import registry
 from citeweave.runtime import settings
 from citeweave.sources.sinks import write_table
@@ -30,32 +31,33 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command for the file job and one per query, with its keyword arguments as options."""
+    """One command per file job and per query, with its keyword arguments as options."""
     parser = argparse.ArgumentParser(prog="citeweave", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    files = _add_command(commands, "select_features_from_files", select_features_from_files)
-    files.add_argument("papers_path", help="headerless CSV of papers")
-    files.add_argument("labeled_path", help="lines of 'src dst label'")
-    files.add_argument("candidates_path", help="lines of 'src dst'")
-    files.add_argument("output", help="new or empty folder for the results")
-    files.add_argument("--training-fraction", type=float, default=0.7, help="default: 0.7")
-    files.set_defaults(run=_run_file_job)
+    for job, run in ((select_features_from_files, _run_selection), (predict_from_files,) * 2):
+        command = _add_command(commands, job.__name__, job)
+        command.add_argument("papers_path", help="headerless CSV of papers")
+        command.add_argument("labeled_path", help="lines of 'src dst label'")
+        command.add_argument("candidates_path", help="lines of 'src dst'")
+        command.add_argument("output", help="new or empty folder for the results")
+        command.set_defaults(run=run)
 
     for name, query in registry.queries().items():
         command = _add_command(commands, name, query)
         command.add_argument("data_dir", help="folder with one NAME.parquet per table")
         command.add_argument("--output", help="folder for the results; without it, show some rows")
-        for option in inspect.signature(query).parameters.values():
-            if option.kind is option.KEYWORD_ONLY and option.name != "output":
-                _add_option(command, option.name, option.default)
         command.set_defaults(run=_run_query, query=query)
     return parser
 
 
 def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(function)
-    return commands.add_parser(name, help=description.splitlines()[0], description=description)
+    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for option in inspect.signature(function).parameters.values():
+        if option.kind is option.KEYWORD_ONLY and option.name != "output":
+            _add_option(command, option.name, option.default)
+    return command
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
@@ -69,7 +71,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     command.add_argument(flag, default=default, help="default: %(default)s", **form)
 
 
-def _run_file_job(spark: SparkSession, **options) -> None:
+def _run_selection(spark: SparkSession, **options) -> None:
     for test in select_features_from_files(spark, **options).selected:
         print(f"selected slot {test.slot}: {test.feature}")
 

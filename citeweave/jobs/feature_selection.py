@@ -1,20 +1,20 @@
 """From papers and pairs to stored feature vectors and the features that matter most."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.functions.splitting import Split
-from citeweave.jobs.ingest import load_parsed
-from citeweave.operators import selection
-from citeweave.operators.audit import row_counts
-from citeweave.operators.features import is_complete, link_features
-from citeweave.runtime import files
+from citeweave.graph.triangles import triangle_counts
+from citeweave.jobs.ingest import Inputs, load_files
+from citeweave.operators import features, selection
+from citeweave.operators.features import FEATURES, TRIANGLE_FEATURES, is_complete
+from citeweave.operators.pairs import ENDS, attach_to_ends
 from citeweave.runtime.concurrency import run_concurrently
+from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
-from citeweave.sources import text_files
 from citeweave.sources.sinks import write_report, write_table
 
 log = logging.getLogger(__name__)
@@ -22,27 +22,32 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Selection:
-    """The ``selected`` features, best first, and the stored ``vectors`` of all complete rows."""
+    """The ``selected`` features, best first, the ``ranking`` of all, and the stored ``vectors``."""
 
     selected: list[selection.FeatureTest]
+    ranking: DataFrame
     vectors: DataFrame
 
 
 def select_features(
-    rows: DataFrame, output: str, keep: int = 1, split: Split | None = None
+    rows: DataFrame,
+    output: str,
+    keep: int = 1,
+    split: Split | None = None,
+    names: Sequence[str] = FEATURES,
 ) -> Selection:
     """Select the ``keep`` best features of a feature table and store the outcome in ``output``.
 
     Writes ``vectors`` (full and reduced, with one subfolder per side if a split is given),
     ``feature_ranking``, and ``quarantine/incomplete_features`` for rows with a null feature.
     """
-    selection.require_valid_count(keep)
+    selection.require_valid_count(keep, names)
     spark, rows = rows.sparkSession, materialize(rows)
     complete, incomplete = rows.where(is_complete()), rows.where(~is_complete())
-    ranking = selection.rank_features(complete)
+    ranking = selection.rank_features(complete, names)
     selected, report = ranking[:keep], selection.ranking_table(spark, ranking, keep)
     sides = {} if split is None else {"split_name": split.name}
-    vectors = selection.with_selected_features(complete, selected).withColumns(sides)
+    vectors = selection.with_selected_features(complete, selected, names).withColumns(sides)
     stored, _, _ = run_concurrently(
         spark,
         [
@@ -53,7 +58,7 @@ def select_features(
     )
     for test in selected:
         log.info("selected slot %d, %s, with p-value %g", test.slot, test.feature, test.p_value)
-    return Selection(selected, stored)
+    return Selection(selected, report, stored)
 
 
 def select_features_from_files(
@@ -62,43 +67,43 @@ def select_features_from_files(
     labeled_path: str,
     candidates_path: str,
     output: str,
-    training_fraction: float = 0.7,
     line_separator: str | None = None,
+    *,
+    training_fraction: float = 0.7,
+    keep: int = 1,
+    paper_limit: int = 0,
+    legacy: bool = False,
+    triangles: bool = False,
 ) -> Selection:
-    """The whole batch job, from the three raw files to vectors and the selected feature.
+    """The whole batch job, from the three raw files to vectors and the ``keep`` best features.
 
     Besides what ``select_features`` writes, ``output`` receives the typed inputs, their malformed
     lines under ``quarantine``, and the report ``input_rows``. The labelled file is also read as an
-    edge list, whose rules are laxer, and common neighbours are counted there.
+    edge list, whose rules are laxer, and the graph features are counted there.
+
+    A ``paper_limit`` above 0 keeps only that many papers, those with the smallest ids, but the
+    whole graph. ``legacy`` applies the journal and repeat rules of ``legacy_link_features``.
+    ``triangles`` adds both ends' triangle counts as slots 10 and 11.
     """
-    split = Split(training_fraction)
-    for path in (papers_path, labeled_path, candidates_path):
-        if not path or not files.exists(spark, path):
-            raise FileNotFoundError(f"input not found: {path!r}")
-    if not output:
-        raise ValueError("an output folder is required")
-    if files.exists(spark, f"{output}/*"):
-        raise FileExistsError(f"the output folder is not empty: {output}")
-
-    def load(read: Callable[..., text_files.ParsedFile], path: str, name: str) -> DataFrame:
-        return load_parsed(read(spark, path, line_separator), output, name)
-
-    records = text_files.read_papers(spark, papers_path, line_separator)
-    papers, pairs, candidates, edges = run_concurrently(
-        spark,
-        [
-            lambda: write_table(records, f"{output}/papers"),
-            lambda: load(text_files.read_labeled_pairs, labeled_path, "labeled_pairs"),
-            lambda: load(text_files.read_candidate_pairs, candidates_path, "candidate_pairs"),
-            lambda: load(text_files.read_edge_list, labeled_path, "edges"),
-        ],
-    )
-    counts = row_counts({"papers": papers, "labeled_pairs": pairs, "candidate_pairs": candidates})
-    outcome, _ = run_concurrently(
-        spark,
-        [
-            lambda: select_features(link_features(pairs, papers, edges), output, split=split),
-            lambda: write_report(counts, f"{output}/input_rows"),
-        ],
-    )
-    return outcome
+    split, names = Split(training_fraction), FEATURES + (TRIANGLE_FEATURES if triangles else ())
+    selection.require_valid_count(keep, names)
+    if paper_limit < 0:
+        raise ValueError(f"the paper limit must not be negative, got {paper_limit}")
+    inputs = load_files(spark, papers_path, labeled_path, candidates_path, output, line_separator)
+
+    def select() -> Selection:
+        rows = _feature_rows(inputs, paper_limit, legacy, triangles)
+        return select_features(rows, output, keep, split, names)
+
+    return run_concurrently(spark, [select, lambda: inputs.report_rows(output)])[0]
+
+
+def _feature_rows(inputs: Inputs, paper_limit: int, legacy: bool, triangles: bool) -> DataFrame:
+    tables = (inputs.labeled_pairs, inputs.papers, inputs.edges)
+    if paper_limit:
+        tables = features.trial_inputs(*tables, paper_limit)
+    rows = features.legacy_link_features(*tables) if legacy else features.link_features(*tables)
+    if not triangles:
+        return rows
+    counts = materialize(triangle_counts(inputs.edges))
+    return attach_to_ends(rows, counts, HotKeys.find(inputs.labeled_pairs, *ENDS))

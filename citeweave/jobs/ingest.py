@@ -1,23 +1,75 @@
 """Loading the raw text files into typed tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+
+from citeweave.operators.audit import row_counts
+from citeweave.runtime import files
 from citeweave.runtime.concurrency import run_concurrently
-from citeweave.sources.sinks import write_table
+from citeweave.sources import text_files
+from citeweave.sources.sinks import write_report, write_table
+from citeweave.sources.tables import Tables
 from citeweave.sources.text_files import ParsedFile
 
 
+class Inputs(NamedTuple):
+    """The stored tables of the three raw files. ``edges`` is the labelled file, read more laxly."""
+
+    papers: DataFrame
+    labeled_pairs: DataFrame
+    candidate_pairs: DataFrame
+    edges: DataFrame
+
+    def report_rows(self, output: str) -> None:
+        """Write the report ``input_rows`` on the three files."""
+        of_files = {name: table for name, table in self._asdict().items() if name != "edges"}
+        write_report(row_counts(of_files), f"{output}/input_rows")
+
+
+def load_files(
+    spark: SparkSession,
+    papers_path: str,
+    labeled_path: str,
+    candidates_path: str,
+    output: str,
+    line_separator: str | None = None,
+) -> Inputs:
+    """Make the new or empty folder ``output`` a data folder that every table query can read."""
+    for path in (papers_path, labeled_path, candidates_path):
+        if not path or not files.exists(spark, path):
+            raise FileNotFoundError(f"input not found: {path!r}")
+    if not output:
+        raise ValueError("an output folder is required")
+    if files.exists(spark, f"{output}/*"):
+        raise FileExistsError(f"the output folder is not empty: {output}")
+
+    def load(read: Callable[..., ParsedFile], path: str, name: str) -> DataFrame:
+        return load_parsed(read(spark, path, line_separator), output, name)
+
+    records = text_files.read_papers(spark, papers_path, line_separator)
+    loads = [
+        lambda: write_table(records, Tables(spark, output).path("papers")),
+        lambda: load(text_files.read_labeled_pairs, labeled_path, "labeled_pairs"),
+        lambda: load(text_files.read_candidate_pairs, candidates_path, "candidate_pairs"),
+        lambda: load(text_files.read_edge_list, labeled_path, "edges"),
+    ]
+    return Inputs(*run_concurrently(spark, loads))
+
+
 def load_parsed(parsed: ParsedFile, output: str, name: str, strict: bool = False) -> DataFrame:
-    """Write a file's rows to ``output/name`` and its malformed lines to ``output/quarantine/name``.
+    """Store a file's rows as the table ``name``, and its malformed lines in ``quarantine/name``.
 
     With ``strict``, a malformed line raises ``MalformedLineError`` before anything is written.
     """
     if strict:
         parsed.require_well_formed()
+    spark = parsed.rows.sparkSession
     rows, _ = run_concurrently(
-        parsed.rows.sparkSession,
+        spark,
         [
-            lambda: write_table(parsed.rows, f"{output}/{name}"),
+            lambda: write_table(parsed.rows, Tables(spark, output).path(name)),
             lambda: write_table(parsed.malformed, f"{output}/quarantine/{name}"),
         ],
     )

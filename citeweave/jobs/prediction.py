@@ -1,16 +1,19 @@
 """Training, saving and applying link classifiers."""
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions.splitting import Split
+from citeweave.jobs.ingest import load_files
 from citeweave.models import classifiers
 from citeweave.models.experiments import Holdout
 from citeweave.operators.cleaning import complete_papers
-from citeweave.operators.features import Featurizer
+from citeweave.operators.features import Featurizer, PaperProfiles, is_complete
 from citeweave.operators.metrics import classification_report
 from citeweave.operators.pairs import ENDS, distinct_pairs, with_binary_label
-from citeweave.operators.windows import first_rows
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.workspace import materialize
 from citeweave.sources.sinks import write_report, write_table
@@ -38,17 +41,47 @@ def predict_links(
     return write_table(classifiers.score_pairs(model, featurizer, pairs), path)
 
 
-def rank_by_score(
-    model: PipelineModel, featurizer: Featurizer, suggestions: DataFrame, k: int
+def predict_from_files(
+    spark: SparkSession,
+    papers_path: str,
+    labeled_path: str,
+    candidates_path: str,
+    output: str,
+    line_separator: str | None = None,
+    *,
+    model: str = "logistic_regression",
+    training_fraction: float = 0.7,
 ) -> DataFrame:
-    """Of a stored table of ``id, suggested_id``, each id's ``k`` that the model scores highest.
+    """The whole supervised job, from the three raw files to a prediction for every candidate.
+
+    ``output`` becomes a data folder with the typed inputs. It also receives the report
+    ``input_rows``, all that ``evaluate_model`` writes, the ``candidate_predictions``, and under
+    ``quarantine`` the malformed lines and the rows with a null feature.
 
-    Ties go to the smaller id. Suggestions that cannot be scored come last, with a null score.
+    Returns the held-out examples and the distinct candidates, told apart by ``pair_set``.
     """
-    scored = classifiers.score_pairs(model, featurizer, suggestions.toDF(*ENDS))
-    named = scored.selectExpr("src AS id", "dst AS suggested_id", "score")
-    by_score = Window.partitionBy("id").orderBy(F.desc_nulls_last("score"), "suggested_id")
-    return first_rows(named, by_score, k, "suggestion_rank")
+    classifiers.require_known(model)
+    split = Split(training_fraction)
+    inputs = load_files(spark, papers_path, labeled_path, candidates_path, output, line_separator)
+    featurizer = Featurizer.prepare(inputs.papers, inputs.edges)
+    pairs = inputs.labeled_pairs.unionByName(inputs.candidate_pairs, allowMissingColumns=True)
+    rows = materialize(featurizer.features(pairs))
+    examples, incomplete = with_binary_label(rows.where(is_complete())), rows.where(~is_complete())
+    held_out, _, _ = run_concurrently(
+        spark,
+        [
+            lambda: evaluate_model(Holdout.of(examples, split.is_training), model, output),
+            lambda: write_table(incomplete, f"{output}/quarantine/incomplete_features"),
+            lambda: inputs.report_rows(output),
+        ],
+    )
+    scorable = replace(featurizer, profiles=PaperProfiles.of(complete_papers(inputs.papers)))
+    predicted = predict_links(
+        scorable, inputs.candidate_pairs, f"{output}/model", f"{output}/candidate_predictions"
+    )
+    outcome = ("score", "prediction")
+    tested = held_out.selectExpr("'test' AS pair_set", *ENDS, "label", "true AS scorable", *outcome)
+    return tested.union(predicted.selectExpr("'candidate'", *ENDS, "NULL", "scorable", *outcome))
 
 
 def evaluate_model(holdout: Holdout, kind: str, output: str) -> DataFrame:

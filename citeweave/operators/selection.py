@@ -35,21 +35,23 @@ def feature_vector(names: Sequence[str] = FEATURES) -> Column:
     return F.expr(f"array({', '.join(f'double({name})' for name in names)})")
 
 
-def assemble(rows: DataFrame, handle_invalid: str = "error") -> DataFrame:
-    """Replace the feature columns by the MLlib vector ``features``.
+def assemble(
+    rows: DataFrame, handle_invalid: str = "error", names: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Replace the named feature columns by the MLlib vector ``features``.
 
     A row with a null feature is an ``error``, or is left out (``skip``), or holds NaN (``keep``).
     """
     assembler = VectorAssembler(
-        inputCols=list(FEATURES), outputCol="features", handleInvalid=handle_invalid
+        inputCols=list(names), outputCol="features", handleInvalid=handle_invalid
     )
-    return assembler.transform(rows).drop(*FEATURES)
+    return assembler.transform(rows).drop(*names)
 
 
-def require_valid_count(keep: int) -> None:
-    """Raise ``ValueError`` unless that many features can be kept."""
-    if not 1 <= keep <= len(FEATURES):
-        raise ValueError(f"the number of features to keep must be 1 to {len(FEATURES)}, got {keep}")
+def require_valid_count(keep: int, names: Sequence[str] = FEATURES) -> None:
+    """Raise ``ValueError`` unless that many of the named features can be kept."""
+    if not 1 <= keep <= len(names):
+        raise ValueError(f"the number of features to keep must be 1 to {len(names)}, got {keep}")
 
 
 def feature_slots(spark: SparkSession, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -119,11 +121,13 @@ def ranking_table(spark: SparkSession, ranking: Sequence[FeatureTest], keep: int
     )
 
 
-def with_selected_features(rows: DataFrame, selected: Sequence[FeatureTest]) -> DataFrame:
+def with_selected_features(
+    rows: DataFrame, selected: Sequence[FeatureTest], names: Sequence[str] = FEATURES
+) -> DataFrame:
     """Replace the feature columns by the vectors ``features`` and ``selected_features``.
 
     The selected features keep the order of their slots.
     """
     reduced = feature_vector([test.feature for test in sorted(selected)])
-    vectors = {"features": feature_vector(), "selected_features": reduced}
-    return rows.withColumns(vectors).drop(*FEATURES)
+    vectors = {"features": feature_vector(names), "selected_features": reduced}
+    return rows.withColumns(vectors).drop(*names)

@@ -9,9 +9,11 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeweave.jobs.feature_selection import select_features_from_files
 from citeweave.jobs.ingest import load_parsed
+from citeweave.jobs.prediction import predict_from_files
 from citeweave.operators import audit
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.workspace import output_folder, scratch_path
@@ -29,24 +31,26 @@ def read_nodes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "paper_lines", text_files.read_papers)
 
 
-def read_labeled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the valid lines of the file of labelled pairs."""
-    return _read(spark, data_dir, "labeled_lines", text_files.read_labeled_pairs).rows
+def read_labeled_pairs(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Read the valid lines of the file of labelled pairs; if strict, fail on any other."""
+    return _read(spark, data_dir, "labeled_lines", text_files.read_labeled_pairs).valid_rows(strict)
 
 
-def read_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the valid lines of the file of candidate pairs."""
-    return _read(spark, data_dir, "candidate_lines", text_files.read_candidate_pairs).rows
+def read_candidate_pairs(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Read the valid lines of the file of candidate pairs; if strict, fail on any other."""
+    parsed = _read(spark, data_dir, "candidate_lines", text_files.read_candidate_pairs)
+    return parsed.valid_rows(strict)
 
 
-def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the file of labelled pairs as directed edges."""
-    return _read(spark, data_dir, "labeled_lines", text_files.read_edge_list).rows
+def read_edge_list(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Read the file of labelled pairs as directed edges; if strict, fail on a malformed line."""
+    return _read(spark, data_dir, "labeled_lines", text_files.read_edge_list).valid_rows(strict)
 
 
 def load_papers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the paper CSV as a typed table."""
-    return write_table(read_nodes_csv(spark, data_dir), f"{output_folder(spark, output)}/papers")
+    loaded = Tables(spark, output_folder(spark, output))
+    return write_table(read_nodes_csv(spark, data_dir), loaded.path("papers"))
 
 
 def load_labeled_pairs(
@@ -77,11 +81,8 @@ def feature_selection_from_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None, training_fraction: float = 0.7
 ) -> DataFrame:
     """Go from the three raw files to feature vectors and the one feature that is selected."""
-    archives = ("paper_lines", "labeled_lines", "candidate_lines")
-    paths = run_concurrently(spark, (partial(_restore, spark, data_dir, name) for name in archives))
-    selection = select_features_from_files(
-        spark, *paths, output_folder(spark, output), training_fraction, LINE_FEED
-    )
+    arguments = _file_job_arguments(spark, data_dir, output)
+    selection = select_features_from_files(*arguments, training_fraction=training_fraction)
     return selection.vectors.selectExpr(
         "src",
         "dst",
@@ -92,6 +93,37 @@ def feature_selection_from_files(
     )
 
 
+def original_run_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    keep: int = 1,
+    paper_limit: int = 0,
+) -> DataFrame:
+    """Rank all twelve features of the raw files under the legacy journal and repeat rules."""
+    arguments = _file_job_arguments(spark, data_dir, output)
+    selection = select_features_from_files(
+        *arguments, keep=keep, paper_limit=paper_limit, legacy=True, triangles=True
+    )
+    slot, feature, *outcome = selection.ranking.columns
+    row_count = F.lit(selection.vectors.count()).cast("bigint").alias("row_count")
+    return selection.ranking.select(slot, feature, row_count, *outcome)
+
+
+def predict_links_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    model: str = "logistic_regression",
+    training_fraction: float = 0.7,
+) -> DataFrame:
+    """Go from the three raw files to a tested model and a prediction for every candidate pair."""
+    arguments = _file_job_arguments(spark, data_dir, output)
+    return predict_from_files(*arguments, model=model, training_fraction=training_fraction)
+
+
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the papers, the labelled pairs and the candidate pairs."""
     tables = Tables(spark, data_dir)
@@ -114,6 +146,12 @@ def _pair_tables(tables: Tables) -> dict[str, DataFrame]:
     return {"labeled_pairs": tables.labeled_pairs, "candidate_pairs": tables.candidate_pairs}
 
 
+def _file_job_arguments(spark: SparkSession, data_dir: str, output: str | None) -> tuple:
+    archives = ("paper_lines", "labeled_lines", "candidate_lines")
+    paths = run_concurrently(spark, (partial(_restore, spark, data_dir, name) for name in archives))
+    return spark, *paths, output_folder(spark, output), LINE_FEED
+
+
 def _restore(spark: SparkSession, data_dir: str, archive: str) -> str:
     return write_lines(Tables(spark, data_dir).read(archive, LINES), scratch_path(spark))
 

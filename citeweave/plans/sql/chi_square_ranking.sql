@@ -18,4 +18,4 @@ SELECT slot, feature, statistic, dof, p_value,
        (row_number() OVER (ORDER BY p_value, slot))::INT AS feature_rank,
        feature_rank = 1 AS selected
 FROM tails
-JOIN ${feature_slots} USING (slot)
+JOIN ${twelve_feature_slots} USING (slot)

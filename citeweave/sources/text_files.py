@@ -1,5 +1,6 @@
 """Readers for the raw input files: the paper CSV, the two pair files and the edge list."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from citeweave.functions.text import WHITE_SPACE
 from citeweave.sources.tables import PAPERS
 
+log = logging.getLogger(__name__)
+
 INTEGER = r"\A[+-]?[0-9]+\z"
 PAIR_FIELDS = {"src": "bigint", "dst": "bigint"}
 LABELED_PAIR_FIELDS = {**PAIR_FIELDS, "label": "int"}
@@ -38,12 +41,23 @@ class ParsedFile:
                 f"malformed line in {self.path}: expected {self.expected}, found {example.line!r}"
             )
 
+    def valid_rows(self, strict: bool = False) -> DataFrame:
+        """The ``rows``. A malformed line is an error if ``strict``, and otherwise a warning."""
+        try:
+            self.require_well_formed()
+        except MalformedLineError as error:
+            if strict:
+                raise
+            log.warning("skipping every %s", error)
+        return self.rows
+
 
 def read_papers(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
     """Read the headerless paper CSV. A missing or unreadable field is null and its record stays."""
-    return spark.read.csv(
-        path, schema=PAPERS, mode="PERMISSIVE", maxColumns=MAX_CSV_FIELDS, lineSep=line_separator
-    )
+    # Spark's CSV source would also skip lines of tabs, which are damaged records and not blank.
+    lines = _read_lines(spark, path, line_separator).where("trim(line) <> ''")
+    options = {"mode": "PERMISSIVE", "maxColumns": str(MAX_CSV_FIELDS)}
+    return lines.select(F.inline(F.array(F.from_csv("line", PAPERS, options))))
 
 
 def read_labeled_pairs(

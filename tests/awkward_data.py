@@ -156,7 +156,7 @@ def _paper_lines(rng: random.Random) -> list[str]:
         for paper in range(12)
     ]
     damaged = ["", "   ", "id,year,title,authors,journal,abstract", '12,bad,t,,"",x', "13", "#,1,t"]
-    return good + damaged + ["+14,99999999999, t ,a,j,x,extra,fields", "1.5,2001,t", ",,,,,"]
+    return good + damaged + ["+14,99999999999, t ,a,j,x,extra,fields", "1.5,2001,t", ",,,,,", "\t"]
 
 
 def _pair_lines(rng: random.Random, labelled: bool) -> list[str]:

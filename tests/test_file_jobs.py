@@ -7,10 +7,10 @@ from pyspark.errors import AnalysisException
 
 from citeweave import cli
 from citeweave.jobs.ingest import load_parsed
-from citeweave.plans import analysis, features, registry
+from citeweave.plans import analysis, features, ingest, learning, registry
 from citeweave.runtime import settings
 from citeweave.sources import text_files
-from tests.support import defined_by_sql, rows_of
+from tests.support import auc, defined_by_sql, rows_of
 
 # Made up for the tests, with deliberately damaged lines.
 PAPER_CSV = """\
@@ -91,10 +91,49 @@ def test_whole_job_from_the_command_line(spark, inputs, tmp_path, capsys):
     assert "not empty" in capsys.readouterr().err
 
 
+def test_raw_files_lead_on_to_the_table_queries(spark, inputs, tmp_path):
+    output = tmp_path / "out"
+    options = ["--keep=12", "--paper-limit=3", "--legacy", "--triangles"]
+    assert cli.main(["select_features_from_files", *inputs, str(output), *options]) == 0
+    vectors = pd.read_parquet(output / "vectors")
+    assert sorted(zip(vectors.src, vectors.dst)) == [(1, 2), (1, 3), (2, 1), *[(2, 3)] * 4]
+    assert (np.stack(vectors.selected_features)[:, 10:] == 1).all()
+    predictions = learning.predict_candidate_links(spark, str(output))
+    assert sorted(row[:3] for row in predictions.collect()) == [(1, 4, True), (2, 4, True)]
+
+
+def test_the_supervised_job_from_raw_files(spark, small_dir, tmp_path):
+    found = ingest.predict_links_from_files(spark, small_dir, output=str(tmp_path)).toPandas()
+    tested, asked = (found[found.pair_set == name] for name in ("test", "candidate"))
+    examples = defined_by_sql(small_dir, "feature_selection_from_files").query("label in (0, 1)")
+    sides = defined_by_sql(str(tmp_path), "split_pairs").drop_duplicates()
+    held_out = examples.merge(sides).query("not training")
+    assert sorted(zip(tested.src, tested.dst)) == sorted(zip(held_out.src, held_out.dst))
+    assert auc(tested.score, tested.label) >= 0.75
+
+    candidates = defined_by_sql(small_dir, "load_candidate_pairs").drop_duplicates()
+    complete = defined_by_sql(str(tmp_path), "candidate_features").dropna()
+    scored = asked[asked.scorable]
+    assert sorted(zip(asked.src, asked.dst)) == sorted(zip(candidates.src, candidates.dst))
+    assert set(zip(scored.src, scored.dst)) == set(zip(complete.src, complete.dst))
+    assert (asked.scorable == asked.score.notna()).all() and asked.label.isna().all()
+    written = {"model", "metrics", "input_rows", "candidate_predictions", "quarantine"}
+    assert written <= {path.name for path in tmp_path.iterdir()}
+
+
+def test_readers_warn_of_malformed_lines_or_refuse_them(spark, awkward_dir, caplog):
+    assert not ingest.read_labeled_pairs(spark, awkward_dir).isEmpty()
+    assert "skipping every malformed line" in caplog.text
+    with pytest.raises(text_files.MalformedLineError):
+        ingest.read_labeled_pairs(spark, awkward_dir, strict=True)
+
+
 def test_bad_arguments_are_rejected_before_any_output(spark, inputs, tmp_path, capsys):
     command, output = "select_features_from_files", tmp_path / "out"
     assert cli.main([command, *inputs, str(output), "--training-fraction", "70"]) == 2
     assert cli.main([command, *inputs[:2], f"{tmp_path}/missing.txt", str(output)]) == 2
+    assert cli.main([command, *inputs, str(output), "--keep", "11"]) == 2
+    assert cli.main(["predict_from_files", *inputs, str(output), "--model", "magic"]) == 2
     with pytest.raises(SystemExit):
         cli.main([command, *inputs])
     errors = capsys.readouterr().err
