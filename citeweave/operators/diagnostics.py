@@ -99,6 +99,31 @@ def single_feature_auc(rows: DataFrame, names: Sequence[str] = FEATURES) -> Data
     return roc_auc(counts, feature_slots(rows.sparkSession, names))
 
 
+def drift(labeled: DataFrame, candidates: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """Per feature, both sides' values and nulls, and their exact Kolmogorov-Smirnov distance."""
+    sides = ("labeled", "candidate")
+    rows = labeled.selectExpr("0 AS label", *names).union(candidates.selectExpr("1", *names))
+    counts = materialize(
+        feature_values(rows, names)
+        .groupBy("slot", "value")
+        .agg(*(F.expr(f"count_if(label = {mark}) AS {side}") for mark, side in enumerate(sides)))
+    )
+    totals = {
+        f"{side}_{kind}": F.expr(f"sum(if(value {test}, {side}, 0))")
+        for side in sides
+        for kind, test in (("values", "IS NOT NULL"), ("nulls", "IS NULL"))
+    }
+    sizes = counts.groupBy("slot").agg(*(total.alias(name) for name, total in totals.items()))
+    gap = " - ".join(f"try_divide({side}_below + {side}, {side}_total)" for side in sides)
+    distances = (
+        with_running_totals(counts.where("value IS NOT NULL"), "slot", "value", sides)
+        .groupBy("slot")
+        .agg(F.expr(f"max(abs({gap})) AS ks_distance"))
+    )
+    described = feature_slots(rows.sparkSession, names).join(sizes, "slot", "left")
+    return described.fillna(0, list(totals)).join(distances, "slot", "left")
+
+
 def sketch_features(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's number of values, and estimates of its distinct values and quantiles."""
     sketches = (

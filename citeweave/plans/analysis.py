@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from citeweave.graph.multigraph import with_common_neighbours
 from citeweave.jobs.feature_selection import select_features
 from citeweave.operators import diagnostics, link_rates, selection
-from citeweave.operators.features import complete_features, labeled_examples, link_features
+from citeweave.operators.features import (
+    Featurizer,
+    complete_features,
+    labeled_examples,
+    link_features,
+)
 from citeweave.operators.metrics import threshold_curve
 from citeweave.operators.pairs import ENDS, with_binary_label
 from citeweave.runtime.workspace import materialize, output_folder
@@ -80,6 +85,14 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.single_feature_auc(rows)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, feature by feature, whether the candidate pairs resemble the labelled pairs."""
+    tables = Tables(spark, data_dir)
+    featurizer = Featurizer.prepare(tables.papers, tables.labeled_pairs, reusable=True)
+    labeled, candidates = map(featurizer.features, (tables.labeled_pairs, tables.candidate_pairs))
+    return diagnostics.drift(labeled, candidates)
+
+
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feature's distinct values and quantiles, to see which ones need binning."""
     tables = Tables(spark, data_dir)
