@@ -24,19 +24,35 @@ ROWS_PER_MATRIX = 128
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def shared_buckets(members: DataFrame, part_rows: int, required: str = "true") -> DataFrame:
-    """The ``bucket, id`` rows that have company, with the number of ``parts`` of their bucket.
+def shared_buckets(
+    members: DataFrame, part_rows: int, required: str = "true", clique: str = "int(NULL)"
+) -> DataFrame:
+    """The ``bucket, id`` rows that have company, with their ``part`` and its ``partners``.
 
-    A bucket counts only if the condition ``required`` holds for one of its rows.
+    A bucket counts only if the condition ``required`` holds for one of its rows. Rows with the same
+    ``clique`` are known to be linked. Where a bucket holds one clique, its parts come last and meet
+    only those of the other rows.
     """
     sizes = materialize(
         members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.expr(f"any({required}) AS counts"))
-        .where("size > 1 AND counts")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr(f"if(min({clique}) = max({clique}), count({clique}), 0) AS settled"),
+            F.expr(f"any({required}) AS counts"),
+        )
+        .where("size > greatest(settled, 1) AND counts")
         .drop("counts")
     )
-    sized = HotKeys.from_counts(sizes).lookup(members, sizes, "bucket")
-    return sized.selectExpr(*members.columns, f"ceil(size / {part_rows}) AS parts")
+    is_settled = f"settled > 0 AND {clique} IS NOT NULL"
+    first, last = f"ceil((size - settled) / {part_rows})", f"ceil(settled / {part_rows})"
+    part = f"if({is_settled}, {first} + pmod(xxhash64(id), {last}), pmod(xxhash64(id), {first}))"
+    return (
+        HotKeys.from_counts(sizes.drop("settled"))
+        .lookup(members, sizes, "bucket")
+        .selectExpr(
+            *members.columns, f"{part} AS part", f"{first} + if({is_settled}, 0, {last}) partners"
+        )
+    )
 
 
 def map_tiles(
@@ -44,10 +60,9 @@ def map_tiles(
 ) -> DataFrame:
     """Apply ``function`` to batches of whole tiles of the rows that ``shared_buckets`` gave."""
     tiled = (
-        members.withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
-        .withColumn("partner", F.expr("explode(sequence(0, parts - 1))"))
-        .withColumn("tile", F.expr("least(part, partner) * parts + greatest(part, partner)"))
-        .drop("parts")
+        members.withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
+        .withColumn("tile", F.expr("shiftleft(least(part, partner), 32) + greatest(part, partner)"))
+        .drop("partners")
         .repartition(task_count(members), "bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "id")
     )

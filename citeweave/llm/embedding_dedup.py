@@ -1,23 +1,32 @@
 """Near-duplicate vectors: candidates from E8 lattice cells, links verified by their cosine."""
 
+import functools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeweave.functions.expressions import uniform
 from citeweave.llm import buckets
 from citeweave.llm.batches import Batches, as_lists, map_batches
 from citeweave.llm.lattice import LatticeHash
 from citeweave.llm.tables import lookup
+from citeweave.operators.windows import first_rows
 from citeweave.runtime.workspace import materialize
 
 VECTORS_PER_PROJECTION = 1024
 LINKS = "id bigint, root bigint, links bigint"
 
+# The centre of a crowded cell is the mean of a few of its vectors. Further cells are only tiled.
+MAX_CENTRES, VECTORS_PER_CENTRE = 256, 32
+
+Centre = tuple[int, np.ndarray]
+
 # NaN compares above infinity in Spark.
 HAS_DIRECTION = """
     forall(embedding, x -> abs(x) < double('infinity')) AND exists(embedding, x -> x <> 0)
@@ -31,11 +40,16 @@ class EmbeddingDedup:
     Two vectors are compared if one's home cell is among the other's cells in some table of
     ``lattice``. Cells are shuffled without their vectors, which follow only to cells with company.
     Equal vectors are searched as one. ``part_rows`` divides the work and affects no result.
+
+    A cell of over ``crowd_rows`` vectors is not checked pair by pair. Vectors within half the
+    threshold's angle of its centre are all linked, by the triangle inequality, so such a clique is
+    counted, and compared only with the vectors around it.
     """
 
     threshold: float = 0.93
     lattice: LatticeHash = LatticeHash()
     part_rows: int = 2048
+    crowd_rows: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1:
@@ -82,14 +96,58 @@ class EmbeddingDedup:
         cells = materialize(
             map_batches(distinct, self._hash_batches, "id bigint, cells array<bigint>")
         )
-        members = cells.selectExpr("id", "posexplode(cells) AS (place, bucket)").selectExpr(
-            "bucket", "id", f"place % {1 + self.lattice.probes} = 0 AS is_home"
+        cliques = self._cliques(distinct, cells)
+        members = (
+            lookup(cells, cliques, ["id"], "left")
+            .selectExpr("id", "clique", "posexplode(cells) AS (place, bucket)")
+            .selectExpr("bucket", "id", "clique", f"place % {1 + self.lattice.probes} = 0 is_home")
         )
-        crowds = buckets.shared_buckets(members, self.part_rows, required="is_home")
-        links = materialize(buckets.map_tiles(crowds.join(distinct, "id"), self._link_tiles, LINKS))
+        met = buckets.shared_buckets(members, self.part_rows, required="is_home", clique="clique")
+        verified = buckets.map_tiles(met.join(distinct, "id"), self._link_tiles, LINKS)
+        sizes = cliques.groupBy("clique").agg(F.expr("min(id) root"), F.expr("sum(copies) size"))
+        sized = cliques.join(F.broadcast(sizes), "clique")
+        links = materialize(verified.union(sized.selectExpr("id", "root", "size - copies")))
         counts = links.groupBy("id").agg(F.sum("links").alias("links"))
         return materialize(counts.join(buckets.components(links), "id"))
 
+    def _cliques(self, distinct: DataFrame, cells: DataFrame) -> DataFrame:
+        """Stored ``id, clique, copies`` for the vectors near the centre of a crowded cell."""
+        sampled = cells.where(uniform("id") < VECTORS_PER_CENTRE / self.crowd_rows)
+        homes = sampled.selectExpr("id", "cells[0] AS cell")
+        sizes = homes.groupBy("cell").count().where(f"count > {VECTORS_PER_CENTRE}")
+        crowded = [row.cell for row in sizes.orderBy(F.desc("count"), "cell").take(MAX_CENTRES)]
+        by_id = Window.partitionBy("cell").orderBy("id")
+        inside = homes.where(F.col("cell").isin(crowded))
+        chosen = first_rows(inside, by_id, VECTORS_PER_CENTRE, "place")
+        vectors = chosen.join(distinct, "id").toArrow().sort_by("id")
+
+        centres: list[Centre] = []
+        for cell in crowded:
+            (rows,) = vectors.filter(pc.field("cell") == cell).combine_chunks().to_batches()
+            if (self._nearest_centres(rows, centres) < 0).all():
+                mean = _directions(rows).mean(axis=0)
+                centres.append((rows["scope"][0].as_py(), mean / np.linalg.norm(mean)))
+        assign = functools.partial(self._assign_batches, centres=centres)
+        searched = distinct.where(F.col("scope").isin([scope for scope, _ in centres]))
+        return materialize(map_batches(searched, assign, "id bigint, clique bigint, copies bigint"))
+
+    def _nearest_centres(self, rows: pa.RecordBatch, centres: list[Centre]) -> np.ndarray:
+        """For each row, the first centre within half the threshold's angle, or -1."""
+        directions, found = _directions(rows), np.full(rows.num_rows, -1)
+        least = math.sqrt((1 + self.threshold) / 2) + 1e-12
+        for number, (scope, centre) in enumerate(centres):
+            if len(centre) == directions.shape[1]:
+                is_near = (directions @ centre >= least) & (rows["scope"].to_numpy() == scope)
+                found[is_near & (found < 0)] = number
+        return found
+
+    def _assign_batches(self, batches: Batches, centres: list[Centre]) -> Batches:
+        for batch in batches:
+            for rows in _by_length(batch):
+                clique = self._nearest_centres(rows, centres)
+                assigned = {"id": rows["id"], "clique": clique, "copies": rows["copies"]}
+                yield pa.record_batch(assigned).filter(clique >= 0)
+
     def _hash_batches(self, batches: Batches) -> Batches:
         for batch in batches:
             for rows in _by_length(batch):
@@ -118,10 +176,11 @@ class EmbeddingDedup:
     def _similar_pairs(self, rows: pa.RecordBatch) -> Iterator[buckets.Pairs]:
         directions = _directions(rows)
         is_home = rows["is_home"].to_numpy(zero_copy_only=False)
+        clique = pc.coalesce(rows["clique"], ~np.arange(rows.num_rows)).to_numpy()
 
         def are_close(some: slice, others: slice) -> np.ndarray:
-            cosines = directions[some] @ directions[others].T
-            return (cosines >= self.threshold) & (is_home[some, None] | is_home[others])
+            meet = (is_home[some, None] | is_home[others]) & (clique[some, None] != clique[others])
+            return meet & (directions[some] @ directions[others].T >= self.threshold)
 
         return buckets.close_pairs(rows, are_close)
 

@@ -76,6 +76,26 @@ def test_every_pair_that_meets_counts_once_in_a_crowd_with_copies(spark):
     assert found == expected_rows(similar(vectors, labels) & (meet | meet.T))
 
 
+@pytest.mark.usefixtures("cluster_paths")
+def test_a_tight_crowd_is_counted_and_still_links_with_its_fringe(spark):
+    rng = np.random.default_rng(4)
+    centre = np.repeat(unit(rng.standard_normal((1, 64))), 400, axis=0)
+    crowd, fringe = at_cosine(rng, centre, 0.997), at_cosine(rng, centre[:20], 0.94)
+    vectors = np.vstack([fringe, crowd, crowd[:30], rng.standard_normal((30, 64))])
+    labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
+    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
+    found = groups(spark, rows, lattice=LatticeHash(tables=40), part_rows=100, crowd_rows=40)
+    assert found == expected_rows(similar(vectors, labels))
+
+
+def test_a_third_of_all_vectors_as_near_copies_are_not_compared_in_pairs(spark):
+    noise = "xxhash64(id, i) / 9.2e18"
+    vector = f"transform(sequence(1, 64), i -> if(id % 3 = 0, 1 + 0.1 * {noise}, {noise}))"
+    rows = spark.range(45_000).selectExpr("id AS vec_id", f"{vector} AS embedding", "0 AS label")
+    found = EmbeddingDedup().groups(rows).groupBy("n_links", "kept").count()
+    assert set(found.collect()) == {(0, True, 30_000), (14_999, False, 14_999), (14_999, True, 1)}
+
+
 def test_sample_vectors_match_brute_force(spark, medium_dir):
     rows = sample_rows(medium_dir, "embeddings", "vec_id", "embedding", "label")
     _, vectors, labels = zip(*sorted(rows))
