@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +14,12 @@ from citeweave.plans import registry
 from citeweave.runtime import settings
 from citeweave.sources.sinks import write_table
 
+Queries = Mapping[str, Callable[..., DataFrame]]
 
-def main(argv: Sequence[str] | None = None) -> int:
+
+def main(argv: Sequence[str] | None = None, queries: Queries | None = None) -> int:
     """Run one command and return the exit status: 0, or 2 for a bad argument or input."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(queries).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"citeweave {options.pop('command')}").getOrCreate()
@@ -30,12 +32,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per file job and per query, with its keyword arguments as options."""
+def build_parser(queries: Queries | None = None) -> argparse.ArgumentParser:
+    """One command per file job and query, or only for the given ``queries``.
+
+    A function's keyword arguments are its command's options.
+    """
     parser = argparse.ArgumentParser(prog="citeweave", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    for job, run in ((select_features_from_files, _run_selection), (predict_from_files,) * 2):
+    file_jobs = {select_features_from_files: _run_selection, predict_from_files: predict_from_files}
+    for job, run in () if queries else file_jobs.items():
         command = _add_command(commands, job.__name__, job)
         command.add_argument("papers_path", help="headerless CSV of papers")
         command.add_argument("labeled_path", help="lines of 'src dst label'")
@@ -43,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="new or empty folder for the results")
         command.set_defaults(run=run)
 
-    for name, query in registry.queries().items():
+    for name, query in (queries or registry.queries()).items():
         command = _add_command(commands, name, query)
         command.add_argument("data_dir", help="folder with one NAME.parquet per table")
         command.add_argument("--output", help="folder for the results; without it, show some rows")
