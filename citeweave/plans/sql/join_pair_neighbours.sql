@@ -1,7 +1 @@
-WITH lists AS ${collect_neighbours}, shared AS (
-    SELECT src, dst, a.neighbour, a.edge_count AS count_from, b.edge_count AS count_to
-    FROM (SELECT DISTINCT src, dst FROM labeled_pairs)
-    JOIN lists a ON a.id = src
-    JOIN lists b ON b.id = dst AND b.neighbour = a.neighbour
-)
-SELECT * FROM labeled_pairs LEFT JOIN shared USING (src, dst)
+SELECT * FROM labeled_pairs LEFT JOIN ${shared_neighbour_entries} USING (src, dst)

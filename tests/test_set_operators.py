@@ -101,7 +101,7 @@ def test_top_overlaps_does_not_pair_up_the_holders_of_popular_members(spark):
     assert dict(suggested.collect()) == {0: holders - 1, 1: holders - 1, 2: 2}
 
 
-def two_hubs_and_reviews(spark, papers):
+def two_hubs_and_long_lists(spark, papers):
     """Every paper cites both hubs, and one in a hundred also cites the next 300 papers."""
     cited = "concat(array(-1L, -2L), if(id % 100 = 0, sequence(id + 1, id + 300), array()))"
     links = spark.range(papers).selectExpr("id AS src", f"explode({cited}) AS dst")
@@ -116,7 +116,7 @@ def long_titles_of_common_words(spark, papers):
 
 
 @pytest.mark.parametrize(
-    ("make_sets", "papers"), [(two_hubs_and_reviews, 4_000), (long_titles_of_common_words, 600)]
+    ("make_sets", "papers"), [(two_hubs_and_long_lists, 4_000), (long_titles_of_common_words, 600)]
 )
 def test_twice_the_papers_meet_about_twice_as_often(spark, monkeypatch, make_sets, papers):
     monkeypatch.setattr(search, "MAX_COMBINED", 4)
