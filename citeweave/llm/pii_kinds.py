@@ -119,7 +119,7 @@ TITLES = "dear doctor dr frau herr madame miss mme monsieur mr mrs ms prof seño
 STREET_TYPES = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square Street Way"
 MONTHS = "January February March April May June July August September October November December"
 # Words that come before numbers which identify things, not people.
-REFERENCE_WORDS = "doi invoice isbn item model order part product ref serial sku ticket version"
+ITEM_WORDS = "doi invoice isbn item model order part product ref serial sku ticket version"
 
 LEARNED_KINDS = (
     LearnedKind(
@@ -160,7 +160,7 @@ LEARNED_KINDS = (
         gazetteer=Labeller(no=r"^\(?8(?:00|33|44|55|66|77|88)"),
         context=Labeller(
             yes=_after("call cell fax mobile phone tel telefon telephone teléfono téléphone"),
-            no=_after(REFERENCE_WORDS),
+            no=_after(ITEM_WORDS),
         ),
     ),
     LearnedKind(
@@ -169,7 +169,7 @@ LEARNED_KINDS = (
         r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
         regex=Labeller(yes=r"^(?!000|666|9)...-(?!00)..-(?!0000)", no=ANYTHING),
         gazetteer=Labeller(no="123-45-6789|111-11-1111"),
-        context=Labeller(yes=_after("security ssn taxpayer"), no=_after(REFERENCE_WORDS)),
+        context=Labeller(yes=_after("security ssn taxpayer"), no=_after(ITEM_WORDS)),
     ),
     LearnedKind(
         "address",
