@@ -20,6 +20,9 @@ from citeweave.llm.tables import whole_text
 RUN_BYTES = 3 * 2**20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Otherwise the C allocator hands a run's arrays back to the system, only to fault them in again.
+WORKER_ALLOCATOR = {"MALLOC_MMAP_THRESHOLD_": 16 * 2**20, "MALLOC_TRIM_THRESHOLD_": 64 * 2**20}
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -142,3 +145,5 @@ def _prepare_workers(spark: SparkSession) -> None:
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     folders = environment.get("PYTHONPATH", root).split(os.pathsep)
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*folders, root]))
+    for name, size in WORKER_ALLOCATOR.items():
+        environment.setdefault(name, str(size))

@@ -61,7 +61,10 @@ class TextEncoder:
 
 
 class _WordCache:
-    """The ids of the words seen so far, in flat arrays. It starts afresh when it is full."""
+    """The ids of the words seen so far, in flat arrays. It starts afresh when it is full.
+
+    The arrays grow in place, so adding words does not copy those that are there.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
@@ -69,13 +72,14 @@ class _WordCache:
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         slots = self._slots(words.distinct)
-        sizes = self.offsets[slots + 1] - self.offsets[slots]
-        ids = self.ids[ranges(self.offsets[slots], sizes)]
+        offsets = np.frombuffer(self.offsets, np.int64)
+        sizes = offsets[slots + 1] - offsets[slots]
+        ids = np.frombuffer(self.ids, ID_TYPE)[ranges(offsets[slots], sizes)]
         starts, lengths = offsets_of(sizes)[words.index], sizes[words.index]
         return ids[ranges(starts, lengths)], words.totals(lengths)
 
     def _slots(self, words: pa.Array) -> np.ndarray:
-        if self.words.nbytes + self.ids.nbytes + self.offsets.nbytes > MAX_CACHE_BYTES:
+        if self.words.nbytes + len(self.ids) + len(self.offsets) > MAX_CACHE_BYTES:
             self._clear()
         places = pc.index_in(self.words, value_set=words)
         slots = np.full(len(words), -1)
@@ -87,19 +91,17 @@ class _WordCache:
         return slots
 
     def _add(self, words: pa.Array) -> None:
-        ids, sizes = [self.ids], []
         for first in range(0, len(words), WORDS_PER_CALL):
             portion = words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoded = self.tokenizer.encode(portion, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            sizes.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(portion)))
-        self.offsets = np.append(self.offsets, len(self.ids) + np.cumsum(np.concatenate(sizes)))
-        self.ids = np.concatenate(ids)
-        self.words = pa.concat_arrays([self.words, words.cast(pa.string())])
+            sizes = np.bincount(np.array(encoded.word_ids, int), minlength=len(portion))
+            self.offsets += (len(self.ids) // ID_TYPE.itemsize + offsets_of(sizes)[1:]).tobytes()
+            self.ids += np.array(encoded.ids, ID_TYPE).tobytes()
+        self.words = pa.chunked_array([*self.words.chunks, words.cast(pa.string())])
 
     def _clear(self) -> None:
-        self.words = pa.array([], pa.string())
-        self.ids, self.offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        self.words = pa.chunked_array([pa.array([""])])
+        self.ids, self.offsets = bytearray(), bytearray(np.zeros(2, np.int64).tobytes())
 
 
 @functools.cache
