@@ -15,7 +15,8 @@ from citeweave.llm.batches import Words, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 MAX_CACHE_BYTES = 96 * 2**20
-WORDS_PER_CALL = 2048
+WORDS_PER_CALL = 256
+SEPARATOR = " \x01 "
 SPACING_PROBE = " Two words,\tthen  more\n\nlines: it's 3 o'clock. "
 
 
@@ -68,6 +69,7 @@ class _WordCache:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
+        self.separator = self._ids(SEPARATOR)
         self._clear()
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +95,24 @@ class _WordCache:
     def _add(self, words: pa.Array) -> None:
         for first in range(0, len(words), WORDS_PER_CALL):
             portion = words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self.tokenizer.encode(portion, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoded.word_ids, int), minlength=len(portion))
+            ids, sizes = self._encode_words(portion)
             self.offsets += (len(self.ids) // ID_TYPE.itemsize + offsets_of(sizes)[1:]).tobytes()
-            self.ids += np.array(encoded.ids, ID_TYPE).tobytes()
+            self.ids += ids.tobytes()
         self.words = pa.chunked_array([*self.words.chunks, words.cast(pa.string())])
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text, or singly if the separator's id cannot tell them apart."""
+        ids = self._ids(SEPARATOR.join([*words, ""]))
+        ends = np.flatnonzero(np.isin(ids, self.separator))
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        each = [self._ids(word) for word in words]
+        return np.concatenate(each), np.array([len(part) for part in each])
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE)
+
     def _clear(self) -> None:
         self.words = pa.chunked_array([pa.array([""])])
         self.ids, self.offsets = bytearray(), bytearray(np.zeros(2, np.int64).tobytes())
@@ -106,6 +120,8 @@ class _WordCache:
 
 @functools.cache
 def _tokenizer(path: str) -> Tokenizer:
+    # A Spark task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()

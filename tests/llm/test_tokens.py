@@ -48,6 +48,11 @@ def test_encoding_by_word_changes_no_id(encoder, plain_ids, pieces):
     ]
 
 
+def test_words_that_hold_the_separator_keep_their_ids(encoder, plain_ids):
+    text = f"before{tokens.SEPARATOR}after inside{tokens.SEPARATOR.strip()}word"
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_a_full_word_cache_starts_afresh(encoder, plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_CACHE_BYTES", 500)
     for text in (prose(seed % 2, 50) for seed in range(4)):
