@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.tables import lookup, whole_text, without_ids
+from citeweave.runtime.sizes import spread
 from citeweave.runtime.workspace import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+MATCH = ("doc_id", "doc_start", "width", "item_id", "item_start")
 
 # A seed sets three bits in one 64-bit slot of a Bloom filter.
 FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in (40, 46, 52))
@@ -30,6 +32,8 @@ class SpacedSeeds:
 
     The benchmark's seeds are broadcast as a Bloom filter of at most ``filter_slots`` 64-bit rows,
     whatever its size. A slot per eight seeds lets about 4% of a corpus's seeds through to the join.
+    A seed that the benchmark holds over ``crowd_rows`` times, as in a question template, is
+    verified by hashing and not item by item. That limit affects no result.
     """
 
     window: int = 13
@@ -37,6 +41,7 @@ class SpacedSeeds:
     masks: tuple[str, ...] = ("1111101", "1011000111")
     min_words: int = 8
     filter_slots: int = 2**22
+    crowd_rows: int = 64
 
     def __post_init__(self) -> None:
         if not self._shortest_mask <= self.min_words <= self.window <= 32:
@@ -49,38 +54,36 @@ class SpacedSeeds:
         """``doc_id, item_id, doc_start, item_start, words`` for each alignment that matches.
 
         Places count words from 0. An overlap reaches from the first to the last matching window of
-        its alignment. Items with the same words are reported under their smallest ``item_id``.
+        its alignment. Items with the same words are reported under their smallest ``item_id``. This
+        lists a passage once for each item that shares it; ``matches`` does not.
         """
-        items = (
-            benchmark.select("item_id", _word_hashes())
-            .where(f"size(words) >= {self.min_words}")
-            .groupBy("words")
-            .agg(F.min("item_id").alias("item_id"))
-        )
-        known = materialize(self._with_context(self._seeds(items), "item"))
-        bloom = known.groupBy(self._slot).agg(F.expr(f"bit_or({FILTER_BITS}) AS bits"))
-        seeds = self._seeds(documents.select("doc_id", _word_hashes())).select("*", self._slot)
-        passed = seeds.join(F.broadcast(bloom), "slot").where(f"({FILTER_BITS}) & ~bits = 0")
-        hits = materialize(self._with_context(passed, "doc"))
-        return (
-            self._matching_windows(lookup(hits, known, ["seed"]))
-            .groupBy("doc_id", "item_id", F.expr("doc_start - item_start").alias("shift"))
-            .agg(
-                F.min("doc_start").alias("doc_start"),
-                F.min("item_start").alias("item_start"),
-                F.expr("max(doc_start + width) - min(doc_start) AS words"),
-            )
-            .drop("shift")
-        )
+        return _alignments(self._compared_windows(*self._hits_and_seeds(documents, benchmark)))
+
+    def matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """``doc_id, doc_start, width, item_id, item_start`` for each window that matches an item.
+
+        A window is credited to the smallest ``item_id`` and then place that it matches. Its cost
+        does not grow with the number of items that share its words.
+        """
+        hits, known = self._hits_and_seeds(documents, benchmark)
+        crowded = materialize(known.groupBy("seed").count().where(f"count > {self.crowd_rows}"))
+        if crowded.isEmpty():
+            windows = self._compared_windows(hits, known)
+        else:
+            rare = materialize(lookup(known, crowded, ["seed"], "left_anti"))
+            in_crowds = (lookup(side, crowded, ["seed"], "left_semi") for side in (hits, known))
+            windows = self._compared_windows(hits, rare).union(self._hashed_windows(*in_crowds))
+        return _first_items(windows, "doc_id", "doc_start", "width")
 
     def report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``doc_id, contaminated, n_items, longest_overlap``, once per id.
 
         Rows with one id count as one document, and rows without an id are left out. Null and empty
-        texts are clean, as is everything if the benchmark is empty.
+        texts are clean, as is everything if the benchmark is empty. ``n_items`` counts the items to
+        which ``matches`` credits the document's windows.
         """
         found = (
-            self.overlaps(documents, benchmark)
+            _alignments(self.matches(documents, benchmark))
             .groupBy("doc_id")
             .agg(F.countDistinct("item_id").alias("n_items"), F.max("words").alias("words"))
         )
@@ -94,7 +97,8 @@ class SpacedSeeds:
 
     def remove_contaminated(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The whole rows of the ids without an overlap, and the rows without an id."""
-        return without_ids(documents, self.overlaps(documents, benchmark))
+        contaminated = self.matches(documents, benchmark).select("doc_id").distinct()
+        return without_ids(documents, contaminated)
 
     @property
     def _shortest_mask(self) -> int:
@@ -113,6 +117,22 @@ class SpacedSeeds:
         starts = range(self.window - len(mask) + 1)
         return any(all(start + at not in changed for at in _ones(mask)) for start in starts)
 
+    def _hits_and_seeds(
+        self, documents: DataFrame, benchmark: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The documents' seeds that pass the filter and all the benchmark's, stored in context."""
+        items = (
+            benchmark.select("item_id", _word_hashes())
+            .where(f"size(words) >= {self.min_words}")
+            .groupBy("words")
+            .agg(F.min("item_id").alias("item_id"))
+        )
+        known = materialize(self._with_context(self._seeds(items), "item"))
+        bloom = known.groupBy(self._slot).agg(F.expr(f"bit_or({FILTER_BITS}) AS bits"))
+        seeds = self._seeds(documents.select("doc_id", _word_hashes())).select("*", self._slot)
+        passed = seeds.join(F.broadcast(bloom), "slot").where(f"({FILTER_BITS}) & ~bits = 0")
+        return materialize(self._with_context(passed, "doc")), known
+
     def _seeds(self, texts: DataFrame) -> DataFrame:
         """One row per word ``place`` and mask that fits there, with its hash as ``seed``."""
 
@@ -138,7 +158,7 @@ class SpacedSeeds:
             f"array({around}) AS {side}_context",
         )
 
-    def _matching_windows(self, hits: DataFrame) -> DataFrame:
+    def _compared_windows(self, hits: DataFrame, known: DataFrame) -> DataFrame:
         """One row per window around a hit that lies within both texts and differs little enough."""
         differences = " + ".join(
             f"if(doc_context[{at}] = item_context[{at}], 0L, {1 << at}L)"
@@ -146,7 +166,8 @@ class SpacedSeeds:
         )
         changed = "bit_count(shiftright(differences, step) & (shiftleft(1L, width) - 1))"
         return (
-            hits.withColumn("differences", F.expr(differences))
+            lookup(hits, known, ["seed"])
+            .withColumn("differences", F.expr(differences))
             .withColumn("width", F.least("item_words", F.lit(self.window)))
             .withColumn("step", F.expr(f"explode(sequence(0, {self._reach}))"))
             .withColumn("doc_start", F.expr("doc_start + step"))
@@ -154,7 +175,56 @@ class SpacedSeeds:
             .where("doc_start BETWEEN 0 AND doc_words - width")
             .where("item_start BETWEEN 0 AND item_words - width")
             .where(f"{changed} <= if(width = {self.window}, {self.substitutions}, 0)")
+            .select(*MATCH)
+        )
+
+    def _hashed_windows(self, hits: DataFrame, known: DataFrame) -> DataFrame:
+        """The matching windows around the hits, with the first item under each of their keys."""
+        whole = f"width = least(item_words, {self.window})"
+        items = materialize(_first_items(self._window_keys(known, "item").where(whole), "key"))
+        return lookup(self._window_keys(hits, "doc"), items, ["key"]).select(*MATCH)
+
+    def _window_keys(self, seeds: DataFrame, side: str) -> DataFrame:
+        """Hash the windows around the seeds, so that two match exactly if they share a ``key``.
+
+        There is a mask for each placement of the substitutions and each length of a short item.
+        """
+        masks = [(width, 2**width - 1) for width in range(self.min_words, self.window)] + [
+            (self.window, 2**self.window - 1 - sum(2**at for at in changed))
+            for changed in itertools.combinations(range(self.window), self.substitutions)
+        ]
+        listed = ", ".join(f"({width}, {mask}L)" for width, mask in masks)
+        windows = seeds.selectExpr("*", f"explode(sequence(0, {self._reach})) AS step").selectExpr(
+            f"{side}_id",
+            f"{side}_words",
+            f"{side}_start + step AS {side}_start",
+            f"array_compact(slice({side}_context, step + 1, {self.window})) AS words",
+        )
+        key = "xxhash64(width, mask, filter(words, (word, place) -> bit_get(mask, place) = 1))"
+        return (
+            spread(materialize(windows.where(f"{side}_start >= 0").distinct()))
+            .selectExpr("*", f"inline(array({listed})) AS (width, mask)")
+            .where("width <= size(words)")
+            .withColumn("key", F.expr(key))
+        )
+
+
+def _first_items(windows: DataFrame, *keys: str) -> DataFrame:
+    firsts = windows.groupBy(*keys).agg(F.expr("min((item_id, item_start)) AS item"))
+    return firsts.select(*keys, "item.*")
+
+
+def _alignments(windows: DataFrame) -> DataFrame:
+    """Merge the windows in which a document runs parallel to an item."""
+    return (
+        windows.groupBy("doc_id", "item_id", F.expr("doc_start - item_start").alias("shift"))
+        .agg(
+            F.min("doc_start").alias("doc_start"),
+            F.min("item_start").alias("item_start"),
+            F.expr("max(doc_start + width) - min(doc_start) AS words"),
         )
+        .drop("shift")
+    )
 
 
 def _word_hashes() -> Column:

@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from citeweave.llm import queries
+from citeweave.llm import decontamination, queries
 from citeweave.llm.decontamination import SpacedSeeds
+from citeweave.llm.tables import lookup
 from citeweave.sources.tables import small_table
 from tests.llm.support import (
     LONG_TEXT,
@@ -40,6 +41,18 @@ def overlaps_by_brute_force(texts, items):
     )
 
 
+def matches_by_brute_force(texts, items):
+    first = {}
+    for (doc_id, text), (item_id, item) in itertools.product(enumerate(texts), enumerate(items)):
+        text, item = words_of(text), words_of(item)
+        width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+        places = itertools.product(range(len(text) - width + 1), range(len(item) - width + 1))
+        for at, place in places:
+            if sum(a != b for a, b in zip(text[at : at + width], item[place:])) <= allowed:
+                first.setdefault((doc_id, at, width), (item_id, place))
+    return sorted(window + item for window, item in first.items())
+
+
 def test_any_two_substitutions_are_caught_and_no_three(spark):
     item = prose(1, 13).split()
     changes = [c for count in (0, 1, 2, 3) for c in itertools.combinations(range(13), count)]
@@ -63,6 +76,39 @@ def test_overlaps_match_brute_force_even_with_a_full_filter(spark):
     assert sorted(found.collect()) == overlaps_by_brute_force(texts, items)
 
 
+@pytest.mark.usefixtures("cluster_paths")
+@pytest.mark.parametrize("crowd_rows", [0, 3, 10**6])
+def test_windows_are_credited_to_their_first_item_however_crowded_their_seeds(spark, crowd_rows):
+    rng, template = random.Random(1), prose(20, 11)
+    items = [f"{template} {prose(seed, seed % 6)}" for seed in range(31, 40)]
+    items += [" ".join(rng.choices("ab", k=size)) for size in (8, 12, 13, 20)]
+    texts = [" ".join(rng.choices("ab", k=40)) for _ in range(5)] + items
+    for seed in range(100, 130):
+        quoted = [w if rng.random() < 0.85 else "other" for w in rng.choice(items).split()]
+        texts.append(f"{prose(seed, seed % 4)} {' '.join(quoted)} {prose(seed, seed % 3)}")
+    found = SpacedSeeds(crowd_rows=crowd_rows).matches(
+        documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    )
+    assert sorted(found.collect()) == matches_by_brute_force(texts, items)
+
+
+def test_a_template_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    template, joined = prose(21, 15), []
+
+    def counting_lookup(*arguments):
+        rows = lookup(*arguments)
+        joined[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr(decontamination, "lookup", counting_lookup)
+    for count in (100, 200):
+        joined.append(0)
+        rows = [(i, f"{template} {prose(1000 + i, 6)}") for i in range(2 * count)]
+        texts, items = documents(spark, rows[:count]), benchmark(spark, rows[count:])
+        assert SpacedSeeds().report(texts, items).where("contaminated").count() == count
+    assert joined[1] < 2.5 * joined[0]
+
+
 def test_sample_documents_that_quote_an_item_are_found(spark, medium_dir):
     items = [" ".join(words_of(text)) for (text,) in sample_rows(medium_dir, "benchmark", "text")]
     rows = sample_rows(medium_dir, "documents", "doc_id", "text")
