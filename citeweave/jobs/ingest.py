@@ -1,6 +1,6 @@
 """Loading the raw text files into typed tables."""
 
-from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from citeweave.runtime.concurrency import run_concurrently
 from citeweave.sources import text_files
 from citeweave.sources.sinks import write_report, write_table
 from citeweave.sources.tables import Tables
-from citeweave.sources.text_files import ParsedFile
+from citeweave.sources.text_files import LineFormat, ParsedFile
 
 
 class Inputs(NamedTuple):
@@ -45,17 +45,21 @@ def load_files(
     if files.exists(spark, f"{output}/*"):
         raise FileExistsError(f"the output folder is not empty: {output}")
 
-    def load(read: Callable[..., ParsedFile], path: str, name: str) -> DataFrame:
-        return load_parsed(read(spark, path, line_separator), output, name)
+    def load(path: str, *formats: LineFormat) -> list[DataFrame]:
+        readings = zip(text_files.parse_once(spark, path, formats, line_separator), formats)
+        writes = [partial(load_parsed, parsed, output, form.name) for parsed, form in readings]
+        return run_concurrently(spark, writes)
 
     records = text_files.read_papers(spark, papers_path, line_separator)
-    loads = [
-        lambda: write_table(records, Tables(spark, output).path("papers")),
-        lambda: load(text_files.read_labeled_pairs, labeled_path, "labeled_pairs"),
-        lambda: load(text_files.read_candidate_pairs, candidates_path, "candidate_pairs"),
-        lambda: load(text_files.read_edge_list, labeled_path, "edges"),
-    ]
-    return Inputs(*run_concurrently(spark, loads))
+    papers, (labeled_pairs, edges), (candidate_pairs,) = run_concurrently(
+        spark,
+        [
+            lambda: write_table(records, Tables(spark, output).path("papers")),
+            lambda: load(labeled_path, text_files.LABELED_LINES, text_files.EDGE_LINES),
+            lambda: load(candidates_path, text_files.CANDIDATE_LINES),
+        ],
+    )
+    return Inputs(papers, labeled_pairs, candidate_pairs, edges)
 
 
 def load_parsed(parsed: ParsedFile, output: str, name: str, strict: bool = False) -> DataFrame:

@@ -1,20 +1,20 @@
 """Readers for the raw input files: the paper CSV, the two pair files and the edge list."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.text import WHITE_SPACE
+from citeweave.runtime.workspace import materialize
 from citeweave.sources.tables import PAPERS
 
 log = logging.getLogger(__name__)
 
 INTEGER = r"\A[+-]?[0-9]+\z"
 PAIR_FIELDS = {"src": "bigint", "dst": "bigint"}
-LABELED_PAIR_FIELDS = {**PAIR_FIELDS, "label": "int"}
 
 # An abstract that has lost its quotes reads as one field per comma and must not stop the load.
 MAX_CSV_FIELDS = 500_000
@@ -24,6 +24,39 @@ class MalformedLineError(ValueError):
     """A strict load met a line that it cannot parse."""
 
 
+@dataclass(frozen=True)
+class LineFormat:
+    """Lines that start with integer ``fields``. Others are ``skipped``, or else malformed."""
+
+    name: str
+    expected: str
+    fields: Mapping[str, str]
+    separator: str = " "
+    skipped: str = "false"
+
+    @property
+    def is_valid(self) -> str:
+        """Whether the column with this format's name holds all the fields."""
+        return " AND ".join(f"{self.name}.{field} IS NOT NULL" for field in self.fields)
+
+
+LABELED_LINES = LineFormat(
+    "labeled_pairs",
+    "the integers src, dst and label, separated by single spaces",
+    {**PAIR_FIELDS, "label": "int"},
+)
+CANDIDATE_LINES = LineFormat(
+    "candidate_pairs", "the integers src and dst, separated by a single space", PAIR_FIELDS
+)
+EDGE_LINES = LineFormat(
+    "edges",
+    "the integers src and dst, separated by white space",
+    PAIR_FIELDS,
+    separator=WHITE_SPACE,
+    skipped="line = '' OR line LIKE '#%'",
+)
+
+
 @dataclass(frozen=True)
 class ParsedFile:
     """The typed ``rows`` of a text file, and the ``malformed`` lines that gave none."""
@@ -64,44 +97,60 @@ def read_labeled_pairs(
     spark: SparkSession, path: str, line_separator: str | None = None
 ) -> ParsedFile:
     """Read lines of ``src dst label``, separated by single spaces."""
-    lines = _read_lines(spark, path, line_separator)
-    expected = "the integers src, dst and label, separated by single spaces"
-    return ParsedFile(path, expected, *_parse(lines, " ", LABELED_PAIR_FIELDS))
+    return _read(spark, path, LABELED_LINES, line_separator)
 
 
 def read_candidate_pairs(
     spark: SparkSession, path: str, line_separator: str | None = None
 ) -> ParsedFile:
     """Read lines of ``src dst``, separated by a single space."""
-    lines = _read_lines(spark, path, line_separator)
-    expected = "the integers src and dst, separated by a single space"
-    return ParsedFile(path, expected, *_parse(lines, " ", PAIR_FIELDS))
+    return _read(spark, path, CANDIDATE_LINES, line_separator)
 
 
 def read_edge_list(spark: SparkSession, path: str, line_separator: str | None = None) -> ParsedFile:
     """Read directed edges separated by any white space, skipping empty and ``#`` lines."""
-    lines = _read_lines(spark, path, line_separator).where("line <> '' AND line NOT LIKE '#%'")
-    expected = "the integers src and dst, separated by white space"
-    return ParsedFile(path, expected, *_parse(lines, WHITE_SPACE, PAIR_FIELDS))
+    return _read(spark, path, EDGE_LINES, line_separator)
+
+
+def parse_once(
+    spark: SparkSession, path: str, formats: Sequence[LineFormat], line_separator: str | None = None
+) -> list[ParsedFile]:
+    """Read a file in each of the ``formats`` by one pass, for callers that use all the results.
+
+    The pass stores the integers, and the text only of the lines that some format cannot read.
+    """
+    is_valid = " AND ".join(form.is_valid for form in formats)
+    parsed = _parse(_read_lines(spark, path, line_separator), formats)
+    stored = materialize(parsed.withColumn("line", F.expr(f"if({is_valid}, NULL, line)")))
+    return [_divide(stored, path, form) for form in formats]
+
+
+def _read(spark: SparkSession, path: str, form: LineFormat, separator: str | None) -> ParsedFile:
+    return _divide(_parse(_read_lines(spark, path, separator), [form]), path, form)
 
 
 def _read_lines(spark: SparkSession, path: str, line_separator: str | None) -> DataFrame:
     return spark.read.text(path, lineSep=line_separator).toDF("line")
 
 
-def _parse(
-    lines: DataFrame, separator: str, fields: Mapping[str, str]
-) -> tuple[DataFrame, DataFrame]:
-    """Read each line's leading fields as integers, ignoring any further ones."""
-    pieces = F.split("line", separator, len(fields) + 1)
-    values = [
-        _integer(F.get("pieces", place), kind).alias(name)
-        for place, (name, kind) in enumerate(fields.items())
-    ]
-    # Filters are not pushed through a generator, so each line is split once and not once per test.
-    parsed = lines.withColumn("pieces", F.explode(F.array(pieces))).select("line", *values)
-    valid = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in fields))
-    return parsed.where(valid).drop("line"), parsed.where(~valid).select("line")
+def _parse(lines: DataFrame, formats: Sequence[LineFormat]) -> DataFrame:
+    """Add a struct per format with each line's leading fields, ignoring any further ones."""
+    for form in formats:
+        pieces = F.split("line", form.separator, len(form.fields) + 1)
+        values = [
+            _integer(F.get("pieces", place), kind).alias(name)
+            for place, (name, kind) in enumerate(form.fields.items())
+        ]
+        # Filters are not pushed through a generator, so a line is split once and not once per test.
+        lines = lines.withColumn("pieces", F.explode(F.array(pieces)))
+        lines = lines.withColumn(form.name, F.struct(*values)).drop("pieces")
+    return lines
+
+
+def _divide(parsed: DataFrame, path: str, form: LineFormat) -> ParsedFile:
+    rows = parsed.where(form.is_valid).select(f"{form.name}.*")
+    malformed = parsed.where(f"NOT ({form.is_valid} OR {form.skipped})").select("line")
+    return ParsedFile(path, form.expected, rows, malformed)
 
 
 def _integer(field: Column, kind: str) -> Column:

@@ -64,6 +64,16 @@ def test_malformed_lines_are_quarantined_or_refused(
     assert sorted(pd.read_parquet(output / "quarantine" / "rows").line) == quarantined
 
 
+def test_one_pass_serves_every_format_without_reading_the_file_again(spark, inputs):
+    formats = [text_files.LABELED_LINES, text_files.EDGE_LINES]
+    readers = [text_files.read_labeled_pairs, text_files.read_edge_list]
+    for stored, read in zip(text_files.parse_once(spark, inputs[1], formats), readers, strict=True):
+        direct = read(spark, inputs[1])
+        for found, wanted in [(stored.rows, direct.rows), (stored.malformed, direct.malformed)]:
+            assert found.dtypes == wanted.dtypes and rows_of(found) == rows_of(wanted)
+            assert not any(name.endswith("labeled.txt") for name in found.inputFiles())
+
+
 def test_strict_load_accepts_clean_files_and_never_overwrites(spark, tmp_path):
     (tmp_path / "pairs.txt").write_text("1 2\n+3 -4 note\n")
     parsed = text_files.read_candidate_pairs(spark, f"{tmp_path}/pairs.txt")
