@@ -76,8 +76,8 @@ def count_common_neighbours(pairs: DataFrame, neighbours: PackedSets, hot: HotKe
 
 def with_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``common_neighbours`` in the multigraph of ``edges`` to every row of ``pairs``."""
-    neighbours, hot = neighbour_multisets(edges), HotKeys.find(pairs, *ENDS)
-    return once_per_distinct_row(pairs, lambda rows: count_common_neighbours(rows, neighbours, hot))
+    lists = neighbour_multisets(edges)
+    return once_per_distinct_row(pairs, lambda rows, hot: count_common_neighbours(rows, lists, hot))
 
 
 def list_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -86,9 +86,9 @@ def list_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     A pair without such a neighbour keeps one row, in which it is null. Copying the lists themselves
     onto the pairs would repeat a hub's list once per pair it is in.
     """
-    neighbours, hot = neighbour_multisets(edges), HotKeys.find(pairs, *ENDS)
+    neighbours = neighbour_multisets(edges)
 
-    def attach(rows: DataFrame) -> DataFrame:
+    def attach(rows: DataFrame, hot: HotKeys) -> DataFrame:
         shared = neighbours.list_shared(rows, hot)
         shared = materialize(shared.toDF(*rows.columns, "neighbour", "count_from", "count_to"))
         others = rows.join(distinct_pairs(shared), list(ENDS), "left_anti")

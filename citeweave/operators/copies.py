@@ -1,23 +1,27 @@
 """Folding identical rows into counts, so that costly work is done once for all of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.operators.pairs import ENDS
 from citeweave.runtime.sizes import id_columns, task_count
 from citeweave.runtime.skew import HotKeys
 
 COPIES_PER_PIECE = 10_000
 
 
-def once_per_distinct_row(rows: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def once_per_distinct_row(
+    rows: DataFrame, extend: Callable[[DataFrame, HotKeys], DataFrame], ids: Sequence[str] = ENDS
+) -> DataFrame:
     """Apply ``extend`` to the distinct rows and repeat its output for every copy.
 
-    ``extend`` must keep the columns that it is given.
+    ``extend`` is also given the keys that are hot in the columns ``ids``, which one scan finds
+    along with the hot rows. It must keep the columns that it is given.
     """
-    has_hot_row = bool(HotKeys.find(rows.selectExpr("xxhash64(*) AS content"), "content").ids)
-    return unfold_copies(extend(fold_copies(rows)), rebalance=has_hot_row)
+    hot, has_hot_row = HotKeys.find_with_copies(rows, *ids)
+    return unfold_copies(extend(fold_copies(rows), hot), rebalance=has_hot_row)
 
 
 def fold_copies(rows: DataFrame) -> DataFrame:

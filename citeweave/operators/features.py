@@ -121,8 +121,7 @@ class Featurizer:
 
     def features(self, pairs: DataFrame) -> DataFrame:
         """Add the features: one row per pair row and combination of matching paper rows."""
-        hot = HotKeys.find(pairs, *ENDS)
-        return once_per_distinct_row(pairs, lambda rows: self.features_of_distinct(rows, hot))
+        return once_per_distinct_row(pairs, self.features_of_distinct)
 
     def features_of_distinct(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
         """Like ``features``, for rows that are all different and whose hot ids are known."""
@@ -152,8 +151,8 @@ def link_features(pairs: DataFrame, papers: DataFrame, edges: DataFrame | None =
 
 def paper_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     """Add the nine features that need no graph to ``pairs``."""
-    profiles, hot = PaperProfiles.of(papers), HotKeys.find(pairs, *ENDS)
-    return once_per_distinct_row(pairs, lambda rows: profiles.compare(spread(rows), hot))
+    profiles = PaperProfiles.of(papers)
+    return once_per_distinct_row(pairs, lambda rows, hot: profiles.compare(spread(rows), hot))
 
 
 def complete_features(pairs: DataFrame, papers: DataFrame) -> DataFrame:

@@ -49,20 +49,21 @@ class HotKeys:
         counts = estimate_counts(keys, settings.hot_key_rows(rows.sparkSession) / growth)
         return cls.from_counts(counts.selectExpr("id", f"row_count * {growth}"))
 
+    @classmethod
+    def find_with_copies(cls, rows: DataFrame, *columns: str) -> tuple[HotKeys, bool]:
+        """Like ``find``, and from the same scan, whether the copies of some whole row are hot."""
+        if _is_negligible(rows.select(*columns)):
+            return cls(), False
+        as_keys = [f"struct(false AS is_row, bigint({column}) AS key)" for column in columns]
+        keys = rows.selectExpr(*as_keys, "struct(true AS is_row, xxhash64(*) AS key)")
+        hottest = _hottest(estimate_counts(keys, settings.hot_key_rows(rows.sparkSession)))
+        ids = {key: salts for (is_row, key), salts in hottest.items() if not is_row}
+        return cls(ids), len(ids) < len(hottest)
+
     @classmethod
     def from_counts(cls, counts: DataFrame, of: DataFrame | None = None) -> HotKeys:
         """Take the hot ids from a table of ids and their numbers of rows in the table ``of``."""
-        if of is not None and _is_negligible(of):
-            return cls()
-        limit = settings.hot_key_rows(counts.sparkSession)
-        most = SALTS_PER_PARTITION * settings.shuffle_partitions(counts.sparkSession)
-        hottest = (
-            counts.toDF("id", "row_count")
-            .where(f"id IS NOT NULL AND row_count > {limit}")
-            .orderBy(F.desc("row_count"), "id")
-            .take(MAX_HOT_KEYS)
-        )
-        return cls({key: min(most, math.ceil(SALTS_PER_LIMIT * n / limit)) for key, n in hottest})
+        return cls() if of is not None and _is_negligible(of) else cls(_hottest(counts))
 
     @property
     def ids(self) -> tuple[int, ...]:
@@ -177,6 +178,19 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return left.join(right.hint("merge"), keys).drop("_row", "_column")
 
 
+def _hottest(counts: DataFrame) -> dict:
+    """The number of salts for each of the most frequent keys above the limit."""
+    limit = settings.hot_key_rows(counts.sparkSession)
+    most = SALTS_PER_PARTITION * settings.shuffle_partitions(counts.sparkSession)
+    hottest = (
+        counts.toDF("id", "row_count")
+        .where(f"id IS NOT NULL AND row_count > {limit}")
+        .orderBy(F.desc("row_count"), "id")
+        .take(MAX_HOT_KEYS)
+    )
+    return {key: min(most, math.ceil(SALTS_PER_LIMIT * n / limit)) for key, n in hottest}
+
+
 def _is_negligible(rows: DataFrame, growth: int = 1) -> bool:
     limit = settings.hot_key_rows(rows.sparkSession) * NEGLIGIBLE_ROW_BYTES
     return estimated_bytes(rows) * growth < limit

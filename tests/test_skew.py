@@ -28,6 +28,12 @@ def test_only_frequent_keys_are_hot(skewed):
     assert HotKeys.find(skewed.where("row = 7"), "row", growth=11).ids == (7,)
 
 
+def test_one_scan_tells_hot_keys_from_hot_rows(skewed):
+    hot = HotKeys.find(skewed, "key")
+    assert HotKeys.find_with_copies(skewed, "key") == (hot, False)
+    assert HotKeys.find_with_copies(skewed.drop("row"), "key") == (hot, True)
+
+
 def test_a_key_gets_salts_in_proportion_to_its_rows(spark):
     counts = spark.sql("VALUES (1L, 11), (2L, 500)")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
@@ -89,10 +95,11 @@ def test_tiles_give_every_match_once_and_divide_the_work(spark):
 def test_the_copies_of_a_hot_row_are_computed_once_and_written_by_all_tasks(spark):
     count = 40 * COPIES_PER_PIECE + 7
 
-    def extend(distinct):
-        assert distinct.count() == 1
+    def extend(distinct, hot):
+        assert distinct.count() == 1 and hot.ids == (5,)
         return distinct.withColumn("doubled", F.col("key") * 2)
 
-    extended = once_per_distinct_row(spark.range(count).selectExpr("id * 0 + 5 AS key"), extend)
+    copies = spark.range(count).selectExpr("id * 0 + 5 AS key")
+    extended = once_per_distinct_row(copies, extend, ["key"])
     assert extended.groupBy("key", "doubled").count().collect() == [(5, 10, count)]
     assert largest_share(extended) < 0.5
