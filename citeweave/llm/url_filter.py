@@ -3,7 +3,9 @@
 Everything here is a DataFrame expression or Spark's own FP-growth.
 """
 
+import functools
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -44,8 +46,9 @@ class RuleMiner:
     A rule must be right on ``min_support`` of the labelled URLs and on ``min_count`` of them, and
     on ``min_confidence`` of those that it matches. It is dropped if a part of it is such a rule.
 
-    A common URL of n tokens has 2**n frequent combinations, so FP-growth is shown each URL's
-    ``basket_tokens`` most telling ones. The rules it proposes are then counted on whole URLs.
+    FP-growth cannot stop at a size, and a common URL of n tokens has 2**n frequent combinations. In
+    URLs with over ``basket_tokens`` frequent tokens, combinations are therefore grown one token at
+    a time. All proposals are then counted on all URLs, so that limit affects no rule.
     """
 
     min_support: float = 0.01
@@ -66,57 +69,91 @@ class RuleMiner:
             .distinct()
             .withColumn("tokens", tokens())
         )
-        total, blocked = baskets.selectExpr("count(*)", f"count_if(label = '{BLOCK}')").first()
+        total = baskets.count()
         min_count = max(self.min_count, self.min_support * total)
         entries = baskets.select("url", "label", F.explode("tokens").alias("token"))
-        excess = f"count_if(label = '{BLOCK}') - count(*) * {blocked / max(total, 1)}D"
         frequent = materialize(
-            entries.groupBy("token")
-            .agg(F.count("*").alias("urls"), F.expr(f"abs({excess}) / sqrt(count(*)) AS telling"))
-            .where(F.col("urls") >= min_count)
+            entries.groupBy("token").agg(F.expr("count(*) urls")).where(F.col("urls") >= min_count)
         )
-        by_merit = "sort_array(collect_list(if(urls IS NULL, NULL, (telling, token))), false).token"
         transactions = materialize(
             lookup(entries, frequent, ["token"], "left")
             .groupBy("url", "label")
-            .agg(F.expr(f"{by_merit} AS tokens"))
+            .agg(F.expr("sort_array(collect_list(if(urls IS NULL, NULL, token))) AS tokens"))
             .drop("url")
         )
-        support = min(1.0, (min_count - 0.5) / max(total, 1))
-        proposed = self._propose(transactions, frequent, support)
-        # URLs that differ only in rare tokens match the same rules.
-        counted = materialize(
-            _matches(spread(transactions.groupBy("label", "tokens").count()), proposed)
-            .groupBy(*proposed.columns)
-            .agg(
-                F.expr("sum(if(label = verdict, count, 0)) AS support"),
-                F.expr("sum(if(label = verdict, count, 0)) / sum(count) AS confidence"),
-            )
-            .where((F.col("support") >= min_count) & (F.col("confidence") >= self.min_confidence))
-        )
+        counted = self._rules(transactions, total, frequent, min_count)
         wider = _matches(counted.selectExpr("needs AS tokens", "verdict AS label"), counted)
         implied = wider.where("label = verdict AND size(needs) < size(tokens)")
         implied = implied.select("tokens", "label").toDF(*RULE)
         return materialize(counted.join(implied, RULE, "left_anti"))
 
-    def _propose(self, transactions: DataFrame, frequent: DataFrame, support: float) -> DataFrame:
+    def _rules(
+        self, transactions: DataFrame, total: int, frequent: DataFrame, min_count: float
+    ) -> DataFrame:
+        """Stored rules, among them all that have no other rule as a part."""
+        # URLs that differ only in rare tokens match the same rules.
+        baskets = spread(transactions.groupBy("label", "tokens").count())
+        check = functools.partial(self._passing, baskets, frequent, min_count)
+        is_long = F.size("tokens") > self.basket_tokens
+        long_urls, half = transactions.where(is_long).count(), min_count / 2
+        # A rule gets half of the support that it needs from the short URLs or from the long ones.
+        support = (min_count - min(long_urls, half) - 0.5) / max(total - long_urls, 1)
+        rules = check(self._propose(transactions.where(~is_long), min(1.0, max(0.0, support))))
+        if long_urls <= half:
+            return rules
+        grown = self._grown_rules(baskets.where(is_long), half, check)
+        return materialize(functools.reduce(DataFrame.union, grown, rules).distinct())
+
+    def _propose(self, transactions: DataFrame, support: float) -> DataFrame:
         """The frequent combinations of tokens with a verdict, which is an item like the others."""
-        items = f"array_append(slice(tokens, 1, {self.basket_tokens}), label) AS items"
         growth = FPGrowth(minSupport=support, numPartitions=task_count(transactions))
         verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-        rules = (
-            growth.fit(transactions.selectExpr(items))
+        return (
+            growth.fit(transactions.selectExpr("array_append(tokens, label) AS items"))
             .freqItemsets.where(F.size("items") <= self.max_tokens + 1)
             .select(
                 F.sort_array(F.array_except("items", verdicts)).alias("needs"),
                 F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
             )
         )
-        return materialize(
-            lookup(rules.withColumn("token", F.explode("needs")), frequent, ["token"])
+
+    def _grown_rules(
+        self, baskets: DataFrame, min_count: float, check: Callable[[DataFrame], DataFrame]
+    ) -> Iterator[DataFrame]:
+        """The rules of each size. Only a combination that is frequent, but no rule, grows on."""
+        growing = baskets.selectExpr("label verdict", "count", "tokens", "array() AS needs")
+        for _ in range(self.max_tokens):
+            grown = growing.selectExpr("*", "posexplode(tokens) AS (place, token)").selectExpr(
+                "verdict",
+                "count",
+                "slice(tokens, place + 2, size(tokens)) AS tokens",
+                "concat(needs, array(token)) AS needs",
+            )
+            counts = grown.groupBy(*RULE).agg(F.sum("count").alias("count"))
+            common = materialize(counts.where(F.col("count") >= min_count).select(*RULE))
+            rules = check(common)
+            yield rules
+            unsettled = materialize(common.join(rules, RULE, "left_anti"))
+            growing = lookup(grown, unsettled, RULE, "left_semi")
+
+    def _passing(
+        self, baskets: DataFrame, frequent: DataFrame, min_count: float, proposed: DataFrame
+    ) -> DataFrame:
+        """The stored proposals that have enough support and confidence in all baskets."""
+        indexed = materialize(
+            lookup(proposed.withColumn("token", F.explode("needs")), frequent, ["token"])
             .groupBy(*RULE)
             .agg(F.expr("min((urls, token)).token AS key"))
         )
+        return materialize(
+            _matches(baskets, indexed)
+            .groupBy(*indexed.columns)
+            .agg(
+                F.expr("sum(if(label = verdict, count, 0)) AS support"),
+                F.expr("sum(if(label = verdict, count, 0)) / sum(count) AS confidence"),
+            )
+            .where((F.col("support") >= min_count) & (F.col("confidence") >= self.min_confidence))
+        )
 
 
 def judge(

@@ -78,10 +78,11 @@ def test_odd_list_entries(spark):
 
 
 @pytest.mark.usefixtures("cluster_paths")
-def test_mined_rules_match_brute_force_and_judge_unseen_urls(spark):
+@pytest.mark.parametrize("basket_tokens", [12, 2])
+def test_mined_rules_match_brute_force_and_judge_unseen_urls(spark, basket_tokens):
     known = [*shop_urls(0, 300), ("http://cheap.test/pills/", "allow")]
     noise = [(None, None), ("http://city.test/", "maybe"), *[known[0]] * 200]
-    mined = RuleMiner().mine(labelled(spark, known + noise))
+    mined = RuleMiner(basket_tokens=basket_tokens).mine(labelled(spark, known + noise))
 
     right, matched = Counter(), Counter()
     for url, verdict in known:
@@ -111,6 +112,20 @@ def test_a_common_url_with_many_tokens_does_not_flood_the_miner(spark):
     assert found.first().verdict == "block"
 
 
+def test_rules_are_found_whose_support_is_divided_between_long_and_short_urls(spark):
+    # No single token tells anything here: the verdict depends on whether the two digits agree.
+    filler, known = "/".join(f"w{i}" for i in range(13)), []
+    for first, second, number in itertools.product(range(2), range(2), range(5)):
+        path = filler if number <= 2 * first + second else ""
+        url = f"http://x.test/a{first}/b{second}/{path}?{first}{second}{number}"
+        known.append((url, "block" if first == second else "allow"))
+    mined = RuleMiner().mine(labelled(spark, known)).collect()
+    assert {(*rule.needs, rule.verdict, rule.support) for rule in mined} == {
+        (f"path:a{first}", f"path:b{second}", "block" if first == second else "allow", 5)
+        for first, second in itertools.product(range(2), repeat=2)
+    }
+
+
 def test_empty_tables(spark):
     mined = RuleMiner().mine(labelled(spark, []))
     assert mined.isEmpty()
