@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
 from citeweave.llm.batches import Words, offsets_of, ranges
 
@@ -64,7 +65,8 @@ class TextEncoder:
 class _WordCache:
     """The ids of the words seen so far, in flat arrays. It starts afresh when it is full.
 
-    The arrays grow in place, so adding words does not copy those that are there.
+    A word is known by its 128-bit hash. The first halves are the sorted ``keys``: bisecting them
+    gives the ``slots`` at which the second halves, the ``checks``, and the ids were appended.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -73,39 +75,47 @@ class _WordCache:
         self._clear()
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        slots = self._slots(words.distinct)
+        slots = self._find_or_add(words.distinct)
         offsets = np.frombuffer(self.offsets, np.int64)
         sizes = offsets[slots + 1] - offsets[slots]
         ids = np.frombuffer(self.ids, ID_TYPE)[ranges(offsets[slots], sizes)]
         starts, lengths = offsets_of(sizes)[words.index], sizes[words.index]
         return ids[ranges(starts, lengths)], words.totals(lengths)
 
-    def _slots(self, words: pa.Array) -> np.ndarray:
-        if self.words.nbytes + len(self.ids) + len(self.offsets) > MAX_CACHE_BYTES:
+    def _find_or_add(self, words: pa.Array) -> np.ndarray:
+        held = (self.keys, self.slots, self.checks, self.offsets, self.ids)
+        if sum(memoryview(part).nbytes for part in held) > MAX_CACHE_BYTES:
             self._clear()
-        places = pc.index_in(self.words, value_set=words)
-        slots = np.full(len(words), -1)
-        slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        new = np.flatnonzero(slots < 0)
-        slots[new] = len(self.words) + np.arange(len(new))
-        if len(new):
-            self._add(words.take(new))
+        digests = map(xxh3_128_digest, words.cast(pa.binary()).to_numpy(zero_copy_only=False))
+        keys, checks = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+        order = np.argsort(keys)
+        places = np.searchsorted(self.keys, keys[order])
+        slots = np.empty(len(words), np.intp)
+        slots[order] = self.slots.take(places, mode="clip")
+
+        is_new = (np.frombuffer(self.checks, np.int64)[slots] != checks)[order]
+        if is_new.any():
+            new, places = order[is_new], places[is_new]
+            slots[new] = len(self.keys) + np.arange(len(new))
+            self._append_ids(words.take(new))
+            self.checks += checks[new].tobytes()
+            self.keys = np.insert(self.keys, places, keys[new])
+            self.slots = np.insert(self.slots, places, slots[new])
         return slots
 
-    def _add(self, words: pa.Array) -> None:
+    def _append_ids(self, words: pa.Array) -> None:
         for first in range(0, len(words), WORDS_PER_CALL):
             portion = words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             ids, sizes = self._encode_words(portion)
             self.offsets += (len(self.ids) // ID_TYPE.itemsize + offsets_of(sizes)[1:]).tobytes()
             self.ids += ids.tobytes()
-        self.words = pa.chunked_array([*self.words.chunks, words.cast(pa.string())])
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words as one text, or singly if the separator's id cannot tell them apart."""
         ids = self._ids(SEPARATOR.join([*words, ""]))
-        ends = np.flatnonzero(np.isin(ids, self.separator))
-        if len(ends) == len(words):
-            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        is_end = (ids == self.separator[:, None]).any(axis=0)
+        if is_end.sum() == len(words):
+            return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
         each = [self._ids(word) for word in words]
         return np.concatenate(each), np.array([len(part) for part in each])
 
@@ -114,7 +124,10 @@ class _WordCache:
         return np.array(encoded.ids, ID_TYPE)
 
     def _clear(self) -> None:
-        self.words = pa.chunked_array([pa.array([""])])
+        """Hold only the empty word, which has no ids."""
+        key, check = np.frombuffer(xxh3_128_digest(b""), np.int64)
+        self.keys, self.slots = np.array([key]), np.zeros(1, np.int32)
+        self.checks = bytearray(check.tobytes())
         self.ids, self.offsets = bytearray(), bytearray(np.zeros(2, np.int64).tobytes())
 
 

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from citeweave.llm import queries, tokens
+from citeweave.llm.batches import Words
 from citeweave.llm.grammar import Grammar, _sort_with_places
 from citeweave.llm.packing import Packer
 from citeweave.llm.token_shards import TokenStore
@@ -59,6 +60,24 @@ def test_a_full_word_cache_starts_afresh(encoder, plain_ids, monkeypatch):
         assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
 
 
+def test_a_cached_word_is_not_encoded_again(encoder, plain_ids, monkeypatch):
+    cache, encoded = tokens._WordCache(Tokenizer.from_file(encoder.path)), []
+    original = cache._encode_words
+    monkeypatch.setattr(cache, "_encode_words", lambda new: encoded.extend(new) or original(new))
+    texts = [prose(seed % 5, 2_000) for seed in range(8)]
+    for text in texts:
+        assert cache.encode(Words.split(pa.array([text])))[0].tolist() == plain_ids(text)[:-1]
+    assert sorted(encoded) == sorted({word for text in texts for word in text.split()})
+
+
+def test_words_whose_hashes_share_a_half_keep_their_ids(encoder, plain_ids, monkeypatch):
+    digest = tokens.xxh3_128_digest
+    monkeypatch.setattr(tokens, "xxh3_128_digest", lambda word: bytes(8) + digest(word)[8:])
+    cache = tokens._WordCache(Tokenizer.from_file(encoder.path))
+    for text in (prose(seed % 2, 50) for seed in range(4)):
+        assert cache.encode(Words.split(pa.array([text])))[0].tolist() == plain_ids(text)[:-1]
+
+
 def test_a_vocabulary_that_keeps_spaces_encodes_whole_texts():
     path = vocabulary_file("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="white space"):
