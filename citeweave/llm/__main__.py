@@ -14,6 +14,7 @@ COMMANDS = (
     queries.personal_data,
     queries.benchmark_contamination,
     queries.toxicity_scores,
+    queries.rendered_chats,
     queries.packed_sequences,
 )
 

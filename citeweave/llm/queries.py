@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm import url_filter
+from citeweave.llm import chat, url_filter
 from citeweave.llm.decontamination import SpacedSeeds
 from citeweave.llm.embedding_dedup import EmbeddingDedup
 from citeweave.llm.packing import Packer
@@ -111,6 +111,18 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def rendered_chats(spark: SparkSession, sf_dir: str, *, page_turns: int = 1024) -> DataFrame:
+    """Rebuild the conversations of ``chat_events`` and render them with their loss spans.
+
+    A row holds one page of ``page_turns`` turn numbers, so no conversation is too long for a task.
+    Events without a turn number are on page 0.
+    """
+    if page_turns < 1:
+        raise ValueError("a page must hold at least one turn")
+    messages = chat.fold_events(read_table(spark, sf_dir, "chat_events"))
+    return chat.render(messages, page=F.expr(f"coalesce(turn div {page_turns}, 0)"))
+
+
 def packed_sequences(
     spark: SparkSession, sf_dir: str, *, vocabulary: str = VOCABULARY
 ) -> DataFrame:

@@ -17,6 +17,9 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<double>, label int",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "chat_events": (
+        "conv_id bigint, seq bigint, turn bigint, event string, role string, text string"
+    ),
 }
 
 BROADCAST_ROWS = "spark.citeweave.broadcastRows"

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from citeweave.llm import chat
+from citeweave.llm import chat, queries
 from citeweave.sources.tables import small_table
 from tests.llm.support import LONG_TEXT, runs_python, with_clashing_columns
 
@@ -89,5 +89,21 @@ def test_pages_of_a_long_conversation_add_up_to_the_whole(spark):
     assert "".join(page.text for page in pages) == render(spark, messages).first().text
 
 
+def test_a_stored_log_is_rendered_in_pages(spark, tmp_path):
+    events = [
+        (1, 0, None, "message", "system", "Be brief."),
+        (1, 1, 1, "message", "user", "Hi"),
+        (1, 2, 2, "message", "assistant", "A draft"),
+        (1, 3, 2, "regenerate", None, "Hel"),
+        (1, 4, 2, "delta", None, "lo"),
+    ]
+    small_table(spark, events, EVENTS).write.parquet(f"{tmp_path}/chat_events.parquet")
+    pages = queries.rendered_chats(spark, str(tmp_path), page_turns=2)
+    assert dict(pages.select("page", chat.parse("text")).collect()) == {
+        0: [("system", "Be brief."), ("user", "Hi")],
+        1: [("assistant", "Hello")],
+    }
+
+
 def test_no_events(spark):
     assert chat.render(fold(spark, [])).collect() == []
