@@ -1,6 +1,7 @@
 """Near-duplicate texts by SimHash (Charikar, 2002) and pigeonhole blocks (Manku et al., 2007)."""
 
 import itertools
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +14,11 @@ from citeweave.llm import buckets
 from citeweave.llm.batches import Batches, of_text
 from citeweave.llm.tables import lookup, without_ids
 from citeweave.operators.windows import first_rows
+from citeweave.runtime.sizes import task_count
 from citeweave.runtime.workspace import materialize
 
 SEED = 42
+LINKS = "id bigint, root bigint"
 
 # Row v holds the eight bits of the byte v.
 BYTE_BITS = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
@@ -29,14 +32,19 @@ class SimHash:
     A fingerprint is cut into ``blocks`` blocks. Close fingerprints differ in at most
     ``max_distance`` of them, so they agree in some choice of the others, and joining on every such
     choice misses no link. Six blocks give 20 keys of about 32 bits, which keeps chance meetings
-    rare among billions of texts. Equal fingerprints are searched as one. ``blocks`` and
-    ``part_rows`` divide the work and do not affect the result.
+    rare among billions of texts. Equal fingerprints are searched as one.
+
+    A bucket is verified in tiles, for which it is cut into parts of ``part_rows``. The near copies
+    of one text can fill a bucket of over ``max_parts`` parts. Those are verified by flipping bits,
+    at a fixed cost each, so the work stays linear however large a bucket is. ``blocks`` and these
+    two limits divide the work and do not affect the result.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
     blocks: int = 6
     part_rows: int = 4096
+    max_parts: int = 64
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 <= self.max_distance < self.blocks <= 64:
@@ -66,12 +74,8 @@ class SimHash:
         distinct = materialize(
             prints.groupBy("fingerprint").agg(F.expr("min(doc_id) id"), F.expr("count(*) copies"))
         )
-        keys = F.explode(F.array(*self._block_keys()))
-        members = distinct.select("id", "fingerprint", keys.alias("bucket"))
-        crowds = buckets.shared_buckets(members, self.part_rows)
-        links = buckets.map_tiles(crowds, self._link_tiles, "id bigint, root bigint")
         grouped = materialize(
-            distinct.join(buckets.components(links), "id", "left")
+            distinct.join(buckets.components(self.links(distinct)), "id", "left")
             .where("copies > 1 OR component_id IS NOT NULL")
             .selectExpr("fingerprint", "coalesce(component_id, id) AS component_id")
         )
@@ -82,6 +86,19 @@ class SimHash:
             .select("doc_id", "fingerprint", "component_id", "kept", "n_rows")
         )
 
+    def links(self, distinct: DataFrame) -> DataFrame:
+        """Enough ``id, root`` pairs to connect the groups of ``id, fingerprint`` rows.
+
+        Both columns must be unique and not null. A root may lie several links away from its id.
+        """
+        keys = F.explode(F.array(*self._block_keys()))
+        members = distinct.select("id", "fingerprint", keys.alias("bucket"))
+        met = buckets.shared_buckets(members, self.part_rows)
+        is_crowded = F.col("partners") > self.max_parts
+        tiled = buckets.map_tiles(met.where(~is_crowded), self._link_tiles, LINKS)
+        crowds = materialize(met.where(is_crowded).select("id", "fingerprint").distinct())
+        return tiled if crowds.isEmpty() else tiled.union(self._link_crowds(crowds))
+
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """One whole row of each group's smallest id, and the rows without an id."""
         groups = self.groups(documents)
@@ -113,9 +130,22 @@ class SimHash:
         edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
         masks = [(1 << high) - (1 << low) for low, high in itertools.pairwise(edges)]
         choices = itertools.combinations(masks, self.blocks - self.max_distance)
-        signed = np.array([sum(choice) for choice in choices], np.uint64).view(np.int64)
+        signed = _signed(map(sum, choices))
         return [F.expr(f"xxhash64({mask}L, fingerprint & {mask}L)") for mask in signed]
 
+    def _link_crowds(self, crowds: DataFrame) -> DataFrame:
+        """Link the fingerprints that meet at a midpoint, when each flips its share of the bits.
+
+        One that gets there with the smaller share is close to all that get there, and is their
+        root. No midpoint is a hot key, as only so many distinct fingerprints lie around it.
+        """
+        share, rows = self.max_distance // 2, crowds.repartition(task_count(crowds), "id")
+        roots = rows.select("id", _midpoints(share)).groupBy("midpoint").agg(F.expr("min(id) root"))
+        reached = rows.select("id", _midpoints(self.max_distance - share))
+        # The planner does not see how many rows the flips make, and might broadcast them.
+        pairs = reached.join(roots.hint("merge"), "midpoint")
+        return pairs.where("id <> root").select("id", "root")
+
     def _link_tiles(self, tiles: pa.RecordBatch) -> Batches:
         ids = tiles["id"].to_numpy().astype(np.int64)
         prints = tiles["fingerprint"].to_numpy().view(np.uint64)
@@ -125,3 +155,16 @@ class SimHash:
 
         roots = ids[buckets.first_reachable(len(ids), buckets.close_pairs(tiles, are_close))]
         yield pa.record_batch({"id": ids[roots != ids], "root": roots[roots != ids]})
+
+
+def _midpoints(flips: int) -> Column:
+    """One row for each way to flip at most that many bits of the ``fingerprint``."""
+    choices = (bits for n in range(flips + 1) for bits in itertools.combinations(range(64), n))
+    masks = _signed(sum(1 << bit for bit in bits) for bits in choices)
+    listed = F.split(F.lit(",".join(map(str, masks))), ",").cast("array<bigint>")
+    flipped = F.transform(listed, lambda mask: mask.bitwiseXOR(F.col("fingerprint")))
+    return F.explode(flipped).alias("midpoint")
+
+
+def _signed(masks: Iterable[int]) -> np.ndarray:
+    return np.fromiter(masks, np.uint64).view(np.int64)

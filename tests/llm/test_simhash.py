@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from citeweave.llm import buckets, queries
 from citeweave.llm.simhash import SimHash
+from citeweave.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, components, documents, prose, sample_rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -57,6 +58,45 @@ def test_chains_and_crowded_buckets_lose_no_link(spark, distance, blocks):
     assert dict(found.collect()) == groups_by_brute_force(prints, distance)
 
 
+def scattered(count, bits, flips):
+    """Distinct fingerprints that each have ``flips`` of their highest ``bits`` set."""
+    rng, found = random.Random(0), set()
+    while len(found) < count:
+        found.add(sum(1 << bit for bit in rng.sample(range(64 - bits, 64), flips)))
+    return sorted(found)
+
+
+def fingerprint_table(spark, prints):
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    return small_table(spark, enumerate(signed), "id bigint, fingerprint bigint")
+
+
+@pytest.mark.parametrize(("distance", "max_parts"), [(3, 0), (3, 2), (2, 1)])
+def test_flipping_bits_in_crowds_gives_the_same_groups(spark, distance, max_parts):
+    prints = [*scattered(70, 30, 4), *scattered(70, 30, 5)]
+    search = SimHash(max_distance=distance, part_rows=4, max_parts=max_parts)
+    links = search.links(fingerprint_table(spark, prints)).collect()
+    if max_parts == 0:
+        assert all((prints[a] ^ prints[b]).bit_count() <= distance for a, b in links)
+    expected = groups_by_brute_force(dict(enumerate(prints)), distance)
+    assert components(range(140), links) == expected and 1 < len(set(expected.values())) < 140
+
+
+def test_a_bucket_with_too_many_parts_is_not_tiled(spark, monkeypatch):
+    tiled, map_tiles = [], buckets.map_tiles
+
+    def recording(members, *others):
+        tiled.extend(members.collect())
+        return map_tiles(members, *others)
+
+    monkeypatch.setattr(buckets, "map_tiles", recording)
+    texts = [*drifting_copies(1, 120), *drifting_copies(2, 6)]
+    found = SimHash(part_rows=3, max_parts=2).groups(documents(spark, enumerate(texts)))
+    expected = groups_by_brute_force(dict(enumerate(map(fingerprint, texts))), 3)
+    assert dict(found.select("doc_id", "component_id").collect()) == expected
+    assert max(row.partners for row in tiled) == 2
+
+
 def test_odd_rows(spark):
     found = {row.doc_id: row for row in SimHash().groups(documents(spark, ODD_ROWS)).collect()}
     assert found.keys() == {doc_id for doc_id, _ in ODD_ROWS} - {None}
