@@ -66,9 +66,10 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the texts of at most ``sample_size`` ids with a ``doc_id, toxic`` label.
 
-        The sample is chosen by the ids' hashes. Labels other than 0 and 1 are ignored, and an id
-        with both is toxic. Copies of a toxic text count once. Without toxic examples the model
-        finds nothing toxic.
+        The sample is chosen by the ids' hashes, and its texts are fetched in one scan. Labels other
+        than 0 and 1 are ignored, and an id with both is toxic. Copies of a toxic text count once.
+        Where repeated ids hold over ``sample_size`` toxic texts, the weights are fitted on that
+        many, also chosen by hash. Without toxic examples the model finds nothing toxic.
         """
         sample = materialize(
             labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -77,12 +78,14 @@ class ToxicityModel:
             .orderBy(F.xxhash64("doc_id"))
             .limit(sample_size)
         )
-        examples = documents.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
+        labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+        examples = materialize(labelled.select(whole_text(), "toxic"))
         clean_uses = _candidate_cues(examples, max_cues)
         cues = list(clean_uses)
         bag = of_text(functools.partial(_cue_uses, cues=cues), BAG)
         bags = examples.where("toxic").select(F.xxhash64("text").alias("content"), bag.alias("bag"))
-        bags = bags.distinct().toArrow().sort_by("content")["bag"].combine_chunks()
+        chosen = bags.distinct().orderBy("content").limit(sample_size)
+        bags = chosen.toArrow()["bag"].combine_chunks()
         clean_documents = examples.where("NOT toxic").count()
         weights, leak = _share_blame(bags, list(clean_uses.values()), clean_documents, steps)
         return cls({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight}, leak)

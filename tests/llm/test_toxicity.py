@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-from citeweave.llm import queries
+from citeweave.llm import queries, toxicity
 from citeweave.llm.toxicity import ToxicityModel
 from citeweave.sources.tables import small_table
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, sample_rows
@@ -56,6 +56,35 @@ def test_odd_rows_stay_and_an_insult_at_the_very_end_counts(spark, model):
     assert kept.columns == rows.columns and kept.count() == len(ODD_ROWS)
 
 
+def test_one_id_with_many_texts_cannot_outgrow_the_sample(spark, monkeypatch):
+    sizes, share_blame = [], toxicity._share_blame
+
+    def recording(bags, *others):
+        sizes.append(len(bags))
+        return share_blame(bags, *others)
+
+    monkeypatch.setattr(toxicity, "_share_blame", recording)
+    rows = [(i % 2, insulting(i) if i % 2 else f"{prose(i, 80)} You too!") for i in range(400)]
+    known = labels(spark, [(0, 0), (1, 1)])
+    model = ToxicityModel.fit(documents(spark, rows), known, sample_size=50)
+    unseen = documents(spark, [(0, prose(900, 80)), (1, insulting(901))])
+    assert sizes == [50] and [row.doc_id for row in model.remove_toxic(unseen).collect()] == [0]
+
+
+def test_fitting_reads_the_corpus_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows = documents(spark, [(i, insulting(i) if i % 2 else prose(i, 80)) for i in range(40)])
+    known = labels(spark, [(i, i % 2) for i in range(30)])
+    assert ToxicityModel.fit(rows.mapInArrow(counting, rows.schema), known).weights
+    assert rows_read.value == 40
+
+
 def test_held_out_sample_labels(spark, medium_dir):
     found = {row.doc_id: row for row in queries.toxicity_scores(spark, medium_dir).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 4 == 2) for key, row in found.items())
