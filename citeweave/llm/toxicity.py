@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from citeweave.llm.batches import (
     Batches,
@@ -29,7 +30,7 @@ from citeweave.llm.batches import (
     offsets_of,
     text_batches,
 )
-from citeweave.llm.tables import whole_text
+from citeweave.llm.tables import lookup, whole_text
 from citeweave.runtime.workspace import materialize
 
 # A word is followed by a space and cut to these lengths, so its longest cue is the word itself.
@@ -42,6 +43,10 @@ MIN_TOXIC_DOCUMENTS, MIN_LIFT = 3, 4
 ASSUMED_CLEAN_USES, DISCOUNT = 1.0, 0.2
 MIN_LEAK = 1e-6
 
+# Near copies are recognised by this many min-hashes of their runs of this many words.
+MIN_HASHES, SHINGLE_WORDS = 15, 3
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 OTHER_PUNCTUATION = "¡¿«»‘’“”„–—…"
 BAG = "array<struct<cue: int, uses: int>>"
@@ -67,9 +72,10 @@ class ToxicityModel:
         """Learn from the texts of at most ``sample_size`` ids with a ``doc_id, toxic`` label.
 
         The sample is chosen by the ids' hashes, and its texts are fetched in one scan. Labels other
-        than 0 and 1 are ignored, and an id with both is toxic. Copies of a toxic text count once.
-        Where repeated ids hold over ``sample_size`` toxic texts, the weights are fitted on that
-        many, also chosen by hash. Without toxic examples the model finds nothing toxic.
+        than 0 and 1 are ignored, and an id with both is toxic. Under each label, copies of a text
+        count once, and near copies together count about once. Where repeated ids hold over
+        ``sample_size`` toxic texts, the weights are fitted on that many, also chosen by hash.
+        Without toxic examples the model finds nothing toxic.
         """
         sample = materialize(
             labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -79,15 +85,16 @@ class ToxicityModel:
             .limit(sample_size)
         )
         labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        examples = materialize(labelled.select(whole_text(), "toxic"))
+        row = F.monotonically_increasing_id().alias("row")
+        examples = _distinct_texts(materialize(labelled.select(row, whole_text(), "toxic")))
         clean_uses = _candidate_cues(examples, max_cues)
         cues = list(clean_uses)
         bag = of_text(functools.partial(_cue_uses, cues=cues), BAG)
-        bags = examples.where("toxic").select(F.xxhash64("text").alias("content"), bag.alias("bag"))
-        chosen = bags.distinct().orderBy("content").limit(sample_size)
-        bags = chosen.toArrow()["bag"].combine_chunks()
-        clean_documents = examples.where("NOT toxic").count()
-        weights, leak = _share_blame(bags, list(clean_uses.values()), clean_documents, steps)
+        toxic = examples.where("toxic").select("content", "share", bag.alias("bag"))
+        chosen = materialize(toxic).orderBy("content").limit(sample_size).toArrow()
+        bags, shares = chosen["bag"].combine_chunks(), chosen["share"].to_numpy()
+        clean_texts = examples.where("NOT toxic").agg(F.sum("share")).first()[0] or 0
+        weights, leak = _share_blame(bags, shares, list(clean_uses.values()), clean_texts, steps)
         return cls({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight}, leak)
 
     def assess(self, sentence_threshold: float = 0.3) -> Column:
@@ -133,11 +140,33 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([scores, located], ["score", "sentences"])
 
 
-def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, int]:
+def _distinct_texts(examples: DataFrame) -> DataFrame:
+    """One stored ``row`` per text and label, with its ``content`` hash and its ``share`` of a vote.
+
+    A text has 1/n of a vote if most of its min-hashes are each held by n texts. Otherwise the words
+    of one much-copied text would make those of all others look rare.
+    """
+    sketch = of_text(_min_hashes, "array<bigint>").alias("sketch")
+    sketches = materialize(
+        examples.select("row", "toxic", F.xxhash64("text").alias("content"), sketch)
+        .groupBy("content", "toxic", "sketch")
+        .agg(F.min("row").alias("row"))
+    )
+    entries = sketches.selectExpr("row", "content", "toxic", "explode(sketch) AS min_hash")
+    holders = materialize(entries.groupBy("toxic", "min_hash").count().where("count > 1"))
+    shares = (
+        lookup(entries, holders, ["toxic", "min_hash"], "left")
+        .groupBy("row", "content")
+        .agg(F.expr("1 / median(coalesce(count, 1)) AS share"))
+    )
+    return lookup(examples, materialize(shares), ["row"])
+
+
+def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     """The cues that are most over-represented in toxic texts, with their uses in clean ones."""
     counts = ("toxic_documents", "toxic_uses", "clean_uses")
     sums = [F.sum(count).alias(count) for count in counts]
-    schema = "word string, " + ", ".join(f"{count} bigint" for count in counts)
+    schema = "word string, " + ", ".join(f"{count} double" for count in counts)
     words = materialize(map_batches(examples, _count_words, schema).groupBy("word").agg(*sums))
     _, toxic_words, clean_words = words.agg(*sums).first()
     if not toxic_words:
@@ -148,24 +177,25 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, int]:
         .groupBy("cue")
         .agg(*sums)
         .withColumn("lift", F.expr(f"toxic_uses / (clean_uses + 1) * {clean_words / toxic_words}D"))
-        .where(f"toxic_documents >= {MIN_TOXIC_DOCUMENTS} AND lift >= {MIN_LIFT}")
+        .where(f"round(toxic_documents, 6) >= {MIN_TOXIC_DOCUMENTS} AND lift >= {MIN_LIFT}")
         .orderBy(F.expr("toxic_documents * ln(lift)").desc(), "cue")
     )
     return {row.cue: row.clean_uses for row in ranked.take(max_cues)}
 
 
 def _share_blame(
-    bags: pa.Array, clean_uses: list[int], clean_documents: int, steps: int
+    bags: pa.Array, shares: np.ndarray, clean_uses: list[float], clean_texts: float, steps: int
 ) -> tuple[np.ndarray, float]:
     """Fit the noisy-or to the cue counts of toxic documents. Clean ones enter by their totals."""
     cues, uses = (field.to_numpy().astype(np.intp) for field in bags.flatten().flatten())
     owners = bags.value_parent_indices().to_numpy()
-    exposure = np.bincount(cues, uses, len(clean_uses)) + clean_uses + ASSUMED_CLEAN_USES
+    toxic_uses = np.bincount(cues, uses * shares[owners], len(clean_uses))
+    exposure = toxic_uses + clean_uses + ASSUMED_CLEAN_USES
     weights, leak = 0.1 * (1 - clean_uses / exposure), 0.1
     for step in range(steps):
         hazards = leak + np.bincount(owners, uses * weights[cues], len(bags))
-        blame = -1 / np.expm1(-hazards)
-        leak = max(MIN_LEAK, leak * blame.sum() / (len(bags) + clean_documents + 1))
+        blame = -shares / np.expm1(-hazards)
+        leak = max(MIN_LEAK, leak * blame.sum() / (shares.sum() + clean_texts + 1))
         blamed = weights * np.bincount(cues, uses * blame[owners], len(weights))
         # The discount sets in gradually, so that the best of several similar cues outlasts it.
         weights = np.maximum(blamed - DISCOUNT * min(1, 2 * step / steps), 0) / exposure
@@ -200,6 +230,26 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words(plain, words.index, words.offsets)
 
 
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """For each text, the least hash of its shingles under each of several hash functions."""
+    words = _plain_words(texts)
+    distinct = words.distinct.cast(pa.binary()).to_pylist()
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[words.index]
+    has_words = words.counts > 0
+    starts, shingles = words.offsets[:-1][has_words], hashes
+    for _ in range(SHINGLE_WORDS - 1):
+        before = np.roll(shingles, 1)
+        before[starts] = 0
+        shingles = before * ODD_MULTIPLIER + hashes
+    least = np.zeros((len(texts), MIN_HASHES), np.uint64)
+    for number in range(MIN_HASHES):
+        shingles ^= shingles >> 32
+        shingles *= ODD_MULTIPLIER
+        least[has_words, number] = np.minimum.reduceat(shingles, starts)
+        least[~has_words, number] = number
+    return as_lists(least.view(np.int64).ravel(), np.full(len(texts), MIN_HASHES))
+
+
 def _cues_of(words: pa.Array, cues: list[str]) -> np.ndarray:
     """For each word and cue length, the place of that cue in ``cues``, or -1."""
     known = pa.array(cues, pa.string())
@@ -225,10 +275,13 @@ def _count_words(batches: Batches) -> Batches:
         owners = words.owners
         in_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
         occurrences = {
-            "toxic_documents": count_pairs(owners[in_toxic], words.index[in_toxic])[1],
-            "toxic_uses": words.index[in_toxic],
-            "clean_uses": words.index[~in_toxic],
+            "toxic_documents": count_pairs(owners[in_toxic], words.index[in_toxic])[:2],
+            "toxic_uses": (owners[in_toxic], words.index[in_toxic]),
+            "clean_uses": (owners[~in_toxic], words.index[~in_toxic]),
+        }
+        shares, size = batch["share"].to_numpy(), len(words.distinct)
+        counts = {
+            name: np.bincount(found, shares[holders], size).astype(float)
+            for name, (holders, found) in occurrences.items()
         }
-        size = len(words.distinct)
-        counts = {name: np.bincount(found, minlength=size) for name, found in occurrences.items()}
         yield pa.record_batch({"word": words.distinct, **counts})

@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 
 import numpy as np
@@ -71,6 +72,22 @@ def test_one_id_with_many_texts_cannot_outgrow_the_sample(spark, monkeypatch):
     assert sizes == [50] and [row.doc_id for row in model.remove_toxic(unseen).collect()] == [0]
 
 
+@pytest.mark.parametrize("changed_words", [0, 60])
+def test_rare_insults_are_caught_when_a_third_of_the_labels_are_copies(spark, changed_words):
+    rng, original = random.Random(0), f"{prose(7_000, 3_000)} You {INSULTS[0]}!".split()
+    rows = [(i, insulting(i) if i % 20 == 0 else f"{prose(i, 80)} You too!") for i in range(300)]
+    # Made-up copies of one long text, with some of their words replaced at random.
+    for doc_id in range(300, 450):
+        places = rng.sample(range(3_000), changed_words)
+        changes = dict(zip(places, prose(doc_id, changed_words).split()))
+        rows.append((doc_id, " ".join(changes.get(at, word) for at, word in enumerate(original))))
+    known = labels(spark, [(i, int(i % 20 == 0 or i >= 300)) for i in range(450)])
+    model = ToxicityModel.fit(documents(spark, rows), known)
+    unseen = [(i, insulting(i) if i % 2 else prose(i, 300)) for i in range(1_000, 1_060)]
+    found = model.classify(documents(spark, unseen)).collect()
+    assert sorted(row.doc_id for row in found if row.predicted) == list(range(1_001, 1_060, 2))
+
+
 def test_fitting_reads_the_corpus_once(spark):
     rows_read = spark.sparkContext.accumulator(0)
 
