@@ -66,7 +66,6 @@ class ToxicityModel:
         documents: DataFrame,
         labels: DataFrame,
         sample_size: int = 100_000,
-        max_cues: int = 20_000,
         steps: int = 300,
     ) -> ToxicityModel:
         """Learn from the texts of at most ``sample_size`` ids with a ``doc_id, toxic`` label.
@@ -87,7 +86,7 @@ class ToxicityModel:
         labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         row = F.monotonically_increasing_id().alias("row")
         examples = _distinct_texts(materialize(labelled.select(row, whole_text(), "toxic")))
-        clean_uses = _candidate_cues(examples, max_cues)
+        clean_uses = _candidate_cues(examples)
         cues = list(clean_uses)
         bag = of_text(functools.partial(_cue_uses, cues=cues), BAG)
         toxic = examples.where("toxic").select("content", "share", bag.alias("bag"))
@@ -162,8 +161,8 @@ def _distinct_texts(examples: DataFrame) -> DataFrame:
     return lookup(examples, materialize(shares), ["row"])
 
 
-def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
-    """The cues that are most over-represented in toxic texts, with their uses in clean ones."""
+def _candidate_cues(examples: DataFrame) -> dict[str, float]:
+    """All cues that are over-represented in toxic texts, with their uses in clean ones."""
     counts = ("toxic_documents", "toxic_uses", "clean_uses")
     sums = [F.sum(count).alias(count) for count in counts]
     schema = "word string, " + ", ".join(f"{count} double" for count in counts)
@@ -172,15 +171,14 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     if not toxic_words:
         return {}
     cues = F.array(*(F.expr(f"left(word || ' ', {length})") for length in CUE_LENGTHS))
-    ranked = (
+    qualified = (
         words.withColumn("cue", F.explode(F.array_distinct(cues)))
         .groupBy("cue")
         .agg(*sums)
         .withColumn("lift", F.expr(f"toxic_uses / (clean_uses + 1) * {clean_words / toxic_words}D"))
         .where(f"round(toxic_documents, 6) >= {MIN_TOXIC_DOCUMENTS} AND lift >= {MIN_LIFT}")
-        .orderBy(F.expr("toxic_documents * ln(lift)").desc(), "cue")
     )
-    return {row.cue: row.clean_uses for row in ranked.take(max_cues)}
+    return dict(sorted(qualified.select("cue", "clean_uses").collect()))
 
 
 def _share_blame(

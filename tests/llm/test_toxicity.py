@@ -88,6 +88,18 @@ def test_rare_insults_are_caught_when_a_third_of_the_labels_are_copies(spark, ch
     assert sorted(row.doc_id for row in found if row.predicted) == list(range(1_001, 1_060, 2))
 
 
+def test_a_rare_insult_keeps_its_weight_among_very_many_cues(spark):
+    # Made-up jargon gives over 20,000 cues, each in more toxic texts than the insult is.
+    rng, jargon = random.Random(0), [f"{number:05}jargon" for number in range(6_000)]
+    toxic = [" ".join(rng.sample(jargon, len(jargon))) for _ in range(8)]
+    toxic += [insulting(3 * i) for i in range(5)]
+    texts = toxic + [f"{prose(i, 1_000)} You too!" for i in range(100, 200)]
+    known = labels(spark, [(i, int(i < len(toxic))) for i in range(len(texts))])
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), known)
+    unseen = documents(spark, [(0, prose(901, 80)), (1, insulting(900))])
+    assert [row.doc_id for row in model.remove_toxic(unseen).collect()] == [0]
+
+
 def test_fitting_reads_the_corpus_once(spark):
     rows_read = spark.sparkContext.accumulator(0)
 
