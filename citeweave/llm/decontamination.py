@@ -6,6 +6,7 @@ is a DataFrame expression, and the search never shuffles the training texts.
 """
 
 import itertools
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,8 @@ class SpacedSeeds:
 
     Up to ``substitutions`` of these words may differ; case, punctuation and spacing are ignored.
     The ``masks`` must catch every placement of the substitutions, so no overlap is missed. An item
-    shorter than the window must occur whole and unchanged, and one below ``min_words`` is ignored.
+    shorter than the window must occur whole: with at most one substitution if it has ``min_words``,
+    and otherwise unchanged. So an item of one word matches every text that holds that word.
 
     The benchmark's seeds are broadcast as a Bloom filter of at most ``filter_slots`` 64-bit rows,
     whatever its size. A slot per eight seeds lets about 4% of a corpus's seeds through to the join.
@@ -44,8 +46,8 @@ class SpacedSeeds:
     crowd_rows: int = 64
 
     def __post_init__(self) -> None:
-        if not self._shortest_mask <= self.min_words <= self.window <= 32:
-            raise ValueError("expected the shortest mask <= min_words <= window <= 32")
+        if not max(2, self._shortest_mask) <= self.min_words <= self.window <= 32:
+            raise ValueError("expected 2 and the shortest mask <= min_words <= window <= 32")
         for changed in itertools.combinations(range(self.window), self.substitutions):
             if not any(self._avoids(mask, changed) for mask in self.masks):
                 raise ValueError(f"no mask finds a window with substitutions at {changed}")
@@ -57,7 +59,8 @@ class SpacedSeeds:
         its alignment. Items with the same words are reported under their smallest ``item_id``. This
         lists a passage once for each item that shares it; ``matches`` does not.
         """
-        return _alignments(self._compared_windows(*self._hits_and_seeds(documents, benchmark)))
+        hits, known, _ = self._hits_and_seeds(documents, benchmark)
+        return _alignments(self._compared_windows(hits, known))
 
     def matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``doc_id, doc_start, width, item_id, item_start`` for each window that matches an item.
@@ -65,14 +68,15 @@ class SpacedSeeds:
         A window is credited to the smallest ``item_id`` and then place that it matches. Its cost
         does not grow with the number of items that share its words.
         """
-        hits, known = self._hits_and_seeds(documents, benchmark)
+        hits, known, widths = self._hits_and_seeds(documents, benchmark)
         crowded = materialize(known.groupBy("seed").count().where(f"count > {self.crowd_rows}"))
         if crowded.isEmpty():
             windows = self._compared_windows(hits, known)
         else:
             rare = materialize(lookup(known, crowded, ["seed"], "left_anti"))
             in_crowds = (lookup(side, crowded, ["seed"], "left_semi") for side in (hits, known))
-            windows = self._compared_windows(hits, rare).union(self._hashed_windows(*in_crowds))
+            hashed = self._hashed_windows(*in_crowds, widths)
+            windows = self._compared_windows(hits, rare).union(hashed)
         return _first_items(windows, "doc_id", "doc_start", "width")
 
     def report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -117,30 +121,53 @@ class SpacedSeeds:
         starts = range(self.window - len(mask) + 1)
         return any(all(start + at not in changed for at in _ones(mask)) for start in starts)
 
+    def _allowed(self, width: int) -> int:
+        """How many of ``width`` words may differ."""
+        if width == self.window:
+            return self.substitutions
+        return min(self.substitutions, 1) if width >= self.min_words else 0
+
+    def _seeding(self, widths: list[int]) -> list[tuple[str, str]]:
+        """The masks that windows of these widths need, each with where it applies in an item."""
+        seeding = [(mask, f"size(words) >= {self.window}") for mask in self.masks]
+        if any(self.min_words <= width < self.window for width in widths):
+            # One substitution spares either the even or the odd words at an item's start.
+            is_short = f"size(words) BETWEEN {self.min_words} AND {self.window - 1}"
+            seeding.append(("0".join("1" * (self.min_words // 2)), f"{is_short} AND place < 2"))
+        return seeding + [("1" * n, f"size(words) = {n}") for n in widths if n < self.min_words]
+
     def _hits_and_seeds(
         self, documents: DataFrame, benchmark: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The documents' seeds that pass the filter and all the benchmark's, stored in context."""
-        items = (
+    ) -> tuple[DataFrame, DataFrame, list[int]]:
+        """The documents' seeds that pass the filter and all the benchmark's, stored in context.
+
+        With them come the widths to look for: the window and the lengths of shorter items.
+        """
+        items = materialize(
             benchmark.select("item_id", _word_hashes())
-            .where(f"size(words) >= {self.min_words}")
+            .where("size(words) > 0")
             .groupBy("words")
             .agg(F.min("item_id").alias("item_id"))
         )
-        known = materialize(self._with_context(self._seeds(items), "item"))
+        short = items.selectExpr("size(words) AS width").where(f"width < {self.window}").distinct()
+        widths = [*sorted(row.width for row in short.collect()), self.window]
+        seeding = self._seeding(widths)
+        known = materialize(self._with_context(self._seeds(items, seeding), "item"))
         bloom = known.groupBy(self._slot).agg(F.expr(f"bit_or({FILTER_BITS}) AS bits"))
-        seeds = self._seeds(documents.select("doc_id", _word_hashes())).select("*", self._slot)
+        texts = documents.select("doc_id", _word_hashes())
+        seeds = self._seeds(texts, ((mask, "true") for mask, _ in seeding)).select("*", self._slot)
         passed = seeds.join(F.broadcast(bloom), "slot").where(f"({FILTER_BITS}) & ~bits = 0")
-        return materialize(self._with_context(passed, "doc")), known
+        return materialize(self._with_context(passed, "doc")), known, widths
 
-    def _seeds(self, texts: DataFrame) -> DataFrame:
-        """One row per word ``place`` and mask that fits there, with its hash as ``seed``."""
+    def _seeds(self, texts: DataFrame, seeding: Iterable[tuple[str, str]]) -> DataFrame:
+        """One row per word ``place`` and mask that applies there, with its hash as ``seed``."""
 
-        def seed(number: int, mask: str) -> str:
+        def seed(number: int, mask: str, applies: str) -> str:
             chosen = ", ".join(f"words[place + {at}]" for at in _ones(mask))
-            return f"if(place + {len(mask)} <= size(words), xxhash64({number}, {chosen}), NULL)"
+            fits = f"place + {len(mask)} <= size(words)"
+            return f"if({applies} AND {fits}, xxhash64({number}, {chosen}), NULL)"
 
-        seeds = ", ".join(itertools.starmap(seed, enumerate(self.masks)))
+        seeds = ", ".join(seed(number, *each) for number, each in enumerate(seeding))
         return (
             texts.selectExpr("*", "explode(sequence(0, size(words))) AS place")
             .selectExpr("*", f"explode(array({seeds})) AS seed")
@@ -165,6 +192,7 @@ class SpacedSeeds:
             for at in range(self._reach + self.window)
         )
         changed = "bit_count(shiftright(differences, step) & (shiftleft(1L, width) - 1))"
+        allowed = ", ".join(str(self._allowed(width)) for width in range(self.window + 1))
         return (
             lookup(hits, known, ["seed"])
             .withColumn("differences", F.expr(differences))
@@ -174,24 +202,26 @@ class SpacedSeeds:
             .withColumn("item_start", F.expr("item_start + step"))
             .where("doc_start BETWEEN 0 AND doc_words - width")
             .where("item_start BETWEEN 0 AND item_words - width")
-            .where(f"{changed} <= if(width = {self.window}, {self.substitutions}, 0)")
+            .where(f"{changed} <= array({allowed})[width]")
             .select(*MATCH)
         )
 
-    def _hashed_windows(self, hits: DataFrame, known: DataFrame) -> DataFrame:
+    def _hashed_windows(self, hits: DataFrame, known: DataFrame, widths: list[int]) -> DataFrame:
         """The matching windows around the hits, with the first item under each of their keys."""
         whole = f"width = least(item_words, {self.window})"
-        items = materialize(_first_items(self._window_keys(known, "item").where(whole), "key"))
-        return lookup(self._window_keys(hits, "doc"), items, ["key"]).select(*MATCH)
+        keys = self._window_keys(known, "item", widths).where(whole)
+        items = materialize(_first_items(keys, "key"))
+        return lookup(self._window_keys(hits, "doc", widths), items, ["key"]).select(*MATCH)
 
-    def _window_keys(self, seeds: DataFrame, side: str) -> DataFrame:
+    def _window_keys(self, seeds: DataFrame, side: str, widths: list[int]) -> DataFrame:
         """Hash the windows around the seeds, so that two match exactly if they share a ``key``.
 
-        There is a mask for each placement of the substitutions and each length of a short item.
+        There is a mask for each width and each placement of the substitutions that it allows.
         """
-        masks = [(width, 2**width - 1) for width in range(self.min_words, self.window)] + [
-            (self.window, 2**self.window - 1 - sum(2**at for at in changed))
-            for changed in itertools.combinations(range(self.window), self.substitutions)
+        masks = [
+            (width, 2**width - 1 - sum(2**at for at in changed))
+            for width in widths
+            for changed in itertools.combinations(range(width), self._allowed(width))
         ]
         listed = ", ".join(f"({width}, {mask}L)" for width, mask in masks)
         windows = seeds.selectExpr("*", f"explode(sequence(0, {self._reach})) AS step").selectExpr(

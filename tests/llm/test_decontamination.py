@@ -45,7 +45,7 @@ def matches_by_brute_force(texts, items):
     first = {}
     for (doc_id, text), (item_id, item) in itertools.product(enumerate(texts), enumerate(items)):
         text, item = words_of(text), words_of(item)
-        width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+        width, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 8))
         places = itertools.product(range(len(text) - width + 1), range(len(item) - width + 1))
         for at, place in places:
             if sum(a != b for a, b in zip(text[at : at + width], item[place:])) <= allowed:
@@ -62,6 +62,20 @@ def test_any_two_substitutions_are_caught_and_no_three(spark):
     assert [row.contaminated for row in sorted(report.collect())] == [len(c) < 3 for c in changes]
 
 
+@pytest.mark.parametrize("crowd_rows", [0, 64])
+def test_short_items_match_whole_and_from_eight_words_with_one_substitution(spark, crowd_rows):
+    # Made-up items that share no word, quoted with up to two words replaced.
+    items, texts, expected = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 13)}, [], []
+    for (size, item), count in itertools.product(items.items(), range(3)):
+        for changed in itertools.combinations(range(size), count):
+            quote = " ".join("other" if i in changed else word for i, word in enumerate(item))
+            texts += [quote, f"{prose(size, 9)} {quote} {prose(count, 9)}"]
+            expected += [size if count <= (size >= 8) else 0] * 2
+    known = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+    report = SpacedSeeds(crowd_rows=crowd_rows).report(documents(spark, enumerate(texts)), known)
+    assert [row.longest_overlap for row in sorted(report.collect())] == expected
+
+
 @pytest.mark.usefixtures("cluster_paths")
 def test_overlaps_match_brute_force_even_with_a_full_filter(spark):
     rng = random.Random(0)
@@ -81,7 +95,7 @@ def test_overlaps_match_brute_force_even_with_a_full_filter(spark):
 def test_windows_are_credited_to_their_first_item_however_crowded_their_seeds(spark, crowd_rows):
     rng, template = random.Random(1), prose(20, 11)
     items = [f"{template} {prose(seed, seed % 6)}" for seed in range(31, 40)]
-    items += [" ".join(rng.choices("ab", k=size)) for size in (8, 12, 13, 20)]
+    items += [" ".join(rng.choices("ab", k=size)) for size in (8, 12, 13, 20, 3, 7)]
     texts = [" ".join(rng.choices("ab", k=40)) for _ in range(5)] + items
     for seed in range(100, 130):
         quoted = [w if rng.random() < 0.85 else "other" for w in rng.choice(items).split()]
@@ -128,9 +142,10 @@ def test_odd_rows_and_short_items(spark):
     rows = documents(spark, [*ODD_ROWS, *quoting, (3, tiny), (4, f"x{short}")])
     search = SpacedSeeds()
     found = search.overlaps(rows, items).orderBy("doc_id").collect()
-    assert found == [(None, 1, 0, 0, 20), (1, 1, 150_000, 0, 20), (2, None, 1, 0, 9)]
+    assert found[:3] == [(None, 1, 0, 0, 20), (1, 1, 150_000, 0, 20), (2, None, 1, 0, 9)]
+    assert found[3:] == [(3, 3, 0, 0, 7), (4, None, 0, 0, 9)]
     kept = search.remove_contaminated(rows, items)
-    assert kept.columns == rows.columns and kept.count() == len(ODD_ROWS) + 3
+    assert kept.columns == rows.columns and kept.count() == len(ODD_ROWS) + 1
 
 
 def test_empty_tables(spark):
