@@ -59,11 +59,11 @@ def token_shards(
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page: by the site list where it applies, else by mined rules.
 
-    The rules learn from what the list alone blocks and lets through, and so extend it to URLs that
-    resemble the blocked ones, such as a site's mirror in another domain.
+    The rules learn only from the URLs that the list decides, and so extend it to URLs that resemble
+    the blocked ones, such as a site's mirror in another domain.
     """
     pages, listed = read_table(spark, sf_dir, "pages"), spark.sql(SITE_LIST)
-    mined = url_filter.RuleMiner().mine(url_filter.judge(pages, listed))
+    mined = url_filter.RuleMiner().mine(url_filter.judge(pages, listed).where("rule IS NOT NULL"))
     return url_filter.judge(pages, listed, mined).drop("url")
 
 

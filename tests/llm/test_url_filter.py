@@ -54,6 +54,21 @@ def test_sample_pages_follow_the_site_list(spark, medium_dir):
     assert not runs_python(result)
 
 
+def test_unlisted_mirrors_do_not_vote_against_the_rules_that_block_them(spark, tmp_path):
+    sites = {
+        "shop.example.com/en/casino": ("example.com/en/", "block"),
+        "www.example.com/en/news": ("www.example.com/en/", "allow"),
+        "mirror.test/en/casino": (None, "block"),
+        "mirror.test/en/news": (None, "allow"),
+    }
+    urls = [f"http://{site}/{number}" for site in sites for number in range(20)]
+    stored = pages(spark, enumerate(urls)).selectExpr("page_id", "url", "'' AS html")
+    stored.write.parquet(f"{tmp_path}/pages.parquet")
+    found = sorted(queries.url_verdicts(spark, str(tmp_path)).collect())
+    expected = [outcome for outcome in sites.values() for _ in range(20)]
+    assert [(row.rule, row.verdict) for row in found] == expected
+
+
 def test_odd_urls(spark):
     urls = [None, "", "example.com/en/", "://", "a://com", "a://com/", "a://xcom/", "a://x.com:80/"]
     urls += ["a://WWW.Example.COM/en/x?y#z", "a://a.www.example.com/en/", "a://example.com/EN/"]
