@@ -13,8 +13,8 @@ from citeweave.llm.batches import offsets_of
 # A rule takes the room of three symbols, so it pays from its fourth use.
 MIN_USES = 4
 
-# Replacing stops after a pass that shortens the sequence by less than this share.
-MIN_GAIN = 0.03
+# Takes the place of the right symbol of a replaced pair.
+GAP = -1
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -37,7 +37,7 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> Grammar:
-        """Replace frequent pairs by new symbols, again and again.
+        """Replace frequent pairs by new symbols, until no pair has ``MIN_USES`` uses.
 
         One pass replaces many different pairs. Where two overlap the more frequent one wins, as it
         would if they were replaced one at a time.
@@ -45,14 +45,12 @@ class Grammar:
         is_used = np.bincount(ids) > 0
         alphabet, sequence = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[ids]
         rules, lengths = np.empty(0, np.int64), np.ones(len(alphabet), np.int64)
-        while len(sequence) > MIN_USES:
-            before = len(sequence)
-            sequence, pairs = _replace_pairs(sequence, len(lengths))
+        left, right = np.arange(len(ids) - 1), np.arange(1, len(ids))
+        while len(left) >= MIN_USES:
+            left, right, pairs = _replace_pairs(sequence, left, right, len(lengths))
             rules = np.append(rules, pairs)
             lengths = np.append(lengths, lengths[pairs].sum(axis=1))
-            if before - len(sequence) < MIN_GAIN * before:
-                break
-        return cls(alphabet, rules, lengths, sequence)
+        return cls(alphabet, rules, lengths, sequence[sequence != GAP])
 
     def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``, expanding only the symbols that cover them."""
@@ -92,32 +90,56 @@ class Grammar:
         return offsets_of(self.lengths[self.sequence])
 
 
-def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shortened sequence, and the pair that each new symbol stands for."""
-    keys, places = _sort_with_places(sequence[:-1] * symbols + sequence[1:], symbols**2)
+def _replace_pairs(
+    sequence: np.ndarray, left: np.ndarray, right: np.ndarray, symbols: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass, in place, over the pairs whose symbols are at ``left`` and ``right``.
+
+    Returns both places of the pairs that are still open, and the pair that each new symbol stands
+    for. A rare pair stays rare whatever its symbols become part of, so no later pass looks at it.
+    """
+    keys, overlaps = sequence[left] * symbols + sequence[right], right[:-1] == left[1:]
+    doubled = _doubled_in_runs(keys, overlaps)
+    doubled_keys = keys[doubled]
+    keys, places = _sort_with_places(keys, symbols**2)
     starts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
-    counts = np.diff(starts, append=len(keys))
-    is_frequent = counts >= MIN_USES
+    keys, counts = keys[starts], np.diff(starts, append=len(keys))
+    disjoint = counts - np.bincount(np.searchsorted(keys, doubled_keys), minlength=len(keys))
+    is_frequent = disjoint >= MIN_USES
     places = places[np.repeat(is_frequent, counts)]
-    keys, counts = keys[starts[is_frequent]], counts[is_frequent]
+    keys, counts, disjoint = keys[is_frequent], counts[is_frequent], disjoint[is_frequent]
 
-    # Rank by count, then by a hash so that repeated passages are cut alike, then by the place's
-    # parity so that a run of one symbol is paired off.
+    # Rank by count, then by a hash so that repeated passages are cut alike. No two pairs share a
+    # rank, so the best one wins everywhere and every pass makes progress.
     tie_break = (keys.astype(np.uint64) * ODD_MULTIPLIER >> 49).astype(np.int64)
-    pair_rank = (np.minimum(counts, 2**15 - 1) << 16 | tie_break << 1).astype(np.int32)
-    rank = np.zeros(len(sequence) + 1, np.int32)
-    rank[1:][places] = np.repeat(pair_rank, counts)
-    rank[1::2] |= 1
-    beats_neighbours = (rank[1:-1] > rank[:-2]) & (rank[1:-1] > rank[2:])
+    pair_rank = np.empty(len(keys), np.int32)
+    pair_rank[np.argsort(disjoint << 15 | tie_break, kind="stable")] = np.arange(1, len(keys) + 1)
+    rank = np.zeros(len(left), np.int32)
+    rank[places] = np.repeat(pair_rank, counts)
+    is_open = rank > 0
+    rank[doubled] = 0
+    beats_neighbours = rank > 0
+    beats_neighbours[1:] &= ~overlaps | (rank[1:] > rank[:-1])
+    beats_neighbours[:-1] &= ~overlaps | (rank[:-1] > rank[1:])
 
     wins = np.flatnonzero(beats_neighbours[places])
     uses = np.diff(np.searchsorted(wins, offsets_of(counts)))
     pays = uses >= MIN_USES
     places = places[wins[np.repeat(pays, uses)]]
-    sequence[places] = np.repeat(symbols + np.arange(pays.sum()), uses[pays])
-    stays = np.ones(len(sequence), bool)
-    stays[1:][places] = False
-    return sequence[np.flatnonzero(stays)], np.column_stack(np.divmod(keys[pays], symbols))
+    sequence[left[places]] = np.repeat(symbols + np.arange(pays.sum()), uses[pays])
+    sequence[right[places]] = GAP
+    followed = places[np.append(overlaps, False)[places]]
+    left[followed + 1] = left[followed]
+    is_open[places] = False
+    still_open = np.flatnonzero(is_open)
+    return left[still_open], right[still_open], np.column_stack(np.divmod(keys[pays], symbols))
+
+
+def _doubled_in_runs(keys: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """Every second pair in each run of one symbol. The others pair the run off."""
+    repeats = np.flatnonzero(overlaps & (keys[1:] == keys[:-1])) + 1
+    firsts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
+    return repeats[(repeats - firsts) % 2 == 0]
 
 
 def _sort_with_places(keys: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarray]:

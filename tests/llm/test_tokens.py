@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from citeweave.llm import queries, tokens
 from citeweave.llm.batches import Words
-from citeweave.llm.grammar import Grammar, _sort_with_places
+from citeweave.llm.grammar import MIN_USES, Grammar, _sort_with_places
 from citeweave.llm.packing import Packer
 from citeweave.llm.token_shards import TokenStore
 from citeweave.llm.tokens import TextEncoder, vocabulary_file
@@ -105,6 +105,26 @@ def test_repeats_and_runs_shrink_to_nested_rules():
         assert (grammar.lengths[len(grammar.alphabet) :] == children).all()
 
 
+def test_a_repeated_passage_is_folded_whole_however_small_its_share():
+    passage, others = np.arange(500), np.split(np.arange(500, 100_500), 4)
+    ids = np.concatenate([part for other in others for part in (passage, other)])
+    grammar = Grammar.compress(ids)
+    assert len(grammar.sequence) == 100_000 + 4
+    assert grammar.decode().tolist() == ids.tolist()
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(0, 10**6), st.integers(1, 12), st.integers(0, 3_000))
+def test_no_pair_that_would_pay_is_left(seed, symbols, length):
+    ids = np.random.default_rng(seed).integers(0, symbols, length)
+    grammar, uses, ends = Grammar.compress(ids), Counter(), {}
+    for at, pair in enumerate(itertools.pairwise(grammar.sequence.tolist())):
+        if ends.get(pair) != at:
+            uses[pair], ends[pair] = uses[pair] + 1, at + 1
+    assert max(uses.values(), default=0) < MIN_USES
+    assert grammar.decode().tolist() == ids.tolist()
+
+
 def test_keys_too_wide_to_pack_are_sorted_too():
     keys, places = _sort_with_places(np.array([2**62, 5, 2**61]), 2**62 + 1)
     assert (keys.tolist(), places.tolist()) == ([5, 2**61, 2**62], [1, 2, 0])
