@@ -2,8 +2,9 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -41,6 +42,29 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The sizes of the shuffle files that a local session holds now."""
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in manager.localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes of all the shuffle files that a local session writes while ``action`` runs."""
+    before, seen = shuffle_files(spark), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.2).not_done:
+            seen |= shuffle_files(spark)
+    running.result()
+    seen |= shuffle_files(spark)
+    return sum(size for file, size in seen.items() if file not in before)
+
+
 def defined_by_sql(folder: str, name: str) -> pd.DataFrame:
     """The result of one of the library's SQL files."""
     return run_sql(folder, registry.sql(name)).to_pandas()
