@@ -2,37 +2,102 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from citeweave.graph.components import connected_components
 from citeweave.graph.structure import Graph
 from citeweave.operators.pairs import ENDS, attach_to_ends
+from citeweave.runtime.sizes import task_count
 from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import IterationState, materialize
+from citeweave.sources.tables import small_table
 
-STEPS_PER_CHECKPOINT = 6
-CHECKPOINTS_PER_COLLAPSE = 3
+FIRST_STEPS = 6
+STEPS_PER_PEELING = 2
+PEELINGS_PER_COLLAPSE = 3
 
 
-def core_numbers(graph: Graph) -> DataFrame:
+def core_numbers(graph: Graph, block_rows: int = 4_000_000) -> DataFrame:
     """``id, degree, core_number`` for every vertex, exactly.
 
     A vertex's bound starts at its degree and falls to the greatest k for which k neighbours have a
-    bound of at least k. That shortens a chain by only one link per step, so now and then whole
-    chains are lowered at once.
+    bound of at least k. A fall spreads by only one link per step, and its reach grows with the
+    graph. It spreads among equal bounds, so these are peeled in blocks of about ``block_rows``
+    edges and vertices at most, within which a fall is followed to its end at once. Where a bound
+    fills several blocks, whole chains are also lowered now and then.
     """
-    bounds, latest, before = graph.degrees.toDF("id", "bound"), IterationState(), -1
-    for checkpoint in itertools.count(1):
-        for _ in range(STEPS_PER_CHECKPOINT):
+    if block_rows < 1:
+        raise ValueError(f"a block must hold at least 1 row, got {block_rows}")
+    bounds = graph.degrees.toDF("id", "bound")
+    latest, latest_ends, latest_support = IterationState(), IterationState(), IterationState()
+    for peeling in itertools.count(1):
+        for _ in range(FIRST_STEPS if peeling == 1 else STEPS_PER_PEELING):
             bounds = _h_indices(graph, bounds)
         bounds = latest.store(bounds)
-        (after,) = bounds.agg(F.sum("bound")).first()
-        if after == before:
+        ends = latest_ends.store(attach_to_ends(graph.edges, bounds, graph.hubs))
+        support = latest_support.store(_support(ends))
+        # There are fewer different bounds than twice the square root of the number of edges.
+        levels = (
+            support.groupBy("bound")
+            .agg(F.expr(f"ceil(sum(1 + peers / 2) / {block_rows})"), F.expr("min(spare) AS spare"))
+            .where("spare < 0")
+            .drop("spare")
+            .collect()
+        )
+        if not levels:
             return graph.degrees.join(bounds.selectExpr("id", "int(bound) AS core_number"), "id")
-        before = after
-        if checkpoint % CHECKPOINTS_PER_COLLAPSE == 0:
-            bounds = _collapse_chains(graph, bounds)
+        unsettled = small_table(bounds.sparkSession, levels, "bound bigint, blocks bigint")
+        bounds = bounds.join(_peeled(ends, support, unsettled), "id", "left").selectExpr(
+            "id", "bound - coalesce(fall, 0) AS bound"
+        )
+        if peeling % PEELINGS_PER_COLLAPSE == 0 and any(blocks > 1 for _, blocks in levels):
+            bounds = _collapse_chains(graph, latest.store(bounds))
+
+
+def _support(ends: DataFrame) -> DataFrame:
+    """Per vertex, its ``peers`` of equal bound and how many neighbours its bound can ``spare``."""
+    both = "stack(2, src, bound_from, bound_to, dst, bound_to, bound_from) AS (id, bound, other)"
+    return (
+        ends.selectExpr(both)
+        .groupBy("id", "bound")
+        .agg(
+            F.expr("count_if(other >= bound) - bound AS spare"),
+            F.expr("count_if(other = bound) AS peers"),
+        )
+    )
+
+
+def _peeled(ends: DataFrame, support: DataFrame, levels: DataFrame) -> DataFrame:
+    """``id, fall`` of the vertices that lose their bound even if all outside their block stay."""
+
+    def peel(vertices: pa.Table, edges: pa.Table) -> pa.Table:
+        vertices = vertices.sort_by("id")
+        ids, spare = vertices["id"].to_numpy(), vertices["spare"].to_numpy().copy()
+        src, dst = (np.searchsorted(ids, edges[end].to_numpy()).astype(np.int32) for end in ENDS)
+        tails = np.concatenate([src, dst])
+        heads = np.concatenate([dst, src])[np.argsort(tails)]
+        degrees = np.bincount(tails, minlength=len(ids))
+        stops, falling = np.cumsum(degrees), np.flatnonzero(spare < 0)
+        while len(falling):
+            sizes = degrees[falling]
+            arcs = np.repeat(stops[falling] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            reached, losses = np.unique(heads[arcs], return_counts=True)
+            falling = reached[(spare[reached] >= 0) & (spare[reached] < losses)]
+            spare[reached] -= losses
+        return pa.table({"id": ids[spare < 0]})
+
+    def in_blocks(rows: DataFrame, *ids: str) -> GroupedData:
+        blocks = [F.expr(f"pmod(xxhash64({name}), blocks)") for name in ids]
+        placed = rows.join(F.broadcast(levels), "bound").where(blocks[0] == blocks[-1])
+        keyed = placed.select(*rows.columns, blocks[0].alias("block"))
+        return keyed.repartition(task_count(ends), "bound", "block").groupBy("bound", "block")
+
+    level_edges = ends.where("bound_from = bound_to").selectExpr(*ENDS, "bound_from AS bound")
+    paired = in_blocks(support.drop("peers"), "id").cogroup(in_blocks(level_edges, *ENDS))
+    return paired.applyInArrow(peel, "id bigint").withColumn("fall", F.lit(1))
 
 
 def _h_indices(graph: Graph, bounds: DataFrame) -> DataFrame:
