@@ -15,6 +15,9 @@ from citeweave.runtime.workspace import IterationState, materialize
 
 STEPS_PER_CHECKPOINT = 6
 
+# Below this degree one walk earns a large credit, so proportionally more of them are kept.
+SPARSE_DEGREE = 8
+
 
 def rooted_pagerank(
     pairs: DataFrame, graph: Graph, restart: float = 0.15, walks: int = 96, tolerance: float = 0.001
@@ -22,17 +25,20 @@ def rooted_pagerank(
     """The share of time that a walk restarting at ``src`` spends at ``dst``, per distinct pair.
 
     A pair's walks move as weighted crowds. A crowd divides evenly among as many neighbours as it
-    has walks, and crowds that meet merge. On chains and trees this is almost exact, and elsewhere a
-    pair costs about ``walks`` rows per step, whatever the degrees. A crowd is credited with its
-    chance of moving to ``dst``, which varies far less than whether it does.
+    has walks, and crowds that meet merge. A crowd is credited with its chance of moving to ``dst``,
+    which varies far less than whether it does.
+
+    A pair starts with ``walks`` walks, whose number falls as they restart. A crowd that is left
+    with a fraction of a walk goes on with that chance, and with that much more weight, which keeps
+    the estimate unbiased. A pair thus costs about ``walks / restart`` rows in all.
 
-    There is no fixed length: crowds stop once all of them together could add less than
+    Crowds also stop, at a hub or after many steps, once all of them together could add less than
     ``tolerance`` to the score.
     """
     if not (0 < restart < 1 and 0 < tolerance < 1) or walks < 1:
         raise ValueError("expected a restart and a tolerance between 0 and 1, and at least 1 walk")
-    hot = HotKeys.find(pairs, *ENDS, growth=walks) | graph.hubs
-    located = materialize(graph.with_degrees(distinct_pairs(pairs), hot))
+    frequent = HotKeys.find(pairs, *ENDS, growth=walks)
+    located = materialize(graph.with_degrees(distinct_pairs(pairs), frequent))
     credits = [located.selectExpr(*ENDS, "0D AS score")]
     crowds = located.where("least(degree_from, degree_to) > 0").selectExpr(
         *ENDS, "degree_to", "src AS id", "1D AS weight", f"if(src = dst, {restart}D, 0) AS score"
@@ -40,12 +46,11 @@ def rooted_pagerank(
     latest, steps = IterationState(), math.ceil(math.log(tolerance / 2, 1 - restart))
     for done in range(0, steps, STEPS_PER_CHECKPOINT):
         for step in range(done + 1, min(done + STEPS_PER_CHECKPOINT, steps) + 1):
-            crowds = _step(crowds, graph.neighbours, hot, walks, step, restart)
-        # Walks are reversible, so crowds with at most w per edge can add at most w per edge of dst.
-        matters = F.expr(f"per_edge * degree_to * {(1 - restart) ** step}D > {tolerance / 2}D")
+            crowds = _step(crowds, graph, frequent, walks, step, restart, tolerance)
         stored = latest.store(crowds)
-        credits.append(materialize(stored.groupBy(*ENDS).agg(F.sum("score").alias("score"))))
-        crowds = stored.where(matters).withColumn("score", F.lit(0.0))
+        earned = stored.where("score > 0").groupBy(*ENDS).agg(F.sum("score").alias("score"))
+        credits.append(materialize(earned))
+        crowds = stored.where("weight > 0")
         if crowds.isEmpty():
             break
     score = F.expr("least(sum(score), 1) AS score")
@@ -53,31 +58,85 @@ def rooted_pagerank(
 
 
 def _step(
-    crowds: DataFrame, neighbours: PackedSets, hot: HotKeys, walks: int, step: int, restart: float
+    crowds: DataFrame,
+    graph: Graph,
+    frequent: HotKeys,
+    walks: int,
+    step: int,
+    restart: float,
+    tolerance: float,
 ) -> DataFrame:
-    """Move every crowd on. At a hub it divides among shards first, weighted by their sizes."""
-
-    def divide(rows: DataFrame, choices: str, draw: Column) -> DataFrame:
-        ways = f"int(least({choices}, greatest(round(weight * {walks}), 1)))"
-        return (
-            rows.withColumns({"ways": F.expr(ways), "draw": draw})
-            .withColumn("way", F.expr("explode(sequence(0, ways - 1))"))
-            .withColumn("choice", F.expr(f"int((way + draw) / ways * {choices})"))
-            .withColumns({name: F.col(name) / F.col("ways") for name in ("weight", "score")})
+    """Move every crowd on, in one shuffle. Credits gather at ``src`` in a row without weight.
+
+    At a hub a crowd divides among shards first, weighted by their sizes.
+    """
+    left = (1 - restart) ** (step - 1)
+    # Walks are reversible, so a crowd with w per edge can add at most w per edge of dst.
+    matters = f"score > 0 OR size IS NULL OR degree_to * {left}D > size * {tolerance / 2}D"
+    ways = f"int(least(coalesce(shards, 1), greatest(rint(weight * {walks * left}D), 1)))"
+    addressed = (
+        (frequent | graph.hubs)
+        .lookup(crowds, graph.neighbours.large, "id", "left")
+        .where(matters)
+        .withColumns({"ways": F.expr(ways), "draw": _draw(step, "id", "weight")})
+        .withColumn("way", F.expr("explode(sequence(0, ways - 1))"))
+        .selectExpr(
+            *ENDS,
+            "degree_to",
+            "id",
+            "bigint((way + draw) / ways * coalesce(shards, 0)) AS shard",
+            "float(weight / ways) AS weight",
+            "score / ways AS score",
+        )
+    )
+    kept = f"least({left}D * greatest({SPARSE_DEGREE} / degree, 1), 1)"
+    credit = f"if(array_contains(members, dst), {restart * left * (1 - restart)}D * per_edge, 0)"
+    choice = "int((way + draw) / ways * size(members))"
+    return (
+        _with_neighbours(addressed, graph.neighbours, frequent)
+        .withColumn("per_edge", F.expr("weight * shards / degree"))
+        .withColumn("share", F.expr(f"per_edge * size(members) * {walks} * {kept}"))
+        .withColumns(
+            {
+                "score": F.expr(f"score + {credit}"),
+                "ways": F.expr("if(share < 1, share, least(rint(share), size(members)))"),
+                "draw": _draw(step, "id", "shard"),
+            }
         )
+        .withColumn("way", F.expr("explode(sequence(-1, int(ceil(ways - draw)) - 1))"))
+        .where("way >= 0 OR score > 0")
+        .selectExpr(
+            *ENDS,
+            "degree_to",
+            f"if(way < 0, src, members[least({choice}, size(members) - 1)]) AS id",
+            "float(if(way < 0, 0, per_edge * size(members) / ways)) AS weight",
+            "if(way < 0, score, 0) AS score",
+        )
+    )
+
 
-    sized = hot.lookup(crowds, neighbours.large, "id", "left")
-    addressed = divide(sized, "coalesce(shards, 1)", uniform(*ENDS, "id", F.expr(f"'{step}'")))
-    addressed = addressed.withColumn("slot", F.expr("if(shards IS NULL, id, choice)"))
-    credit = f"{restart * (1 - restart) ** step}D * per_edge"
-    arrived = (
-        hot.lookup(addressed, neighbours.chunks, ["slot", "id"])
-        .withColumn("per_edge", F.expr("weight / coalesce(size / shards, size(members))"))
-        .withColumn("weight", F.expr("per_edge * size(members)"))
-        .withColumn("score", F.expr(f"score + if(array_contains(members, dst), {credit}, 0)"))
+def _with_neighbours(crowds: DataFrame, neighbours: PackedSets, frequent: HotKeys) -> DataFrame:
+    """Merge each pair's crowds per ``id`` and ``shard``, and add that shard's members."""
+    # The crowds at a huge set are already spread over its shards.
+    hot = frequent - neighbours.huge
+    chunks = neighbours.chunks_with(neighbours.large, "left").selectExpr(
+        "id",
+        "if(sharded, slot, 0) AS shard",
+        "members",
+        "coalesce(size, size(members)) AS degree",
+        "coalesce(shards, 1) AS shards",
     )
-    moved = divide(arrived, "size(members)", uniform(*ENDS, "id", "slot", F.expr(f"'{step}'")))
-    return moved.groupBy(*ENDS, "degree_to", F.expr("members[choice] AS id")).agg(
-        *(F.sum(name).alias(name) for name in ("weight", "score")),
-        F.max("per_edge").alias("per_edge"),
+    keys = ["id", "shard"]
+    if hot.ids:
+        crowds = crowds.withColumn("salt", F.pmod(F.hash(*ENDS), hot.parts("id")))
+        keys.append("salt")
+    return (
+        crowds.repartition(*keys)
+        .groupBy(*keys, *ENDS, "degree_to")
+        .agg(*(F.sum(name).alias(name) for name in ("weight", "score")))
+        .join(hot.repeat(chunks, "id", "salt").hint("merge"), keys)
     )
+
+
+def _draw(step: int, *seeds: str) -> Column:
+    return uniform(*ENDS, *seeds, F.expr(f"'{step}'"))
