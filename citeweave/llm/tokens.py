@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 from dataclasses import dataclass
 
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-from citeweave.llm.batches import Words, offsets_of, ranges
+from citeweave.llm.batches import Words, kept_while_used, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 MAX_CACHE_BYTES = 96 * 2**20
@@ -131,7 +130,7 @@ class _WordCache:
         self.ids, self.offsets = bytearray(), bytearray(np.zeros(2, np.int64).tobytes())
 
 
-@functools.cache
+@kept_while_used
 def _tokenizer(path: str) -> Tokenizer:
     # A Spark task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -141,6 +140,6 @@ def _tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-@functools.lru_cache(maxsize=1)
+@kept_while_used
 def _word_cache(path: str) -> _WordCache:
     return _WordCache(_tokenizer(path))
