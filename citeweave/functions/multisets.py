@@ -49,17 +49,20 @@ def character_counts(text: ColumnOrName, *seeds: Column) -> Column:
     """Encode a text's code points for ``character_jaccard``; null for null or empty text.
 
     ``common`` and ``occasional`` are the bit planes of those characters' counts, and ``rare`` is
-    the ``multiset`` of the rest.
+    the ``multiset`` of the rest, of which there are ``rare_count``.
     """
 
     def encode(others: Column) -> Column:
-        rare = F.regexp_extract_all(others, F.lit(f"[^{OCCASIONAL_CHARACTERS}]"), 0)
-        return F.struct(
-            F.length(text).alias("length"),
-            _bit_planes(text, COMMON_CHARACTERS).alias("common"),
-            _bit_planes(others, OCCASIONAL_CHARACTERS).alias("occasional"),
-            multiset(rare, *seeds).alias("rare"),
-        )
+        def with_rare(rare: Column) -> Column:
+            return F.struct(
+                F.size(rare).alias("rare_count"),
+                _bit_planes(text, COMMON_CHARACTERS).alias("common"),
+                _bit_planes(others, OCCASIONAL_CHARACTERS).alias("occasional"),
+                multiset(rare, *seeds).alias("rare"),
+            )
+
+        pattern = F.lit(f"[^{OCCASIONAL_CHARACTERS}]")
+        return bind(F.regexp_extract_all(others, pattern, 0), with_rare)
 
     uncommon = F.regexp_replace(text, f"[{COMMON_CHARACTERS}]+", "")
     return F.when(F.octet_length(text) > 0, bind(uncommon, encode))
@@ -67,11 +70,16 @@ def character_counts(text: ColumnOrName, *seeds: Column) -> Column:
 
 def character_jaccard(left: str, right: str) -> Column:
     """Jaccard similarity of two texts encoded by ``character_counts``, given as SQL expressions."""
-    shared = overlap(f"{left}.rare", f"{right}.rare")
+    rare_counts = F.expr(f"bigint({left}.rare_count) + {right}.rare_count")
+    sums = overlap(f"{left}.rare", f"{right}.rare") * F.lit(2**32) + rare_counts
     for group in ("common", "occasional"):
-        shared += _sum_of_minima(f"{left}.{group}", f"{right}.{group}")
-    lengths = F.expr(f"bigint({left}.length) + {right}.length")
-    return bind(shared, lambda both: both / (lengths - both))
+        sums += _minima_and_totals(f"{left}.{group}", f"{right}.{group}")
+
+    def similarity(halves: Column) -> Column:
+        shared, lengths = F.shiftright(halves, 32), halves.bitwiseAND(2**32 - 1)
+        return shared / (lengths - shared)
+
+    return bind(sums, similarity)
 
 
 def _bit_planes(text: ColumnOrName, characters: str) -> Column:
@@ -93,11 +101,11 @@ def _bit_planes(text: ColumnOrName, characters: str) -> Column:
     return bind(F.transform(F.split(F.lit(characters), ""), count), planes)
 
 
-def _sum_of_minima(left: str, right: str) -> Column:
-    """Add up the smaller of each two counts, given as bit planes.
+def _minima_and_totals(left: str, right: str) -> Column:
+    """Add up the smaller of each two counts in a number's upper half, and both in its lower half.
 
-    The highest plane in which two counts differ tells which is ``greater``. Where that is the left
-    one, the bits that differ are flipped.
+    The counts are given as bit planes. The highest plane in which two of them differ tells which is
+    ``greater``. Where that is the left one, the bits that differ are flipped.
     """
     planes = f"""zip_with({left}, {right}, (a, b) ->
         struct(coalesce(a, 0) AS own, coalesce(a ^ b, a, b) AS differ))"""
@@ -106,8 +114,10 @@ def _sum_of_minima(left: str, right: str) -> Column:
             planes,
             0,
             (greater, plane) -> greater ^ ((greater ^ plane.own) & plane.differ),
-            greater -> aggregate(reverse(planes), 0, (above, plane) ->
-                shiftleft(above, 1) + bit_count(plane.own ^ (plane.differ & greater)))
+            greater -> aggregate(reverse(planes), 0L, (above, plane) ->
+                shiftleft(above, 1)
+                + shiftleft(bigint(bit_count(plane.own ^ (plane.differ & greater))), 32)
+                + (bit_count(plane.own) + bit_count(plane.own ^ plane.differ)))
         ))[0]"""
     )
 

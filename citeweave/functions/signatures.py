@@ -64,5 +64,19 @@ def admitted(items: ColumnOrName, item_marks: Column, words: Column) -> Column:
     return bind(F.size(words).cast("bigint"), passing)
 
 
+def weights_of(sent: str, members: str, weights: str) -> Column:
+    """The weights of the members that are ``sent``; null if all are 1, which takes no room."""
+    own = F.expr(f"transform({sent}, member -> {weights}[array_position({members}, member) - 1])")
+    return bind(own, lambda each: F.when(F.array_max(each) > 1, each))
+
+
+def weighted_overlap(sent: str, sent_weights: str, members: str, weights: str) -> Column:
+    """Add up the smaller weight of each item that is both ``sent`` and among the ``members``."""
+    held = f"coalesce(get({weights}, int(array_position({members}, item)) - 1), 0)"
+    weight = f"coalesce(get({sent_weights}, place), 1)"
+    smaller = f"transform({sent}, (item, place) -> least({weight}, {held}))"
+    return F.expr(f"coalesce(aggregate({smaller}, 0L, (overlap, shared) -> overlap + shared), 0)")
+
+
 def _place(item: Column, words: Column) -> Column:
     return F.pmod(item % WORD_MODULUS, words)

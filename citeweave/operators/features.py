@@ -52,12 +52,6 @@ FEATURE_SCHEMA = ", ".join(
 
 FIELDS = len(cleaning.TEXT_FIELDS)
 SALTS = ("_pair_salt", "_paper_salt")
-LIST_OVERLAP = """aggregate(
-    zip_with(members_from, weights_from, (member, weight) ->
-        least(weight, coalesce(get(weights_to, int(array_position(members_to, member)) - 1), 0))),
-    0L,
-    (overlap, shared) -> overlap + shared
-)"""
 
 
 @dataclass(frozen=True)
@@ -65,8 +59,9 @@ class PaperProfiles:
     """Each paper row's ``year``, and its encoded tokens and characters.
 
     ``items`` lists the tokens of each text field and then the rare characters of each. ``counts``
-    holds the fields' lengths and then their lists of bit planes, which lie between the ``starts``.
-    One flat array takes far fewer bytes in a shuffle than many short ones.
+    holds each field's number of rare characters and then the eight lists of bit planes. Each byte
+    of ``layout`` tells where one of those lists ends, as every further array or length would cost
+    each pair several bytes in a shuffle.
     """
 
     rows: DataFrame
@@ -93,9 +88,9 @@ class PaperProfiles:
                 "id",
                 "pub_year AS year",
                 "concat(tokens, transform(chars, c -> coalesce(c.rare, array()))) AS items",
-                f"concat(chars.length, flatten({planes})) AS counts",
-                f"aggregate({planes}, array({FIELDS + 1}S), (known, p) ->"
-                " array_append(known, smallint(element_at(known, -1) + size(p)))) AS starts",
+                f"concat(chars.rare_count, flatten({planes})) AS counts",
+                f"aggregate({planes}, 0L, (ends, p) -> shiftleft(ends, 8) + (ends & 255) + size(p))"
+                " AS layout",
             )
         )
         return cls(rows, HotKeys.find(papers, "id"), names)
@@ -120,21 +115,22 @@ class PaperProfiles:
         signed = visit(salted(pairs, "dst"), self._signatures(papers, keys), "dst", "left")
         asking = signed.withColumn("wanted", F.coalesce("signature_to", signatures.admit_all()))
         offering = papers.withColumn("items", F.flatten("items"))
-        carried = [*pairs.columns, *(f"{salt}_to" for salt in keys[1:])]
-        carried += ["year_from", "counts_from", "starts_from", "items_sent AS items_from"]
         offers = {}
-        for name in ("items",) if lists is None else ("items", "members"):
+        for name in ("items",) if lists is None else ("members", "items"):
             offering = offering.withColumn(f"{name}_marks", signatures.marks(name))
             offers[f"{name}_sent"] = signatures.admitted(
                 f"{name}_from", F.col(f"{name}_marks_from"), F.col("wanted")
             )
+        carried, of_lists = [*pairs.columns, *(f"{salt}_to" for salt in keys[1:])], []
         if lists is not None:
-            weight = "weights_from[array_position(members_from, member) - 1]"
-            carried.append("members_sent AS members_from")
-            carried.append(f"transform(members_sent, member -> {weight}) AS weights_from")
+            weights = signatures.weights_of("members_sent", "members_from", "weights_from")
+            carried.append(weights.alias("weights_from"))
+            ends = ("items_from", "weights_from", "members_to", "weights_to")
+            of_lists.append(signatures.weighted_overlap(*ends).alias("list_overlap"))
+        sent = F.concat(*(F.coalesce(name, F.array()) for name in offers)).alias("items_from")
+        carried += ["year_from", "layout_from", "counts_from", sent]
         answered = visit(salted(asking, "src"), offering, "src").withColumns(offers)
-        joined = visit(answered.selectExpr(*carried), papers, "dst")
-        of_lists = [] if lists is None else [F.expr(f"coalesce({LIST_OVERLAP}, 0) AS list_overlap")]
+        joined = visit(answered.select(*carried), papers, "dst")
         unwanted = set(PAPER_FEATURES).difference(self.names)
         return joined.select(*pairs.columns, *_paper_features(), *of_lists).drop(*unwanted)
 
@@ -162,7 +158,7 @@ class PaperProfiles:
         if "time_dist" not in self.names:
             papers = papers.drop("year")
         if set(self.names).isdisjoint(JACCARDS):
-            papers = papers.drop("counts", "starts")
+            papers = papers.drop("counts", "layout")
         signed = papers.select(
             *keys,
             F.xxhash64(*papers.columns).alias("content"),
@@ -304,12 +300,15 @@ def is_complete() -> Column:
 def _paper_features() -> list[Column]:
     """The ``PAPER_FEATURES``, from the profile of ``dst`` and what ``src`` has sent to it."""
 
+    def end(suffix: str, place: int) -> str:
+        return f"int(shiftright(layout{suffix}, {8 * (2 * FIELDS - 1 - place)}) & 255)"
+
     def planes(suffix: str, place: int) -> str:
-        start, end = (f"starts{suffix}[{at}]" for at in (place, place + 1))
-        return f"slice(counts{suffix}, {start}, {end} - {start})"
+        start = end(suffix, place - 1) if place else 0
+        return f"slice(counts{suffix}, {FIELDS + 1} + {start}, {end(suffix, place)} - {start})"
 
     def characters(suffix: str, field: int, rare: str) -> str:
-        return f"""struct(counts{suffix}[{field}] AS length, {planes(suffix, field)} AS common,
+        return f"""struct(counts{suffix}[{field}] AS rare_count, {planes(suffix, field)} AS common,
             {planes(suffix, FIELDS + field)} AS occasional, {rare} AS rare)"""
 
     overlaps = [
