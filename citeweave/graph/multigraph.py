@@ -89,12 +89,14 @@ def count_at_hubs(pairs: DataFrame, neighbours: PackedSets, hot: HotKeys) -> Dat
         *pairs.columns, f"if({forward}, src, dst) AS id"
     )
     chunks, huge = neighbours.chunks, neighbours.huge
+    asking, parts = huge.repeat(directed, "id", "_part"), huge.split(chunks, "id", "_part")
+    keys = ["id", "_part"] if huge.ids else ["id"]
     # A huge list is never the shorter one of many pairs, and too long to repeat for each salt.
-    parts = (hot - huge).parts("id"), huge.parts("id")
-    listed = salted_join(directed, chunks, ["id"], "inner", *parts)
-    entries = "inline(arrays_zip(members, weights))"
-    sought = listed.selectExpr(
-        *pairs.columns, "if(id = src, dst, src) AS hub", f"{entries} AS (member, weight)"
+    listed = salted_join(asking, parts, keys, "left", (hot - huge).parts("id"))
+    entries = "inline_outer(arrays_zip(members, weights))"
+    # An end without a list keeps its pair by asking for itself, which no list holds.
+    sought = listed.selectExpr("*", f"{entries} AS (member, weight)").selectExpr(
+        *pairs.columns, "if(id = src, dst, src) AS hub", "coalesce(member, id) AS member", "weight"
     )
     held = chunks.where("sharded").selectExpr("id AS hub", f"{entries} AS (member, hub_weight)")
     # The planner does not see how many rows the lists make, and might broadcast them.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from citeweave.runtime.clustering import IdFilter, materialize_clustered
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.sizes import spread
 from citeweave.runtime.skew import HotKeys
-from citeweave.runtime.workspace import materialize
+from citeweave.runtime.workspace import freeing_shuffles, materialize
 
 INTERSECTIONS = (
     "titles_intersection",
@@ -206,6 +206,17 @@ class Featurizer:
         """Add the features: one row per pair row and combination of matching paper rows."""
         return once_per_distinct_row(pairs, self.features_of_distinct)
 
+    def features_of_each(self, *tables: DataFrame) -> list[DataFrame]:
+        """The stored ``features`` of several tables of pairs, from one pass over the papers."""
+        marked = (pairs.withColumn("_table", F.lit(mark)) for mark, pairs in enumerate(tables))
+        united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+        with freeing_shuffles(united.sparkSession):
+            rows = materialize(self.features(united))
+        return [
+            rows.where(f"_table = {mark}").select(*pairs.columns, *FEATURES)
+            for mark, pairs in enumerate(tables)
+        ]
+
     def features_of_distinct(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
         """Like ``features``, for rows that are all different and whose hot ids are known."""
         ordinary, at_hubs = self.neighbours.divide(pairs, hot)

@@ -14,7 +14,7 @@ from citeweave.operators.features import (
 )
 from citeweave.operators.metrics import threshold_curve
 from citeweave.operators.pairs import ENDS, with_binary_label
-from citeweave.runtime.workspace import materialize, output_folder
+from citeweave.runtime.workspace import freeing_shuffles, materialize, output_folder
 from citeweave.sources.tables import Tables
 
 
@@ -88,9 +88,10 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, feature by feature, whether the candidate pairs resemble the labelled pairs."""
     tables = Tables(spark, data_dir)
-    featurizer = Featurizer.prepare(tables.papers, tables.labeled_pairs, reusable=True)
-    labeled, candidates = map(featurizer.features, (tables.labeled_pairs, tables.candidate_pairs))
-    return diagnostics.drift(labeled, candidates)
+    with freeing_shuffles(spark):
+        featurizer = Featurizer.prepare(tables.papers, tables.labeled_pairs)
+        sides = featurizer.features_of_each(tables.labeled_pairs, tables.candidate_pairs)
+        return diagnostics.drift(*sides)
 
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import random
 import string
+from unittest.mock import create_autospec
 
 import pytest
 
 from citeweave.operators import features
-from citeweave.sources.tables import Tables
+from citeweave.operators.features import PaperProfiles
+from citeweave.plans import analysis
+from citeweave.sources.tables import CANDIDATE_PAIRS, PAPERS, Tables, small_table
 from tests.awkward_data import write_tables
-from tests.support import session_settings, shuffled_bytes
+from tests.support import assert_matches_sql, session_settings, shuffled_bytes
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,3 +42,25 @@ def bytes_per_pair(spark, action):
 def test_a_pair_carries_no_lengths_and_no_weights_of_one(spark, dense):
     rows = features.link_features(dense.labeled_pairs, dense.papers)
     assert bytes_per_pair(spark, rows.toArrow) < 325
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """Records each pass in which pairs are compared with the papers' profiles."""
+    compare = create_autospec(PaperProfiles.compare, side_effect=PaperProfiles.compare)
+    monkeypatch.setattr(PaperProfiles, "compare", compare)
+    return compare
+
+
+def test_drift_takes_both_sides_from_one_pass(spark, awkward_dir, passes):
+    assert_matches_sql(analysis.feature_drift(spark, awkward_dir), awkward_dir, "feature_drift")
+    assert passes.call_count == 1
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_pair_of_a_hub_and_an_unlinked_paper_keeps_its_row(spark):
+    papers = small_table(spark, [(paper, 2000, *"abcd") for paper in (0, 99)], PAPERS)
+    edges = spark.range(1, 60).selectExpr("id AS src", "0L AS dst")
+    pairs = small_table(spark, [(0, 99), (99, 0)], CANDIDATE_PAIRS)
+    rows = features.link_features(pairs, papers, edges).select("src", "dst", "common_neighbours")
+    assert sorted(rows.collect()) == [(0, 99, 0), (99, 0, 0)]
