@@ -23,8 +23,8 @@ PREDICTION_COLUMNS = (*ENDS, "label", "score", "prediction")
 
 
 def model_featurizer(papers: DataFrame, pairs: DataFrame) -> Featurizer:
-    """A featurizer that gives no null feature, stored for use in both training and scoring."""
-    return Featurizer.prepare(complete_papers(papers), pairs, reusable=True)
+    """A featurizer that gives no null feature, for use in both training and scoring."""
+    return Featurizer.prepare(complete_papers(papers), pairs)
 
 
 def train_model(featurizer: Featurizer, pairs: DataFrame, kind: str) -> PipelineModel:

@@ -26,10 +26,10 @@ from citeweave.operators.pairs import (
     with_binary_label,
     year_distance,
 )
-from citeweave.operators.sets import PackedSets
+from citeweave.operators.sets import MAX_BROADCAST_BYTES, PackedSets
 from citeweave.runtime.clustering import IdFilter, materialize_clustered
 from citeweave.runtime.concurrency import run_concurrently
-from citeweave.runtime.sizes import spread
+from citeweave.runtime.sizes import estimated_bytes, spread
 from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import freeing_shuffles, materialize
 
@@ -175,26 +175,27 @@ class Featurizer:
     neighbours: PackedSets
 
     @classmethod
-    def prepare(cls, papers: DataFrame, edges: DataFrame, reusable: bool = False) -> Featurizer:
-        """Prepare a catalogue, and the multigraph in which common neighbours are counted.
-
-        A ``reusable`` featurizer stores the papers' profiles, which pays from its second use on.
-        """
-
-        def profile() -> PaperProfiles:
-            profiles = PaperProfiles.of(papers)
-            return replace(profiles, rows=materialize(profiles.rows)) if reusable else profiles
-
-        steps = [profile, lambda: neighbour_multisets(edges)]
+    def prepare(cls, papers: DataFrame, edges: DataFrame) -> Featurizer:
+        """Prepare a catalogue, and the multigraph in which common neighbours are counted."""
+        steps = [lambda: PaperProfiles.of(papers), lambda: neighbour_multisets(edges)]
         return cls(*run_concurrently(papers.sparkSession, steps))
 
     def clustered(self) -> Featurizer:
-        """Store a reusable featurizer sorted by id, for many calls of ``narrowed_to``."""
-        return self._with_tables(lambda table, _: materialize_clustered(table, "id"))
+        """Store the profiles and lists sorted by id, for many calls of ``narrowed_to``."""
+        profiles = replace(self.profiles, rows=materialize(self.profiles.rows))
+        stored = replace(self, profiles=profiles)
+        return stored._with_tables(lambda table, _: materialize_clustered(table, "id"))
 
     def narrowed_to(self, pairs: DataFrame) -> Featurizer:
-        """Keep only the ends of some pairs. For a few, only their pages are read, and once."""
-        wanted = IdFilter.of(end_ids(pairs))
+        """Keep only the ends of some stored pairs. For a few, only their pages are read, and once.
+
+        Ends that are too many to broadcast narrow nothing: picking them out would take the very
+        shuffle that it is meant to save.
+        """
+        if estimated_bytes(pairs) > MAX_BROADCAST_BYTES:
+            return self
+        ids = end_ids(pairs)
+        wanted = replace(IdFilter.of(ids), ids=F.broadcast(ids))
 
         def narrow(table: DataFrame, hot: HotKeys) -> DataFrame:
             rows = wanted.rows_of(table, "id", hot)

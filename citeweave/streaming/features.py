@@ -1,6 +1,8 @@
 """Features and predictions for pairs as they are reported, against stored papers and links."""
 
 import uuid
+from contextvars import copy_context
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -12,12 +14,37 @@ from citeweave.operators.features import FEATURE_SCHEMA, Featurizer
 from citeweave.operators.pairs import ENDS, distinct_pairs
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.skew import HotKeys
+from citeweave.runtime.workspace import freeing_shuffles
 from citeweave.sources.tables import LABELED_PAIRS, PAIR_REPORTS, small_table
 from citeweave.streaming.feed import FeedJob
 
 REPORT_SCHEMA = f"report_id bigint, {LABELED_PAIRS}"
 
 
+class BatchFeaturizers:
+    """Gives each batch of a stream a featurizer for its pairs.
+
+    A run's first batch is often its only one, and is served straight from the papers. A second one
+    stores their profiles sorted by id for all that follow. Until then the papers must not move.
+    """
+
+    def __init__(self, whole: Featurizer) -> None:
+        self.whole = whole
+        self._is_first = True
+        # The stored tables must outlive the scratch scope of the batch that asks for them.
+        self._job_scope = copy_context()
+
+    def for_batch(self, batch: DataFrame) -> Featurizer:
+        """A featurizer that holds at least the ends of the batch's pairs."""
+        source = self.whole if self._is_first else self._stored
+        self._is_first = False
+        return source.narrowed_to(batch)
+
+    @cached_property
+    def _stored(self) -> Featurizer:
+        return self._job_scope.run(self.whole.clustered)
+
+
 class ReportFeatures(FeedJob):
     """Appends each report's link features to ``features``.
 
@@ -26,12 +53,12 @@ class ReportFeatures(FeedJob):
 
     def __init__(self, papers: DataFrame, pairs: DataFrame, folder: str) -> None:
         super().__init__(papers.sparkSession, folder)
-        self.featurizer = Featurizer.prepare(papers, pairs, reusable=True).clustered()
+        self.featurizers = BatchFeaturizers(Featurizer.prepare(papers, pairs))
         self.features = self._log("features", f"{REPORT_SCHEMA}, {FEATURE_SCHEMA}")
         self.quarantine = self._log("quarantine", f"{PAIR_REPORTS}, missing string")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        featurizer, hot = self.featurizer.narrowed_to(batch), HotKeys.find(batch, *ENDS)
+        featurizer, hot = self.featurizers.for_batch(batch), HotKeys.find(batch, *ENDS)
         of_pairs = featurizer.features_of_distinct(distinct_pairs(batch), hot)
         features = hot.lookup(batch, of_pairs, ENDS)
         checked = with_missing_end(batch, featurizer.profiles.rows, hot)
@@ -56,14 +83,16 @@ class ReportScores(FeedJob):
     def __init__(self, papers: DataFrame, pairs: DataFrame, folder: str, kind: str) -> None:
         require_known(kind)
         super().__init__(papers.sparkSession, folder)
-        self.featurizer = model_featurizer(papers, pairs).clustered()
-        self.model = PipelineModel.load(self._saved_model(pairs, kind))
+        with freeing_shuffles(self.spark):
+            self.featurizers = BatchFeaturizers(model_featurizer(papers, pairs))
+            self.model = PipelineModel.load(self._saved_model(pairs, kind))
         schema = f"{REPORT_SCHEMA}, scorable boolean, score double, prediction int"
         self.predictions = self._log("predictions", schema)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        scored = score_pairs(self.model, self.featurizer.narrowed_to(batch), batch)
-        self.predictions.commit(version, scored)
+        with freeing_shuffles(self.spark):
+            scored = score_pairs(self.model, self.featurizers.for_batch(batch), batch)
+            self.predictions.commit(version, scored)
 
     def result(self) -> DataFrame:
         return self.predictions.read()
@@ -73,6 +102,6 @@ class ReportScores(FeedJob):
         record = self._log("model_in_use", "name string")
         if not record.has(0):
             name = f"{kind}-{uuid.uuid4().hex}"
-            train_model(self.featurizer, pairs, kind).save(f"{self.folder}/models/{name}")
+            train_model(self.featurizers.whole, pairs, kind).save(f"{self.folder}/models/{name}")
             record.commit(0, small_table(self.spark, [(name,)], record.schema))
         return f"{self.folder}/models/{record.read().first().name}"

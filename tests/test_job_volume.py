@@ -2,16 +2,18 @@
 
 import random
 import string
-from unittest.mock import create_autospec
+from unittest.mock import Mock, create_autospec
 
 import pytest
 
 from citeweave.operators import features
 from citeweave.operators.features import PaperProfiles
 from citeweave.plans import analysis
+from citeweave.runtime.workspace import scratch_scope
 from citeweave.sources.tables import CANDIDATE_PAIRS, PAPERS, Tables, small_table
+from citeweave.streaming.features import ReportScores
 from tests.awkward_data import write_tables
-from tests.support import assert_matches_sql, session_settings, shuffled_bytes
+from tests.support import assert_matches_sql, rows_of, session_settings, shuffled_bytes
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -64,3 +66,19 @@ def test_a_pair_of_a_hub_and_an_unlinked_paper_keeps_its_row(spark):
     pairs = small_table(spark, [(0, 99), (99, 0)], CANDIDATE_PAIRS)
     rows = features.link_features(pairs, papers, edges).select("src", "dst", "common_neighbours")
     assert sorted(rows.collect()) == [(0, 99, 0), (99, 0, 0)]
+
+
+def test_a_stream_stores_the_profiles_once_and_only_for_a_second_batch(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    stored = Mock(wraps=features.materialize_clustered)
+    monkeypatch.setattr(features, "materialize_clustered", stored)
+    tables, written = Tables(spark, awkward_dir), []
+    job = ReportScores(tables.papers, tables.labeled_pairs, str(tmp_path), "decision_tree")
+    for version in (1, 2, 3):
+        with scratch_scope(spark):
+            job.store(tables.pair_reports, version)
+        written.append(stored.call_count)
+    assert written == [0, 2, 2]
+    first, *later = (rows_of(job.predictions.changes(version)) for version in (1, 2, 3))
+    assert first and later == [first, first]
