@@ -15,6 +15,7 @@ from citeweave.operators.features import Featurizer, PaperProfiles, is_complete
 from citeweave.operators.metrics import classification_report
 from citeweave.operators.pairs import ENDS, distinct_pairs, with_binary_label
 from citeweave.runtime.concurrency import run_concurrently
+from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 from citeweave.sources.sinks import write_report, write_table
 from citeweave.sources.tables import small_table
@@ -41,6 +42,28 @@ def predict_links(
     return write_table(classifiers.score_pairs(model, featurizer, pairs), path)
 
 
+def train_and_predict(
+    featurizer: Featurizer, labeled: DataFrame, candidates: DataFrame, kind: str, output: str
+) -> DataFrame:
+    """``train_model`` and ``predict_links`` with one pass over the papers for both.
+
+    ``output`` receives the ``model`` and the ``predictions``.
+    """
+    classifiers.require_known(kind)
+    pairs = materialize(distinct_pairs(candidates))
+    examples, features = featurizer.features_of_each(with_binary_label(labeled), pairs)
+    classifiers.fit(examples, kind).save(f"{output}/model")
+    return predict_from_features(features, pairs, f"{output}/model", f"{output}/predictions")
+
+
+def predict_from_features(
+    features: DataFrame, pairs: DataFrame, model_path: str, path: str
+) -> DataFrame:
+    """Like ``predict_links``, for stored distinct pairs whose complete feature rows are at hand."""
+    model, hot = PipelineModel.load(model_path), HotKeys.find(pairs, *ENDS)
+    return write_table(classifiers.attach_scores(model, features, pairs, hot), path)
+
+
 def predict_from_files(
     spark: SparkSession,
     papers_path: str,

@@ -8,7 +8,7 @@ import pytest
 
 from citeweave.operators import features
 from citeweave.operators.features import PaperProfiles
-from citeweave.plans import analysis
+from citeweave.plans import analysis, learning
 from citeweave.runtime.workspace import scratch_scope
 from citeweave.sources.tables import CANDIDATE_PAIRS, PAPERS, Tables, small_table
 from citeweave.streaming.features import ReportScores
@@ -82,3 +82,9 @@ def test_a_stream_stores_the_profiles_once_and_only_for_a_second_batch(
     assert written == [0, 2, 2]
     first, *later = (rows_of(job.predictions.changes(version)) for version in (1, 2, 3))
     assert first and later == [first, first]
+
+
+def test_training_and_predicting_share_one_pass(spark, learnable_dir, passes):
+    predicted = learning.predict_candidate_links(spark, learnable_dir)
+    assert predicted.count() == Tables(spark, learnable_dir).candidate_pairs.distinct().count()
+    assert passes.call_count == 1
