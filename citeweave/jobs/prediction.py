@@ -1,7 +1,5 @@
 """Training, saving and applying link classifiers."""
 
-from dataclasses import replace
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from citeweave.jobs.ingest import load_files
 from citeweave.models import classifiers
 from citeweave.models.experiments import Holdout
 from citeweave.operators.cleaning import complete_papers
-from citeweave.operators.features import Featurizer, PaperProfiles, is_complete
+from citeweave.operators.features import Featurizer, is_complete
 from citeweave.operators.metrics import classification_report
 from citeweave.operators.pairs import ENDS, distinct_pairs, with_binary_label
 from citeweave.runtime.concurrency import run_concurrently
@@ -98,9 +96,11 @@ def predict_from_files(
             lambda: inputs.report_rows(output),
         ],
     )
-    scorable = replace(featurizer, profiles=PaperProfiles.of(complete_papers(inputs.papers)))
-    predicted = predict_links(
-        scorable, inputs.candidate_pairs, f"{output}/model", f"{output}/candidate_predictions"
+    predicted = predict_from_features(
+        rows.where("label IS NULL").where(is_complete()),
+        materialize(distinct_pairs(inputs.candidate_pairs)),
+        f"{output}/model",
+        f"{output}/candidate_predictions",
     )
     outcome = ("score", "prediction")
     tested = held_out.selectExpr("'test' AS pair_set", *ENDS, "label", "true AS scorable", *outcome)

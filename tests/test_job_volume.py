@@ -8,7 +8,7 @@ import pytest
 
 from citeweave.operators import features
 from citeweave.operators.features import PaperProfiles
-from citeweave.plans import analysis, learning
+from citeweave.plans import analysis, ingest, learning
 from citeweave.runtime.workspace import scratch_scope
 from citeweave.sources.tables import CANDIDATE_PAIRS, PAPERS, Tables, small_table
 from citeweave.streaming.features import ReportScores
@@ -88,3 +88,9 @@ def test_training_and_predicting_share_one_pass(spark, learnable_dir, passes):
     predicted = learning.predict_candidate_links(spark, learnable_dir)
     assert predicted.count() == Tables(spark, learnable_dir).candidate_pairs.distinct().count()
     assert passes.call_count == 1
+
+
+def test_the_file_job_scores_the_features_that_it_already_has(spark, awkward_dir, passes):
+    predicted = ingest.predict_links_from_files(spark, awkward_dir)
+    assert not predicted.where("pair_set = 'candidate' AND scorable").isEmpty()
+    assert passes.call_count == 1
