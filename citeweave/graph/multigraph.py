@@ -4,12 +4,15 @@ Every row is an edge, whatever its label, and adds each end to the other's neigh
 and reversed rows give repeated entries, and a self-pair adds its id to its own list twice.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions.expressions import total
+from citeweave.functions import signatures
+from citeweave.functions.expressions import bind, total
 from citeweave.operators.copies import fold_copies, once_per_distinct_row
-from citeweave.operators.pairs import ENDS, attach_to_ends, distinct_pairs
+from citeweave.operators.pairs import ENDS, attach_to_end, attach_to_ends, distinct_pairs
 from citeweave.operators.sets import PackedSets
 from citeweave.runtime.skew import HotKeys, salted_join
 from citeweave.runtime.workspace import materialize
@@ -74,8 +77,14 @@ def neighbour_multisets(edges: DataFrame) -> PackedSets:
 
 def count_common_neighbours(pairs: DataFrame, neighbours: PackedSets, hot: HotKeys) -> DataFrame:
     """Add ``common_neighbours``, the overlap of both ends' lists, to distinct pair rows."""
-    overlap = total(F.least("weight_from", "weight_to")).alias("common_neighbours")
-    return neighbours.aggregate_shared(pairs, hot, overlap)
+    ordinary, at_hubs = neighbours.divide(pairs, hot)
+    counted = _count_in_whole_lists(ordinary, whole_lists(neighbours), hot)
+    return counted.unionByName(count_at_hubs(at_hubs, neighbours, hot))
+
+
+def whole_lists(neighbours: PackedSets) -> DataFrame:
+    """``id, members, weights`` for each list that is short enough to be stored in one row."""
+    return neighbours.chunks.where("NOT sharded").select("id", "members", "weights")
 
 
 def count_at_hubs(pairs: DataFrame, neighbours: PackedSets, hot: HotKeys) -> DataFrame:
@@ -128,6 +137,22 @@ def list_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return once_per_distinct_row(pairs, attach)
 
 
+def _count_in_whole_lists(pairs: DataFrame, lists: DataFrame, hot: HotKeys) -> DataFrame:
+    """A pair takes a signature from ``dst`` to ``src``, and brings back the members it admits."""
+    signed = lists.select("id", signatures.signature("members").alias("signature"))
+    asking = attach_to_end(pairs, signed, "dst", hot, "left")
+    admitted = partial(signatures.admitted, "members_from", words=F.col("signature_to"))
+    weights = signatures.weights_of("sent", "members_from", "weights_from")
+    answered = (
+        attach_to_end(asking, lists, "src", hot, "left")
+        .withColumn("sent", bind(signatures.marks("members_from"), lambda marks: admitted(marks)))
+        .select(*pairs.columns, weights.alias("sent_weights"), "sent")
+    )
+    overlap = signatures.weighted_overlap("sent", "sent_weights", "members_to", "weights_to")
+    returned = attach_to_end(answered, lists, "dst", hot, "left")
+    return returned.select(*pairs.columns, overlap.alias("common_neighbours"))
+
+
 def _sorted_lists(counts: DataFrame, *keys: str) -> DataFrame:
     runs = "sort_array(collect_list((neighbour, edge_count)))"
     repeated = f"transform({runs}, run -> array_repeat(run.neighbour, int(run.edge_count)))"

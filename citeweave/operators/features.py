@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions import multisets, signatures, text
-from citeweave.graph.multigraph import count_at_hubs, neighbour_multisets
+from citeweave.graph.multigraph import count_at_hubs, neighbour_multisets, whole_lists
 from citeweave.operators import cleaning
 from citeweave.operators.copies import fold_copies, once_per_distinct_row, unfold_copies
 from citeweave.operators.pairs import (
@@ -222,10 +222,9 @@ class Featurizer:
         """Like ``features``, for rows that are all different and whose hot ids are known."""
         ordinary, at_hubs = self.neighbours.divide(pairs, hot)
         counted = count_at_hubs(at_hubs, self.neighbours, hot)
-        lists = self.neighbours.chunks.where("NOT sharded").select("id", "members", "weights")
         rows = ordinary.unionByName(counted, allowMissingColumns=True)
         return (
-            self.profiles.compare(rows, hot, lists)
+            self.profiles.compare(rows, hot, whole_lists(self.neighbours))
             .withColumn("common_neighbours", F.coalesce("common_neighbours", "list_overlap"))
             .select(*pairs.columns, *FEATURES)
         )

@@ -6,6 +6,7 @@ from unittest.mock import Mock, create_autospec
 
 import pytest
 
+from citeweave.graph.multigraph import with_common_neighbours
 from citeweave.operators import features
 from citeweave.operators.features import PaperProfiles
 from citeweave.plans import analysis, ingest, learning
@@ -94,3 +95,8 @@ def test_the_file_job_scores_the_features_that_it_already_has(spark, awkward_dir
     predicted = ingest.predict_links_from_files(spark, awkward_dir)
     assert not predicted.where("pair_set = 'candidate' AND scorable").isEmpty()
     assert passes.call_count == 1
+
+
+def test_counting_common_neighbours_carries_no_whole_list(spark, dense):
+    rows = with_common_neighbours(dense.labeled_pairs, dense.labeled_pairs)
+    assert bytes_per_pair(spark, rows.toArrow) < 260
