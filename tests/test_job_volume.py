@@ -2,11 +2,13 @@
 
 import random
 import string
+from functools import partial
 from unittest.mock import Mock, create_autospec
 
 import pytest
 
 from citeweave.graph.multigraph import with_common_neighbours
+from citeweave.jobs.feature_store import FeatureStore
 from citeweave.operators import features
 from citeweave.operators.features import PaperProfiles
 from citeweave.plans import analysis, ingest, learning
@@ -100,3 +102,12 @@ def test_the_file_job_scores_the_features_that_it_already_has(spark, awkward_dir
 def test_counting_common_neighbours_carries_no_whole_list(spark, dense):
     rows = with_common_neighbours(dense.labeled_pairs, dense.labeled_pairs)
     assert bytes_per_pair(spark, rows.toArrow) < 260
+
+
+def test_a_refresh_shuffles_the_stored_rows_only_once(spark, dense, tmp_path):
+    store, pairs = FeatureStore(spark, str(tmp_path)), dense.labeled_pairs
+    store.create(dense.papers, pairs)
+    added = spark.range(0, PAPER_COUNT, 2).selectExpr("id AS src", "id + 1 AS dst", "1 AS label")
+    refresh = partial(store.refresh, dense.papers, pairs.union(added), spark.range(0), added)
+    assert bytes_per_pair(spark, refresh) < 450
+    assert store.features().count() == PAIR_COUNT + PAPER_COUNT // 2
