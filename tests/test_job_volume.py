@@ -9,6 +9,7 @@ import pytest
 
 from citeweave.graph.multigraph import with_common_neighbours
 from citeweave.jobs.feature_store import FeatureStore
+from citeweave.models import experiments
 from citeweave.operators import features
 from citeweave.operators.features import PaperProfiles
 from citeweave.plans import analysis, ingest, learning
@@ -111,3 +112,10 @@ def test_a_refresh_shuffles_the_stored_rows_only_once(spark, dense, tmp_path):
     refresh = partial(store.refresh, dense.papers, pairs.union(added), spark.range(0), added)
     assert bytes_per_pair(spark, refresh) < 450
     assert store.features().count() == PAIR_COUNT + PAPER_COUNT // 2
+
+
+def test_a_temporal_split_shuffles_no_feature_rows(spark, dense):
+    pairs, papers = dense.labeled_pairs, dense.papers
+    plain = bytes_per_pair(spark, lambda: features.labeled_examples(pairs, papers).toArrow())
+    dated = bytes_per_pair(spark, lambda: experiments.temporal_holdout(pairs, papers, 2010))
+    assert dated - plain < 23
