@@ -43,14 +43,15 @@ class Grammar:
         would if they were replaced one at a time.
         """
         is_used = np.bincount(ids) > 0
-        alphabet, sequence = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[ids]
+        alphabet = np.flatnonzero(is_used)
+        sequence = (np.cumsum(is_used, dtype=np.int32) - 1).take(ids)
         rules, lengths = np.empty(0, np.int64), np.ones(len(alphabet), np.int64)
         left, right = np.arange(len(ids) - 1), np.arange(1, len(ids))
         while len(left) >= MIN_USES:
             left, right, pairs = _replace_pairs(sequence, left, right, len(lengths))
             rules = np.append(rules, pairs)
             lengths = np.append(lengths, lengths[pairs].sum(axis=1))
-        return cls(alphabet, rules, lengths, sequence[sequence != GAP])
+        return cls(alphabet, rules, lengths, sequence.compress(sequence != GAP))
 
     def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``, expanding only the symbols that cover them."""
@@ -98,41 +99,61 @@ def _replace_pairs(
     Returns both places of the pairs that are still open, and the pair that each new symbol stands
     for. A rare pair stays rare whatever its symbols become part of, so no later pass looks at it.
     """
-    keys, overlaps = sequence[left] * symbols + sequence[right], right[:-1] == left[1:]
+    keys, overlaps = sequence.take(left) * np.int64(symbols), right[:-1] == left[1:]
+    keys += sequence.take(right)
     doubled = _doubled_in_runs(keys, overlaps)
     doubled_keys = keys[doubled]
     keys, places = _sort_with_places(keys, symbols**2)
-    starts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
-    keys, counts = keys[starts], np.diff(starts, append=len(keys))
-    disjoint = counts - np.bincount(np.searchsorted(keys, doubled_keys), minlength=len(keys))
-    is_frequent = disjoint >= MIN_USES
-    places = places[np.repeat(is_frequent, counts)]
-    keys, counts, disjoint = keys[is_frequent], counts[is_frequent], disjoint[is_frequent]
+    starts, counts = _long_runs(keys)
+    keys = keys[starts]
+    doubled_keys.sort()
+    disjoint = counts - (doubled_keys.searchsorted(keys, "right") - doubled_keys.searchsorted(keys))
+    frequent = np.flatnonzero(disjoint >= MIN_USES)
+    keys, starts, counts, disjoint = (each[frequent] for each in (keys, starts, counts, disjoint))
 
     # Rank by count, then by a hash so that repeated passages are cut alike. No two pairs share a
     # rank, so the best one wins everywhere and every pass makes progress.
     tie_break = (keys.astype(np.uint64) * ODD_MULTIPLIER >> 49).astype(np.int64)
+    _, by_rank = _sort_with_places(disjoint << 15 | tie_break, len(left) + 1 << 15)
     pair_rank = np.empty(len(keys), np.int32)
-    pair_rank[np.argsort(disjoint << 15 | tie_break, kind="stable")] = np.arange(1, len(keys) + 1)
-    rank = np.zeros(len(left), np.int32)
-    rank[places] = np.repeat(pair_rank, counts)
+    pair_rank[by_rank] = np.arange(1, len(keys) + 1)
+    steps = np.zeros(len(left) + 1, np.int32)
+    steps[starts] = pair_rank
+    steps[starts + counts] -= pair_rank
+    rank = np.empty(len(left), np.int32)
+    rank[places] = np.cumsum(steps[:-1], dtype=np.int32)
     is_open = rank > 0
     rank[doubled] = 0
-    beats_neighbours = rank > 0
-    beats_neighbours[1:] &= ~overlaps | (rank[1:] > rank[:-1])
-    beats_neighbours[:-1] &= ~overlaps | (rank[:-1] > rank[1:])
-
-    wins = np.flatnonzero(beats_neighbours[places])
-    uses = np.diff(np.searchsorted(wins, offsets_of(counts)))
-    pays = uses >= MIN_USES
-    places = places[wins[np.repeat(pays, uses)]]
-    sequence[left[places]] = np.repeat(symbols + np.arange(pays.sum()), uses[pays])
-    sequence[right[places]] = GAP
-    followed = places[np.append(overlaps, False)[places]]
-    left[followed + 1] = left[followed]
+    beats_neighbours, apart = rank > 0, ~overlaps
+    beats_neighbours[1:] &= apart | (rank[1:] > rank[:-1])
+    beats_neighbours[:-1] &= apart | (rank[:-1] > rank[1:])
+
+    # From here on the places ascend, so that memory is walked in order.
+    wins = np.flatnonzero(beats_neighbours)
+    winners = rank.take(wins).astype(np.intp)
+    pays = np.bincount(winners, minlength=len(keys) + 1)[pair_rank] >= MIN_USES
+    symbol_of_rank = np.full(len(keys) + 1, GAP, np.int32)
+    symbol_of_rank[pair_rank[pays]] = symbols + np.arange(pays.sum())
+    new_symbols = symbol_of_rank.take(winners)
+    replaced = np.flatnonzero(new_symbols != GAP)
+    places = wins.take(replaced)
+    sequence[left.take(places)] = new_symbols.take(replaced)
+    sequence[right.take(places)] = GAP
+    followed = places.compress(np.append(overlaps, False).take(places))
+    left[followed + 1] = left.take(followed)
     is_open[places] = False
     still_open = np.flatnonzero(is_open)
-    return left[still_open], right[still_open], np.column_stack(np.divmod(keys[pays], symbols))
+    pairs = np.column_stack(np.divmod(keys[pays], symbols))
+    return left.take(still_open), right.take(still_open), pairs
+
+
+def _long_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of at least ``MIN_USES`` equal sorted keys."""
+    reach = MIN_USES - 1
+    is_long = np.zeros(len(keys) - reach + 2, bool)
+    np.equal(keys[reach:], keys[:-reach], out=is_long[1:-1])
+    starts, ends = np.flatnonzero(is_long[1:] != is_long[:-1]).reshape(-1, 2).T
+    return starts, ends - starts + reach
 
 
 def _doubled_in_runs(keys: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
@@ -146,9 +167,12 @@ def _sort_with_places(keys: np.ndarray, key_count: int) -> tuple[np.ndarray, np.
     """Sorted keys and where each was. Packing both into one integer sorts several times faster."""
     place_bits = len(keys).bit_length()
     if key_count.bit_length() + place_bits > 63:
-        places = np.argsort(keys)
+        places = np.argsort(keys, kind="stable")
         return keys[places], places
     keys <<= place_bits
-    keys |= np.arange(len(keys))
+    places = np.arange(len(keys))
+    keys |= places
     keys.sort()
-    return keys >> place_bits, keys & (1 << place_bits) - 1
+    np.bitwise_and(keys, (1 << place_bits) - 1, out=places)
+    keys >>= place_bits
+    return keys, places

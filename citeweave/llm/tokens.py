@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 from xxhash import xxh3_128_digest
 
 from citeweave.llm.batches import Words, kept_while_used, offsets_of, ranges
@@ -19,6 +21,24 @@ WORDS_PER_CALL = 256
 SEPARATOR = " \x01 "
 SPACING_PROBE = " Two words,\tthen  more\n\nlines: it's 3 o'clock. "
 
+# Latin, Greek or Cyrillic letters that NFC keeps and whose lower case needs no context, then
+# perhaps one mark.
+MARKS = ".,;:!?"
+PLAIN_WORD = f"[A-Za-zÀ-ÖØ-öø-ÿά-ώЀ-џ]+[{MARKS}]?"
+PLAIN_TEXT = re.compile(f"(?:{PLAIN_WORD} )+")
+
+# The steps of CLIP-style vocabularies. They only lower-case a plain word and split off its mark.
+PLAIN_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+PLAIN_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": PLAIN_PIECES}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
 
 def vocabulary_file(name: str) -> str:
     """A vocabulary's path. A bare file name is looked up in the folder ``TOKENIZER_DIR``."""
@@ -61,6 +81,48 @@ class TextEncoder:
         return _tokenizer(self.path).encode(text, add_special_tokens=False).ids
 
 
+class _PlainEncoder:
+    """Takes plain words straight to a tokenizer's model, which halves their cost."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.for_ascii, self.for_others = Tokenizer(tokenizer.model), Tokenizer(tokenizer.model)
+        at_spaces = pre_tokenizers.CharDelimiterSplit(" ")
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.for_ascii.pre_tokenizer = at_spaces
+        self.for_others.pre_tokenizer = pre_tokenizers.Sequence([at_spaces, as_bytes])
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self.ends_piece, self.is_mark = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        self.ends_piece[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.is_mark[[vocabulary[mark + suffix] for mark in MARKS]] = True
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether plain words are sure to get the tokenizer's own ids this way."""
+
+        def steps(stage: object, name: str) -> list | None:
+            return None if stage is None else json.loads(stage.__getstate__()).get(name)
+
+        suffix, letters = "</w>", pre_tokenizers.ByteLevel.alphabet()
+        added = tokenizer.get_added_tokens_decoder().values()
+        return (
+            steps(tokenizer.normalizer, "normalizers") == PLAIN_NORMALIZERS
+            and steps(tokenizer.pre_tokenizer, "pretokenizers") == PLAIN_PRE_TOKENIZERS
+            and getattr(tokenizer.model, "end_of_word_suffix", None) == suffix
+            and all(tokenizer.token_to_id(letter + suffix) is not None for letter in letters)
+            and all("<" in token.content for token in added)
+        )
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a ``PLAIN_TEXT``, and how many each of its words has."""
+        text = text.lower()
+        for mark in MARKS:
+            text = text.replace(mark, f" {mark}")
+        ids = _text_ids(self.for_ascii if text.isascii() else self.for_others, text)
+        ends_word = self.ends_piece.take(ids)
+        ends_word[:-1] &= ~self.is_mark.take(ids[1:])
+        return ids, np.diff(np.flatnonzero(ends_word), prepend=-1)
+
+
 class _WordCache:
     """The ids of the words seen so far, in flat arrays. It starts afresh when it is full.
 
@@ -70,7 +132,8 @@ class _WordCache:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
-        self.separator = self._ids(SEPARATOR)
+        self.separator = _text_ids(tokenizer, SEPARATOR)
+        self.plain = _PlainEncoder(tokenizer) if _PlainEncoder.suits(tokenizer) else None
         self._clear()
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -95,9 +158,10 @@ class _WordCache:
         is_new = (np.frombuffer(self.checks, np.int64)[slots] != checks)[order]
         if is_new.any():
             new, places = order[is_new], places[is_new]
-            slots[new] = len(self.keys) + np.arange(len(new))
-            self._append_ids(words.take(new))
-            self.checks += checks[new].tobytes()
+            added = new[_plain_first(words.take(new))]
+            slots[added] = len(self.keys) + np.arange(len(added))
+            self._append_ids(words.take(added))
+            self.checks += checks[added].tobytes()
             self.keys = np.insert(self.keys, places, keys[new])
             self.slots = np.insert(self.slots, places, slots[new])
         return slots
@@ -111,17 +175,15 @@ class _WordCache:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words as one text, or singly if the separator's id cannot tell them apart."""
-        ids = self._ids(SEPARATOR.join([*words, ""]))
+        if self.plain and PLAIN_TEXT.fullmatch(text := " ".join([*words, ""])):
+            return self.plain.encode(text)
+        ids = _text_ids(self.tokenizer, SEPARATOR.join([*words, ""]))
         is_end = (ids == self.separator[:, None]).any(axis=0)
         if is_end.sum() == len(words):
             return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
-        each = [self._ids(word) for word in words]
+        each = [_text_ids(self.tokenizer, word) for word in words]
         return np.concatenate(each), np.array([len(part) for part in each])
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, ID_TYPE)
-
     def _clear(self) -> None:
         """Hold only the empty word, which has no ids."""
         key, check = np.frombuffer(xxh3_128_digest(b""), np.int64)
@@ -130,6 +192,17 @@ class _WordCache:
         self.ids, self.offsets = bytearray(), bytearray(np.zeros(2, np.int64).tobytes())
 
 
+def _plain_first(words: pa.Array) -> np.ndarray:
+    """An order with the plain ASCII words first and the other plain words next."""
+    is_plain = pc.match_substring_regex(words, f"^{PLAIN_WORD}$").to_numpy(zero_copy_only=False)
+    return np.lexsort([~pc.string_is_ascii(words).to_numpy(zero_copy_only=False), ~is_plain])
+
+
+def _text_ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoded.ids, ID_TYPE)
+
+
 @kept_while_used
 def _tokenizer(path: str) -> Tokenizer:
     # A Spark task has one core.
