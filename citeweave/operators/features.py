@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from citeweave.functions import multisets, signatures, text
 from citeweave.graph.multigraph import count_at_hubs, neighbour_multisets, whole_lists
 from citeweave.operators import cleaning
-from citeweave.operators.copies import fold_copies, once_per_distinct_row, unfold_copies
+from citeweave.operators.copies import (
+    COPIES_PER_PIECE,
+    fold_copies,
+    once_per_distinct_row,
+    unfold_copies,
+)
 from citeweave.operators.pairs import (
     ENDS,
     SUFFIXES,
@@ -289,12 +294,13 @@ def legacy_link_features(
 
     A journal is replaced by the abstract, and each row of a pair listed k times comes k times.
     """
-    multiplied = fold_copies(pairs).withColumn(
-        "copies", F.expr("copies * sum(copies) OVER (PARTITION BY src, dst)")
-    )
+    squared = F.expr("copies * sum(copies) OVER (PARTITION BY src, dst)")
+    multiplied = materialize(fold_copies(pairs).withColumn("copies", squared))
+    has_hot_row = not multiplied.where(f"copies > {COPIES_PER_PIECE}").isEmpty()
     papers = cleaning.replace_journal_with_abstract(papers)
     featurizer = Featurizer.prepare(papers, pairs if edges is None else edges)
-    return unfold_copies(featurizer.features_of_distinct(multiplied, HotKeys.find(pairs, *ENDS)))
+    rows = featurizer.features_of_distinct(multiplied, HotKeys.find(pairs, *ENDS))
+    return unfold_copies(rows, rebalance=has_hot_row)
 
 
 def kept_tokens() -> Column:

@@ -119,3 +119,13 @@ def test_a_temporal_split_shuffles_no_feature_rows(spark, dense):
     plain = bytes_per_pair(spark, lambda: features.labeled_examples(pairs, papers).toArrow())
     dated = bytes_per_pair(spark, lambda: experiments.temporal_holdout(pairs, papers, 2010))
     assert dated - plain < 23
+
+
+@pytest.mark.parametrize(("listed", "is_hot"), [(3, False), (101, True)])
+def test_legacy_rows_are_dealt_out_again_only_for_a_hot_pair(spark, monkeypatch, listed, is_hot):
+    unfold = Mock(wraps=features.unfold_copies)
+    monkeypatch.setattr(features, "unfold_copies", unfold)
+    papers = small_table(spark, [(paper, 2000, *"abcd") for paper in (1, 2)], PAPERS)
+    pairs = small_table(spark, [(1, 2)] * listed, CANDIDATE_PAIRS)
+    assert len(features.legacy_link_features(pairs, papers).toArrow()) == listed**2
+    assert unfold.call_args.kwargs.get("rebalance", True) == is_hot
