@@ -103,14 +103,14 @@ def count_at_hubs(pairs: DataFrame, neighbours: PackedSets, hot: HotKeys) -> Dat
     # A huge list is never the shorter one of many pairs, and too long to repeat for each salt.
     listed = salted_join(asking, parts, keys, "left", (hot - huge).parts("id"))
     entries = "inline_outer(arrays_zip(members, weights))"
-    # An end without a list keeps its pair by asking for itself, which no list holds.
+    # A missing list keeps its pair by one lookup without weight, under a key of its own.
     sought = listed.selectExpr("*", f"{entries} AS (member, weight)").selectExpr(
         *pairs.columns, "if(id = src, dst, src) AS hub", "coalesce(member, id) AS member", "weight"
     )
     held = chunks.where("sharded").selectExpr("id AS hub", f"{entries} AS (member, hub_weight)")
     # The planner does not see how many rows the lists make, and might broadcast them.
     met = (hot | huge).lookup(sought, held.hint("merge"), ["hub", "member"], "left")
-    overlap = total(F.expr("least(weight, coalesce(hub_weight, 0))"))
+    overlap = total(F.expr("least(coalesce(weight, 0), coalesce(hub_weight, 0))"))
     return met.groupBy(*pairs.columns).agg(overlap.alias("common_neighbours"))
 
 
