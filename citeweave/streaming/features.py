@@ -11,7 +11,8 @@ from citeweave.jobs.prediction import model_featurizer, train_model
 from citeweave.models.classifiers import require_known, score_pairs
 from citeweave.operators.audit import with_missing_end
 from citeweave.operators.features import FEATURE_SCHEMA, Featurizer
-from citeweave.operators.pairs import ENDS, distinct_pairs
+from citeweave.operators.pairs import ENDS, distinct_pairs, end_ids
+from citeweave.runtime.clustering import IdFilter
 from citeweave.runtime.concurrency import run_concurrently
 from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import freeing_shuffles
@@ -24,8 +25,9 @@ REPORT_SCHEMA = f"report_id bigint, {LABELED_PAIRS}"
 class BatchFeaturizers:
     """Gives each batch of a stream a featurizer for its pairs.
 
-    A run's first batch is often its only one, and is served straight from the papers. A second one
-    stores their profiles sorted by id for all that follow. Until then the papers must not move.
+    A run's first batch is often a backlog, and its only one. If it has too many ends to look up, it
+    is served straight from the papers. Any other batch uses profiles that are stored once, sorted
+    by id. Until then the papers must not move.
     """
 
     def __init__(self, whole: Featurizer) -> None:
@@ -36,7 +38,8 @@ class BatchFeaturizers:
 
     def for_batch(self, batch: DataFrame) -> Featurizer:
         """A featurizer that holds at least the ends of the batch's pairs."""
-        source = self.whole if self._is_first else self._stored
+        is_backlog = self._is_first and IdFilter.of(end_ids(batch)).listed is None
+        source = self.whole if is_backlog else self._stored
         self._is_first = False
         return source.narrowed_to(batch)
 

@@ -13,6 +13,7 @@ from citeweave.models import experiments
 from citeweave.operators import features
 from citeweave.operators.features import PaperProfiles
 from citeweave.plans import analysis, ingest, learning
+from citeweave.runtime import clustering
 from citeweave.runtime.workspace import scratch_scope
 from citeweave.sources.tables import CANDIDATE_PAIRS, PAPERS, Tables, small_table
 from citeweave.streaming.features import ReportScores
@@ -77,6 +78,7 @@ def test_a_stream_stores_the_profiles_once_and_only_for_a_second_batch(
 ):
     stored = Mock(wraps=features.materialize_clustered)
     monkeypatch.setattr(features, "materialize_clustered", stored)
+    monkeypatch.setattr(clustering, "MAX_LISTED_IDS", 2)
     tables, written = Tables(spark, awkward_dir), []
     job = ReportScores(tables.papers, tables.labeled_pairs, str(tmp_path), "decision_tree")
     for version in (1, 2, 3):
