@@ -7,7 +7,9 @@ from unittest.mock import Mock, create_autospec
 
 import pytest
 
+from citeweave.functions.splitting import Split
 from citeweave.graph.multigraph import with_common_neighbours
+from citeweave.graph.scores import holdout_graph_features
 from citeweave.jobs.feature_store import FeatureStore
 from citeweave.models import experiments
 from citeweave.operators import features
@@ -131,3 +133,8 @@ def test_legacy_rows_are_dealt_out_again_only_for_a_hot_pair(spark, monkeypatch,
     pairs = small_table(spark, [(1, 2)] * listed, CANDIDATE_PAIRS)
     assert len(features.legacy_link_features(pairs, papers).toArrow()) == listed**2
     assert unfold.call_args.kwargs.get("rebalance", True) == is_hot
+
+
+def test_held_out_graph_features_carry_no_whole_list(spark, dense):
+    rows = holdout_graph_features(dense.labeled_pairs.replace(0, 1, "label"), Split())
+    assert bytes_per_pair(spark, rows.toArrow) < 240
