@@ -94,20 +94,26 @@ def count_at_hubs(pairs: DataFrame, neighbours: PackedSets, hot: HotKeys) -> Dat
     lists as it has neighbours, so a lookup can be hot only if its list and member are both hubs.
     """
     forward = "coalesce(size_from, 0) <= coalesce(size_to, 0)"
-    directed = attach_to_ends(pairs, neighbours.large.drop("shards"), hot, "left").selectExpr(
-        *pairs.columns, f"if({forward}, src, dst) AS id"
+    sized = attach_to_ends(pairs, neighbours.large.drop("shards"), hot, "left")
+    both_sharded = F.expr("size_from IS NOT NULL AND size_to IS NOT NULL")
+    at_one, at_two = (
+        sized.where(kind).selectExpr(*pairs.columns, f"if({forward}, src, dst) AS id")
+        for kind in (~both_sharded, both_sharded)
     )
-    chunks, huge = neighbours.chunks, neighbours.huge
-    asking, parts = huge.repeat(directed, "id", "_part"), huge.split(chunks, "id", "_part")
+    shards, huge = neighbours.chunks.where("sharded"), neighbours.huge
+    asking, parts = huge.repeat(at_two, "id", "_part"), huge.split(shards, "id", "_part")
     keys = ["id", "_part"] if huge.ids else ["id"]
     # A huge list is never the shorter one of many pairs, and too long to repeat for each salt.
-    listed = salted_join(asking, parts, keys, "left", (hot - huge).parts("id"))
+    in_shards = salted_join(asking, parts, keys, "left", (hot - huge).parts("id"))
+    # Whole lists are joined just as they are for ordinary pairs, so that one shuffle serves both.
+    whole = hot.lookup(at_one, whole_lists(neighbours), "id", "left")
+    listed = whole.unionByName(in_shards.select(*whole.columns))
     entries = "inline_outer(arrays_zip(members, weights))"
     # A missing list keeps its pair by one lookup without weight, under a key of its own.
     sought = listed.selectExpr("*", f"{entries} AS (member, weight)").selectExpr(
         *pairs.columns, "if(id = src, dst, src) AS hub", "coalesce(member, id) AS member", "weight"
     )
-    held = chunks.where("sharded").selectExpr("id AS hub", f"{entries} AS (member, hub_weight)")
+    held = shards.selectExpr("id AS hub", f"{entries} AS (member, hub_weight)")
     # The planner does not see how many rows the lists make, and might broadcast them.
     met = (hot | huge).lookup(sought, held.hint("merge"), ["hub", "member"], "left")
     overlap = total(F.expr("least(coalesce(weight, 0), coalesce(hub_weight, 0))"))

@@ -29,6 +29,12 @@ def fold_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def fold_copies_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the ``copies`` of equal rows, in a shuffle that also serves a join on ``keys``."""
+    others = [name for name in rows.columns if name != "copies"]
+    return rows.repartition(*keys).groupBy(*others).agg(F.sum("copies").alias("copies"))
+
+
 def unfold_copies(rows: DataFrame, rebalance: bool = True) -> DataFrame:
     """Repeat each row as often as its ``copies`` say.
 

@@ -19,6 +19,7 @@ from citeweave.operators import cleaning
 from citeweave.operators.copies import (
     COPIES_PER_PIECE,
     fold_copies,
+    fold_copies_by,
     once_per_distinct_row,
     unfold_copies,
 )
@@ -100,12 +101,15 @@ class PaperProfiles:
         )
         return cls(rows, HotKeys.find(papers, "id"), names)
 
-    def compare(self, pairs: DataFrame, hot: HotKeys, lists: DataFrame | None = None) -> DataFrame:
+    def compare(
+        self, pairs: DataFrame, hot: HotKeys, lists: DataFrame | None = None, fold: bool = False
+    ) -> DataFrame:
         """Add the features that come from the papers to distinct pair rows.
 
         No pair carries a whole profile. It takes a signature from ``dst`` to ``src`` and returns
         with only the items that the signature admits, which are then compared exactly. Given one
         row of ``id, members, weights`` per id, the ``lists`` travel likewise to a ``list_overlap``.
+        With ``fold``, rows may repeat, and their ``copies`` are added up on the way to ``dst``.
         """
         papers, keys = self._dealt(hot, lists)
 
@@ -117,7 +121,10 @@ class PaperProfiles:
             names = {name: end if name == "id" else name + SUFFIXES[end] for name in facts.columns}
             return rows.join(facts.toDF(*names.values()), [names[key] for key in keys], how)
 
-        signed = visit(salted(pairs, "dst"), self._signatures(papers, keys), "dst", "left")
+        arriving, salts_to = salted(pairs, "dst"), [f"{salt}_to" for salt in keys[1:]]
+        if fold:
+            arriving = fold_copies_by(arriving, ["dst", *salts_to])
+        signed = visit(arriving, self._signatures(papers, keys), "dst", "left")
         asking = signed.withColumn("wanted", F.coalesce("signature_to", signatures.admit_all()))
         offering = papers.withColumn("items", F.flatten("items"))
         offers = {}
@@ -126,7 +133,7 @@ class PaperProfiles:
             offers[f"{name}_sent"] = signatures.admitted(
                 f"{name}_from", F.col(f"{name}_marks_from"), F.col("wanted")
             )
-        carried, of_lists = [*pairs.columns, *(f"{salt}_to" for salt in keys[1:])], []
+        carried, of_lists = [*pairs.columns, *salts_to], []
         if lists is not None:
             weights = signatures.weights_of("members_sent", "members_from", "weights_from")
             carried.append(weights.alias("weights_from"))
@@ -210,7 +217,13 @@ class Featurizer:
 
     def features(self, pairs: DataFrame) -> DataFrame:
         """Add the features: one row per pair row and combination of matching paper rows."""
-        return once_per_distinct_row(pairs, self.features_of_distinct)
+        hot, has_hot_row = HotKeys.find_with_copies(pairs, *ENDS)
+        if has_hot_row:
+            return unfold_copies(self.features_of_distinct(fold_copies(pairs), hot))
+        ordinary, at_hubs = self.neighbours.divide(pairs, hot)
+        singles = ordinary.withColumn("copies", F.expr("1L"))
+        rows = self._compare(singles, fold_copies(at_hubs), hot, fold=True)
+        return unfold_copies(rows, rebalance=False)
 
     def features_of_each(self, *tables: DataFrame) -> list[DataFrame]:
         """The stored ``features`` of several tables of pairs, from one pass over the papers."""
@@ -225,13 +238,18 @@ class Featurizer:
 
     def features_of_distinct(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
         """Like ``features``, for rows that are all different and whose hot ids are known."""
-        ordinary, at_hubs = self.neighbours.divide(pairs, hot)
+        return self._compare(*self.neighbours.divide(pairs, hot), hot)
+
+    def _compare(
+        self, ordinary: DataFrame, at_hubs: DataFrame, hot: HotKeys, fold: bool = False
+    ) -> DataFrame:
+        """The features of ordinary pairs, and of distinct pairs with a sharded list at an end."""
         counted = count_at_hubs(at_hubs, self.neighbours, hot)
         rows = ordinary.unionByName(counted, allowMissingColumns=True)
         return (
-            self.profiles.compare(rows, hot, whole_lists(self.neighbours))
+            self.profiles.compare(rows, hot, whole_lists(self.neighbours), fold)
             .withColumn("common_neighbours", F.coalesce("common_neighbours", "list_overlap"))
-            .select(*pairs.columns, *FEATURES)
+            .select(*ordinary.columns, *FEATURES)
         )
 
     def _with_tables(self, change: Callable[[DataFrame, HotKeys], DataFrame]) -> Featurizer:
