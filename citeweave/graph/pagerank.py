@@ -69,15 +69,17 @@ def _pass_on(
 ) -> DataFrame:
     """Move the notable residuals several links on, crediting every id that they reach."""
     notable = f"residual > {negligible}"
-    start = state.where(notable).selectExpr("id", "residual AS rank", "residual")
-    restart = start.withColumn("residual", F.lit(0.0))
-    resting = state.selectExpr("id", "rank", f"if({notable}, 0, residual) AS residual")
+    moving = state.where(notable).select("id", "residual")
+    credited = state.selectExpr("id", "rank", f"if({notable}, 0, residual) AS residual")
 
-    # Adding the start before each step makes ``rank`` the sum over all numbers of steps so far.
-    moving = start
-    for added in [restart] * (STEPS_PER_CHECKPOINT - 1) + [resting]:
-        arrived = hot.lookup(shares, moving.hint(join), "id").selectExpr(
-            "cited AS id", "rank * share AS rank", "residual * share AS residual"
+    # Each join would add these filters to the step before it. With them in place, the next step
+    # and the credit read the same shuffle, and all steps share one shuffle of the links.
+    links = shares.where("id IS NOT NULL AND cited IS NOT NULL")
+    for left_over in ["0D"] * (STEPS_PER_CHECKPOINT - 1) + ["residual"]:
+        moving = (
+            hot.lookup(links, moving.hint(join), "id")
+            .groupBy(F.col("cited").alias("id"))
+            .agg(F.expr("sum(residual * share) AS residual"))
         )
-        moving = arrived.union(added).groupBy("id").sum("rank", "residual").toDF(*state.columns)
-    return moving
+        credited = credited.union(moving.selectExpr("id", "residual AS rank", left_over))
+    return credited.groupBy("id").sum("rank", "residual").toDF(*state.columns)

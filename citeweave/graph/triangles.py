@@ -5,14 +5,17 @@ found once, as a shared successor of its two lowest corners (Schank and Wagner,
 more than the square root of twice the number of edges as successors, and a hub has next to none.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.expressions import total, uniform
-from citeweave.graph.multigraph import both_directions
+from citeweave.graph.multigraph import both_directions, whole_lists
 from citeweave.graph.structure import Graph
 from citeweave.operators.pairs import ENDS, attach_to_ends, end_ids
 from citeweave.operators.sets import PackedSets
+from citeweave.runtime.skew import HotKeys
 from citeweave.runtime.workspace import materialize
 from citeweave.sources.tables import small_table
 
@@ -25,8 +28,12 @@ POINTS_UPWARDS = "degree_from < degree_to OR (degree_from = degree_to AND src <
 def triangle_corners(graph: Graph) -> DataFrame:
     """One ``id`` row for each corner of each triangle."""
     upward = materialize(_pointed_upwards(graph))
-    successors = PackedSets.pack(upward.toDF("id", "member"))
-    triangles = successors.list_shared(upward, graph.hubs)
+    successors = PackedSets.pack(upward.toDF("id", "member", "weight"))
+    triangles = _triangles_in_whole_lists(whole_lists(successors), graph.hubs)
+    if not successors.large.isEmpty():
+        _, others = successors.divide(upward.select(*ENDS), graph.hubs)
+        unweighted = replace(successors, chunks=successors.chunks.drop("weights"))
+        triangles = triangles.union(unweighted.list_shared(materialize(others), graph.hubs))
     return triangles.selectExpr("explode(array(src, dst, member)) AS id")
 
 
@@ -54,7 +61,7 @@ def estimate_triangle_total(
         F.expr("coalesce(sum(degree), 0) div 2"),
         total(F.expr("CAST(degree AS decimal(19)) * (degree - 1) div 2")),
     ).first()
-    upward = materialize(_pointed_upwards(graph))
+    upward = materialize(_pointed_upwards(graph).select(*ENDS))
     out_degrees = upward.groupBy(F.col("src").alias("id")).count()
     weighted = materialize(
         attach_to_ends(upward, out_degrees, graph.hubs)
@@ -76,8 +83,25 @@ def estimate_triangle_total(
 
 def _pointed_upwards(graph: Graph) -> DataFrame:
     return attach_to_ends(graph.edges, graph.degrees, graph.hubs).selectExpr(
-        f"if({POINTS_UPWARDS}, src, dst) AS src", f"if({POINTS_UPWARDS}, dst, src) AS dst"
+        f"if({POINTS_UPWARDS}, src, dst) AS src",
+        f"if({POINTS_UPWARDS}, dst, src) AS dst",
+        "greatest(degree_from, degree_to) AS dst_degree",
+    )
+
+
+def _triangles_in_whole_lists(successors: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The corners ``src, dst, member``, lowest first, from successors weighted by their degrees.
+
+    A vertex sends each successor only those above it, as no other can be shared.
+    """
+    ranked = successors.selectExpr(
+        "id AS src", "sort_array(arrays_zip(weights, members)).members AS ranked"
     )
+    sent = ranked.selectExpr(
+        "*", "posexplode(slice(ranked, 1, size(ranked) - 1)) AS (place, dst)"
+    ).selectExpr(*ENDS, "slice(ranked, place + 2, size(ranked)) AS above")
+    met = hubs.lookup(sent, successors.selectExpr("id AS dst", "members").hint("merge"), "dst")
+    return met.selectExpr(*ENDS, "explode(array_intersect(above, members)) AS member")
 
 
 def _estimate_at_rate(graph: Graph, upward: DataFrame, weighted: DataFrame, rate: float) -> int:
