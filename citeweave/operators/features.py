@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions import multisets, signatures, text
+from citeweave.functions import multisets, packing, signatures, text
 from citeweave.graph.multigraph import count_at_hubs, neighbour_multisets, whole_lists
 from citeweave.operators import cleaning
 from citeweave.operators.copies import (
@@ -57,6 +57,7 @@ FEATURE_SCHEMA = ", ".join(
 )
 
 FIELDS = len(cleaning.TEXT_FIELDS)
+PLANE_LISTS = 2 * FIELDS
 SALTS = ("_pair_salt", "_paper_salt")
 
 
@@ -65,9 +66,8 @@ class PaperProfiles:
     """Each paper row's ``year``, and its encoded tokens and characters.
 
     ``items`` lists the tokens of each text field and then the rare characters of each. ``counts``
-    holds each field's number of rare characters and then the eight lists of bit planes. Each byte
-    of ``layout`` tells where one of those lists ends, as every further array or length would cost
-    each pair several bytes in a shuffle.
+    holds each field's number of rare characters and then, as a ``packing.chain``, each field's two
+    lists of bit planes.
 
     ``facts`` may hold further columns, in one row per ``id``, which pairs receive for both ends.
     """
@@ -89,17 +89,17 @@ class PaperProfiles:
             tokens = F.array_repeat(F.array().cast("array<bigint>"), FIELDS)
         if set(names).isdisjoint(JACCARDS):
             characters = F.array_repeat(multisets.character_counts(F.lit("")), FIELDS)
-        planes = "transform(concat(chars.common, chars.occasional), p -> coalesce(p, array()))"
+        by_field = "flatten(transform(chars, c -> array(c.common, c.occasional)))"
+        planes = packing.chain(f"transform({by_field}, p -> coalesce(p, array(0)))")
+        items = F.expr("concat(tokens, transform(chars, c -> coalesce(c.rare, array())))")
         rows = (
             cleaning.impute_from_title(spread(papers))
             .select("id", "pub_year", tokens.alias("tokens"), characters.alias("chars"))
-            .selectExpr(
+            .select(
                 "id",
-                "pub_year AS year",
-                "concat(tokens, transform(chars, c -> coalesce(c.rare, array()))) AS items",
-                f"concat(chars.rare_count, flatten({planes})) AS counts",
-                f"aggregate({planes}, 0L, (ends, p) -> shiftleft(ends, 8) + (ends & 255) + size(p))"
-                " AS layout",
+                F.col("pub_year").alias("year"),
+                items.alias("items"),
+                F.concat("chars.rare_count", planes).alias("counts"),
             )
         )
         return cls(rows, HotKeys.find(papers, "id"), names)
@@ -147,13 +147,32 @@ class PaperProfiles:
             carried.append(weights.alias("weights_from"))
             ends = ("items_from", "weights_from", "members_to", "weights_to")
             of_lists.append(signatures.weighted_overlap(*ends).alias("list_overlap"))
-        sent = F.concat(*(F.coalesce(name, F.array()) for name in offers)).alias("items_from")
-        carried += [*self.fact_columns(["src"]), "year_from", "layout_from", "counts_from", sent]
+        sent = packing.halves(f"concat({', '.join(f'ifnull({x}, array())' for x in offers)})")
+        answer = F.concat("counts_from", sent) if self._has_characters else sent
+        carried += [*self.fact_columns(["src"]), "year_from", answer.alias("counts_from")]
         answered = visit(salted(asking, "src"), offering, "src").withColumns(offers)
-        joined = visit(answered.select(*carried), papers, "dst")
-        unwanted = set(PAPER_FEATURES).difference(self.names)
-        added = [*_paper_features(), *of_lists, *self.fact_columns()]
-        return joined.select(*pairs.columns, *added).drop(*unwanted)
+        joined = visit(answered.select(*carried), self._with_planes(papers), "dst")
+        joined = self._with_planes(joined, "_from").withColumn(
+            "items_from", packing.wholes("counts_from", "counted_from")
+        )
+        added = [*_paper_features(self.names), *of_lists, *self.fact_columns()]
+        return joined.select(*pairs.columns, *added)
+
+    @property
+    def _has_characters(self) -> bool:
+        return not set(self.names).isdisjoint(JACCARDS)
+
+    def _with_planes(self, rows: DataFrame, suffix: str = "") -> DataFrame:
+        """Add the ``planes`` in ``counts``, and ``counted``, the index where any items follow."""
+        if not self._has_characters:
+            return rows.withColumn(f"counted{suffix}", F.lit(0))
+        chained = f"counts{suffix}"
+        parts = {"_ends": packing.list_ends(chained), "_numbers": packing.unmarked(chained)}
+        unpacked = {
+            f"planes{suffix}": packing.cut("_numbers", "_ends", FIELDS, PLANE_LISTS),
+            f"counted{suffix}": F.col("_ends")[PLANE_LISTS - 1] + 1,
+        }
+        return rows.withColumns(parts).withColumns(unpacked).drop(*parts)
 
     def _dealt(self, hot: HotKeys, lists: DataFrame | None) -> tuple[DataFrame, list[str]]:
         """The profiles with any lists and facts, shuffled once for all joins, and their keys."""
@@ -179,8 +198,8 @@ class PaperProfiles:
         # Reading just the columns that the later joins read lets all three share one shuffle.
         if "time_dist" not in self.names:
             papers = papers.drop("year")
-        if set(self.names).isdisjoint(JACCARDS):
-            papers = papers.drop("counts", "layout")
+        if not self._has_characters:
+            papers = papers.drop("counts")
         signed = papers.select(
             *keys,
             F.xxhash64(*papers.columns).alias("content"),
@@ -363,29 +382,19 @@ def is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
 
 
-def _paper_features() -> list[Column]:
-    """The ``PAPER_FEATURES``, from the profile of ``dst`` and what ``src`` has sent to it."""
-
-    def end(suffix: str, place: int) -> str:
-        return f"int(shiftright(layout{suffix}, {8 * (2 * FIELDS - 1 - place)}) & 255)"
-
-    def planes(suffix: str, place: int) -> str:
-        start = end(suffix, place - 1) if place else 0
-        return f"slice(counts{suffix}, {FIELDS + 1} + {start}, {end(suffix, place)} - {start})"
+def _paper_features(names: Sequence[str]) -> list[Column]:
+    """The named ``PAPER_FEATURES``, from the profile of ``dst`` and what ``src`` has sent to it."""
 
     def characters(suffix: str, field: int, rare: str) -> str:
-        return f"""struct(counts{suffix}[{field}] AS rare_count, {planes(suffix, field)} AS common,
-            {planes(suffix, FIELDS + field)} AS occasional, {rare} AS rare)"""
-
-    overlaps = [
-        multisets.overlap(f"items_to[{field}]", "items_from").alias(name)
-        for field, name in enumerate(INTERSECTIONS)
-    ]
-    similarities = [
-        multisets.character_jaccard(
+        common, occasional = (f"planes{suffix}[{2 * field + group}]" for group in (0, 1))
+        return f"""struct(counts{suffix}[{field}] AS rare_count, {common} AS common,
+            {occasional} AS occasional, {rare} AS rare)"""
+
+    features = {"time_dist": year_distance()}
+    for field, (overlap, similarity) in enumerate(zip(INTERSECTIONS, JACCARDS, strict=True)):
+        features[overlap] = multisets.overlap(f"items_to[{field}]", "items_from")
+        features[similarity] = multisets.character_jaccard(
             characters("_to", field, f"items_to[{FIELDS + field}]"),
             characters("_from", field, "items_from"),
-        ).alias(name)
-        for field, name in enumerate(JACCARDS)
-    ]
-    return [*overlaps, year_distance().alias("time_dist"), *similarities]
+        )
+    return [features[name].alias(name) for name in PAPER_FEATURES if name in names]
