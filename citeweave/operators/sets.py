@@ -60,9 +60,15 @@ class PackedSets:
 
     @classmethod
     def tally(cls, entries: DataFrame) -> PackedSets:
-        """Pack and store ``id, member, weight`` rows, adding up the weights of repeated members."""
+        """Pack and store ``id, member, weight`` rows, adding up the weights of repeated members.
+
+        Every row is stored. Only the sizes, which decide how a set is sharded, are estimated, as
+        counting them would shuffle nearly every row once more.
+        """
+        estimated = estimate_counts(entries.select("id"), settings.chunk_size(entries.sparkSession))
+        sizes = estimated.select("id", F.ceil("row_count"))
         weight = F.sum("weight").alias("weight")
-        return cls._gather(entries, None, lambda dealt: dealt.groupBy(*CHUNK, "member").agg(weight))
+        return cls._gather(entries, sizes, lambda rows: rows.groupBy(*CHUNK, "member").agg(weight))
 
     @classmethod
     def _gather(
