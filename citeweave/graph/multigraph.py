@@ -13,10 +13,14 @@ from citeweave.functions import signatures
 from citeweave.functions.expressions import bind, total
 from citeweave.operators.copies import fold_copies, once_per_distinct_row
 from citeweave.operators.pairs import ENDS, attach_to_end, attach_to_ends, distinct_pairs
-from citeweave.operators.sets import PackedSets
+from citeweave.operators.sets import MAX_BROADCAST_BYTES, PackedSets
+from citeweave.runtime.sizes import estimated_bytes
 from citeweave.runtime.skew import HotKeys, salted_join
 from citeweave.runtime.workspace import materialize
 
+ENTRIES = "inline_outer(arrays_zip(members, weights))"
+SMALLER_WEIGHT = "least(coalesce(weight, 0), coalesce(hub_weight, 0))"
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Two ``id, neighbour`` rows per edge."""
@@ -87,17 +91,24 @@ def whole_lists(neighbours: PackedSets) -> DataFrame:
     return neighbours.chunks.where("NOT sharded").select("id", "members", "weights")
 
 
-def count_at_hubs(pairs: DataFrame, neighbours: PackedSets, hot: HotKeys) -> DataFrame:
+def count_at_hubs(
+    pairs: DataFrame, neighbours: PackedSets, hot: HotKeys, whole_graph: bool = False
+) -> DataFrame:
     """Like ``count_common_neighbours``, for pairs at which at least one end has a sharded list.
 
     The shorter list's members are looked up in the longer one. In a graph a member is on as many
     lists as it has neighbours, so a lookup can be hot only if its list and member are both hubs.
+
+    ``whole_graph`` tells that the pairs are about as many as the edges, and that ``neighbours`` has
+    the list of every vertex. Only the members that are hubs themselves are then looked up. All
+    others report whom they connect to a hub, which takes one shuffle where a lookup takes two.
     """
     forward = "coalesce(size_from, 0) <= coalesce(size_to, 0)"
     sized = attach_to_ends(pairs, neighbours.large.drop("shards"), hot, "left")
+    shorter, longer = f"if({forward}, src, dst) AS id", "if(id = src, dst, src) AS hub"
     both_sharded = F.expr("size_from IS NOT NULL AND size_to IS NOT NULL")
     at_one, at_two = (
-        sized.where(kind).selectExpr(*pairs.columns, f"if({forward}, src, dst) AS id")
+        sized.where(kind).selectExpr(*pairs.columns, shorter)
         for kind in (~both_sharded, both_sharded)
     )
     shards, huge = neighbours.chunks.where("sharded"), neighbours.huge
@@ -108,16 +119,22 @@ def count_at_hubs(pairs: DataFrame, neighbours: PackedSets, hot: HotKeys) -> Dat
     # Whole lists are joined just as they are for ordinary pairs, so that one shuffle serves both.
     whole = hot.lookup(at_one, whole_lists(neighbours), "id", "left")
     listed = whole.unionByName(in_shards.select(*whole.columns))
-    entries = "inline_outer(arrays_zip(members, weights))"
     # A missing list keeps its pair by one lookup without weight, under a key of its own.
-    sought = listed.selectExpr("*", f"{entries} AS (member, weight)").selectExpr(
-        *pairs.columns, "if(id = src, dst, src) AS hub", "coalesce(member, id) AS member", "weight"
+    sought = listed.selectExpr("*", f"{ENTRIES} AS (member, weight)").selectExpr(
+        *pairs.columns, longer, "coalesce(member, id) AS member", "weight"
     )
-    held = shards.selectExpr("id AS hub", f"{entries} AS (member, hub_weight)")
+    by_reports = whole_graph and estimated_bytes(neighbours.large) <= MAX_BROADCAST_BYTES
+    if by_reports:
+        sought = _among_hubs(sought, neighbours, "member")
+    held = shards.selectExpr("id AS hub", f"{ENTRIES} AS (member, hub_weight)")
     # The planner does not see how many rows the lists make, and might broadcast them.
     met = (hot | huge).lookup(sought, held.hint("merge"), ["hub", "member"], "left")
-    overlap = total(F.expr("least(coalesce(weight, 0), coalesce(hub_weight, 0))"))
-    return met.groupBy(*pairs.columns).agg(overlap.alias("common_neighbours"))
+    terms = met.selectExpr(*pairs.columns, f"{SMALLER_WEIGHT} AS _shared")
+    if by_reports:
+        ordered = sized.selectExpr(*pairs.columns, shorter).selectExpr("*", longer)
+        reported = hot.lookup(ordered, _shared_with_hubs(neighbours), ["id", "hub"], "left")
+        terms = terms.where("_shared > 0").unionByName(reported.select(*terms.columns))
+    return terms.groupBy(*pairs.columns).agg(total("_shared").alias("common_neighbours"))
 
 
 def with_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -143,6 +160,24 @@ def list_common_neighbours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return once_per_distinct_row(pairs, attach)
 
 
+def _among_hubs(rows: DataFrame, neighbours: PackedSets, key: str) -> DataFrame:
+    return rows.join(F.broadcast(neighbours.large.selectExpr(f"id AS {key}")), key, "left_semi")
+
+
+def _shared_with_hubs(neighbours: PackedSets) -> DataFrame:
+    """``id, hub, _shared``: the overlap of their lists in the members that are not hubs.
+
+    Lists are symmetric, so such a member's own list holds its weight on both of theirs.
+    """
+    entries = whole_lists(neighbours).selectExpr("*", f"{ENTRIES} AS (hub, hub_weight)")
+    return (
+        _among_hubs(entries.drop("id"), neighbours, "hub")
+        .selectExpr("hub", "hub_weight", f"{ENTRIES} AS (id, weight)")
+        .groupBy("id", "hub")
+        .agg(F.expr(f"sum({SMALLER_WEIGHT}) AS _shared"))
+    )
+
+
 def _count_in_whole_lists(pairs: DataFrame, lists: DataFrame, hot: HotKeys) -> DataFrame:
     """A pair takes a signature from ``dst`` to ``src``, and brings back the members it admits."""
     signed = lists.select("id", signatures.signature("members").alias("signature"))

@@ -252,14 +252,17 @@ class Featurizer:
 
         return self._with_tables(narrow)
 
-    def features(self, pairs: DataFrame) -> DataFrame:
-        """Add the features: one row per pair row and combination of matching paper rows."""
+    def features(self, pairs: DataFrame, whole_graph: bool = False) -> DataFrame:
+        """Add the features: one row per pair row and combination of matching paper rows.
+
+        ``whole_graph`` is as in ``count_at_hubs``, and so is not for a narrowed featurizer.
+        """
         hot, has_hot_row = HotKeys.find_with_copies(pairs, *ENDS)
         if has_hot_row:
             return unfold_copies(self.features_of_distinct(fold_copies(pairs), hot))
         ordinary, at_hubs = self.neighbours.divide(pairs, hot)
         singles = ordinary.withColumn("copies", F.expr("1L"))
-        rows = self._compare(singles, fold_copies(at_hubs), hot, fold=True)
+        rows = self._compare(singles, fold_copies(at_hubs), hot, fold=True, whole_graph=whole_graph)
         return unfold_copies(rows, rebalance=False)
 
     def features_of_each(self, *tables: DataFrame) -> list[DataFrame]:
@@ -282,10 +285,15 @@ class Featurizer:
         return [*FEATURES, *self.profiles.fact_columns()]
 
     def _compare(
-        self, ordinary: DataFrame, at_hubs: DataFrame, hot: HotKeys, fold: bool = False
+        self,
+        ordinary: DataFrame,
+        at_hubs: DataFrame,
+        hot: HotKeys,
+        fold: bool = False,
+        whole_graph: bool = False,
     ) -> DataFrame:
         """The features of ordinary pairs, and of distinct pairs with a sharded list at an end."""
-        counted = count_at_hubs(at_hubs, self.neighbours, hot)
+        counted = count_at_hubs(at_hubs, self.neighbours, hot, whole_graph)
         rows = ordinary.unionByName(counted, allowMissingColumns=True)
         return (
             self.profiles.compare(rows, hot, whole_lists(self.neighbours), fold)
@@ -317,8 +325,9 @@ def link_features(
     Common neighbours are counted in ``edges``, by default the pairs themselves. Any ``facts`` are
     added as by ``Featurizer.with_facts``.
     """
-    featurizer = Featurizer.prepare(papers, pairs if edges is None else edges)
-    return featurizer.with_facts(facts).features(pairs)
+    edges = pairs if edges is None else edges
+    whole_graph = estimated_bytes(pairs) >= estimated_bytes(edges)
+    return Featurizer.prepare(papers, edges).with_facts(facts).features(pairs, whole_graph)
 
 
 def paper_features(
